@@ -1,0 +1,64 @@
+"""Complete reports: both tables, the alert decision and the message."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallwatch.operators import render, reports
+from stallwatch.operators.joins import lookup
+from stallwatch.scratch import materialize
+
+
+class ReportSet:
+    """Any number of reports, computed together from one pass over their events.
+
+    ``headers`` has one row per report: the ``by`` columns that select its ``tallies``, the local
+    ``window_start``, ``window_end`` and ``run_at``, and ``server_name``, ``threshold``, ``recipients`` and
+    ``mail_profile``. Headers with equal ``by`` values share the work. Every part of the set carries the
+    header's columns.
+    """
+
+    def __init__(self, tallies: DataFrame, headers: DataFrame, by: Sequence[str]) -> None:
+        self._tallies = tallies
+        self._headers = headers
+        self._by = list(by)
+
+    @staticmethod
+    def condense(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Sum and checkpoint tallies, so that the parts of a set do not each read history."""
+        return materialize(reports.sum_tallies(tallies, [*by, *reports.REPORT_GRAIN]))
+
+    @cached_property
+    def decisions(self) -> DataFrame:
+        """One row per report with its ``total``, ``should_alert`` and ``should_send``."""
+        return materialize(reports.decide(self._tallies, self._headers, self._by))
+
+    @property
+    def top(self) -> DataFrame:
+        """Up to ten rows per report, whether it alerts or not."""
+        return lookup(self.decisions, reports.top_timeouts(self._tallies, self._by), self._by)
+
+    @property
+    def timeline(self) -> DataFrame:
+        """24 rows per report."""
+        return reports.dense_timeline(self._tallies, self.decisions, self._by)
+
+    @property
+    def messages(self) -> DataFrame:
+        """One message per report that should be sent. Other reports are not rendered."""
+        by = self._by
+        sending = self.decisions.where("should_send")
+        windows = sending.select(*dict.fromkeys([*by, "window_start", "window_end"])).distinct()
+        top = reports.top_timeouts(self._tallies, by).join(windows, by)
+        timeline = reports.dense_timeline(self._tallies, windows.select(*by), by)
+        top_tables = render.render_top_table(top, "window_start", "window_end", by)
+        timeline_tables = render.render_timeline_table(timeline, by)
+        tables = top_tables.select(*by, F.col("html").alias("top_html")).join(
+            timeline_tables.select(*by, F.col("html").alias("timeline_html")), by
+        )
+        composed = render.compose_message(lookup(sending, tables, by), F.col("top_html"), F.col("timeline_html"))
+        return composed.drop("top_html", "timeline_html")
