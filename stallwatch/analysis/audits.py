@@ -124,7 +124,7 @@ def profile_nodes(records: DataFrame) -> DataFrame:
 
 def with_zone_time(history: DataFrame, servers: DataFrame) -> DataFrame:
     """Add the true local ``zone_time``, its ``hour``, and by how many minutes the stored local time is off."""
-    zones = with_computed_once(servers, "zone", iana_zone("time_zone")).select("server_id", "zone")
+    zones = with_computed_once(servers, zone=iana_zone("time_zone")).select("server_id", "zone")
     zoned = history.join(zones, "server_id", "left").withColumn("zone_time", to_zone_time("event_time_utc", "zone"))
     drift = divide(to_micros("event_time") - to_micros("zone_time"), MINUTE)
     return zoned.withColumns({"hour": hour_label(F.hour("zone_time")), "drift_minutes": drift}).drop("zone")

@@ -34,7 +34,7 @@ def group_by_shape(history: DataFrame) -> DataFrame:
 
 def explode_arguments(calls: DataFrame) -> DataFrame:
     """One row per call and ``parameter`` in its ``sql_text``, with the first ``value`` that the call gives it."""
-    calls = with_computed_once(calls, "_arguments", named_arguments("sql_text"))
+    calls = with_computed_once(calls, _arguments=named_arguments("sql_text"))
     names = F.col("_arguments.parameter")
     firsts = F.filter("_arguments", lambda argument, index: F.array_position(names, argument["parameter"]) == index + 1)
     return calls.select("*", F.inline(firsts)).drop("_arguments")

@@ -13,15 +13,20 @@ from stallwatch.schemas import EVENT_DOCUMENT
 # Statement texts keep their outer white space, which Spark would trim by default.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
-_ONE_EVENT = r"""\A<event(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+>(?:[^<]++|<(?!/?event))*+</event>[ \t\r\n]*+\z"""
+_OPENS_EVENT = r"""\A<event(?= )(?:[^>"'/]++|"[^"]*+")*+>"""
+_CLOSES_EVENT_EARLY = r"</event(?!>\z)"
 _PROLOG = r"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
 
 
 def _has_single_root(xml: Column) -> Column:
-    """Spark's parser stops at the end of the root element, so this rules out anything after it."""
+    """Spark's parser stops at the end of the root element, so this rules out anything after it.
+
+    Nearly always the text ends with its only closing ``event`` tag. Any other text is parsed inside a wrapper.
+    """
+    evident = xml.rlike(_OPENS_EVENT) & ~xml.rlike(_CLOSES_EVENT_EARLY)
     wrapped = element("whole-record", F.regexp_replace(xml, _PROLOG, ""))
     top_level = F.from_xml(wrapped, "xs_any array<string>, _VALUE array<string>, _corrupt_record string")
-    return xml.rlike(_ONE_EVENT) | F.exists(
+    return evident | F.exists(
         F.array(top_level),
         lambda top: (F.size(top["xs_any"]) == 1) & top["_VALUE"].isNull() & top["_corrupt_record"].isNull(),
     )
@@ -31,7 +36,7 @@ def parse_event_xml(records: DataFrame) -> DataFrame:
     """Add ``document``, the parsed ``event_data``; null unless that is exactly one well-formed document."""
     xml = F.col("event_data")
     parsed = F.from_xml(xml, f"{EVENT_DOCUMENT}, _corrupt_record string", XML_OPTIONS)
-    records = with_computed_once(spread(records), "document", F.when(_has_single_root(xml), parsed))
+    records = with_computed_once(spread(records), document=F.when(_has_single_root(xml), parsed))
     document = F.col("document")
     return records.withColumn(
         "document", F.when(document["_corrupt_record"].isNull(), document.dropFields("_corrupt_record"))

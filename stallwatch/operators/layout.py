@@ -15,13 +15,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters read the column instead of each computing ``value`` anew.
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but later filters read the new columns instead of each computing them anew.
 
     The optimizer copies a projected expression into every predicate that it pushes down. It does not
     push predicates into a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column
 from stallwatch.operators.joins import lookup
+from stallwatch.operators.layout import with_computed_once
 from stallwatch.scratch import materialize_counting
 
 # The session setting for the least number of rows worth a slice of their own.
@@ -92,7 +93,7 @@ def _slice(rows: DataFrame, group: Sequence[str], cuts: int) -> DataFrame:
         further = F.col("_slice") + 2**power
         passed = F.get("_cuts", further - 1) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.withColumn("_continued", F.col("_slice") < F.array_size("_cuts")).drop("_cuts")
+    return with_computed_once(sliced, _continued=F.col("_slice") < F.array_size("_cuts")).drop("_cuts")
 
 
 def _carry_in(sliced: DataFrame, group: Sequence[str], columns: dict[str, Running]) -> DataFrame:

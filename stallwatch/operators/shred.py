@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.events import by_kind, derive_object_name, is_request, is_timeout
 from stallwatch.operators.documents import parse_event_xml
+from stallwatch.operators.layout import with_computed_once
 from stallwatch.schemas import CAPTURE_FILE_PREFIX, METRICS
 
+# The nodes that are read, by tag. Any other node is ignored, whatever it holds.
+_NODES = {
+    "data": (*METRICS, "result", "statement", "batch_text", "object_name"),
+    "action": ("transaction_id", "session_id", "username", "database_name", "client_hostname"),
+}
+
 # The integer columns: the tag and name of the node that each comes from, and its type.
 _NUMBERS = {
     **{metric: ("data", metric, "bigint") for metric in METRICS},
@@ -19,15 +23,20 @@ _NUMBERS = {
     "transaction_id": ("action", "transaction_id", "bigint"),
     "session_id": ("action", "session_id", "int"),
 }
-_TEXT_ACTIONS = ("username", "database_name", "client_hostname")
 
+# Spark's casts are more lenient than these forms: they trim white space, for one.
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _TIMESTAMP = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,7})?)Z\z"
 
 
+def _first_nodes(tag: str) -> Column:
+    """For each wanted name of a tag, the document's first node of that name, or null."""
+    wanted = ", ".join(f"'{name}'" for name in _NODES[tag])
+    return F.expr(f"transform(array({wanted}), name -> get(document.{tag}, int(array_position(_{tag}, name)) - 1))")
+
+
 def _node(tag: str, name: str, child: str = "value") -> Column:
-    """A child's text in the first node of that tag and name; null if there is none."""
-    return F.expr(f"get(document.{tag}, int(array_position(document.{tag}._name, '{name}')) - 1).{child}")
+    return F.expr(f"_{tag}[{_NODES[tag].index(name)}].{child}")
 
 
 def extract_fields(parsed: DataFrame) -> DataFrame:
@@ -38,29 +47,33 @@ def extract_fields(parsed: DataFrame) -> DataFrame:
     """
     timestamp = F.col("document._timestamp")
     time = F.regexp_extract(timestamp, _TIMESTAMP, 1).try_cast("timestamp_ntz")
-    numbers, faults = {}, []
-    for column, (tag, name, data_type) in _NUMBERS.items():
-        text = _node(tag, name)
-        numbers[column] = text.try_cast(data_type)
-        faults.append(text.isNotNull() & (numbers[column].isNull() | ~text.rlike(_INTEGER)))
-    batch_text = _node("data", "batch_text")
+    texts = {column: _node(tag, name) for column, (tag, name, _) in _NUMBERS.items()}
+    numbers = {column: texts[column].try_cast(data_type) for column, (_, _, data_type) in _NUMBERS.items()}
+    unreadable = F.zip_with(
+        F.array(*texts.values()),
+        F.array(*numbers.values()),
+        lambda text, number: text.isNotNull() & (number.isNull() | ~text.rlike(_INTEGER)),
+    )
     reason = (
         F.when(F.col("document").isNull(), "bad_xml")
         .when(timestamp.isNotNull() & time.isNull(), "bad_timestamp")
-        .when(reduce(or_, faults), "bad_number")
-    )
-    return parsed.withColumns(
-        {
-            "event_time_utc": time,
-            **numbers,
-            "result": _node("data", "result", "text"),
-            **{name: _node("action", name) for name in _TEXT_ACTIONS},
-            "query_type": by_kind(F.lit("rpc"), F.lit("batch")),
-            "sql_text": by_kind(_node("data", "statement"), batch_text),
-            "object_name": derive_object_name(_node("data", "object_name"), batch_text),
-            "reason": reason,
-        }
+        .when(F.array_contains(unreadable, True), "bad_number")
     )
+    # Looking each node up in an expression of its own would generate a method too long for the JVM to compile.
+    names = parsed.withColumns({f"_{tag}": F.col(f"document.{tag}._name") for tag in _NODES})
+    picked = with_computed_once(names, **{f"_{tag}": _first_nodes(tag) for tag in _NODES})
+    batch_text = _node("data", "batch_text")
+    fields = {
+        "event_time_utc": time,
+        **numbers,
+        "result": _node("data", "result", "text"),
+        **{name: _node("action", name) for name in ("username", "database_name", "client_hostname")},
+        "query_type": by_kind(F.lit("rpc"), F.lit("batch")),
+        "sql_text": by_kind(_node("data", "statement"), batch_text),
+        "object_name": derive_object_name(_node("data", "object_name"), batch_text),
+        "reason": reason,
+    }
+    return picked.withColumns(fields).drop("_data", "_action")
 
 
 def decode(records: DataFrame) -> DataFrame:
