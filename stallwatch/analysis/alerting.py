@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators import reports
 from stallwatch.operators.joins import lookup
+from stallwatch.operators.layout import small_frame
 from stallwatch.operators.servers import with_settings
-from stallwatch.plans.scheduled import PERIOD_KEYS, period_tallies
+from stallwatch.operators.tallies import PERIOD_KEYS, period_tallies, sum_tallies
 from stallwatch.scratch import materialize
 from stallwatch.sources.inputs import Inputs
 
@@ -45,7 +46,7 @@ def choose_fixes(history: DataFrame, servers: DataFrame, steps: int = 10, schedu
     Ties go to the name with most rows in alerting periods, then to the smallest name. History is reduced once
     to counts per period and name. Each step is one aggregation over those, of which only the winner is collected.
     """
-    tallies = reports.sum_tallies(period_tallies(history, schedule), [*PERIOD_KEYS, "object_name"])
+    tallies = sum_tallies(period_tallies(history, schedule), [*PERIOD_KEYS, "object_name"])
     counts = materialize(tallies.select(*PERIOD_KEYS, "object_name", "events"))
     # A period stops alerting once it has lost its ``excess`` over the threshold.
     alerts = (
@@ -63,7 +64,7 @@ def choose_fixes(history: DataFrame, servers: DataFrame, steps: int = 10, schedu
         fixed.append(best.object_name)
         alerts_left -= best.silenced
         fixes.append((step, best.object_name, best.silenced, best.removed, alerts_left))
-    return history.sparkSession.createDataFrame(fixes, FIX_LIST)
+    return small_frame(history.sparkSession, FIX_LIST, fixes)
 
 
 def _candidates(cells: DataFrame, fixed: list[str]) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import digest, divide
 from stallwatch.functions.clock import MINUTE, SECOND, hour_label, iana_zone, to_micros, to_zone_time
+from stallwatch.operators.documents import parse_event_xml
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.layout import with_computed_once
 from stallwatch.operators.marks import high_water_mark, is_after_mark, with_mark
 from stallwatch.operators.rules import suppress_exceptions
 from stallwatch.operators.running import max_before, running
-from stallwatch.operators.shred import captured_events, shred
+from stallwatch.operators.shred import captured_events, extract_fields
 from stallwatch.schemas import DISPATCH_SECONDS, EVENT_FIELDS
 from stallwatch.scratch import materialize
 from stallwatch.sources.inputs import Inputs
@@ -56,9 +57,8 @@ def measure_dispatch(records: DataFrame, limit: int = DISPATCH_SECONDS * SECOND)
     two writes would raise the mark past it.
     """
     timed = captured_events(records).where(F.col("event_time_utc").isNotNull())
-    deliveries = (
-        timed.groupBy("server_id", "written_at", "event_time_utc").agg(F.count_distinct("record_id").alias("records"))
-    )
+    moments = timed.groupBy("server_id", "written_at", "event_time_utc")
+    deliveries = moments.agg(F.count_distinct("record_id").alias("records"))
     # Rows of the same ``written_at`` that precede a row have earlier times, so they never overtake it.
     scanned = running(deliveries, ["server_id"], ["written_at", "event_time_utc"], latest=max_before("event_time_utc"))
     lag = F.col("lag")
@@ -93,7 +93,8 @@ def _node_sizes(tag: str) -> Column:
 def profile_nodes(records: DataFrame) -> DataFrame:
     """Per event kind, tag and node name: how many distinct sound records have, lack or repeat the node."""
     node_list = F.sort_array(F.concat(_node_sizes("data"), _node_sizes("action")))
-    documents = materialize(shred(records).select("record_id", "event_name", node_list.alias("nodes")).distinct())
+    sound = extract_fields(parse_event_xml(records)).where(F.col("reason").isNull())
+    documents = materialize(sound.select("record_id", "event_name", node_list.alias("nodes")).distinct())
 
     def same_kind(offset: int) -> Column:
         return F.get("nodes", F.col("index") + offset)["kind"].eqNullSafe(F.col("node.kind"))
@@ -154,4 +155,5 @@ def trace_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored timeout's true local time, which exposes rows shifted wrongly around a clock change."""
     inputs = Inputs(spark, data_dir)
-    return with_zone_time(inputs.history, inputs.servers).select("id", "server_id", "zone_time", "hour", "drift_minutes")
+    zoned = with_zone_time(inputs.history, inputs.servers)
+    return zoned.select("id", "server_id", "zone_time", "hour", "drift_minutes")

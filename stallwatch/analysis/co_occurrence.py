@@ -38,7 +38,7 @@ def frequent_pairs(history: DataFrame, min_shared: int = 5, tile_names: int = _T
 
     pairs = _shared_slots(members, min_shared, tile_names).where(F.col("slots_together") >= min_shared)
     for side in ("a", "b"):
-        pairs = pairs.join(names.select(F.col("name").alias(side), F.struct("object_name", "slots").alias(f"of_{side}")), side)
+        pairs = pairs.join(names.select("name", F.struct("object_name", "slots")).toDF(side, f"of_{side}"), side)
     first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
     all_slots = sightings.agg(F.count_distinct("slot").cast("double")).scalar()
     return pairs.select(

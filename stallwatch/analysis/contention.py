@@ -40,7 +40,8 @@ def find_blockers(completions: DataFrame) -> DataFrame:
 
     # The suspects are all enclosing writers (scope null) less those of the victim's own session.
     scope = F.explode(F.array(F.lit(None), "session_id"))
-    enclosing = count_enclosing(victims.withColumn("scope", scope), writers.withColumn("scope", scope), [*database, "scope"])
+    scoped = [rows.withColumn("scope", scope) for rows in (victims, writers)]
+    enclosing = count_enclosing(*scoped, [*database, "scope"])
     signed = F.when(F.col("scope").isNull(), F.col("enclosing")).otherwise(-F.col("enclosing"))
     suspects = enclosing.groupBy("event_id").agg(F.sum(signed).alias("suspects"))
     return (
@@ -90,10 +91,11 @@ def follow_retries(completions: DataFrame) -> DataFrame:
     """Follow each timeout through its retries, however many, to the request that ended the client's attempts."""
     requests = materialize(attempts(completions))
     timeouts = requests.where(is_timeout())
-    links = with_retry(timeouts, requests).select(F.col("event_id").alias("node"), F.col("retry.event_id").alias("next"))
+    links = with_retry(timeouts, requests).select("event_id", "retry.event_id").toDF("node", "next")
     chains = follow_links(links.dropna()).withColumnRenamed("node", "event_id")
     endings = requests.select("event_id", "end", "result_code").toDF("final_event_id", "final_end", "final_code")
     code = F.col("final_code")
+    outcome = F.when(code == SUCCESS, "recovered").when(code == TIMEOUT, "abandoned").otherwise("failed")
     return (
         timeouts.join(chains, "event_id", "left")
         .withColumn("final_event_id", F.coalesce("last", "event_id"))
@@ -103,7 +105,7 @@ def follow_retries(completions: DataFrame) -> DataFrame:
             "final_event_id",
             F.zeroifnull("steps").alias("retries"),
             (F.col("final_end") - F.col("start")).alias("elapsed"),
-            F.when(code == SUCCESS, "recovered").when(code == TIMEOUT, "abandoned").otherwise("failed").alias("outcome"),
+            outcome.alias("outcome"),
         )
     )
 

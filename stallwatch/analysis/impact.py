@@ -15,7 +15,12 @@ from stallwatch.scratch import scratch_folder
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.tables import PartitionTable
 
-_WASTED = {"sum_duration": "duration", "sum_cpu": "cpu_time", "sum_logical_reads": "logical_reads", "sum_writes": "writes"}
+_WASTED = {
+    "sum_duration": "duration",
+    "sum_cpu": "cpu_time",
+    "sum_logical_reads": "logical_reads",
+    "sum_writes": "writes",
+}
 
 # 2 ** 14 registers: a sketch of at most 16 KB with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -135,8 +140,8 @@ def client_timeout_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_client_limits(Inputs(spark, data_dir).history)
 
 
-def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """About how many different clients and statements timed out per database and week."""
-    sketches = ReachSketches(spark, scratch_folder(spark, "reach"))
+    sketches = ReachSketches(spark, output_dir or scratch_folder(spark, "reach"))
     sketches.update(Inputs(spark, data_dir).history)
     return sketches.weekly()

@@ -46,9 +46,8 @@ def rank_causes(completions: DataFrame, min_size: int = STORM_SIZE) -> DataFrame
     ``load_factor`` sets the database's requests per active minute during the storm against its usual ones.
     """
     timed = completions.dropna(subset="event_time_utc").withColumn("end", to_micros("event_time_utc"))
-    requests = materialize(
-        distinct_requests(timed, "server_id", trimmed("database_name"), "end", "result_code", "query_hash", "plan_handle")
-    )
+    columns = ["server_id", trimmed("database_name"), "end", "result_code", "query_hash", "plan_handle"]
+    requests = materialize(distinct_requests(timed, *columns))
     timeouts = materialize(in_storms(requests.where(is_timeout()), min_size=min_size))
     clues = reduce(DataFrame.union, [_blocked(completions), _replanned(completions, timeouts), _heavy(completions)])
     explained = materialize(
@@ -59,7 +58,8 @@ def rank_causes(completions: DataFrame, min_size: int = STORM_SIZE) -> DataFrame
     counts = explained.groupBy(*cause).agg(F.count("*").alias("explained"))
     evidence = top_n(explained.groupBy(*cause, "evidence").count(), cause, [F.desc("count"), "evidence"], 1)
     causes = lookup(counts, evidence.select(*cause, "evidence"), cause)
-    ranked = top_n(causes, STORM_KEYS, [F.desc("explained"), F.array_position(F.lit(list(CAUSES)), F.col("cause"))], len(CAUSES))
+    vagueness = F.array_position(F.lit(list(CAUSES)), F.col("cause"))
+    ranked = top_n(causes, STORM_KEYS, [F.desc("explained"), vagueness], len(CAUSES))
     share = (F.col("explained") / F.col("timeouts")).alias("share")
     return lookup(ranked, _load_factors(requests, timeouts), STORM_KEYS).select(
         *STORM_KEYS, "pos", "cause", "explained", share, "evidence", "load_factor"
@@ -85,11 +85,13 @@ def _heavy(completions: DataFrame) -> DataFrame:
     calls = completions.where(F.col("event_name") == RPC_EVENT).dropna(subset=["object_name", "sql_text"])
     calls = spread(calls.select("event_id", "event_name", "result_code", trimmed("object_name"), "sql_text"))
     arguments = materialize(distinct_requests(explode_arguments(calls), *parameter, "value", "result_code"))
-    values = arguments.groupBy(*parameter, "value").agg(F.count("*").alias("calls"), F.count_if(is_timeout()).alias("failed"))
-    totals = arguments.groupBy(*parameter).agg(F.count("*").alias("all_calls"), F.count_if(is_timeout()).alias("all_failed"))
+    called, failed = F.count("*"), F.count_if(is_timeout())
+    values = arguments.groupBy(*parameter, "value").agg(called.alias("calls"), failed.alias("failed"))
+    totals = arguments.groupBy(*parameter).agg(called.alias("all_calls"), failed.alias("all_failed"))
     rate = F.col("failed") / F.col("calls")
     other_rate = F.try_divide(F.col("all_failed") - F.col("failed"), F.col("all_calls") - F.col("calls"))
-    heavy = lookup(values.where(F.col("failed") >= HEAVY_TIMEOUTS), totals, parameter).where(rate >= HEAVY_FACTOR * other_rate)
+    recurring = values.where(F.col("failed") >= HEAVY_TIMEOUTS)
+    heavy = lookup(recurring, totals, parameter).where(rate >= HEAVY_FACTOR * other_rate)
     evidence = F.format_string("%s with @%s=%s", *parameter, "value").alias("text")
     return (
         lookup(arguments.where(is_timeout()), heavy, [*parameter, "value"])

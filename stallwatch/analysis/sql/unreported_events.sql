@@ -1,0 +1,14 @@
+WITH @include(judged_events),
+delivered AS (
+    SELECT *, written_at + utc_offset AS local_time,
+           @include(period_bounds)
+    FROM judged_events WHERE NOT is_suppressed AND event_time_utc > TIMESTAMP '2001-01-01'
+)
+SELECT DISTINCT record_id, server_id, period_end AS run_at, event_time_utc, object_name,
+       epoch_us(event_time) - epoch_us(period_end) AS ahead_by
+FROM delivered this
+WHERE event_time > period_end AND NOT EXISTS (
+    FROM delivered earlier
+    WHERE earlier.server_id = this.server_id AND earlier.period_end < this.period_end
+      AND earlier.event_time_utc >= this.event_time_utc
+)

@@ -44,7 +44,8 @@ def frequent_arguments(history: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most frequent values of each procedure's parameters, with their share of the parameter's rows."""
     calls = history.where(F.col("query_type") == "rpc").select(trimmed("object_name"), "sql_text").dropna()
     parameter = ["object_name", "parameter"]
-    values = materialize(explode_arguments(spread(calls)).groupBy(*parameter, "value").agg(F.count("*").alias("timeouts")))
+    arguments = explode_arguments(spread(calls))
+    values = materialize(arguments.groupBy(*parameter, "value").agg(F.count("*").alias("timeouts")))
     totals = values.groupBy(*parameter).agg(F.sum("timeouts").alias("total"))
     return (
         top_n(values, parameter, [F.desc("timeouts"), "value"], n)
@@ -93,7 +94,7 @@ def sample_examples(history: DataFrame, size: int = 3, min_population: int = 10,
 
     Rows are drawn by a seeded hash of their id, so the sample does not depend on the input's order or layout.
     """
-    rows = history.select(trimmed("object_name"), "id", "server_id", "sql_text").dropna(subset=["object_name", "sql_text"])
+    rows = history.select(trimmed("object_name"), "id", "server_id", "sql_text").dropna()
     recurring = rows.groupBy("object_name").agg(F.count("*").alias("population"))
     return (
         top_n(rows, ["object_name"], [F.xxhash64(F.lit(seed), "id"), "id"], size, "sample_no")

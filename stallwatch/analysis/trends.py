@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import trimmed
-from stallwatch.functions.clock import DAY, add_micros
+from stallwatch.functions.clock import DAY, add_micros, hour_label
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators import reports
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.running import running, sum_before
-from stallwatch.plans.scheduled import PERIOD_KEYS, period_tallies
+from stallwatch.operators.tallies import PERIOD_KEYS, period_tallies
 from stallwatch.scratch import materialize
 from stallwatch.sources.inputs import Inputs
 
@@ -130,6 +130,29 @@ def score_days(history: DataFrame, days: int = 14, spike_score: float = 5) -> Da
     )
 
 
+def fixed_hours(history: DataFrame, min_days: int = 3) -> DataFrame:
+    """Names that have more than half of their timeouts on a server in one local hour, on ``min_days`` or more."""
+    name = ["server_id", "object_name"]
+    hours = (
+        history.dropna(subset=["object_name", "event_time"])
+        .groupBy("server_id", trimmed("object_name"), F.hour("event_time").alias("hour"))
+        .agg(F.count("*").alias("events"), F.count_distinct(F.col("event_time").cast("date")).alias("days"))
+    )
+    peak = F.col("peak")
+    return (
+        hours.groupBy(*name)
+        .agg(F.max(F.struct("events", "days", "hour")).alias("peak"), F.sum("events").alias("timeouts"))
+        .where((peak["events"] * 2 > F.col("timeouts")) & (peak["days"] >= min_days))
+        .select(
+            *name,
+            hour_label(peak["hour"]).alias("hour"),
+            peak["days"].alias("days"),
+            peak["events"].alias("timeouts_in_hour"),
+            "timeouts",
+        )
+    )
+
+
 def period_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which names entered each scheduled report's top ten, climbed or fell."""
     return rank_changes(Inputs(spark, data_dir).history)
@@ -148,3 +171,8 @@ def new_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a server timed out far more than its own recent norm."""
     return score_days(Inputs(spark, data_dir).history)
+
+
+def fixed_hour_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that time out at the same hour day after day, the mark of a scheduled job or of a clash with one."""
+    return fixed_hours(Inputs(spark, data_dir).history)

@@ -7,19 +7,28 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _PACKAGES = ("stallwatch.plans", "stallwatch.streaming", "stallwatch.analysis", "stallwatch.models")
 
 
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def named_queries() -> dict[str, Query]:
     """Every query under its function's name."""
     found = {}
     for package in map(importlib.import_module, _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return found
+
+
+def purpose(query: Query) -> str:
+    """The first line of a query's docstring."""
+    return inspect.getdoc(query).splitlines()[0]

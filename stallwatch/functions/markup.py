@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column
+from stallwatch.functions.regex import CONTROLS, listed
 
 # White space is escaped too: parsers rewrite raw line ends, and a document should fit on one line.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+# What XML cannot hold, not even as an entity.
+NON_CHARACTERS = ("\ufffe", "\uffff")
+_FORBIDDEN_IN_XML = "|".join(["[" + listed(CONTROLS - set(_ESCAPES)) + "]", *NON_CHARACTERS])
 
 
 def escape(text: ColumnOrName) -> Column:

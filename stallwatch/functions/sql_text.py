@@ -1,35 +1,36 @@
 """Facts read from statement texts: their shape, their arguments and the tables they name.
 
-The expressions use possessive quantifiers, which neither backtrack nor recurse, so statements of any
-length are safe. An unclosed comment, string or bracket runs to the end of the text.
+Statements are read whole, whatever their length. An unclosed comment, string or bracket runs to the end.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import ColumnOrName
+from stallwatch.functions.basics import ColumnOrName, as_column, let
+from stallwatch.functions.regex import ASCII, listed
 
-_COMMENT = r"--[^\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+"
-_STRING = r"'[^']*+(?:''[^']*+)*+'?+"
+_COMMENT = r"--[^\n]*+|/\*(?:[^*]+|\*(?!/))*+(?:\*/)?+"
+_STRING = r"'(?:[^']+|'')*+'?+"
 _BRACKETED = r"\[[^\]]*+\]?+"
-_WORD_CHARACTERS = r"A-Za-z0-9_@#\x{80}-\x{10FFFF}"
-_NUMBER = rf"[0-9][{_WORD_CHARACTERS}]*+(?:\.[0-9]++)?+"
+
+# A word is a run of anything but these, so it may hold any character beyond ASCII.
+_DELIMITERS = ASCII - set(ascii_letters + digits + "_@#")
+_WORD = f"(?>[^{listed(_DELIMITERS)}]+)"
+_PUNCTUATION = "[" + listed(_DELIMITERS - set("'[")) + "]+"
+_NUMBER = rf"(?=\d){_WORD}(?:\.\d+)?"
 
 # Each match starts where the last one ended (\G), keeps the text in group 1 and replaces what follows.
-_UP_TO_COMMENT = rf"\G((?:[^'\[/-]++|{_STRING}|{_BRACKETED}|-(?!-)|/(?!\*))*+)(?:{_COMMENT})"
-_UP_TO_LITERAL = (
-    rf"\G((?:[^'\[{_WORD_CHARACTERS}]++|(?![0-9]|N')[{_WORD_CHARACTERS}]++|{_BRACKETED})*+)"
-    rf"(?:N?{_STRING}|{_NUMBER})"
-)
+_UP_TO_COMMENT = rf"\G((?:[^'\[/-]+|{_STRING}|{_BRACKETED}|-(?!-)|/(?!\*))*+)(?:{_COMMENT})"
+_UP_TO_LITERAL = rf"\G((?:{_PUNCTUATION}|(?!\d|N'){_WORD}|{_BRACKETED})*+)(?:N?{_STRING}|{_NUMBER})"
 
-_STRING_OR_ARGUMENT = rf"{_STRING}|@(\w++ *+= *+(?:N?{_STRING}|[^,;' \t\r\n]++))"
+_STRING_OR_ARGUMENT = rf"{_STRING}|@(\w++ *+= *+(?:N?{_STRING}|[^,;' \t\r\n]+))"
 
 _NAME_PART = r"(?:[\w#]++|\[[^\]]++\])"
-_TABLE_MENTION = rf"(?<![\w#])(?i:from|join|update|into)\s++({_NAME_PART}(?:\.{_NAME_PART})*+)"
+_TABLE_MENTION = rf"(?=[FJUIfjui])(?<![\w#])(?i:from|join|update|into)\s++({_NAME_PART}(?:\.{_NAME_PART})*+)"
 
 
 def lower_ascii(text: ColumnOrName) -> Column:

@@ -40,7 +40,8 @@ def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
 
     def with_factor(rows: DataFrame) -> DataFrame:
         average = factors.agg(F.avg("factor")).scalar()
-        return rows.select("*", weekday).join(factors, "weekday", "left").withColumn("factor", F.coalesce("factor", average))
+        joined = rows.select("*", weekday).join(factors, "weekday", "left")
+        return joined.withColumn("factor", F.coalesce("factor", average))
 
     weight = F.pow(0.5, F.datediff(start, "event_date") / HALF_LIFE_DAYS)
     level = F.try_divide(F.sum(weight * F.col("timeouts")), F.sum(weight * F.col("factor")))
@@ -74,8 +75,10 @@ def forecast_errors(backtested: DataFrame) -> DataFrame:
     )
 
 
-def timeout_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 20)) -> DataFrame:
+def timeout_volume_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date = date(2024, 3, 20)
+) -> DataFrame:
     """Forecast the week from ``first_day``, record the held-out error, and return forecast and outcome per day."""
     backtested = materialize(backtest(Inputs(spark, data_dir).history, first_day))
-    Table(spark, scratch_folder(spark, "forecast-errors"), ERRORS).write(forecast_errors(backtested))
+    Table(spark, output_dir or scratch_folder(spark, "forecast-errors"), ERRORS).write(forecast_errors(backtested))
     return backtested

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.clock import SECOND
-from stallwatch.operators.layout import spread
+from stallwatch.operators.layout import small_frame, spread
 from stallwatch.scratch import materialize, materialize_counting, scratch_folder
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.tables import Table
 
 RESOURCES = ("cpu_time", "physical_reads", "logical_reads", "writes")
+MEMBERS = "id bigint, cluster bigint, distance double"
 PROFILES = ", ".join(["cluster bigint", "timeouts bigint", *(f"mean_{name} double" for name in RESOURCES)])
 
 Centres = Sequence[Sequence[float]]
@@ -40,9 +41,10 @@ def cluster_points(points: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataF
     The starts are searched on a weighted grid, whose size does not depend on the number of points. The best is
     then refined on the points themselves, at one aggregation of ``k`` rows per pass.
     """
+    spark = points.sparkSession
     points, size = materialize_counting(spread(points))
     if not size:
-        return points.select("id", F.lit(0).cast("bigint").alias("cluster"), F.lit(0.0).alias("distance")), _profiles(points, [])
+        return small_frame(spark, MEMBERS), small_frame(spark, PROFILES)
     centres = _search_starts(points, k, seed)
     for _ in range(_MAX_REFINEMENTS):
         centres, clusters = _fill_clusters(points, centres, k)
@@ -52,15 +54,12 @@ def cluster_points(points: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataF
         centres = means
     distance = F.sqrt(F.get(F.array(*map(_squared_distance, means)), F.col("cluster").cast("int")))
     members = points.withColumn("cluster", assigned).select("id", "cluster", distance.alias("distance"))
-    return members, _profiles(points, clusters)
-
-
-def _profiles(points: DataFrame, clusters: Sequence[tuple]) -> DataFrame:
-    return points.sparkSession.createDataFrame(clusters, PROFILES)
+    return members, small_frame(spark, PROFILES, clusters)
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"({name} - {value!r}D) * ({name} - {value!r}D)" for name, value in zip(RESOURCES, centre)))
+    differences = (f"({name} - {value!r}D)" for name, value in zip(RESOURCES, centre))
+    return F.expr(" + ".join(f"{difference} * {difference}" for difference in differences))
 
 
 def _nearest(centres: Centres) -> Column:
@@ -87,11 +86,9 @@ def _fill_clusters(points: DataFrame, centres: Centres, k: int) -> tuple[Centres
     """
     while True:
         nearest = _nearest(centres)
-        rows = sorted(
-            points.groupBy(nearest["cluster"].alias("cluster"))
-            .agg(F.count("*"), *map(F.avg, RESOURCES), F.max(F.struct(nearest["squared"], *RESOURCES)).alias("farthest"))
-            .collect()
-        )
+        outlier = F.max(F.struct(nearest["squared"], *RESOURCES)).alias("farthest")
+        clusters = points.groupBy(nearest["cluster"].alias("cluster"))
+        rows = sorted(clusters.agg(F.count("*"), *map(F.avg, RESOURCES), outlier).collect())
         squared, *farthest = max(row.farthest for row in rows)
         extra = [farthest] if len(rows) < k and squared > 0 else []
         if len(rows) == len(centres) and not extra:
@@ -99,8 +96,8 @@ def _fill_clusters(points: DataFrame, centres: Centres, k: int) -> tuple[Centres
         centres = [centres[row.cluster] for row in rows] + extra
 
 
-def resource_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn four resource profiles, record their means and sizes, and assign every timeout to one."""
     members, profiles = cluster_points(resource_points(Inputs(spark, data_dir).history))
-    Table(spark, scratch_folder(spark, "resource-profiles"), PROFILES).write(profiles)
+    Table(spark, output_dir or scratch_folder(spark, "resource-profiles"), PROFILES).write(profiles)
     return members

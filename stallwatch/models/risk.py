@@ -75,10 +75,12 @@ class RiskModel:
         return with_probability(rows, self._model_path, "risk")
 
 
-def timeout_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 8)) -> DataFrame:
+def timeout_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2024, 4, 8)
+) -> DataFrame:
     """Train on the requests before ``cutoff`` (UTC), and return the risk of each later one."""
     completions = Inputs(spark, data_dir).completions
     is_past = F.col("event_time_utc") < instant(cutoff)
-    model = RiskModel(spark, scratch_folder(spark, "risk-model"))
+    model = RiskModel(spark, output_dir or scratch_folder(spark, "risk-model"))
     model.train(completions.where(is_past))
     return model.evaluate(completions.where(~is_past))

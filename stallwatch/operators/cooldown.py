@@ -21,7 +21,9 @@ def raise_notices(timeouts: DataFrame, cooldown: int = COOLDOWN) -> DataFrame:
     Each notice depends on the one before, but a quiet spell of a whole cooldown starts afresh. So the bursts
     between such spells are independent: short ones are folded in one row, long ones are followed as chains.
     """
-    instants = timeouts.groupBy("server_id", "at").agg(F.min("event_id").alias("event_id"), F.count("*").alias("events"))
+    instants = timeouts.groupBy("server_id", "at").agg(
+        F.min("event_id").alias("event_id"), F.count("*").alias("events")
+    )
     bursts = sessionize(instants, ["server_id"], "at", cooldown - 1, instants=(F.sum, F.lit(1)))
     is_long = F.col("instants") > slice_rows(timeouts)
     bursts, in_long_bursts = materialize_counting(bursts, is_long)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import ColumnOrName, as_column
+from stallwatch.functions.basics import ColumnOrName, as_column, let
 from stallwatch.functions.markup import element, escape_xml
 from stallwatch.operators.layout import spread, with_computed_once
 from stallwatch.schemas import EVENT_DOCUMENT
@@ -25,24 +25,27 @@ def _has_single_root(xml: Column) -> Column:
     """
     evident = xml.rlike(_OPENS_EVENT) & ~xml.rlike(_CLOSES_EVENT_EARLY)
     wrapped = element("whole-record", F.regexp_replace(xml, _PROLOG, ""))
-    top_level = F.from_xml(wrapped, "xs_any array<string>, _VALUE array<string>, _corrupt_record string")
-    return evident | F.exists(
-        F.array(top_level),
+    return evident | let(
+        F.from_xml(wrapped, "xs_any array<string>, _VALUE array<string>, _corrupt_record string"),
         lambda top: (F.size(top["xs_any"]) == 1) & top["_VALUE"].isNull() & top["_corrupt_record"].isNull(),
     )
 
 
-def parse_event_xml(records: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed ``event_data``; null unless that is exactly one well-formed document."""
-    xml = F.col("event_data")
+def parse_document(xml: ColumnOrName) -> Column:
+    """The struct of an event document; null unless the text is exactly one well-formed document."""
+    xml = as_column(xml)
     parsed = F.from_xml(xml, f"{EVENT_DOCUMENT}, _corrupt_record string", XML_OPTIONS)
-    records = with_computed_once(spread(records), document=F.when(_has_single_root(xml), parsed))
-    document = F.col("document")
-    return records.withColumn(
-        "document", F.when(document["_corrupt_record"].isNull(), document.dropFields("_corrupt_record"))
+    return let(
+        F.when(_has_single_root(xml), parsed),
+        lambda document: F.when(document["_corrupt_record"].isNull(), document.dropFields("_corrupt_record")),
     )
 
 
+def parse_event_xml(records: DataFrame) -> DataFrame:
+    """Add ``document``, the parsed ``event_data`` with all its nodes."""
+    return with_computed_once(spread(records), document=parse_document("event_data"))
+
+
 def _attribute(name: str, value: Column) -> Column:
     return F.concat(F.lit(f' {name}="'), escape_xml(value), F.lit('"'))
 

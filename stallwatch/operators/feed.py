@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +14,29 @@ from stallwatch.functions.clock import to_micros
 from stallwatch.functions.events import is_request
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, from a table or a stream, given that rows with the same integer ``key`` are copies.
+
+    Copies collapse before the shuffle, so a flood of one delivery does not land on a single task. A stream
+    remembers the keys it has seen, however late a copy comes.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    # Unlike ``distinct``, a stream's deduplication has no such first stage of its own.
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(collapse, rows.schema).dropDuplicates([key])
+
+
 def distinct_requests(completions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``event_id`` and ``columns`` of every procedure call and batch, once each.
 
-    Only the named columns are shuffled. Deliveries of one request are equal in all columns, so they
-    collapse before the shuffle. A stream remembers the ids it has seen, however late a copy comes.
+    Only the named columns are shuffled.
     """
-    requests = completions.where(is_request()).select("event_id", *columns)
-    return requests.dropDuplicates(["event_id"]) if requests.isStreaming else requests.distinct()
+    return first_deliveries(completions.where(is_request()).select("event_id", *columns), "event_id")
 
 
 def with_span(requests: DataFrame) -> DataFrame:

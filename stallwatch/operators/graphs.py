@@ -1,6 +1,6 @@
 """Chains and connected components of any length, in a logarithmic number of joins.
 
-Every pass is checkpointed to the shared folder, so plans stay small and a lost executor costs one pass.
+Every pass is written to the shared folder, so plans stay small and a lost executor costs one pass.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def reachable(nodes: DataFrame) -> DataFrame:
     nodes, remaining = materialize_counting(nodes.select("node", "next", "reached"), pending)
     while remaining:
         targets = nodes.where(pending).select(F.col("next").alias("node"), F.lit(True).alias("hit")).distinct()
-        ahead = nodes.where(F.col("next").isNotNull()).select(F.col("node").alias("next"), F.col("next").alias("further"))
-        linked = nodes.where(F.col("next").isNotNull()).join(ahead, "next", "left")
+        linked = nodes.dropna(subset="next")
+        linked = linked.join(linked.select("node", "next").toDF("next", "further"), "next", "left")
         doubled = linked.unionByName(nodes.where(F.col("next").isNull()), allowMissingColumns=True)
         marked = doubled.join(targets, "node", "left").select(
             "node", F.col("further").alias("next"), F.coalesce("hit", "reached").alias("reached")
@@ -68,7 +68,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = materialize(follow_links(hooks).select("node", F.col("last").alias("next")))
         merges.append(roots)
         for end in ("a", "b"):
-            edges = edges.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+            rooted = edges.join(roots.toDF(end, "root"), end, "left")
+            edges = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
         edges, remaining = materialize_counting(_descending(edges))
     return follow_links(reduce(DataFrame.unionByName, merges)).select("node", F.col("last").alias("component"))
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of few files out over all cores. A scan that fills them already is left unshuffled."""
-    if scan.isStreaming:
-        return scan
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan of few files out over all cores. A scan that fills them already is left unshuffled.
+
+    A stream has no size of its own. It is left as it is, unless it is ``like`` a table that has one.
+    """
+    sized = scan if like is None else like
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
+    return scan if sized.isStreaming or sized.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -25,6 +31,8 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).selectExpr(*(f"cast(null as {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)).limit(0)
+def small_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A handful of rows, or none, as part of the plan. Unlike a frame from a Python list, it starts no workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

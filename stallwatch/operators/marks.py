@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName
 from stallwatch.functions.clock import instant
+from stallwatch.operators.joins import lookup
 
 # The mark of a server without history.
 FIRST_MARK = datetime(2001, 1, 1)
@@ -43,7 +44,7 @@ def merge_marks(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def with_mark(events: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the ``mark`` of each event's server."""
-    marked = events.join(marks.select("server_id", "mark"), "server_id", "left")
+    marked = lookup(events, marks.select("server_id", "mark"), ["server_id"], "left")
     return marked.withColumn("mark", or_first_mark("mark"))
 
 

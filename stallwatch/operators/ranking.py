@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, first
 
     Ranges of the order are numbered in parallel and shifted by the sizes of the ranges before them; only
     those sizes, one per partition, are collected. Rows that tie are spread over ranges too. The sorted
-    rows are checkpointed, so a retried task cannot renumber them.
+    rows are materialized, so a retried task cannot renumber them.
     """
     in_order = rows.withColumn("_row", F.spark_partition_id()).orderBy(*order, "_row")
     placed = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))

@@ -1,19 +1,19 @@
-"""Reports as HTML, one output row per report. A report has at most 10 + 24 table rows to gather."""
+"""Reports as HTML. A report is one row, so rendering any number of them needs no shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import ColumnOrName
-from stallwatch.functions.clock import format_time
+from stallwatch.functions.clock import format_time, hour_label
 from stallwatch.functions.display import display_value, format_count, format_grouped, to_milliseconds, to_seconds
 from stallwatch.functions.markup import element, escape
-from stallwatch.operators.reports import RANK_COLUMNS, TOP_SIZE
+from stallwatch.operators.reports import HOURS, TOP_SIZE
+from stallwatch.operators.tallies import GROUP_KEYS
 
-# The columns of the two tables: name, heading and alignment.
+# The columns of the main table: name, heading and alignment.
 TOP_LAYOUT = (
     ("pos", "Pos", "right"),
     ("object_name", "Object name", "left"),
@@ -27,10 +27,7 @@ TOP_LAYOUT = (
     ("avg_row_count", "AVG Row count", "right"),
     ("timeout_count", "Errors count", "right"),
 )
-TIMELINE_LAYOUT = (
-    ("hour", "Hour", "center"),
-    *((name, f"Pos {rank}", "right") for rank, name in enumerate(RANK_COLUMNS, 1)),
-)
+TIMELINE_HEADINGS = ("Hour", *(f"Pos {rank}" for rank in range(1, TOP_SIZE + 1)))
 
 # The fixed wording of a message, which readers and their mail filters rely on.
 TOP_CAPTION = f"TOP {TOP_SIZE} TIMEOUTS. DATE FROM %s TO %s"
@@ -51,61 +48,62 @@ _STYLE = (
 )
 
 
-def format_top_cells(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The unescaped texts of the main table. A missing label reads ``n/a`` and a missing number ``0``."""
+def _cell_texts(field: Callable[[str], Column]) -> dict[str, Column]:
+    """A missing label reads ``n/a`` and a missing number ``0``."""
     counts = ("sum_physical_reads", "sum_logical_reads", "sum_writes", "avg_row_count", "timeout_count")
     numbers = {
-        "cpu_ms": format_count(to_milliseconds("sum_cpu")),
-        "avg_duration_s": format_grouped(to_seconds("avg_duration"), 2),
-        **{name: format_count(name) for name in counts},
+        "cpu_ms": format_count(to_milliseconds(field("sum_cpu"))),
+        "avg_duration_s": format_grouped(to_seconds(field("avg_duration")), 2),
+        **{name: format_count(field(name)) for name in counts},
+    }
+    return {
+        "object_name": display_value(field("object_name"), MISSING_LABEL, NAME_WIDTH),
+        "query_type": display_value(field("query_type"), MISSING_LABEL),
+        "result": display_value(field("result"), MISSING_LABEL),
+        **{name: display_value(text, "0") for name, text in numbers.items()},
     }
-    return top.select(
-        *by,
-        "pos",
-        display_value("object_name", MISSING_LABEL, NAME_WIDTH).alias("object_name"),
-        display_value("query_type", MISSING_LABEL).alias("query_type"),
-        display_value("result", MISSING_LABEL).alias("result"),
-        *(display_value(text, "0").alias(name) for name, text in numbers.items()),
-    )
 
 
-def _table(caption: Column, layout: Sequence[tuple[str, str, str]]) -> Column:
-    """An aggregate: a group's rows of escaped cell texts as one table, ordered by the first column."""
-    row = element("tr", *(element("td", F.col(name).cast("string"), align=side) for name, _, side in layout))
-    ordered_rows = F.sort_array(F.collect_list(F.struct(layout[0][0], row.alias("html"))))["html"]
-    headings = "".join(f'<th align="{side}">{heading}</th>' for _, heading, side in layout)
-    return element(
-        "table",
-        element("caption", caption),
-        F.lit(f"<thead><tr>{headings}</tr></thead>"),
-        element("tbody", F.array_join(ordered_rows, "")),
-    )
+def format_top_cells(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of main tables as the unescaped texts that a reader sees."""
+    return top.select(*by, "pos", *(text.alias(name) for name, text in _cell_texts(F.col).items()))
 
 
-def render_top_table(top: DataFrame, start: ColumnOrName, end: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
-    """Each report's main table as ``caption``, ``data_rows`` and ``html``, captioned with its window."""
-    captioned = top.withColumn("caption", F.format_string(TOP_CAPTION, format_time(start), format_time(end)))
-    cells = format_top_cells(captioned, [*by, "caption"])
-    cells = cells.withColumns({label: escape(label) for label in ("object_name", "query_type", "result")})
-    return cells.groupBy(*by, "caption").agg(
-        F.count("*").alias("data_rows"), _table(F.col("caption"), TOP_LAYOUT).alias("html")
-    )
+def _table(caption: Column, headings: Sequence[str], rows: Column) -> Column:
+    head = "".join(f"<th>{heading}</th>" for heading in headings)
+    body = element("tbody", F.array_join(rows, ""))
+    return element("table", element("caption", caption), F.lit(f"<thead><tr>{head}</tr></thead>"), body)
 
 
-def render_timeline_table(timeline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each report's timeline as ``html``, with its ``filled_cells`` and their sum, ``shown_timeouts``."""
-    cells = timeline.select(
-        *by,
-        "hour",
-        F.expr(" + ".join(f"int({name} is not null)" for name in RANK_COLUMNS)).alias("filled"),
-        F.expr(" + ".join(f"zeroifnull({name})" for name in RANK_COLUMNS)).alias("shown"),
-        *(display_value(format_grouped(name), "").alias(name) for name in RANK_COLUMNS),
-    )
-    return cells.groupBy(*by).agg(
-        F.sum("filled").alias("filled_cells"),
-        F.sum("shown").alias("shown_timeouts"),
-        _table(F.lit(TIMELINE_CAPTION), TIMELINE_LAYOUT).alias("html"),
-    )
+def top_caption() -> Column:
+    """The caption of a report's main table, from its local ``window_start`` and ``window_end``."""
+    return F.format_string(TOP_CAPTION, format_time("window_start"), format_time("window_end"))
+
+
+def top_table() -> Column:
+    """A report's ``top`` as an HTML table."""
+
+    def row(group: Column) -> Column:
+        texts = {"pos": group["pos"].cast("string"), **_cell_texts(group.getField)}
+        texts.update({label: escape(texts[label]) for label in GROUP_KEYS})
+        return element("tr", *(element("td", texts[name], align=side) for name, _, side in TOP_LAYOUT))
+
+    return _table(top_caption(), [heading for _, heading, _ in TOP_LAYOUT], F.transform("top", row))
+
+
+def timeline_table() -> Column:
+    """A report's ``timeline`` as an HTML table of 24 hours by ten positions."""
+
+    def cell(text: Column) -> Column:
+        return element("td", text, align="right")
+
+    def row(hour: Column) -> Column:
+        used = F.transform("timeline", lambda counts: cell(display_value(format_grouped(F.get(counts, hour)), "")))
+        unused = F.repeat(cell(F.lit("")), TOP_SIZE - F.size("timeline"))
+        return element("tr", element("td", hour_label(hour), align="center"), F.array_join(used, ""), unused)
+
+    hours = F.sequence(F.lit(HOURS[0]), F.lit(HOURS[-1]))
+    return _table(F.lit(TIMELINE_CAPTION), TIMELINE_HEADINGS, F.transform(hours, row))
 
 
 def compose_message(alerts: DataFrame, *sections: Column, subject: str = SUBJECT) -> DataFrame:
@@ -114,18 +112,19 @@ def compose_message(alerts: DataFrame, *sections: Column, subject: str = SUBJECT
     ``alerts`` needs ``server_name``, ``run_at``, ``mail_profile``, ``total`` and ``threshold``.
     """
     title = F.format_string(subject, "server_name", format_time("run_at", date_only=True))
-    head = element("head", F.lit('<meta charset="utf-8"/>'), element("title", escape(title)), element("style", F.lit(_STYLE)))
-    body = element(
-        "body",
-        *sections,
-        element("p", F.format_string(TOTAL_LINE, "total")),
-        element("p", F.format_string(THRESHOLD_LINE, "threshold")),
-    )
+    head = [F.lit('<meta charset="utf-8"/>'), element("title", escape(title)), element("style", F.lit(_STYLE))]
+    lines = [F.format_string(TOTAL_LINE, "total"), F.format_string(THRESHOLD_LINE, "threshold")]
+    body = element("body", *sections, *(element("p", line) for line in lines))
     return alerts.withColumns(
         {
             "profile": F.col("mail_profile"),
             "subject": title,
-            "body": F.concat(F.lit("<!DOCTYPE html>"), element("html", head, body)),
+            "body": F.concat(F.lit("<!DOCTYPE html>"), element("html", element("head", *head), body)),
             "body_format": F.lit("HTML"),
         }
     )
+
+
+def report_messages(reports: DataFrame) -> DataFrame:
+    """A message with both tables for each report that should be sent. Other reports are not rendered."""
+    return compose_message(reports.where("should_send"), top_table(), timeline_table())

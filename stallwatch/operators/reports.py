@@ -1,8 +1,14 @@
 """The figures of a timeout report: top groups, their timeline, the total and the alert decision.
 
-The operators work on *tallies*, rows of report keys and additive measures. :func:`tally` makes one
-from each event, and tallies can be summed to any coarser grain without changing a report. ``by`` names
-the columns that tell reports apart, so that one job computes any number of them.
+The operators read tallies. ``by`` names the columns that tell reports apart, so that one job computes any number
+of them. Once ranked, a report is small, and it travels on as a single row with these columns:
+
+``total``
+    The number of its events.
+``top``
+    The rows of its main table, as an array of at most ten structs.
+``timeline``
+    For each of its at most ten leading names, an array of 24 counts by hour of the day.
 """
 
 from __future__ import annotations
@@ -14,16 +20,12 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import divide
 from stallwatch.functions.clock import hour_label
-from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.ranking import top_n
+from stallwatch.operators.tallies import GROUP_KEYS, REPORT_GRAIN, sum_tallies, summed_measures
 
 TOP_SIZE = 10
-
-GROUP_KEYS = ("object_name", "query_type", "result")
-
-# The finest grain that any part of a report needs.
-REPORT_GRAIN = (*GROUP_KEYS, "hour")
+HOURS = range(24)
 
 STATISTICS = (
     "sum_cpu",
@@ -40,52 +42,15 @@ RANK_COLUMNS = tuple(f"pos{rank}" for rank in range(1, TOP_SIZE + 1))
 TOP_SCHEMA = ", ".join(f"{name} {'string' if name in GROUP_KEYS else 'bigint'}" for name in TOP_COLUMNS)
 TIMELINE_SCHEMA = ", ".join(["hour string", *(f"{name} bigint" for name in RANK_COLUMNS)])
 
-# The sums behind the two means are decimals: a mean can fit 64 bits when its sum does not.
-_MEASURES = {
-    "events": "1L",
-    "cpu_time": "cpu_time",
-    "physical_reads": "physical_reads",
-    "logical_reads": "logical_reads",
-    "writes": "writes",
-    "duration": "cast(duration as decimal(20,0))",
-    "durations": "bigint(duration is not null)",
-    "row_count": "cast(row_count as decimal(20,0))",
-    "row_counts": "bigint(row_count is not null)",
-}
-MEASURES = tuple(_MEASURES)
-
-
-def assign_report_period(events: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
-    """Add the scheduled ``period`` of each event's local time. Events without a time drop out."""
-    return events.where(F.col("event_time").isNotNull()).withColumn("period", schedule.period("event_time"))
-
-
-def tally(events: DataFrame) -> DataFrame:
-    """One tally per event: keys without trailing spaces, the local ``hour`` of the day and the measures."""
-    return events.withColumns(
-        {
-            **{key: F.rtrim(key) for key in GROUP_KEYS},
-            "hour": F.hour("event_time"),
-            **{name: F.expr(value) for name, value in _MEASURES.items()},
-        }
-    )
-
-
-def sum_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One tally per value of ``keys``."""
-    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in MEASURES))
-
 
 def _named_events() -> Column:
     """Reports count named events, so the group without a name has real costs but a count of 0."""
-    return F.when(F.col("object_name").isNotNull(), F.col("events")).otherwise(0).alias("timeout_count")
+    return F.expr("if(object_name is null, 0, events) AS timeout_count")
 
 
-def object_stats(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count and cost per name, query type and result. Means are exact and truncated toward zero."""
-    return sum_tallies(tallies, [*by, *GROUP_KEYS]).select(
-        *by,
-        *GROUP_KEYS,
+def _statistics() -> list[Column]:
+    """``STATISTICS`` from summed tallies. Means are exact and truncated toward zero."""
+    return [
         F.col("cpu_time").alias("sum_cpu"),
         divide("duration", F.nullifzero("durations")).alias("avg_duration"),
         F.col("physical_reads").alias("sum_physical_reads"),
@@ -93,7 +58,23 @@ def object_stats(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("writes").alias("sum_writes"),
         divide("row_count", F.nullifzero("row_counts")).alias("avg_row_count"),
         _named_events(),
-    )
+    ]
+
+
+def _hours() -> Column:
+    """An aggregate: the named events in each hour of the day, null for none. Different days share an hour."""
+    counts = (f"sum(if(hour = {hour} and object_name is not null, events, null))" for hour in HOURS)
+    return F.expr(f"array({', '.join(counts)}) AS hours")
+
+
+def _in_order(row: Column) -> Column:
+    """An aggregate: a report's ranked rows, structs that begin with ``pos``, as an array in that order."""
+    return F.sort_array(F.collect_list(row))
+
+
+def object_stats(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count and cost per name, query type and result."""
+    return sum_tallies(tallies, [*by, *GROUP_KEYS]).select(*by, *GROUP_KEYS, *_statistics())
 
 
 def object_counts(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -128,51 +109,65 @@ def tag_top_objects(events: DataFrame, top: DataFrame, by: Sequence[str] = ()) -
     return lookup(named, top.select(*by, "object_name", "pos"), [*by, "object_name"])
 
 
-def hourly_counts(tallies: DataFrame, by: Sequence[str] = (), n: int = TOP_SIZE) -> DataFrame:
-    """Counts per ``hour`` of the day and ``pos`` of the leading names. Different days share an hour.
+def ordered_report_rows(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Gather :func:`top_timeouts` into one row per report with its ``top``."""
+    return top.groupBy(*by).agg(_in_order(F.struct(*TOP_COLUMNS)).alias("top"))
 
-    Each name takes its 24 counts along through the ranking, which spares a second pass over the events.
-    """
-    hours = F.expr(f"array({', '.join(f'sum(if(hour = {hour}, events, null))' for hour in range(24))})")
-    names = (
-        tallies.where(F.col("object_name").isNotNull())
-        .groupBy(*by, "object_name")
-        .agg(F.sum("events").alias("timeout_count"), hours.alias("hours"))
+
+def hourly_counts(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per report with its ``timeline``. Names take their counts along through the ranking."""
+    names = tallies.groupBy(*by, "object_name").agg(F.sum("events").alias("events"), _hours())
+    leaders = rank_by_count(names.select("*", _named_events()), ["object_name"], by)
+    return leaders.groupBy(*by).agg(_in_order(F.struct("pos", "hours"))["hours"].alias("timeline"))
+
+
+def assemble_reports(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per report with its ``total``, ``top`` and ``timeline``, all from a single pass over the tallies."""
+    grains = [[*by, *GROUP_KEYS], [*by, "object_name"], [*by]]
+    part = F.when(F.grouping("result") == 0, "top").when(F.grouping("object_name") == 0, "timeline").otherwise("total")
+    groups = (
+        sum_tallies(tallies, [*by, *REPORT_GRAIN])
+        .groupingSets(grains, *by, *GROUP_KEYS)
+        .agg(part.alias("part"), *summed_measures(), _hours())
+        .select(*by, "part", *GROUP_KEYS, *_statistics(), "events", "hours")
     )
+
+    def only(name: str, value: Column) -> Column:
+        return F.when(F.col("part") == name, value)
+
     return (
-        rank_by_count(names, ["object_name"], by, n)
-        .select(*by, "pos", F.posexplode("hours").alias("hour", "timeout_count"))
-        .where(F.col("timeout_count").isNotNull())
-        .select(*by, hour_label("hour").alias("hour"), "pos", "timeout_count")
+        rank_by_count(groups.withColumn("hours", only("timeline", F.col("hours"))), GROUP_KEYS, [*by, "part"])
+        .groupBy(*by)
+        .agg(
+            F.zeroifnull(F.max(only("total", F.col("events")))).alias("total"),
+            _in_order(only("top", F.struct(*TOP_COLUMNS))).alias("top"),
+            _in_order(only("timeline", F.struct("pos", "hours")))["hours"].alias("timeline"),
+        )
     )
 
 
-def pivot_ranks(hourly: DataFrame, by: Sequence[str] = (), n: int = TOP_SIZE) -> DataFrame:
-    """Spread :func:`hourly_counts` over the columns ``pos1`` to ``pos<n>``, used or not."""
-    cells = (F.expr(f"sum(if(pos = {rank}, timeout_count, null)) AS pos{rank}") for rank in range(1, n + 1))
-    return hourly.groupBy(*by, "hour").agg(*cells)
-
+def top_rows(reports: DataFrame) -> DataFrame:
+    """Unfold each report's ``top`` into up to ten rows with the ``TOP_COLUMNS``."""
+    return reports.select("*", F.inline("top")).drop("top", "timeline")
 
-def hour_spine(reports: DataFrame) -> DataFrame:
-    """Each row 24 times, with the ``hour`` 00 to 23."""
-    return reports.withColumn("hour", F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)), hour_label)))
 
+def dense_timeline(reports: DataFrame) -> DataFrame:
+    """Unfold each report's ``timeline`` into 24 rows of ``hour`` and ``RANK_COLUMNS``, even if it has no events.
 
-def dense_timeline(tallies: DataFrame, reports: DataFrame, by: Sequence[str] = (), n: int = TOP_SIZE) -> DataFrame:
-    """All 24 hours for each row of ``reports``, even one without events. Empty cells are null, not 0."""
-    return hour_spine(reports).join(pivot_ranks(hourly_counts(tallies, by, n), by, n), [*by, "hour"], "left")
+    Empty cells and the columns of unused ranks are null, not 0.
+    """
+    hours = reports.withColumn("hour", F.explode(F.sequence(F.lit(HOURS[0]), F.lit(HOURS[-1]))))
+    cells = {name: F.expr(f"get(timeline, {index})[hour]") for index, name in enumerate(RANK_COLUMNS)}
+    return hours.withColumns({"hour": hour_label("hour"), **cells}).drop("top", "timeline")
 
 
 def alert_decision(reports: DataFrame) -> DataFrame:
     """Add ``should_alert`` and ``should_send`` to rows with a ``total``, ``threshold`` and ``recipients``.
 
-    An empty report never alerts, whatever the threshold. Only null recipients turn sending off.
+    A null total is that of an empty report, which never alerts, whatever the threshold. Only null recipients turn
+    sending off.
     """
-    alert = (F.col("total") > 0) & (F.col("total") > F.col("threshold"))
-    return reports.withColumns({"should_alert": alert, "should_send": alert & F.col("recipients").isNotNull()})
-
-
-def decide(tallies: DataFrame, reports: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each row of ``reports`` with its ``total`` and its alert decision."""
-    counted = lookup(reports, total_timeouts(tallies, by), by, "left")
-    return alert_decision(counted.withColumn("total", F.zeroifnull("total")))
+    total = F.zeroifnull("total")
+    alert = (total > 0) & (total > F.col("threshold"))
+    send = alert & F.col("recipients").isNotNull()
+    return reports.withColumns({"total": total, "should_alert": alert, "should_send": send})

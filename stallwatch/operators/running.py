@@ -68,7 +68,7 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], *
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = min(size // slice_rows(rows), _CUTS_PER_PARTITION * partitions, _MAX_CUTS)
     if cuts:
-        sliced = _carry_in(_slice(placed, group, cuts), group, columns)
+        sliced = _carry_in(_slice(placed, group, size, cuts), group, columns)
         group = [*group, "_slice"]
     else:
         sliced = placed.withColumns({name: F.lit(None) for name in columns})
@@ -82,10 +82,12 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], *
     )
 
 
-def _slice(rows: DataFrame, group: Sequence[str], cuts: int) -> DataFrame:
-    """Cut at ``cuts`` rows chosen by hash, so each group gets slices in proportion to its size."""
+def _slice(rows: DataFrame, group: Sequence[str], size: int, cuts: int) -> DataFrame:
+    """Cut at up to ``cuts`` rows chosen by hash, so each group gets slices in proportion to its size."""
     keys = [*group, "_position"]
-    chosen = rows.select(*keys).orderBy(F.xxhash64(*keys), *keys).limit(cuts)
+    # Thinning to a few times the wanted number keeps every partition from offering ``cuts`` rows of its own.
+    thinned = rows.select(*keys).where(F.xxhash64(*keys) % max(size // (4 * cuts), 1) == 0)
+    chosen = thinned.orderBy(F.xxhash64(*keys), *keys).limit(cuts)
     group_cuts = chosen.groupBy(*group).agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
     sliced = lookup(rows, F.broadcast(group_cuts), group, "left").withColumn("_slice", F.lit(0))
     # A binary search for the number of cuts at or before each row, one projection per step.

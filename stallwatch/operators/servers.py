@@ -9,6 +9,9 @@ from stallwatch.functions.clock import to_local_time
 
 DEFAULT_MAIL_PROFILE = "mail_profile"
 
+# What it takes to decide on an alert and address it.
+ALERT_SETTINGS = ("server_name", "threshold", "recipients", "mail_profile")
+
 
 def with_settings(rows: DataFrame, servers: DataFrame, *settings: str) -> DataFrame:
     """Add the named settings of each row's server.

@@ -6,79 +6,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.events import by_kind, derive_object_name, is_request, is_timeout
-from stallwatch.operators.documents import parse_event_xml
-from stallwatch.operators.layout import with_computed_once
+from stallwatch.operators.layout import spread, with_computed_once
+from stallwatch.operators.node_texts import TEXTS, document_texts, node_texts
 from stallwatch.schemas import CAPTURE_FILE_PREFIX, METRICS
 
-# The nodes that are read, by tag. Any other node is ignored, whatever it holds.
-_NODES = {
-    "data": (*METRICS, "result", "statement", "batch_text", "object_name"),
-    "action": ("transaction_id", "session_id", "username", "database_name", "client_hostname"),
-}
-
-# The integer columns: the tag and name of the node that each comes from, and its type.
+# The integer columns, with the node that each comes from and its type.
 _NUMBERS = {
-    **{metric: ("data", metric, "bigint") for metric in METRICS},
-    "result_code": ("data", "result", "int"),
-    "transaction_id": ("action", "transaction_id", "bigint"),
-    "session_id": ("action", "session_id", "int"),
+    **{metric: (metric, "bigint") for metric in METRICS},
+    "result_code": ("result", "int"),
+    "transaction_id": ("transaction_id", "bigint"),
+    "session_id": ("session_id", "int"),
 }
 
 # Spark's casts are more lenient than these forms: they trim white space, for one.
-_INTEGER = r"\A[+-]?[0-9]+\z"
+_NOT_IN_INTEGERS = r"[^0-9+-]"
 _TIMESTAMP = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,7})?)Z\z"
 
 
-def _first_nodes(tag: str) -> Column:
-    """For each wanted name of a tag, the document's first node of that name, or null."""
-    wanted = ", ".join(f"'{name}'" for name in _NODES[tag])
-    return F.expr(f"transform(array({wanted}), name -> get(document.{tag}, int(array_position(_{tag}, name)) - 1))")
-
-
-def _node(tag: str, name: str, child: str = "value") -> Column:
-    return F.expr(f"_{tag}[{_NODES[tag].index(name)}].{child}")
+def _text(name: str) -> Column:
+    return F.expr(f"_texts[{TEXTS.index(name)}]")
 
 
-def extract_fields(parsed: DataFrame) -> DataFrame:
-    """Add the typed fields of each parsed document, and the ``reason`` why a record is broken, if it is.
-
-    A missing node gives null and is no fault. A record is broken by ``bad_xml``, or by a
-    ``bad_timestamp`` or ``bad_number``: text that is present but not of its type.
-    """
-    timestamp = F.col("document._timestamp")
-    time = F.regexp_extract(timestamp, _TIMESTAMP, 1).try_cast("timestamp_ntz")
-    texts = {column: _node(tag, name) for column, (tag, name, _) in _NUMBERS.items()}
-    numbers = {column: texts[column].try_cast(data_type) for column, (_, _, data_type) in _NUMBERS.items()}
-    unreadable = F.zip_with(
-        F.array(*texts.values()),
-        F.array(*numbers.values()),
-        lambda text, number: text.isNotNull() & (number.isNull() | ~text.rlike(_INTEGER)),
-    )
+def _with_fields(records: DataFrame, texts: Column) -> DataFrame:
+    """Add the typed fields of each record's ``texts``, and the ``reason`` why it is broken, if it is."""
+    rows = with_computed_once(records, _texts=texts)
+    if "event_name" not in records.columns:
+        rows = rows.withColumn("event_name", _text("name"))
+    time = F.regexp_extract(_text("timestamp"), _TIMESTAMP, 1).try_cast("timestamp_ntz")
+    digits = [_text(node) for node, _ in _NUMBERS.values()]
+    numbers = {column: _text(node).try_cast(data_type) for column, (node, data_type) in _NUMBERS.items()}
+    uncast = F.zip_with(F.array(*digits), F.array(*numbers.values()), lambda text, n: text.isNotNull() & n.isNull())
     reason = (
-        F.when(F.col("document").isNull(), "bad_xml")
-        .when(timestamp.isNotNull() & time.isNull(), "bad_timestamp")
-        .when(F.array_contains(unreadable, True), "bad_number")
+        F.when(F.col("_texts").isNull(), "bad_xml")
+        .when(_text("timestamp").isNotNull() & time.isNull(), "bad_timestamp")
+        .when(F.array_contains(uncast, True) | F.concat_ws("", *digits).rlike(_NOT_IN_INTEGERS), "bad_number")
     )
-    # Looking each node up in an expression of its own would generate a method too long for the JVM to compile.
-    names = parsed.withColumns({f"_{tag}": F.col(f"document.{tag}._name") for tag in _NODES})
-    picked = with_computed_once(names, **{f"_{tag}": _first_nodes(tag) for tag in _NODES})
-    batch_text = _node("data", "batch_text")
     fields = {
         "event_time_utc": time,
         **numbers,
-        "result": _node("data", "result", "text"),
-        **{name: _node("action", name) for name in ("username", "database_name", "client_hostname")},
+        "result": _text("result_label"),
+        **{name: _text(name) for name in ("username", "database_name", "client_hostname")},
         "query_type": by_kind(F.lit("rpc"), F.lit("batch")),
-        "sql_text": by_kind(_node("data", "statement"), batch_text),
-        "object_name": derive_object_name(_node("data", "object_name"), batch_text),
+        "sql_text": by_kind(_text("statement"), _text("batch_text")),
+        "object_name": derive_object_name(_text("object_name"), _text("batch_text")),
         "reason": reason,
     }
-    return picked.withColumns(fields).drop("_data", "_action")
+    return rows.withColumns(fields).drop("_texts")
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Parse and shred trace records: one row out per row in, broken ones with their ``reason``."""
-    return extract_fields(parse_event_xml(records))
+    """Shred the ``event_data`` of trace records: one row out per row in, broken ones with their ``reason``.
+
+    A missing node gives null and is no fault. A record is broken by ``bad_xml``, or by a ``bad_timestamp`` or
+    ``bad_number``: text that is present but not of its type. Without an ``event_name`` column, the document's
+    own name is taken.
+    """
+    return _with_fields(spread(records), node_texts("event_data"))
+
+
+def extract_fields(parsed: DataFrame) -> DataFrame:
+    """Like :func:`decode`, for records whose ``document`` is parsed already."""
+    return _with_fields(parsed, document_texts("document"))
 
 
 def shred(records: DataFrame) -> DataFrame:

@@ -9,9 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.clock import instant
-from stallwatch.operators.reports import MEASURES, sum_tallies, tally
+from stallwatch.operators.crowded_windows import tally_crowded_windows
+from stallwatch.operators.joins import lookup
+from stallwatch.operators.tallies import MEASURES, WINDOW_KEYS, tally
 
-WINDOW_KEYS = ("server_id", "window_start", "window_end")
+# Up to this many windows per server, joining each event to its windows is the cheapest way.
+FEW_WINDOWS = 64
+
+# Events meet windows by their day number modulo this, which bounds the rows of a window of any length.
+_DAY_CYCLE = 64
 
 
 def in_window(events: DataFrame, start: datetime, end: datetime, time: str = "event_time") -> DataFrame:
@@ -20,53 +26,48 @@ def in_window(events: DataFrame, start: datetime, end: datetime, time: str = "ev
     if "event_date" in events.columns:
         # The date is local, so for a window in UTC it can be a day off either way.
         slack = 0 if time == "event_time" else 1
-        events = events.where(F.col("event_date").between(start_time.cast("date") - slack, end_time.cast("date") + slack))
+        first_date, last_date = start_time.cast("date") - slack, end_time.cast("date") + slack
+        events = events.where(F.col("event_date").between(first_date, last_date))
     return events.where((F.col(time) > start_time) & (F.col(time) <= end_time))
 
 
-def _day(time: str) -> Column:
-    return F.unix_date(F.col(time).cast("date"))
-
-
-def _clock_hour(time: str) -> Column:
-    return _day(time) * 24 + F.hour(time)
-
+def tally_windows(
+    history: DataFrame, windows: DataFrame, grain: Sequence[str], few_windows: int = FEW_WINDOWS
+) -> DataFrame:
+    """Tallies for the report on every distinct ``(server_id, window_start, window_end)`` in ``windows``.
 
-def tally_windows(history: DataFrame, windows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Tallies at ``grain`` for every distinct ``(server_id, window_start, window_end)`` in ``windows``.
-
-    Joining on the server alone would test all of a busy server's events against all of its windows in one
-    task. Instead history is summed per clock hour once, and a window picks up its whole hours day by day.
-    Only the two hours in which it starts and ends are matched event by event.
+    ``grain`` is empty for totals alone, or ``object_name`` and any other columns of the report grain. History is
+    read only as far as the windows reach. No event is repeated more than ``few_windows`` times: servers with more
+    windows go through :func:`tally_crowded_windows`.
     """
-    windows = (
-        windows.where(F.col("window_start") < F.col("window_end"))
-        .select(*WINDOW_KEYS)
-        .distinct()
-        .withColumns({"first_hour": _clock_hour("window_start"), "last_hour": _clock_hour("window_end")})
-    )
-    events = tally(history.where(F.col("event_time").isNotNull())).withColumns(
-        {"day": _day("event_time"), "clock_hour": _clock_hour("event_time")}
+    windows = windows.where(F.col("window_start") < F.col("window_end")).select(*WINDOW_KEYS)
+    demand = windows.groupBy("server_id").agg(
+        F.count("*").alias("windows"), F.min("window_start").alias("start"), F.max("window_end").alias("end")
     )
-    columns = [*WINDOW_KEYS, *grain, *MEASURES]
-    return _whole_hours(events, windows, grain).select(*columns).unionByName(_ends(events, windows).select(*columns))
+    most_windows, start, end = demand.agg(F.zeroifnull(F.max("windows")), F.min("start"), F.max("end")).first()
+    tallies = tally(in_window(history, start, end) if most_windows else history.limit(0))
+    windows = windows.distinct()
+    if most_windows <= few_windows:
+        return _join_windows(tallies, windows, grain)
+    crowded = demand.where(F.col("windows") > few_windows).select("server_id")
+    joined = _join_windows(tallies, lookup(windows, crowded, ["server_id"], "left_anti"), grain)
+    tallies, windows = (lookup(rows, crowded, ["server_id"], "left_semi") for rows in (tallies, windows))
+    return joined.unionByName(tally_crowded_windows(tallies, windows, grain), allowMissingColumns=True)
 
 
-def _whole_hours(events: DataFrame, windows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    # A window covers at most the days on which its server has history, however far it reaches.
-    spans = events.groupBy("server_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    first_day, last_day = F.greatest(_day("window_start"), "first_day"), F.least(_day("window_end"), "last_day")
-    window_days = (
-        windows.join(spans, "server_id")
-        .where(first_day <= last_day)
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-    )
-    hours = sum_tallies(events, ["server_id", "day", "clock_hour", *grain])
-    inside = (F.col("clock_hour") > F.col("first_hour")) & (F.col("clock_hour") < F.col("last_hour"))
-    return hours.join(window_days, ["server_id", "day"]).where(inside)
+def _day(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date"))
 
 
-def _ends(events: DataFrame, windows: DataFrame) -> DataFrame:
-    ends = windows.withColumn("clock_hour", F.explode(F.array_distinct(F.array("first_hour", "last_hour"))))
+def _join_windows(tallies: DataFrame, windows: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """The day in the join key spreads a busy server over many tasks and spares most comparisons."""
+    first_day = _day("window_start")
+    days = F.sequence(first_day, F.least(_day("window_end"), first_day + (_DAY_CYCLE - 1)))
+    window_days = windows.withColumn("day", F.explode(days)).withColumn("day", F.pmod("day", F.lit(_DAY_CYCLE)))
     inside = (F.col("event_time") > F.col("window_start")) & (F.col("event_time") <= F.col("window_end"))
-    return events.join(ends, ["server_id", "clock_hour"]).where(inside)
+    return (
+        tallies.withColumn("day", F.pmod(_day("event_time"), F.lit(_DAY_CYCLE)))
+        .join(window_days, ["server_id", "day"])
+        .where(inside)
+        .select(*WINDOW_KEYS, *grain, *MEASURES)
+    )

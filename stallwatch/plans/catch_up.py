@@ -1,24 +1,21 @@
-"""Catching up on a backlog of scheduled ingest runs in one job.
-
-Run by run, an ingest appends what is newer than the mark and then raises the mark. The mark after a run is
-therefore simply the latest unsuppressed time delivered so far, and a running maximum replaces the loop.
-"""
+"""Catching up on a backlog of scheduled ingest runs in one job."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.clock import instant, to_local_time
+from stallwatch.functions.clock import instant
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.marks import newer_than, or_first_mark
 from stallwatch.operators.rules import flag_exceptions, require_complete
-from stallwatch.operators.servers import with_settings
+from stallwatch.operators.runs import OUTCOMES, RUN_KEYS, with_outcome, with_run
+from stallwatch.operators.servers import with_local_time
 from stallwatch.plans.ingest import stage_events
-from stallwatch.scratch import materialize, scratch_folder
+from stallwatch.scratch import scratch_folder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.quarantine import Quarantine
@@ -29,8 +26,6 @@ RUN_LOG = """
     skipped bigint, suppressed bigint, appended bigint, mark_after timestamp_ntz
 """
 
-_RUN = ["server_id", "run_at"]
-
 
 class CatchUp:
     """Fills the ``history`` and ``run_log`` of a fresh installation under ``path``."""
@@ -47,50 +42,30 @@ class CatchUp:
         A record belongs to its server's first run at or after the moment it was written.
         """
         require_complete(rules)
-        events = flag_exceptions(self._due(stage_events(records, self.quarantine), servers, until), rules)
-        events = lookup(events, materialize(_marks_by_run(events)), _RUN)
-        is_new = F.coalesce(F.col("event_time_utc") > F.col("mark_before"), F.lit(False))
-        is_appended = is_new & ~F.col("suppressed")
+        due = self._outstanding(with_run(stage_events(records, self.quarantine), servers, self._schedule), until)
+        events = with_outcome(flag_exceptions(due, rules), or_first_mark("logged_mark"))
+        outcome = F.col("outcome")
         # After a failure between the two writes, the store's own marks keep its events from being doubled.
-        self.history.append_new(newer_than(events.where(is_appended), self.history.marks()))
-        self.run_log.write(
-            events.groupBy(*_RUN, "mark_before", "mark_after").agg(
-                F.count_if(~is_new).alias("skipped"),
-                F.count_if(is_new & F.col("suppressed")).alias("suppressed"),
-                F.count_if(is_appended).alias("appended"),
-            )
-        )
+        unstored = newer_than(events.where(outcome == "appended"), self.history.marks())
+        self.history.append_new(with_local_time(unstored, servers))
+        counts = (F.count_if(outcome == name).alias(name) for name in OUTCOMES)
+        self.run_log.write(events.groupBy(*RUN_KEYS, "mark_before", "mark_after").agg(*counts))
 
-    def _due(self, events: DataFrame, servers: DataFrame, until: datetime | None) -> DataFrame:
-        """The events of outstanding runs, with their local ``run_at`` and their server's ``logged_mark``."""
+    def _outstanding(self, events: DataFrame, until: datetime | None) -> DataFrame:
+        """The events of runs that are due but not logged, with their server's ``logged_mark``."""
         logged = (
             self.run_log.read()
             .groupBy("server_id")
             .agg(F.max("run_at").alias("logged_run"), F.max("mark_after").alias("logged_mark"))
         )
-        offset = "utc_offset_minutes"
-        events = (
-            with_settings(events, servers, offset)
-            .withColumn("period", self._schedule.period(to_local_time("written_at", offset)))
-            .withColumns({"run_at": self._schedule.end("period"), "event_time": to_local_time("event_time_utc", offset)})
-            .join(logged, "server_id", "left")
-            .where(F.col("logged_run").isNull() | (F.col("run_at") > F.col("logged_run")))
-        )
-        return events if until is None else events.where(F.col("run_at") <= to_local_time(instant(until), offset))
-
-
-def _marks_by_run(events: DataFrame) -> DataFrame:
-    runs = events.groupBy(*_RUN, "logged_mark").agg(
-        F.max(F.when(~F.col("suppressed"), F.col("event_time_utc"))).alias("latest")
-    )
-    earlier_runs = Window.partitionBy("server_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("mark_before", F.greatest(or_first_mark("logged_mark"), F.max("latest").over(earlier_runs)))
-    return runs.select(*_RUN, "mark_before", F.greatest("mark_before", "latest").alias("mark_after"))
+        is_new = F.col("logged_run").isNull() | (F.col("run_at") > F.col("logged_run"))
+        events = lookup(events, logged, ["server_id"], "left").where(is_new)
+        return events if until is None else events.where(F.col("run_utc") <= instant(until))
 
 
-def scheduled_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_ingest_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catch up on all scheduled runs of a fresh installation; returns what each stored, suppressed and lost."""
     inputs = Inputs(spark, data_dir)
-    job = CatchUp(spark, scratch_folder(spark, "catch-up"))
+    job = CatchUp(spark, output_dir or scratch_folder(spark, "catch-up"))
     job.run(inputs.records, inputs.rules, inputs.servers)
     return job.run_log.read()

@@ -15,6 +15,14 @@ from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.quarantine import Quarantine
 
+_STAGED = ("record_id", "server_id", "written_at", "event_time_utc", *EVENT_FIELDS)
+
+
+def decode_capture(records: DataFrame) -> DataFrame:
+    """The capture's records as typed events. Only broken ones, which have a ``reason``, keep their XML."""
+    evidence = F.when(F.col("reason").isNotNull(), F.col("event_data")).alias("event_data")
+    return decode(records.where(in_capture_file())).select(*_STAGED, "file_name", "reason", evidence)
+
 
 def stage_events(records: DataFrame, quarantine: Quarantine, marks: DataFrame | None = None) -> DataFrame:
     """Parse the capture's records once, quarantine the broken ones and return the sound events.
@@ -22,15 +30,13 @@ def stage_events(records: DataFrame, quarantine: Quarantine, marks: DataFrame |
     With ``marks``, only events after their server's mark are kept.
     """
     broken = F.col("reason").isNotNull()
-    decoded = decode(records.where(in_capture_file()))
+    decoded = decode_capture(records)
     if marks is not None:
         decoded = with_mark(decoded, marks).where(broken | is_after_mark())
-    fields = ["record_id", "server_id", "written_at", "event_time_utc", *EVENT_FIELDS]
-    evidence = ["file_name", "reason", F.when(broken, F.col("event_data")).alias("event_data")]
-    staged, broken_records = materialize_counting(decoded.select(*fields, *evidence), broken)
+    staged, broken_records = materialize_counting(decoded, broken)
     if broken_records:
         quarantine.add(staged)
-    return staged.where(~broken).select(*fields)
+    return staged.where(~broken).select(*_STAGED)
 
 
 def ingest(
@@ -96,17 +102,19 @@ def daily_checksums(stored: DataFrame) -> DataFrame:
     )
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Ingest the event files into a store that starts as a copy of history; returns the appended rows."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "ingest")
+    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "ingest")
     store = import_history(inputs.history, f"{folder}/history")
-    appended = ingest(inputs.records, inputs.rules, inputs.servers, store, Quarantine(spark, f"{folder}/quarantine"))
-    return appended.drop("event_date")
+    quarantine = Quarantine(spark, f"{folder}/quarantine", strict)
+    return ingest(inputs.records, inputs.rules, inputs.servers, store, quarantine).drop("event_date")
 
 
-def store_history_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_history_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move history into a store organised by date, and return checksums of what reads back."""
-    store = import_history(Inputs(spark, data_dir).history, scratch_folder(spark, "history"))
+    store = import_history(Inputs(spark, data_dir).history, output_dir or scratch_folder(spark, "history"))
     return daily_checksums(store.read())
 
 

@@ -11,26 +11,26 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.functions.clock import instant, to_local_time
 from stallwatch.operators import reports
-from stallwatch.operators.marks import MARKS, newer_than, with_mark
-from stallwatch.operators.servers import with_settings
+from stallwatch.operators.marks import MARKS, newer_than
+from stallwatch.operators.render import report_messages
+from stallwatch.operators.servers import ALERT_SETTINGS, with_settings
+from stallwatch.operators.tallies import tally
 from stallwatch.plans.ingest import import_history, ingest
-from stallwatch.plans.report_sets import ReportSet
-from stallwatch.scratch import scratch_folder
+from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
 from stallwatch.sources.quarantine import Quarantine
 from stallwatch.sources.tables import PartitionTable, Table
 
-_SERVER = ["server_id"]
-
 
 @dataclass(frozen=True)
 class MonitorRun:
-    """What one run stored and reported. In the reports, ``mark`` is the UTC start of a server's window."""
+    """What one run stored, and each reported server's top-ten rows and 24 timeline rows."""
 
     appended: DataFrame
-    reports: ReportSet
+    top: DataFrame
+    timeline: DataFrame
 
 
 class Monitor:
@@ -62,31 +62,39 @@ class Monitor:
         opening = self._opening_marks.read_loads([self._opening_marks.write(store.marks(), name=f"run_{run}")])
         records = self._spark.read.schema(schemas.TRACE_RECORDS).parquet(event_folder)
         appended = ingest(records, rules, servers, store, self.quarantine, self._case_sensitive)
-        report_set = _report_since(opening, store, servers, now)
-        self.timelines.write(report_set.timeline.withColumn("run", F.lit(run)), clustered=True)
-        self.outbox.queue(report_set.messages.withColumn("run", F.lit(run)))
-        return MonitorRun(appended, report_set)
+        reported = materialize(_reports_since(opening, store, servers, now).withColumn("run", F.lit(run)))
+        timeline = self.timelines.write(reports.dense_timeline(reported), clustered=True)
+        self.outbox.queue(report_messages(reported))
+        decision = [F.col("mark").alias("window_start"), "total", "should_alert", "should_send"]
+        top = reports.top_rows(reported).select("server_id", *reports.TOP_COLUMNS, *decision)
+        return MonitorRun(appended, top, self.timelines.read_loads([timeline]))
 
 
-def _report_since(opening: DataFrame, store: HistoryStore, servers: DataFrame, now: datetime) -> ReportSet:
+def _reports_since(opening: DataFrame, store: HistoryStore, servers: DataFrame, now: datetime) -> DataFrame:
     # Only servers whose mark has moved have anything to report, so idle ones do not widen the scan.
     latest = store.marks().select("server_id", F.col("mark").alias("event_time_utc"))
     earliest = newer_than(latest, opening).agg(F.min("mark")).first()[0] or now
     events = newer_than(store.read_window(earliest, now, "event_time_utc"), opening)
-    tallies = ReportSet.condense(reports.tally(events), _SERVER)
-    settings = ("server_name", "utc_offset_minutes", "threshold", "recipients", "mail_profile")
-    local_now = to_local_time(instant(now), "utc_offset_minutes")
-    headers = with_settings(with_mark(tallies.select("server_id").distinct(), opening), servers, *settings).withColumns(
-        {"window_start": to_local_time("mark", "utc_offset_minutes"), "window_end": local_now, "run_at": local_now}
-    )
-    return ReportSet(tallies, headers, _SERVER)
-
-
-def ingest_and_report(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 4, 2, 16)) -> DataFrame:
-    """Run the main job on a copy of history; returns each server's top ten since its previous mark."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "monitor")
+    assembled = reports.assemble_reports(tally(events), ["server_id", "mark"])
+    offset = "utc_offset_minutes"
+    local_now = to_local_time(instant(now), offset)
+    local_times = {"window_start": to_local_time("mark", offset), "window_end": local_now, "run_at": local_now}
+    return reports.alert_decision(with_settings(assembled, servers, offset, *ALERT_SETTINGS).withColumns(local_times))
+
+
+def ingest_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = datetime(2024, 4, 2, 16),
+    strict: bool = False,
+    case_sensitive: bool = True,
+) -> DataFrame:
+    """Ingest, report and queue alerts; returns each server's top ten since its previous mark, up to ``now`` (UTC).
+
+    The first run in a folder starts its store as a copy of the history table.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "monitor")
     store = import_history(inputs.history, f"{folder}/history")
-    run = Monitor(spark, folder).run(inputs.path("trace_events"), store, inputs.rules, inputs.servers, now)
-    return run.reports.top.select(
-        "server_id", *reports.TOP_COLUMNS, F.col("mark").alias("window_start"), "total", "should_alert", "should_send"
-    )
+    monitor = Monitor(spark, folder, strict, case_sensitive)
+    return monitor.run(inputs.path("trace_events"), store, inputs.rules, inputs.servers, now).top

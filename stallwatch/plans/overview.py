@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.operators import render, reports
+from stallwatch.operators.tallies import tally
 from stallwatch.sources.inputs import Inputs
 
 _SERVER = ["server_id"]
@@ -13,7 +14,7 @@ _SERVER = ["server_id"]
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event without a time lies in no window, so no report counts it."""
-    return reports.tally(Inputs(spark, data_dir).history.where(F.col("event_time").isNotNull()))
+    return tally(Inputs(spark, data_dir).history.where(F.col("event_time").isNotNull()))
 
 
 def top_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,10 @@ def format_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_timeline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's 24-hour timeline as an HTML table."""
-    tallies = _tallies(spark, data_dir)
-    timeline = reports.dense_timeline(tallies, tallies.select("server_id").distinct(), _SERVER)
-    return render.render_timeline_table(timeline, _SERVER)
+    filled = F.array_compact(F.flatten("timeline"))
+    return reports.hourly_counts(_tallies(spark, data_dir), _SERVER).select(
+        "server_id",
+        F.size(filled).cast("bigint").alias("filled_cells"),
+        F.aggregate(filled, F.lit(0).cast("bigint"), lambda total, count: total + count).alias("shown_timeouts"),
+        render.timeline_table().alias("html"),
+    )

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwatch.functions.clock import resolve_window
 from stallwatch.operators import render, reports
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.servers import DEFAULT_MAIL_PROFILE, with_settings
-from stallwatch.operators.windows import WINDOW_KEYS, in_window, tally_windows
-from stallwatch.plans.report_sets import ReportSet
-from stallwatch.scratch import scratch_folder
+from stallwatch.operators.tallies import GROUP_KEYS, REPORT_GRAIN, WINDOW_KEYS
+from stallwatch.operators.windows import tally_windows
+from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.inputs import Inputs
-from stallwatch.sources.outbox import Outbox
+from stallwatch.sources.outbox import MESSAGE, Outbox
 from stallwatch.sources.tables import KeyedTable
 
 DECISIONS = """
@@ -34,6 +35,17 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_reports(history: DataFrame, requests: DataFrame, servers: DataFrame) -> DataFrame:
+    """One row per request with its whole report and alert decision. Requests for the same window share the work.
+
+    Rules are not applied, as history is already filtered. ``servers`` only supplies names for the subjects.
+    """
+    resolved = resolve_requests(requests)
+    assembled = reports.assemble_reports(tally_windows(history, resolved, REPORT_GRAIN), WINDOW_KEYS)
+    named = with_settings(resolved, servers, "server_name")
+    return reports.alert_decision(lookup(named, assembled, WINDOW_KEYS, "left"))
+
+
 class ReportDesk:
     """Answers report requests and keeps their ``decisions``, ``timelines`` and ``outbox`` under ``path``."""
 
@@ -44,21 +56,17 @@ class ReportDesk:
         )
         self.outbox = Outbox(spark, f"{path}/outbox", "request_id bigint")
 
-    def answer(self, history: DataFrame, requests: DataFrame, servers: DataFrame) -> ReportSet:
-        """Report on all ``requests`` at once. Answering a request again refreshes it but sends no second message.
+    def answer(self, history: DataFrame, requests: DataFrame, servers: DataFrame) -> DataFrame:
+        """Deliver the reports of all ``requests`` at once, and return their top-ten rows with each decision.
 
-        Rules are not applied, as history is already filtered. ``servers`` only supplies names for the subjects.
+        Answering a request again refreshes it but sends no second message.
         """
-        windows = resolve_requests(requests)
-        start, end = windows.agg(F.min("window_start"), F.max("window_end")).first()
-        if start is not None:
-            history = in_window(history, start, end)
-        tallies = ReportSet.condense(tally_windows(history, windows, reports.REPORT_GRAIN), WINDOW_KEYS)
-        report_set = ReportSet(tallies, with_settings(windows, servers, "server_name"), WINDOW_KEYS)
-        self.decisions.upsert(report_set.decisions)
-        self.timelines.upsert(report_set.timeline)
-        self.outbox.queue(report_set.messages)
-        return report_set
+        answered = materialize(requested_reports(history, requests, servers))
+        self.decisions.upsert(answered)
+        self.timelines.upsert(reports.dense_timeline(answered))
+        self.outbox.queue(render.report_messages(answered))
+        top = reports.top_rows(answered)
+        return top.select("request_id", *reports.TOP_COLUMNS, "total", "should_alert", "should_send")
 
 
 def _requested(spark: SparkSession, data_dir: str, *grain: str) -> tuple[DataFrame, DataFrame]:
@@ -68,12 +76,11 @@ def _requested(spark: SparkSession, data_dir: str, *grain: str) -> tuple[DataFra
     return requests, tally_windows(inputs.history, requests, grain)
 
 
-def report_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every report request in full; returns the top-ten rows with each request's decision."""
     inputs = Inputs(spark, data_dir)
-    desk = ReportDesk(spark, scratch_folder(spark, "requested-reports"))
-    top = desk.answer(inputs.history, inputs.report_requests, inputs.servers).top
-    return top.select("request_id", *reports.TOP_COLUMNS, "total", "should_alert", "should_send")
+    desk = ReportDesk(spark, output_dir or scratch_folder(spark, "requested-reports"))
+    return desk.answer(inputs.history, inputs.report_requests, inputs.servers)
 
 
 def top_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +93,33 @@ def top_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's 24 hours of the day by its ten leading names."""
     requests, tallies = _requested(spark, data_dir, "object_name", "hour")
-    return reports.dense_timeline(tallies, requests, WINDOW_KEYS).select("request_id", "hour", *reports.RANK_COLUMNS)
+    timelines = lookup(requests, reports.hourly_counts(tallies, WINDOW_KEYS), WINDOW_KEYS, "left")
+    return reports.dense_timeline(timelines).select("request_id", "hour", *reports.RANK_COLUMNS)
 
 
 def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's resolved window, its total, and whether it alerts and sends."""
     requests, tallies = _requested(spark, data_dir)
-    return reports.decide(tallies, requests, WINDOW_KEYS).select(
+    totals = lookup(requests, reports.total_timeouts(tallies, WINDOW_KEYS), WINDOW_KEYS, "left")
+    return reports.alert_decision(totals).select(
         "request_id", "window_start", "window_end", "total", "threshold", "should_alert", "should_send"
     )
 
 
 def render_top_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of each request that has events, as an HTML table captioned with the window."""
-    requests, tallies = _requested(spark, data_dir, *reports.GROUP_KEYS)
-    top = reports.top_timeouts(tallies, WINDOW_KEYS)
-    tables = render.render_top_table(top, "window_start", "window_end", WINDOW_KEYS)
-    return lookup(requests, tables, WINDOW_KEYS).select("request_id", "caption", "data_rows", "html")
+    requests, tallies = _requested(spark, data_dir, *GROUP_KEYS)
+    tops = reports.ordered_report_rows(reports.top_timeouts(tallies, WINDOW_KEYS), WINDOW_KEYS)
+    return lookup(requests, tops, WINDOW_KEYS).select(
+        "request_id",
+        render.top_caption().alias("caption"),
+        F.size("top").cast("bigint").alias("data_rows"),
+        render.top_table().alias("html"),
+    )
+
+
+def requested_report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete HTML message of each request that should be sent, to preview it without queueing anything."""
+    inputs = Inputs(spark, data_dir)
+    messages = render.report_messages(requested_reports(inputs.history, inputs.report_requests, inputs.servers))
+    return messages.select("request_id", *StructType.fromDDL(MESSAGE).names)

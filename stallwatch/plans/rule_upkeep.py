@@ -102,12 +102,14 @@ def preview_drafts(drafts: DataFrame, rules: DataFrame, history: DataFrame) -> D
     return drafts.select("draft_id").join(counts, "draft_id", "left").fillna(0)
 
 
-def load_exception_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_exception_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add the valid drafts to a copy of the rule table, and return that table."""
     inputs = Inputs(spark, data_dir)
-    book = RuleBook(spark, scratch_folder(spark, "rules"))
+    book = RuleBook(spark, output_dir or scratch_folder(spark, "rules"))
     book.import_rules(inputs.rules)
-    book.load(inputs.drafts)
+    book.load(inputs.drafts, strict)
     return book.rules.read()
 
 

@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 from stallwatch.functions.clock import format_time, hour_label, instant
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators import reports
-from stallwatch.operators.servers import with_settings
+from stallwatch.operators.render import report_messages
+from stallwatch.operators.servers import ALERT_SETTINGS, with_settings
+from stallwatch.operators.tallies import GROUP_KEYS, PERIOD_KEYS, assign_report_period, period_tallies, tally
 from stallwatch.operators.windows import in_window
-from stallwatch.plans.report_sets import ReportSet
-from stallwatch.scratch import scratch_folder
+from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
 from stallwatch.sources.tables import PartitionTable
 
-PERIOD_KEYS = ("server_id", "period")
 REPORT_KEY = "server_id bigint, period_end timestamp_ntz"
 
 
-def period_tallies(history: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
-    """Tallies of history with their scheduled ``period``."""
-    return reports.tally(reports.assign_report_period(history, schedule))
-
-
-def whole_periods(history: DataFrame, first_run: datetime, last_run: datetime, schedule: Schedule = WORKDAYS) -> DataFrame:
+def whole_periods(
+    history: DataFrame, first_run: datetime, last_run: datetime, schedule: Schedule = WORKDAYS
+) -> DataFrame:
     """All rows of the periods that end from ``first_run`` to ``last_run`` (local), to redo just their reports."""
     period = schedule.period("event_time")
     first, after_last = (schedule.period(instant(time)) for time in (first_run, last_run + timedelta(microseconds=1)))
     # No period is longer than a week, which bounds the dates to read.
-    return in_window(history, first_run - timedelta(weeks=1), last_run).where((period >= first) & (period < after_last))
+    recent = in_window(history, first_run - timedelta(weeks=1), last_run)
+    return recent.where((period >= first) & (period < after_last))
+
+
+def period_reports(history: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
+    """One row per server and scheduled period with events: ``period_start``, ``period_end`` and the whole report."""
+    assembled = reports.assemble_reports(period_tallies(history, schedule), PERIOD_KEYS)
+    return assembled.withColumns({"period_start": schedule.start("period"), "period_end": schedule.end("period")})
 
 
 class ReportArchive:
@@ -45,50 +49,47 @@ class ReportArchive:
         self.timelines = PartitionTable(spark, f"{path}/timelines", f"{period}, {reports.TIMELINE_SCHEMA}", "period")
 
     def backfill(self, history: DataFrame) -> None:
-        """Write the reports of the periods in ``history``. They replace those periods' earlier reports only."""
-        tallies = ReportSet.condense(period_tallies(history, self._schedule), PERIOD_KEYS)
-        timelines = reports.dense_timeline(tallies, tallies.select(*PERIOD_KEYS).distinct(), PERIOD_KEYS)
-        self.timelines.write(self._labelled(timelines))
-        self.top.write(self._labelled(reports.top_timeouts(tallies, PERIOD_KEYS)))
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        """Replace the period's number by its bounds and a folder name such as ``2024-03-01T06``."""
-        rows = rows.withColumns({"period_start": self._schedule.start("period"), "period_end": self._schedule.end("period")})
-        return rows.withColumn("period", F.translate(F.substring(format_time("period_end"), 1, 13), " ", "T"))
-
-
-def scheduled_reports(history: DataFrame, servers: DataFrame, schedule: Schedule = WORKDAYS) -> ReportSet:
-    """The complete report of every server and period with events, under the server's alert settings."""
-    tallies = ReportSet.condense(period_tallies(history, schedule), PERIOD_KEYS)
-    settings = ("server_name", "threshold", "recipients", "mail_profile")
-    end = schedule.end("period")
-    headers = with_settings(tallies.select(*PERIOD_KEYS).distinct(), servers, *settings).withColumns(
-        {"window_start": schedule.start("period"), "window_end": end, "run_at": end, "period_end": end}
+        """Write the reports of the periods in ``history``, which holds all their rows, as :func:`whole_periods` does.
+
+        They replace the earlier reports of those periods only.
+        """
+        # A period's folder is named after its end, as in 2024-03-01T06.
+        label = F.translate(F.substring(format_time("period_end"), 1, 13), " ", "T")
+        labelled = period_reports(history, self._schedule).withColumn("period", label)
+        # Reports are grouped by period while each is still one row.
+        labelled = materialize(labelled.hint("rebalance", "period"))
+        self.timelines.write(reports.dense_timeline(labelled), clustered=True)
+        self.top.write(reports.top_rows(labelled), clustered=True)
+
+
+def scheduled_messages(history: DataFrame, servers: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
+    """The message of every scheduled report that its server's settings say to send."""
+    end = F.col("period_end")
+    dated = period_reports(history, schedule).withColumns(
+        {"window_start": F.col("period_start"), "window_end": end, "run_at": end}
     )
-    return ReportSet(tallies, headers, PERIOD_KEYS)
+    return report_messages(reports.alert_decision(with_settings(dated, servers, *ALERT_SETTINGS)))
 
 
 def events_behind_top_objects(history: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
     """The single events of each scheduled report's ten leading names, with ``period_end``, ``pos`` and ``hour``."""
-    events = reports.assign_report_period(history, schedule)
-    tagged = reports.tag_top_objects(events, reports.top_objects(reports.tally(events), PERIOD_KEYS), PERIOD_KEYS)
+    events = assign_report_period(history, schedule)
+    tagged = reports.tag_top_objects(events, reports.top_objects(tally(events), PERIOD_KEYS), PERIOD_KEYS)
     return tagged.withColumns({"period_end": schedule.end("period"), "hour": hour_label(F.hour("event_time"))})
 
 
-def scheduled_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the report of every server and scheduled period; returns the top-ten rows."""
-    archive = ReportArchive(spark, scratch_folder(spark, "report-archive"))
+    archive = ReportArchive(spark, output_dir or scratch_folder(spark, "report-archive"))
     archive.backfill(Inputs(spark, data_dir).history)
-    return archive.top.read().select(
-        "server_id", "period_end", "pos", "period_start", *reports.GROUP_KEYS, *reports.STATISTICS
-    )
+    return archive.top.read().select("server_id", "period_end", "pos", "period_start", *GROUP_KEYS, *reports.STATISTICS)
 
 
-def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue the HTML alert of every scheduled report above its server's threshold; returns the outbox."""
     inputs = Inputs(spark, data_dir)
-    outbox = Outbox(spark, scratch_folder(spark, "outbox"), REPORT_KEY)
-    outbox.queue(scheduled_reports(inputs.history, inputs.servers).messages)
+    outbox = Outbox(spark, output_dir or scratch_folder(spark, "outbox"), REPORT_KEY)
+    outbox.queue(scheduled_messages(inputs.history, inputs.servers))
     return outbox.read()
 
 

@@ -68,10 +68,10 @@ class DailySummary:
         return self._table.read_with_load().withColumn("merged_timeouts", merged).drop("load")
 
 
-def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise history, merge in the events of the next ingest, and return the summary."""
     inputs = Inputs(spark, data_dir)
-    summary = DailySummary(spark, scratch_folder(spark, "daily-summary"))
+    summary = DailySummary(spark, output_dir or scratch_folder(spark, "daily-summary"))
     summary.build(inputs.history)
     batch = pending_events(inputs.records, inputs.rules, inputs.servers, high_water_mark(inputs.history))
     summary.merge(batch, "next_ingest")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stallwatch.operators import reports
 from stallwatch.operators.rules import suppress_exceptions
-from stallwatch.operators.shred import captured_events, decode, extract_fields, filter_timeouts, shred
+from stallwatch.operators.shred import captured_events, decode, filter_timeouts, shred
+from stallwatch.operators.tallies import tally
 from stallwatch.schemas import EVENT_FIELDS
 from stallwatch.scratch import scratch_folder
 from stallwatch.sources.event_files import CAPTURE_FILES, read_event_files
@@ -15,10 +16,12 @@ from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.quarantine import Quarantine
 
 
-def account_for_files(spark: SparkSession, folder: str, pattern: str = CAPTURE_FILES, file_format: str = "parquet") -> DataFrame:
+def account_for_files(
+    spark: SparkSession, folder: str, pattern: str = CAPTURE_FILES, file_format: str = "parquet"
+) -> DataFrame:
     """What the matching event files of a folder hold, per kind of event, to check an export against its source."""
     return (
-        extract_fields(read_event_files(spark, folder, pattern, file_format))
+        read_event_files(spark, folder, pattern, file_format)
         .groupBy(F.lit(file_format).alias("format"), "event_name")
         .agg(
             F.count("*").alias("events"),
@@ -36,7 +39,7 @@ def top_by_database(records: DataFrame, rules: DataFrame) -> DataFrame:
     events = suppress_exceptions(timeouts, rules).withColumns(
         {"database_name": F.rtrim("database_name"), "event_time": F.col("event_time_utc")}
     )
-    return reports.top_timeouts(reports.tally(events), ["database_name"])
+    return reports.top_timeouts(tally(events), ["database_name"])
 
 
 def shred_trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +47,11 @@ def shred_trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return shred(Inputs(spark, data_dir).records).select("record_id", "server_id", "event_time_utc", *EVENT_FIELDS)
 
 
-def quarantine_broken_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_broken_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Set aside the trace records that cannot be read, with the reason, and return the quarantine."""
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = Quarantine(spark, output_dir or scratch_folder(spark, "quarantine"), strict)
     quarantine.add(decode(Inputs(spark, data_dir).records))
     return quarantine.read()
 

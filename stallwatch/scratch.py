@@ -8,12 +8,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.sources.files import locate
+
 SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -22,25 +29,49 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="stallwatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stallwatch-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the intermediate results of a block, and remove it when the block ends.
+
+    DataFrames that were materialized in the block cannot be read after it.
+    """
+    folder = scratch_folder(spark, "scope")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        file_system.delete(location, True)
+
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, optionally handing them over to another session.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    They are written as Parquet rather than checkpointed. Readers can then skip columns, and the optimizer sees the
+    real size instead of an estimate that every pass of a loop would multiply.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counting(
+    rows: DataFrame, condition: Column | None = None, spark: SparkSession | None = None
+) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count those that meet ``condition`` (default: all)."""
     observation = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
-    return materialize(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
+    return materialize(rows.observe(observation, count.alias("rows")), spark), observation.get["rows"]

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.operators.documents import XML_OPTIONS, parse_event_xml, render_document
+from stallwatch.functions.basics import let
+from stallwatch.operators.documents import XML_OPTIONS, parse_document, parse_event_xml, render_document
+from stallwatch.operators.shred import decode, extract_fields
 
 FORMATS = ("parquet", "lines", "xml")
 CAPTURE_FILES = f"{schemas.CAPTURE_FILE_PREFIX}*"
@@ -28,36 +30,40 @@ def _check(file_format: str) -> None:
 def read_event_files(
     spark: SparkSession, folder: str, pattern: str = CAPTURE_FILES, file_format: str = "parquet"
 ) -> DataFrame:
-    """One row per document in the files whose names match ``pattern``; other files are never opened.
+    """One row of typed fields per document in the files whose names match ``pattern``; no other file is opened.
 
-    The columns are ``file_name``, ``event_name``, the parsed ``document`` (null if it is not well-formed)
-    and its text, ``event_data``, which the ``xml`` format has only for what it could not parse.
+    A broken document has a ``reason``. ``event_data`` is the document's text, which the ``xml`` format keeps only
+    if it is not well-formed.
     """
     _check(file_format)
     reader = spark.read.option("pathGlobFilter", pattern)
     file_name = F.col("_metadata.file_name")
     if file_format == "parquet":
         files = reader.schema("event_name string, event_data string").parquet(folder)
-        events = parse_event_xml(files.withColumn("file_name", file_name))
+        events = decode(files.withColumn("file_name", file_name))
     elif file_format == "lines":
         files = reader.schema("event_data string").text(folder).where(F.col("event_data") != "")
-        events = parse_event_xml(files.withColumn("file_name", file_name))
-        events = events.withColumn("event_name", F.col("document._name"))
+        events = decode(files.withColumn("file_name", file_name))
     else:
         reader = reader.options(**XML_OPTIONS, rowTag="event", columnNameOfCorruptRecord="event_data")
         files = reader.schema(f"{schemas.EVENT_DOCUMENT}, event_data string").format("xml").load(folder)
         document = F.when(F.col("event_data").isNull(), F.struct("_name", "_timestamp", "data", "action"))
-        events = files.withColumns({"file_name": file_name, "event_name": F.col("_name"), "document": document})
-    return events.select("file_name", "event_name", "document", "event_data")
+        events = extract_fields(files.select(file_name, "event_data", document.alias("document")))
+    fields = ["event_time_utc", "result_code", *schemas.EVENT_FIELDS]
+    return events.select("file_name", "event_name", *fields, "reason", "event_data")
 
 
-def write_event_files(parsed: DataFrame, folder: str, name_prefix: str, file_format: str = "parquet") -> None:
-    """Export parsed, well-formed events as new files in ``folder`` whose names start with ``name_prefix``."""
+def write_event_files(records: DataFrame, folder: str, name_prefix: str, file_format: str = "parquet") -> None:
+    """Export well-formed records as new files in ``folder`` whose names start with ``name_prefix``."""
     _check(file_format)
     if file_format == "parquet":
-        writer = parsed.select("event_name", "event_data").write.format("parquet")
+        writer = records.select("event_name", "event_data").write.format("parquet")
     elif file_format == "lines":
-        writer = parsed.select(render_document("document")).write.format("text")
+        xml = F.col("event_data")
+        has_breaks = xml.contains("\n") | xml.contains("\r")
+        line = F.when(has_breaks, let(parse_document(xml), render_document)).otherwise(xml)
+        writer = records.select(line.alias("event_data")).write.format("text")
     else:
-        writer = parsed.select("document.*").write.format("xml").options(rootTag="events", rowTag="event")
+        documents = parse_event_xml(records).select("document.*")
+        writer = documents.write.format("xml").options(rootTag="events", rowTag="event")
     writer.option("mapreduce.output.basename", name_prefix).mode("append").save(folder)

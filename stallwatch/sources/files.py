@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
@@ -22,5 +24,5 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder is absent."""
     if re.search(r"[*?\[\]{}\\]", folder):
         raise ValueError(f"Spark would read this folder name as a pattern: {folder}")
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]

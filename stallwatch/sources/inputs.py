@@ -7,18 +7,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import schemas
+from stallwatch.operators.layout import spread
 from stallwatch.sources.files import is_file
 
+# A backlog is worked off in batches of this size, so that a failure repeats only one of them.
+BATCH_BYTES = 256 * 2**30
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet data at ``path``, a single file or a folder that keeps receiving files."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if is_file(spark, path):
-        # The file source takes folders and patterns only, so a file is named by a pattern of one.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+
+def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet data at ``path``, a single file or a folder that keeps receiving files.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # By default, Spark ignores a file that is a week older than the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    if not is_file(spark, path):
+        return reader.parquet(path)
+    # The file source takes folders and patterns only, so a file is named by a pattern of one.
+    return spread(reader.parquet(f"{path[:-1]}[{path[-1]}]"), like=spark.read.schema(schema).parquet(path))
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwatch.operators.layout import empty_frame
+from stallwatch.operators.layout import small_frame
 from stallwatch.operators.ranking import top_n
 from stallwatch.sources.files import find
 
@@ -84,7 +84,7 @@ class Table:
         """The rows in ``folders`` with a ``load`` column that sorts from old to new."""
         schema = StructType(list(self.schema)).add("load", "string")
         if not folders:
-            return empty_frame(self.spark, schema)
+            return small_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,9 @@ from stallwatch.functions.events import by_kind
 from stallwatch.functions.markup import element, escape_xml
 from stallwatch.operators.documents import event_element
 from stallwatch.operators.shred import filter_timeouts
+from stallwatch.plans.monitor import Monitor
 from stallwatch.scratch import scratch_folder
+from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.streaming.jobs import triggered
 
@@ -42,7 +46,8 @@ def to_trace_records(completions: DataFrame) -> DataFrame:
         *(_number("action", name) for name in ("session_id", "transaction_id", "query_hash")),
     )
     now_utc = from_micros(F.unix_micros(F.current_timestamp()))
-    file_name = F.format_string(f"{schemas.CAPTURE_FILE_PREFIX}_%s_%s", "server_id", format_time(now_utc, date_only=True))
+    today = format_time(now_utc, date_only=True)
+    file_name = F.format_string(f"{schemas.CAPTURE_FILE_PREFIX}_%s_%s", "server_id", today)
     return filter_timeouts(completions).select(
         F.col("event_id").alias("record_id"),
         "server_id",
@@ -63,9 +68,27 @@ def capture_stream(completions: DataFrame, landing: str, checkpoint: str, contin
     return triggered(writer, checkpoint, continuous).start(landing)
 
 
-def capture_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _land(inputs: Inputs, folder: str) -> str:
+    """Capture all that the feed has delivered, and return the folder of the event files."""
+    capture_stream(inputs.completion_stream, f"{folder}/events", f"{folder}/checkpoint").awaitTermination()
+    return f"{folder}/events"
+
+
+def capture_timeouts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture the feed's aborted calls and batches as XML events; returns the landed records."""
-    folder = scratch_folder(spark, "capture")
-    capture_stream(Inputs(spark, data_dir).completion_stream, f"{folder}/events", f"{folder}/checkpoint").awaitTermination()
-    landed = spark.read.schema(LANDED_RECORDS).parquet(f"{folder}/events")
-    return landed.select(F.col("record_id").alias("event_id"), "server_id", "event_name", "event_time_utc", "event_data")
+    folder = output_dir or scratch_folder(spark, "capture")
+    landed = spark.read.schema(LANDED_RECORDS).parquet(_land(Inputs(spark, data_dir), folder))
+    event_id = F.col("record_id").alias("event_id")
+    return landed.select(event_id, "server_id", "event_name", "event_time_utc", "event_data")
+
+
+def capture_and_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = datetime(2024, 4, 9, 16)
+) -> DataFrame:
+    """The whole path of a fresh installation: capture the feed, ingest the landed files, report and alert.
+
+    Returns each server's top ten up to ``now`` (UTC).
+    """
+    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "installation")
+    store = HistoryStore(spark, f"{folder}/history")
+    return Monitor(spark, folder).run(_land(inputs, folder), store, inputs.rules, inputs.servers, now).top

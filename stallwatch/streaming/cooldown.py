@@ -62,10 +62,12 @@ class CooldownNotices(StreamJob):
     def _restarts(self, batch: DataFrame, standing: DataFrame) -> DataFrame:
         """Per server of the batch, the latest time before which nothing can change and at which a notice is due."""
         earliest = batch.groupBy("server_id").agg(F.min("at").alias("restart"))
-        in_force = standing.join(earliest, "server_id").where((F.col("restart") - F.col("at")).between(0, self._cooldown - 1))
-        return earliest.union(in_force.select("server_id", "at")).groupBy("server_id").agg(F.min("restart").alias("restart"))
+        mutes_earliest = (F.col("restart") - F.col("at")).between(0, self._cooldown - 1)
+        in_force = standing.join(earliest, "server_id").where(mutes_earliest).select("server_id", "at")
+        return earliest.union(in_force).groupBy("server_id").agg(F.min("restart").alias("restart"))
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_cooldown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the feed and notify with a half-hour cooldown; returns the notices and how many timeouts each muted."""
-    return CooldownNotices(spark, scratch_folder(spark, "cooldown")).catch_up(Inputs(spark, data_dir).completion_stream)
+    job = CooldownNotices(spark, output_dir or scratch_folder(spark, "cooldown"))
+    return job.catch_up(Inputs(spark, data_dir).completion_stream)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
+from stallwatch.operators.feed import first_deliveries
 from stallwatch.operators.rules import require_complete, suppress_exceptions
 from stallwatch.operators.servers import with_local_time
-from stallwatch.operators.shred import in_capture_file
-from stallwatch.plans.ingest import stage_events
+from stallwatch.plans.ingest import decode_capture
 from stallwatch.scratch import scratch_folder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
@@ -29,20 +29,23 @@ class StreamingIngest(StreamJob):
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(in_capture_file()).dropDuplicates(["record_id"])
+        return first_deliveries(decode_capture(stream), "record_id")
 
     def apply(self, batch: DataFrame, name: str) -> None:
         if self.history.has(name):
             return
-        events = stage_events(batch, self.quarantine).where(F.col("event_time_utc").isNotNull())
+        broken = F.col("reason").isNotNull()
+        if not batch.where(broken).isEmpty():
+            self.quarantine.add(batch)
+        events = batch.where(~broken & F.col("event_time_utc").isNotNull())
         self.history.append_new(with_local_time(suppress_exceptions(events, self._rules), self._servers), name)
 
     def read(self) -> DataFrame:
         return self.history.read().drop("event_date")
 
 
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the event files into an empty history, keeping late events; returns that history."""
     inputs = Inputs(spark, data_dir)
-    job = StreamingIngest(spark, scratch_folder(spark, "streaming-ingest"), inputs.rules, inputs.servers)
+    job = StreamingIngest(spark, output_dir or scratch_folder(spark, "streaming-ingest"), inputs.rules, inputs.servers)
     return job.catch_up(inputs.record_stream)

@@ -7,18 +7,23 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stallwatch.operators.layout import empty_frame
 from stallwatch.schemas import DISPATCH_SECONDS
-from stallwatch.scratch import materialize_counting
+from stallwatch.scratch import materialize_counting, scratch_scope
+from stallwatch.session import default_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Lateness has no bound, so state keeps growing. It is held on disk, and a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def triggered(writer: DataStreamWriter, checkpoint: str, continuous: bool) -> DataStreamWriter:
     """Run every few seconds if ``continuous``; otherwise work off what has arrived and stop."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=f"{DISPATCH_SECONDS} seconds") if continuous else writer.trigger(availableNow=True)
+    trigger = {"processingTime": f"{DISPATCH_SECONDS} seconds"} if continuous else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 class StreamJob(ABC):
@@ -50,14 +55,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, continuous: bool = False) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
         writer = self.changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        # Lateness has no bound, so the state keeps growing: hold it on disk unless the session has chosen otherwise.
-        chosen = self.spark.conf.get(_STATE_STORE, None)
-        self.spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
+        with default_settings(self.spark, _STATE_SETTINGS):
             return triggered(writer, f"{self.path}/checkpoint", continuous).start()
-        finally:
-            if not chosen:
-                self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, then return the result."""
@@ -66,7 +65,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Reading the batch exactly once, also on a replay, is what commits the stream's state.
-        batch, rows = materialize_counting(batch)
-        if rows:
-            # A stream's private session has adaptive execution off, so the batch moves to the job's session.
-            self.apply(empty_frame(self.spark, batch.schema).union(batch), f"batch_{batch_id}")
+        # A stream's private session has adaptive execution off, so the batch moves to the job's session.
+        with scratch_scope(self.spark):
+            batch, rows = materialize_counting(batch, spark=self.spark)
+            if rows:
+                self.apply(batch, f"batch_{batch_id}")

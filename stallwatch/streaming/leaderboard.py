@@ -53,6 +53,7 @@ class Leaderboard(StreamJob):
         return self.leaders.read()
 
 
-def stream_top_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_objects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the feed and keep each hour's top ten current, late rows included; returns the leaderboard."""
-    return Leaderboard(spark, scratch_folder(spark, "leaderboard")).catch_up(Inputs(spark, data_dir).completion_stream)
+    job = Leaderboard(spark, output_dir or scratch_folder(spark, "leaderboard"))
+    return job.catch_up(Inputs(spark, data_dir).completion_stream)

@@ -10,10 +10,11 @@ from stallwatch.functions.markup import element
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.feed import distinct_requests
 from stallwatch.operators.render import compose_message
-from stallwatch.operators.reports import alert_decision, assign_report_period
+from stallwatch.operators.reports import alert_decision
 from stallwatch.operators.rules import suppress_exceptions
-from stallwatch.operators.servers import with_local_time, with_settings
+from stallwatch.operators.servers import ALERT_SETTINGS, with_local_time, with_settings
 from stallwatch.operators.shred import filter_timeouts
+from stallwatch.operators.tallies import assign_report_period
 from stallwatch.plans.scheduled import REPORT_KEY
 from stallwatch.scratch import scratch_folder
 from stallwatch.sources.inputs import Inputs
@@ -22,7 +23,8 @@ from stallwatch.sources.tables import KeyedTable
 from stallwatch.streaming.jobs import StreamJob
 
 DECISIONS = f"""
-    {REPORT_KEY}, total bigint, last_event_utc timestamp_ntz, threshold bigint, should_alert boolean, should_send boolean
+    {REPORT_KEY}, total bigint, last_event_utc timestamp_ntz,
+    threshold bigint, should_alert boolean, should_send boolean
 """
 
 NOTICE_SUBJECT = "[%s] TIMEOUTS. THRESHOLD PASSED AHEAD OF THE REPORT OF %s"
@@ -55,8 +57,7 @@ class PeriodAlerts(StreamJob):
     def apply(self, batch: DataFrame, name: str) -> None:
         end = self._schedule.end("period")
         totals = batch.withColumns({"period_end": end, "run_at": end})
-        settings = ("server_name", "threshold", "recipients", "mail_profile")
-        decisions = alert_decision(with_settings(totals, self._servers, *settings))
+        decisions = alert_decision(with_settings(totals, self._servers, *ALERT_SETTINGS))
         self.decisions.upsert(decisions, name)
         text = element("p", F.format_string(NOTICE_TEXT, format_time("period_end")))
         self.outbox.queue(compose_message(decisions.where("should_send"), text, subject=NOTICE_SUBJECT))
@@ -65,8 +66,8 @@ class PeriodAlerts(StreamJob):
         return self.decisions.read()
 
 
-def stream_period_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_period_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the feed and alert within the running period; returns every period's total and decision."""
     inputs = Inputs(spark, data_dir)
-    job = PeriodAlerts(spark, scratch_folder(spark, "period-alerts"), inputs.rules, inputs.servers)
+    job = PeriodAlerts(spark, output_dir or scratch_folder(spark, "period-alerts"), inputs.rules, inputs.servers)
     return job.catch_up(inputs.completion_stream)

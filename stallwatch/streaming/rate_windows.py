@@ -52,6 +52,7 @@ class RateWindows(StreamJob):
         return self.windows.read().where(F.col("timeout_rate") >= BREACH_RATE)
 
 
-def stream_timeout_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_timeout_rate_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the feed and watch each server's timeout rate; returns the windows in breach."""
-    return RateWindows(spark, scratch_folder(spark, "rate-windows")).catch_up(Inputs(spark, data_dir).completion_stream)
+    job = RateWindows(spark, output_dir or scratch_folder(spark, "rate-windows"))
+    return job.catch_up(Inputs(spark, data_dir).completion_stream)

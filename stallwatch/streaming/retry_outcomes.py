@@ -49,7 +49,8 @@ class RetryOutcomes(StreamJob):
         self.outcomes.upsert(outcomes, name)
 
     def read(self) -> DataFrame:
-        return self.outcomes.read().select("event_id", "server_id", "retry_event_id", "retry_result_code", "retry_delay")
+        retry = ["retry_event_id", "retry_result_code", "retry_delay"]
+        return self.outcomes.read().select("event_id", "server_id", *retry)
 
 
 def _near(stored: DataFrame, time: Column, wanted: DataFrame, since: Column) -> DataFrame:
@@ -61,6 +62,7 @@ def _near(stored: DataFrame, time: Column, wanted: DataFrame, since: Column) ->
     return nearby.join(slots.distinct(), ["call", "slot"], "left_semi")
 
 
-def stream_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retry_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the feed and pair each timeout with its retry, to show at once whether retries help."""
-    return RetryOutcomes(spark, scratch_folder(spark, "retry-outcomes")).catch_up(Inputs(spark, data_dir).completion_stream)
+    job = RetryOutcomes(spark, output_dir or scratch_folder(spark, "retry-outcomes"))
+    return job.catch_up(Inputs(spark, data_dir).completion_stream)
