@@ -85,7 +85,7 @@ def _node_sizes(tag: str) -> Column:
         F.coalesce(F.col("document")[tag], F.array()),
         lambda node: F.struct(
             F.struct(F.lit(tag).alias("tag"), node["_name"].alias("node_name")).alias("kind"),
-            F.zeroifnull(F.length(node["value"])).cast("bigint").alias("chars"),
+            F.zeroifnull(F.length(F.get(node["value"], 0))).cast("bigint").alias("chars"),
         ),
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.clock import instant, to_micros
+from stallwatch.functions.basics import divide
+from stallwatch.functions.clock import DAY, instant, to_micros
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.feed import first_deliveries
 from stallwatch.operators.marks import FIRST_MARK
@@ -19,20 +20,31 @@ from stallwatch.sources.inputs import Inputs
 FILE_SET_BYTES = 10 * 20 * 2**20
 
 
-def find_unreported(
+def measure_delays(
     records: DataFrame, rules: DataFrame, servers: DataFrame, schedule: Schedule = WORKDAYS
 ) -> DataFrame:
-    """The records that the scheduled runs of a fresh installation store but never report.
+    """Per server: the microseconds that the timeouts stored by its scheduled runs wait until a report shows them.
 
     A run reports up to its own start, and the next one from the mark. An event that is dated after the run that
-    stores it falls between the two. ``ahead_by`` is that distance in microseconds, usually a clock's error.
+    stores it, usually by a clock's error, falls between the two and is ``never_reported``.
     """
     flagged = flag_exceptions(captured_events(records), rules)
-    events = flagged.select("record_id", "server_id", "written_at", "event_time_utc", "suppressed", "object_name")
+    events = flagged.select("server_id", "written_at", "event_time_utc", "suppressed")
     judged = with_outcome(materialize(with_run(events, servers, schedule)), instant(FIRST_MARK))
-    ahead_by = (to_micros("event_time_utc") - to_micros("run_utc")).alias("ahead_by")
-    missed = judged.where((F.col("event_time_utc") > F.col("run_utc")) & (F.col("outcome") == "appended"))
-    return missed.select("record_id", *RUN_KEYS, "event_time_utc", "object_name", ahead_by).distinct()
+    wait = to_micros("run_utc") - to_micros("event_time_utc")
+    delay = F.col("delay")
+    return (
+        judged.where(F.col("outcome") == "appended")
+        .withColumn("delay", F.when(wait >= 0, wait))
+        .groupBy("server_id")
+        .agg(
+            F.count("*").alias("stored"),
+            F.count_if(delay.isNull()).alias("never_reported"),
+            F.count_if(delay > DAY).alias("over_a_day"),
+            divide(F.sum(delay.cast("decimal(20,0)")), F.nullifzero(F.count(delay))).alias("avg_delay"),
+            F.max(delay).alias("max_delay"),
+        )
+    )
 
 
 def measure_backlog(
@@ -61,10 +73,10 @@ def measure_backlog(
     )
 
 
-def unreported_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timeouts that scheduled runs would store without ever alerting on them."""
+def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each server's timeouts wait for their scheduled report, and how many never get one."""
     inputs = Inputs(spark, data_dir)
-    return find_unreported(inputs.records, inputs.rules, inputs.servers)
+    return measure_delays(inputs.records, inputs.rules, inputs.servers)
 
 
 def rollover_headroom(spark: SparkSession, data_dir: str) -> DataFrame:

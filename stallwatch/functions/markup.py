@@ -12,8 +12,14 @@ from stallwatch.functions.regex import CONTROLS, listed
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
 # What XML cannot hold, not even as an entity.
-NON_CHARACTERS = ("\ufffe", "\uffff")
-_FORBIDDEN_IN_XML = "|".join(["[" + listed(CONTROLS - set(_ESCAPES)) + "]", *NON_CHARACTERS])
+_NON_CHARACTERS = ("\ufffe", "\uffff")
+_FORBIDDEN_IN_XML = "|".join(["[" + listed(CONTROLS - set(_ESCAPES)) + "]", *_NON_CHARACTERS])
+
+
+def has_non_characters(text: ColumnOrName) -> Column:
+    """Whether the text holds U+FFFE or U+FFFF, which XML forbids although Spark's parser accepts them."""
+    first, second = (as_column(text).contains(character) for character in _NON_CHARACTERS)
+    return first | second
 
 
 def escape(text: ColumnOrName) -> Column:

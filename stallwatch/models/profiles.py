@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.clock import SECOND
 from stallwatch.operators.layout import small_frame, spread
-from stallwatch.scratch import materialize, materialize_counting, scratch_folder
+from stallwatch.scratch import materialize_counting, scratch_folder
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.tables import Table
 
@@ -73,7 +73,10 @@ def _nearest(centres: Centres) -> Column:
 def _search_starts(points: DataFrame, k: int, seed: int) -> Centres:
     cells = (F.floor(F.col(name) / _GRID_STEP) for name in RESOURCES)
     grid = points.groupBy(*cells).agg(F.array(*map(F.avg, RESOURCES)).alias("features"), F.count("*").alias("weight"))
-    grid = materialize(grid.select(array_to_vector(F.col("features")).alias("features"), "weight"))
+    grid, cell_count = materialize_counting(grid)
+    if cell_count <= k:
+        return sorted(cell.features for cell in grid.collect())
+    grid = grid.withColumn("features", array_to_vector(F.col("features")))
     fits = (KMeans(k=k, weightCol="weight", seed=seed + restart, tol=1e-2).fit(grid) for restart in range(_RESTARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

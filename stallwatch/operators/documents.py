@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column, let
-from stallwatch.functions.markup import element, escape_xml
+from stallwatch.functions.markup import element, escape_xml, has_non_characters
 from stallwatch.operators.layout import spread, with_computed_once
 from stallwatch.schemas import EVENT_DOCUMENT
 
 # Statement texts keep their outer white space, which Spark would trim by default.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
+_BYTE_ORDER_MARK = "\ufeff"
 _OPENS_EVENT = r"""\A<event(?= )(?:[^>"'/]++|"[^"]*+")*+>"""
 _CLOSES_EVENT_EARLY = r"</event(?!>\z)"
 _PROLOG = r"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
@@ -33,10 +34,10 @@ def _has_single_root(xml: Column) -> Column:
 
 def parse_document(xml: ColumnOrName) -> Column:
     """The struct of an event document; null unless the text is exactly one well-formed document."""
-    xml = as_column(xml)
+    xml = F.ltrim(xml, F.lit(_BYTE_ORDER_MARK))
     parsed = F.from_xml(xml, f"{EVENT_DOCUMENT}, _corrupt_record string", XML_OPTIONS)
     return let(
-        F.when(_has_single_root(xml), parsed),
+        F.when(~has_non_characters(xml) & _has_single_root(xml), parsed),
         lambda document: F.when(document["_corrupt_record"].isNull(), document.dropFields("_corrupt_record")),
     )
 
@@ -52,7 +53,7 @@ def _attribute(name: str, value: Column) -> Column:
 
 def _nodes(nodes: Column, tag: str, children: tuple[str, ...]) -> Column:
     def render(node: Column) -> Column:
-        content = [element(child, escape_xml(node[child])) for child in children]
+        content = [element(child, escape_xml(F.get(node[child], 0))) for child in children]
         opening = [F.lit(f"<{tag}"), _attribute("name", node["_name"]), F.lit(">")]
         return F.concat_ws("", *opening, *content, F.lit(f"</{tag}>"))
 

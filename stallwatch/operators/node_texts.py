@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column, let
-from stallwatch.functions.markup import NON_CHARACTERS
+from stallwatch.functions.markup import has_non_characters
 from stallwatch.functions.regex import CONTROLS, listed
 from stallwatch.operators.documents import parse_document
 from stallwatch.schemas import METRICS
@@ -97,7 +97,7 @@ def plain_texts(xml: ColumnOrName) -> Column:
     template = _SEPARATOR.join(f"${{text{index}}}" for index in range(len(TEXTS)))
     # The second alternative swallows any other input, which leaves even the root's name empty.
     captures = F.split(F.regexp_replace(xml, rf"{_plain_document()}|\A(?s:.*+)", template), _SEPARATOR)
-    allowed = ~(xml.contains(NON_CHARACTERS[0]) | xml.contains(NON_CHARACTERS[1]))
+    allowed = ~has_non_characters(xml)
     return let(captures, lambda found: F.when((found[0] != "") & allowed, F.transform(found, _decoded)))
 
 
@@ -111,9 +111,9 @@ def document_texts(document: ColumnOrName) -> Column:
 
     def values(tag: str) -> Column:
         names = F.split(F.lit(" ".join(NODES[tag])), " ")
-        return F.transform(names, lambda name: first(tag, name)["value"])
+        return F.transform(names, lambda name: F.get(first(tag, name)["value"], 0))
 
-    head = F.array(document["_name"], document["_timestamp"], first("data", "result")["text"])
+    head = F.array(document["_name"], document["_timestamp"], F.get(first("data", "result")["text"], 0))
     return F.when(document.isNotNull(), F.concat(head, *map(values, NODES)))
 
 

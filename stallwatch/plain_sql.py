@@ -9,6 +9,15 @@ import re
 from pathlib import Path
 
 
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement_names() -> set[str]:
+    """The names of all statements and shared parts."""
+    return set(_paths())
+
+
 def expand(sql: str) -> str:
     """``sql`` with its includes filled in."""
     return re.sub(r"@include\((\w+)\)", lambda include: plain_sql(include[1]), sql)
@@ -16,6 +25,4 @@ def expand(sql: str) -> str:
 
 def plain_sql(name: str) -> str:
     """The statement of that name, over views named like the input tables."""
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8").strip())
-    raise KeyError(name)
+    return expand(_paths()[name].read_text(encoding="utf-8").strip())

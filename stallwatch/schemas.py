@@ -69,9 +69,10 @@ REPORT_REQUESTS = """
     end_time timestamp_ntz, threshold int, recipients string, mail_profile string
 """
 
-# An event document as Spark's XML reader returns it; attributes start with an underscore.
+# An event document as Spark's XML reader returns it; attributes start with an underscore. Children are arrays,
+# because the reader would otherwise keep the last of a repeated child, not the first.
 EVENT_DOCUMENT = """
     _name string, _timestamp string,
-    data array<struct<_name: string, value: string, text: string>>,
-    action array<struct<_name: string, value: string>>
+    data array<struct<_name: string, value: array<string>, text: array<string>>>,
+    action array<struct<_name: string, value: array<string>>>
 """

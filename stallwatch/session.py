@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # A sum beyond 64 bits must fail rather than wrap.
     "spark.sql.ansi.enabled": "true",
+    # Without this, the XML parser would take <Data> for <data>.
+    "spark.sql.caseSensitive": "true",
     # Adaptive execution picks broadcasts by measured size and splits skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
