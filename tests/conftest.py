@@ -1,4 +1,4 @@
-"""The session and the sample data that all tests share."""
+"""The session and the data sets that all tests share."""
 
 from __future__ import annotations
 
@@ -6,18 +6,20 @@ import os
 
 import pytest
 
+from stallwatch.operators.running import SLICE_ROWS_SETTING
 from stallwatch.session import build_session
+from tests.awkward_data import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         # The sample data spans this zone's change to daylight-saving time, which must not affect any result.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[3]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -43,11 +45,17 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def tiny_slices(configure):
+    """Make a few dozen rows a huge group, so that small inputs take the paths written for skewed data."""
+    configure({SLICE_ROWS_SETTING: 20})
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +21,16 @@ from stallwatch import schemas
 
 MONDAY = datetime(2024, 4, 1)
 
+TABLES = {
+    "request_completions": schemas.COMPLETIONS,
+    "trace_events": schemas.TRACE_RECORDS,
+    "timeout_history": schemas.HISTORY,
+    "exception_rules": schemas.RULES,
+    "rule_drafts": schemas.RULE_DRAFTS,
+    "monitored_servers": schemas.SERVERS,
+    "report_requests": schemas.REPORT_REQUESTS,
+}
+
 
 def at(**offset):
     """A time counted from Monday, 1 April 2024, 00:00."""
@@ -38,6 +52,28 @@ def write_file(path, schema, rows):
     pq.write_table(_arrow(schema, rows), path)
 
 
+def write_tables(folder, **tables):
+    """A data folder with the given rows; tables that are not named are empty."""
+    for name, schema in TABLES.items():
+        write_file(f"{folder}/{name}.parquet", schema, tables.pop(name, ()))
+    assert not tables, f"unknown tables: {sorted(tables)}"
+    return str(folder)
+
+
+@contextmanager
+def stopped_at(target, method):
+    """Expect the block to fail when it calls ``method`` of ``target``, as if the job were stopped there."""
+    with mock.patch.object(target, method, side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
+def physical_plan(df):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def values(df, *columns):
     """The rows of some columns as tuples, sorted with nulls first."""
     rows = map(tuple, (df.select(*columns) if columns else df).collect())
@@ -78,6 +114,30 @@ def server(server_id=1, **settings):
     return {"server_id": server_id, "server_name": f"DB{server_id}", "mail_profile": "relay", **defaults, **settings}
 
 
+def rule(pattern, rule_id=1, username="app", database="shop"):
+    """An exception rule, by default for the user and database of :func:`record`."""
+    return {"id": rule_id, "sql_text": pattern, "username": username, "database_name": database}
+
+
+def completion(event_id, ended, result_code=schemas.TIMEOUT, seconds=30, **fields):
+    """A finished procedure call on the feed."""
+    return {
+        "event_id": event_id,
+        "server_id": 1,
+        "logged_at": ended or MONDAY,
+        "event_name": schemas.RPC_EVENT,
+        "event_time_utc": ended,
+        "result_code": result_code,
+        "duration": int(seconds * 1_000_000),
+        "object_name": "usp_a",
+        "sql_text": "exec usp_a",
+        "username": "app",
+        "database_name": "shop",
+        "client_hostname": "web1",
+        **fields,
+    }
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
