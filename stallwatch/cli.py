@@ -6,27 +6,36 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from stallwatch.catalog import Query, named_queries, purpose
 from stallwatch.scratch import scratch_scope
 from stallwatch.session import build_session
 
-# How to read an option, by the type of its default.
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
+# How to read an option of each type.
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
+
+_HELP = {
+    "output_dir": "where the job keeps its tables between runs; without it, a trial run",
+    "now": "the end of the reported window, in UTC",
+    "until": "carry out only the runs that are due by this time, in UTC",
+    "strict": "fail on a broken input instead of setting it aside",
+    "case_sensitive": "whether exception rules mind upper and lower case",
+    "continuous": "keep running and look for new input every five seconds",
+    "cutoff": "the end of the training data, in UTC",
+    "first_day": "the first day to forecast",
+    "seed": "the seed of the random draw",
+}
 
 
 def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
-    for option in list(inspect.signature(query).parameters.values())[2:]:
-        flag, default = f"--{option.name.replace('_', '-')}", option.default
-        if isinstance(default, bool):
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif option.name == "output_dir":
-            command.add_argument(flag, help="where the job keeps its tables between runs; without it, a trial run")
-        else:
-            read = _PARSERS.get(type(default), str)
-            command.add_argument(flag, type=read, default=default, help="default: %(default)s")
+    for option in list(inspect.signature(query, eval_str=True).parameters.values())[2:]:
+        kind, *_ = get_args(option.annotation) or [option.annotation]
+        reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS[kind]}
+        text = _HELP[option.name] + ("" if option.default is None else " (default: %(default)s)")
+        command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help=text, **reading)
     command.set_defaults(query=query)
 
 

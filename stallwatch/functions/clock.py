@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import ColumnOrName, as_column
+from stallwatch.functions.basics import ColumnOrName, as_column, divide
 
 # Lengths of time in microseconds.
 SECOND = 1_000_000
@@ -23,6 +23,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # Placeholders that callers pass for "no start given" and "no end given".
 UNSET_START = datetime(1900, 1, 1)
@@ -38,13 +39,12 @@ def instant(moment: datetime) -> Column:
 
 def to_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    seconds = (as_column(time) - instant(EPOCH)).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("bigint")
+    return divide(as_column(time) - instant(EPOCH), F.expr(_MICROSECOND))
 
 
 def add_micros(time: ColumnOrName, micros: Column | int) -> Column:
     """``time`` moved by a number of microseconds."""
-    return as_column(time) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return as_column(time) + F.expr(_MICROSECOND) * micros
 
 
 def from_micros(micros: ColumnOrName) -> Column:

@@ -27,7 +27,12 @@ _NUMBER = rf"(?=\d){_WORD}(?:\.\d+)?"
 _UP_TO_COMMENT = rf"\G((?:[^'\[/-]+|{_STRING}|{_BRACKETED}|-(?!-)|/(?!\*))*+)(?:{_COMMENT})"
 _UP_TO_LITERAL = rf"\G((?:{_PUNCTUATION}|(?!\d|N'){_WORD}|{_BRACKETED})*+)(?:N?{_STRING}|{_NUMBER})"
 
-_STRING_OR_ARGUMENT = rf"{_STRING}|@(\w++ *+= *+(?:N?{_STRING}|[^,;' \t\r\n]+))"
+# Any run of white space but a single space, which is by far the most common one.
+_UNEVEN_SPACE = r"[ \t\r\n](?:[ \t\r\n]+|(?<! ))"
+
+_ASSIGNMENT = rf"\w++ *+= *+(?:N?{_STRING}|[^,;' \t\r\n]+)"
+_STRING_OR_ARGUMENT = f"{_STRING}|@({_ASSIGNMENT})"
+_FIRST_ARGUMENT = rf"\A(?:[^'@]+|{_STRING}|@(?!{_ASSIGNMENT}))*+@({_ASSIGNMENT})"
 
 _NAME_PART = r"(?:[\w#]++|\[[^\]]++\])"
 _TABLE_MENTION = rf"(?=[FJUIfjui])(?<![\w#])(?i:from|join|update|into)\s++({_NAME_PART}(?:\.{_NAME_PART})*+)"
@@ -42,7 +47,7 @@ def fingerprint(sql_text: ColumnOrName) -> Column:
     """A statement's shape: no comments, ``?`` for literals and lists of them, uniform case and spacing."""
     text = F.regexp_replace(sql_text, _UP_TO_COMMENT, "$1 ")
     text = F.regexp_replace(text, _UP_TO_LITERAL, "$1?")
-    text = F.trim(F.regexp_replace(text, r"[ \t\r\n]++", " "))
+    text = F.trim(F.regexp_replace(text, _UNEVEN_SPACE, " "))
     return lower_ascii(F.regexp_replace(text, r"\?(?: ?, ?\?)++", "?"))
 
 
@@ -68,6 +73,11 @@ def named_arguments(sql_text: ColumnOrName) -> Column:
     return F.transform(assignments, split)
 
 
+def first_argument(sql_text: ColumnOrName) -> Column:
+    """The first ``parameter = value`` outside strings, as written, or null."""
+    return F.nullif(F.regexp_extract(sql_text, _FIRST_ARGUMENT, 1), F.lit(""))
+
+
 def table_names(sql_text: ColumnOrName) -> Column:
     """The distinct names that follow FROM, JOIN, UPDATE or INTO, lower-cased and without brackets."""
     code = F.regexp_replace(sql_text, f"{_COMMENT}|{_STRING}", " ")

@@ -32,6 +32,8 @@ def train_classifier(examples: DataFrame, categories: Sequence[str], label: str,
     regression = LogisticRegression(
         regParam=_PENALTY_ROWS / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4, family="binomial"
     )
+    # Every further output column would convert each row's vector once more.
+    regression.setRawPredictionCol("").setPredictionCol("")
     Pipeline(stages=[hasher, regression]).fit(training).save(path)
 
 

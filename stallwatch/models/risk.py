@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.clock import instant
 from stallwatch.functions.events import is_timeout
-from stallwatch.functions.sql_text import named_arguments
+from stallwatch.functions.sql_text import first_argument
 from stallwatch.models.classifier import train_classifier, with_probability
 from stallwatch.operators.feed import distinct_requests
 from stallwatch.scratch import materialize, scratch_folder
@@ -21,7 +21,6 @@ QUALITY = "requests bigint, timeout_share double, mean_risk double, brier_score
 
 
 def _categories() -> dict[str, Column]:
-    first_argument = F.get(named_arguments("sql_text"), 0)
     return {
         "server": F.col("server_id").cast("string"),
         "kind": F.col("event_name"),
@@ -30,7 +29,7 @@ def _categories() -> dict[str, Column]:
         "procedure": F.lower(F.rtrim("object_name")),
         "query": F.nullifzero("query_hash").cast("string"),
         "plan": F.col("plan_handle"),
-        "argument": F.when(first_argument.isNotNull(), F.xxhash64(first_argument).cast("string")),
+        "argument": F.xxhash64(first_argument("sql_text")).cast("string"),
     }
 
 

@@ -21,6 +21,9 @@ from stallwatch.sources.inputs import Inputs
 # A pattern must keep at least this many letters and digits, or it would hide unrelated statements.
 _MIN_PATTERN_LETTERS = 8
 
+# A candidate's score is averaged with this many ordinary timeouts, so that thin evidence ranks lower.
+_PRIOR_TIMEOUTS = 5
+
 
 def _traits() -> dict[str, Column]:
     """What may mark a timeout as noise, chosen to carry over from one user and database to another."""
@@ -55,19 +58,20 @@ def suggest_rules(
     examples = materialize(labelled.select("record_id", "suppressed", *traits).distinct())
     model = scratch_folder(records.sparkSession, "noise-model")
     train_classifier(examples, traits, "suppressed", model)
-    hidden_share = examples.agg(F.avg(F.col("suppressed").cast("double"))).scalar()
+    hidden_share = examples.agg(F.avg(F.col("suppressed").cast("double"))).first()[0] or 0.0
+    score = (F.sum("noise") + _PRIOR_TIMEOUTS * hidden_share) / (F.count("*") + _PRIOR_TIMEOUTS)
 
     candidates = (
         with_probability(_with_traits(suppress_exceptions(spread(history), rules)), model, "noise")
         .groupBy(F.col("pattern").alias("sql_text"), trimmed("username"), trimmed("database_name"))
         .agg(
-            F.round(F.avg("noise"), 6).alias("noise_score"),
+            F.round(score, 6).alias("noise_score"),
             F.count("*").alias("timeouts"),
             F.count_distinct(F.col("event_time").cast("date")).alias("days"),
             (F.count_if(F.col("writes") > 0) / F.count("*")).alias("writing_share"),
             F.min("id").alias("example_id"),
         )
-        .withColumn("lift", F.try_divide("noise_score", hidden_share))
+        .withColumn("lift", F.try_divide("noise_score", F.lit(hidden_share)))
         .where((F.col("timeouts") >= min_timeouts) & (F.col("days") >= min_days) & (F.col("lift") > 1))
         .where(F.regexp_count("sql_text", F.lit(r"[\p{L}\p{N}]")) >= _MIN_PATTERN_LETTERS)
     )

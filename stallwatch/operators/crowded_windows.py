@@ -19,7 +19,7 @@ from stallwatch.operators.joins import lookup
 from stallwatch.operators.ranking import top_n
 from stallwatch.operators.reports import HOURS, TOP_SIZE
 from stallwatch.operators.running import running, sum_before
-from stallwatch.operators.tallies import COSTS, MEASURES, WINDOW_KEYS, sum_tallies
+from stallwatch.operators.tallies import COSTS, MEASURES, WINDOW_KEYS, split_for_summing, sum_tallies, wide_sum
 from stallwatch.scratch import materialize
 
 # A family's core is the cells ``first`` to ``beyond - 1``, of ``2 ** level`` tallies each. Its hull has one more
@@ -113,14 +113,13 @@ def _contenders(tallies: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> D
 
 def _sum_ranges(tallies: DataFrame, wanted: DataFrame, keys: Sequence[str], by_hour: bool) -> DataFrame:
     """The summed tally of each wanted group and range that has events; ``by_hour`` adds its 24 ``hours``."""
-    values = {
-        **{name: F.col(name) for name in MEASURES},
-        # A running sum may pass 64 bits where no window's sum does, and a sum without values must stay null.
-        **{name: F.col(name).cast("decimal(20,0)") for name in COSTS},
-        **{f"{name}_values": F.expr(f"int({name} is not null)") for name in COSTS},
-        **{f"hour_{hour}": F.expr(f"if(hour = {hour}, events, null)") for hour in (HOURS if by_hour else ())},
-    }
-    terms = tallies.select("server_id", *keys, "number", *(value.alias(name) for name, value in values.items()))
+    values = {name: name for name in MEASURES if name not in COSTS}
+    # A running sum may pass 64 bits where no window's sum does, and a sum without values must stay null.
+    for name in COSTS:
+        values |= split_for_summing(name)
+    if by_hour:
+        values |= {f"hour_{hour}": f"if(hour = {hour}, events, null)" for hour in HOURS}
+    terms = tallies.selectExpr("server_id", *keys, "number", *(f"{value} AS {name}" for name, value in values.items()))
     ends = wanted.select(*WINDOW_KEYS, *keys, F.posexplode(F.array("low", "high")).alias("is_high", "number"))
     sums = (
         running(
@@ -133,7 +132,7 @@ def _sum_ranges(tallies: DataFrame, wanted: DataFrame, keys: Sequence[str], by_h
         .groupBy(*WINDOW_KEYS, *keys)
         .agg(*(F.expr(f"sum(if(is_high = 1, {name}_before, -{name}_before)) AS {name}") for name in values))
         .where(F.col("events") > 0)
-        .withColumns({name: F.expr(f"if({name}_values > 0, bigint({name}), null)") for name in COSTS})
+        .withColumns({name: wide_sum(name).cast("bigint") for name in COSTS})
     )
     hours = [F.array(*(f"hour_{hour}" for hour in HOURS)).alias("hours")] if by_hour else []
     return sums.select(*WINDOW_KEYS, *keys, *MEASURES, *hours)

@@ -1,8 +1,9 @@
-"""Joining rows to facts about their groups."""
+"""Putting frames together."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +19,8 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,7 +1,7 @@
 """The figures of a timeout report: top groups, their timeline, the total and the alert decision.
 
 The operators read tallies. ``by`` names the columns that tell reports apart, so that one job computes any number
-of them. Once ranked, a report is small, and it travels on as a single row with these columns:
+of them. Once ranked, a report is small, and it travels on as a single row with these parts:
 
 ``total``
     The number of its events.
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import divide
 from stallwatch.functions.clock import hour_label
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.joins import lookup, stack
 from stallwatch.operators.ranking import top_n
-from stallwatch.operators.tallies import GROUP_KEYS, REPORT_GRAIN, sum_tallies, summed_measures
+from stallwatch.operators.tallies import GROUP_KEYS, sum_tallies, wide_sum
 
 TOP_SIZE = 10
 HOURS = range(24)
+PARTS = ("total", "top", "timeline")
 
 STATISTICS = (
     "sum_cpu",
@@ -48,30 +49,24 @@ def _named_events() -> Column:
     return F.expr("if(object_name is null, 0, events) AS timeout_count")
 
 
+def _mean(name: str) -> Column:
+    """Exact, and truncated toward zero."""
+    return divide(wide_sum(name), F.nullifzero(f"{name}_values"))
+
+
 def _statistics() -> list[Column]:
-    """``STATISTICS`` from summed tallies. Means are exact and truncated toward zero."""
+    """``STATISTICS`` from summed tallies."""
     return [
         F.col("cpu_time").alias("sum_cpu"),
-        divide("duration", F.nullifzero("durations")).alias("avg_duration"),
+        _mean("duration").alias("avg_duration"),
         F.col("physical_reads").alias("sum_physical_reads"),
         F.col("logical_reads").alias("sum_logical_reads"),
         F.col("writes").alias("sum_writes"),
-        divide("row_count", F.nullifzero("row_counts")).alias("avg_row_count"),
+        _mean("row_count").alias("avg_row_count"),
         _named_events(),
     ]
 
 
-def _hours() -> Column:
-    """An aggregate: the named events in each hour of the day, null for none. Different days share an hour."""
-    counts = (f"sum(if(hour = {hour} and object_name is not null, events, null))" for hour in HOURS)
-    return F.expr(f"array({', '.join(counts)}) AS hours")
-
-
-def _in_order(row: Column) -> Column:
-    """An aggregate: a report's ranked rows, structs that begin with ``pos``, as an array in that order."""
-    return F.sort_array(F.collect_list(row))
-
-
 def object_stats(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count and cost per name, query type and result."""
     return sum_tallies(tallies, [*by, *GROUP_KEYS]).select(*by, *GROUP_KEYS, *_statistics())
@@ -94,7 +89,8 @@ def rank_by_count(groups: DataFrame, tie_keys: Sequence[str], by: Sequence[str]
 
 def top_timeouts(tallies: DataFrame, by: Sequence[str] = (), n: int = TOP_SIZE) -> DataFrame:
     """The report's main table: the most frequent groups of :func:`object_stats`."""
-    return rank_by_count(object_stats(tallies, by), GROUP_KEYS, by, n).select(*by, *TOP_COLUMNS)
+    groups = sum_tallies(tallies, [*by, *GROUP_KEYS]).select("*", _named_events())
+    return rank_by_count(groups, GROUP_KEYS, by, n).select(*by, "pos", *GROUP_KEYS, *_statistics())
 
 
 def top_objects(tallies: DataFrame, by: Sequence[str] = (), n: int = TOP_SIZE) -> DataFrame:
@@ -109,41 +105,31 @@ def tag_top_objects(events: DataFrame, top: DataFrame, by: Sequence[str] = ()) -
     return lookup(named, top.select(*by, "object_name", "pos"), [*by, "object_name"])
 
 
-def ordered_report_rows(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Gather :func:`top_timeouts` into one row per report with its ``top``."""
-    return top.groupBy(*by).agg(_in_order(F.struct(*TOP_COLUMNS)).alias("top"))
-
-
 def hourly_counts(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per report with its ``timeline``. Names take their counts along through the ranking."""
-    names = tallies.groupBy(*by, "object_name").agg(F.sum("events").alias("events"), _hours())
-    leaders = rank_by_count(names.select("*", _named_events()), ["object_name"], by)
-    return leaders.groupBy(*by).agg(_in_order(F.struct("pos", "hours"))["hours"].alias("timeline"))
-
-
-def assemble_reports(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per report with its ``total``, ``top`` and ``timeline``, all from a single pass over the tallies."""
-    grains = [[*by, *GROUP_KEYS], [*by, "object_name"], [*by]]
-    part = F.when(F.grouping("result") == 0, "top").when(F.grouping("object_name") == 0, "timeline").otherwise("total")
-    groups = (
-        sum_tallies(tallies, [*by, *REPORT_GRAIN])
-        .groupingSets(grains, *by, *GROUP_KEYS)
-        .agg(part.alias("part"), *summed_measures(), _hours())
-        .select(*by, "part", *GROUP_KEYS, *_statistics(), "events", "hours")
-    )
-
-    def only(name: str, value: Column) -> Column:
-        return F.when(F.col("part") == name, value)
-
-    return (
-        rank_by_count(groups.withColumn("hours", only("timeline", F.col("hours"))), GROUP_KEYS, [*by, "part"])
-        .groupBy(*by)
-        .agg(
-            F.zeroifnull(F.max(only("total", F.col("events")))).alias("total"),
-            _in_order(only("top", F.struct(*TOP_COLUMNS))).alias("top"),
-            _in_order(only("timeline", F.struct("pos", "hours")))["hours"].alias("timeline"),
-        )
-    )
+    """The leading names' ``pos`` and ``hours``: their 24 counts by hour of the day, null for none.
+
+    Different days share an hour. Names take their counts along through the ranking, which spares a join. The
+    group without a name can only come last, and has no ``hours``.
+    """
+    counts = (f"sum(if(hour = {hour}, events, null))" for hour in HOURS)
+    hours = F.expr(f"if(object_name is null, null, array({', '.join(counts)})) AS hours")
+    names = tallies.groupBy(*by, "object_name").agg(F.sum("events").alias("events"), hours)
+    return rank_by_count(names.select("*", _named_events()), ["object_name"], by).select(*by, "pos", "hours")
+
+
+def assemble_reports(tallies: DataFrame, by: Sequence[str] = (), parts: Sequence[str] = PARTS) -> DataFrame:
+    """One row per report with the wanted ``parts``. Each part reads only the columns of the tallies that it needs."""
+    pieces, gathered = [], []
+    if "total" in parts:
+        pieces.append(total_timeouts(tallies, by))
+        gathered.append(F.max("total").alias("total"))
+    if "top" in parts:
+        pieces.append(top_timeouts(tallies, by).select(*by, F.struct(*TOP_COLUMNS).alias("group")))
+        gathered.append(F.sort_array(F.collect_list("group")).alias("top"))
+    if "timeline" in parts:
+        pieces.append(hourly_counts(tallies, by).select(*by, F.struct("pos", "hours").alias("leader")))
+        gathered.append(F.array_compact(F.sort_array(F.collect_list("leader"))["hours"]).alias("timeline"))
+    return stack(*pieces).groupBy(*by).agg(*gathered)
 
 
 def top_rows(reports: DataFrame) -> DataFrame:

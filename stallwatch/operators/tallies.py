@@ -25,14 +25,25 @@ WINDOW_KEYS = ("server_id", "window_start", "window_end")
 # The metrics that reports show as sums.
 COSTS = ("cpu_time", "physical_reads", "logical_reads", "writes")
 
-# The sums behind the two means are decimals: a mean can fit 64 bits when its sum does not.
-_DERIVED_MEASURES = {
-    "events": "1L",
-    "duration": "cast(duration as decimal(20,0))",
-    "durations": "bigint(duration is not null)",
-    "row_count": "cast(row_count as decimal(20,0))",
-    "row_counts": "bigint(row_count is not null)",
-}
+_LOW_BITS = 20
+
+
+def split_for_summing(name: str) -> dict[str, str]:
+    """SQL for a metric as three measures whose sums reach far beyond 64 bits, much faster than a decimal's."""
+    return {
+        f"{name}_high": f"shiftright({name}, {_LOW_BITS})",
+        f"{name}_low": f"{name} & {2**_LOW_BITS - 1}",
+        f"{name}_values": f"bigint({name} is not null)",
+    }
+
+
+def wide_sum(name: str) -> Column:
+    """The exact decimal sum of a metric from the sums of its split measures; null if it had no values."""
+    return F.expr(f"if({name}_values > 0, cast({name}_high as decimal(20,0)) * {2**_LOW_BITS} + {name}_low, null)")
+
+
+# The two metrics that reports show as means are split, because a mean can fit 64 bits when its sum does not.
+_DERIVED_MEASURES = {"events": "1L", **split_for_summing("duration"), **split_for_summing("row_count")}
 MEASURES = (*COSTS, *_DERIVED_MEASURES)
 
 
@@ -47,14 +58,9 @@ def tally(events: DataFrame) -> DataFrame:
     )
 
 
-def summed_measures() -> list[Column]:
-    """The aggregates that add up tallies."""
-    return [F.expr(f"sum({name}) AS {name}") for name in MEASURES]
-
-
 def sum_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One tally per value of ``keys``."""
-    return tallies.groupBy(*keys).agg(*summed_measures())
+    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in MEASURES))
 
 
 def assign_report_period(events: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:

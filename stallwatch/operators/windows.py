@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from stallwatch.functions.clock import instant
 from stallwatch.operators.crowded_windows import tally_crowded_windows
 from stallwatch.operators.joins import lookup
+from stallwatch.operators.running import slice_rows
 from stallwatch.operators.tallies import MEASURES, WINDOW_KEYS, tally
+from stallwatch.scratch import materialize_counting
 
-# Up to this many windows per server, joining each event to its windows is the cheapest way.
-FEW_WINDOWS = 64
+# Joining events to their windows is the cheapest way for a server with few windows, or whose pairs of events and
+# windows would fill only so many slices.
+_FEW_WINDOWS = 64
+_FEW_SLICES = 1000
 
 # Events meet windows by their day number modulo this, which bounds the rows of a window of any length.
 _DAY_CYCLE = 64
@@ -31,14 +35,12 @@ def in_window(events: DataFrame, start: datetime, end: datetime, time: str = "ev
     return events.where((F.col(time) > start_time) & (F.col(time) <= end_time))
 
 
-def tally_windows(
-    history: DataFrame, windows: DataFrame, grain: Sequence[str], few_windows: int = FEW_WINDOWS
-) -> DataFrame:
+def tally_windows(history: DataFrame, windows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Tallies for the report on every distinct ``(server_id, window_start, window_end)`` in ``windows``.
 
     ``grain`` is empty for totals alone, or ``object_name`` and any other columns of the report grain. History is
-    read only as far as the windows reach. No event is repeated more than ``few_windows`` times: servers with more
-    windows go through :func:`tally_crowded_windows`.
+    read only as far as the windows reach. Servers with both many windows and many events go through
+    :func:`tally_crowded_windows`.
     """
     windows = windows.where(F.col("window_start") < F.col("window_end")).select(*WINDOW_KEYS)
     demand = windows.groupBy("server_id").agg(
@@ -47,10 +49,14 @@ def tally_windows(
     most_windows, start, end = demand.agg(F.zeroifnull(F.max("windows")), F.min("start"), F.max("end")).first()
     tallies = tally(in_window(history, start, end) if most_windows else history.limit(0))
     windows = windows.distinct()
-    if most_windows <= few_windows:
+    if most_windows <= _FEW_WINDOWS:
         return _join_windows(tallies, windows, grain)
-    crowded = demand.where(F.col("windows") > few_windows).select("server_id")
+    in_demand = demand.where(F.col("windows") > _FEW_WINDOWS).join(tallies.groupBy("server_id").count(), "server_id")
+    is_crowded = F.col("count") > _FEW_SLICES * slice_rows(history) / F.col("windows")
+    crowded, crowded_servers = materialize_counting(in_demand.where(is_crowded).select("server_id"))
     joined = _join_windows(tallies, lookup(windows, crowded, ["server_id"], "left_anti"), grain)
+    if not crowded_servers:
+        return joined
     tallies, windows = (lookup(rows, crowded, ["server_id"], "left_semi") for rows in (tallies, windows))
     return joined.unionByName(tally_crowded_windows(tallies, windows, grain), allowMissingColumns=True)
 

@@ -63,9 +63,11 @@ class CatchUp:
         return events if until is None else events.where(F.col("run_utc") <= instant(until))
 
 
-def scheduled_ingest_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scheduled_ingest_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, until: datetime | None = None
+) -> DataFrame:
     """Catch up on all scheduled runs of a fresh installation; returns what each stored, suppressed and lost."""
     inputs = Inputs(spark, data_dir)
     job = CatchUp(spark, output_dir or scratch_folder(spark, "catch-up"))
-    job.run(inputs.records, inputs.rules, inputs.servers)
+    job.run(inputs.records, inputs.rules, inputs.servers, until)
     return job.run_log.read()

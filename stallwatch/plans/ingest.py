@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.operators.joins import stack
 from stallwatch.operators.marks import high_water_mark, is_after_mark, newer_than, or_first_mark, with_mark
 from stallwatch.operators.rules import require_complete, suppress_exceptions
 from stallwatch.operators.servers import with_local_time
@@ -76,9 +77,8 @@ def ingest_progress(marks: DataFrame, records: DataFrame, servers: DataFrame) ->
         .groupBy("server_id")
         .agg(F.count("*").alias("pending"), F.min("event_time_utc").alias("oldest_pending_utc"))
     )
-    sightings = servers.select("server_id", F.lit(True).alias("listed"))
-    for facts in (marks, waiting, records.select("server_id")):
-        sightings = sightings.unionByName(facts, allowMissingColumns=True)
+    listed = servers.select("server_id", F.lit(True).alias("listed"))
+    sightings = stack(listed, marks, waiting, records.select("server_id"))
     return sightings.groupBy("server_id").agg(
         (F.count("listed") > 0).alias("listed"),
         F.zeroifnull(F.max("stored_rows")).alias("stored_rows"),

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch import schemas
 from stallwatch.functions.clock import instant, to_local_time
 from stallwatch.operators import reports
 from stallwatch.operators.marks import MARKS, newer_than
@@ -17,6 +16,7 @@ from stallwatch.operators.servers import ALERT_SETTINGS, with_settings
 from stallwatch.operators.tallies import tally
 from stallwatch.plans.ingest import import_history, ingest
 from stallwatch.scratch import materialize, scratch_folder
+from stallwatch.sources.event_files import read_trace_records
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
@@ -39,10 +39,20 @@ class Monitor:
     A run saves the marks that it starts from before it appends anything, and it is finished only once its
     messages are queued. The run after a failure starts from the saved marks, so events that were stored but
     never reported still raise their alert.
+
+    With a ``file_format``, the event folder holds exported files; see :func:`read_trace_records`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, strict: bool = False, case_sensitive: bool = True) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        strict: bool = False,
+        case_sensitive: bool = True,
+        file_format: str | None = None,
+    ) -> None:
         self._spark = spark
+        self._file_format = file_format
         self._case_sensitive = case_sensitive
         self._opening_marks = Table(spark, f"{path}/opening_marks", MARKS)
         self.quarantine = Quarantine(spark, f"{path}/quarantine", strict)
@@ -60,7 +70,7 @@ class Monitor:
         """
         run = self.outbox.deliveries() + 1
         opening = self._opening_marks.read_loads([self._opening_marks.write(store.marks(), name=f"run_{run}")])
-        records = self._spark.read.schema(schemas.TRACE_RECORDS).parquet(event_folder)
+        records = read_trace_records(self._spark, event_folder, self._file_format)
         appended = ingest(records, rules, servers, store, self.quarantine, self._case_sensitive)
         reported = materialize(_reports_since(opening, store, servers, now).withColumn("run", F.lit(run)))
         timeline = self.timelines.write(reports.dense_timeline(reported), clustered=True)

@@ -35,7 +35,7 @@ def format_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_timeline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's 24-hour timeline as an HTML table."""
     filled = F.array_compact(F.flatten("timeline"))
-    return reports.hourly_counts(_tallies(spark, data_dir), _SERVER).select(
+    return reports.assemble_reports(_tallies(spark, data_dir), _SERVER, ["timeline"]).select(
         "server_id",
         F.size(filled).cast("bigint").alias("filled_cells"),
         F.aggregate(filled, F.lit(0).cast("bigint"), lambda total, count: total + count).alias("shown_timeouts"),

@@ -10,7 +10,7 @@ from stallwatch.functions.clock import resolve_window
 from stallwatch.operators import render, reports
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.servers import DEFAULT_MAIL_PROFILE, with_settings
-from stallwatch.operators.tallies import GROUP_KEYS, REPORT_GRAIN, WINDOW_KEYS
+from stallwatch.operators.tallies import GROUP_KEYS, REPORT_GRAIN, WINDOW_KEYS, sum_tallies
 from stallwatch.operators.windows import tally_windows
 from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.inputs import Inputs
@@ -41,7 +41,9 @@ def requested_reports(history: DataFrame, requests: DataFrame, servers: DataFram
     Rules are not applied, as history is already filtered. ``servers`` only supplies names for the subjects.
     """
     resolved = resolve_requests(requests)
-    assembled = reports.assemble_reports(tally_windows(history, resolved, REPORT_GRAIN), WINDOW_KEYS)
+    # The tallies are kept, so that the parts of a report do not each join history to the windows.
+    tallies = materialize(sum_tallies(tally_windows(history, resolved, REPORT_GRAIN), [*WINDOW_KEYS, *REPORT_GRAIN]))
+    assembled = reports.assemble_reports(tallies, WINDOW_KEYS)
     named = with_settings(resolved, servers, "server_name")
     return reports.alert_decision(lookup(named, assembled, WINDOW_KEYS, "left"))
 
@@ -93,7 +95,7 @@ def top_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's 24 hours of the day by its ten leading names."""
     requests, tallies = _requested(spark, data_dir, "object_name", "hour")
-    timelines = lookup(requests, reports.hourly_counts(tallies, WINDOW_KEYS), WINDOW_KEYS, "left")
+    timelines = lookup(requests, reports.assemble_reports(tallies, WINDOW_KEYS, ["timeline"]), WINDOW_KEYS, "left")
     return reports.dense_timeline(timelines).select("request_id", "hour", *reports.RANK_COLUMNS)
 
 
@@ -109,7 +111,7 @@ def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_top_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of each request that has events, as an HTML table captioned with the window."""
     requests, tallies = _requested(spark, data_dir, *GROUP_KEYS)
-    tops = reports.ordered_report_rows(reports.top_timeouts(tallies, WINDOW_KEYS), WINDOW_KEYS)
+    tops = reports.assemble_reports(tallies, WINDOW_KEYS, ["top"])
     return lookup(requests, tops, WINDOW_KEYS).select(
         "request_id",
         render.top_caption().alias("caption"),

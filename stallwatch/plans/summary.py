@@ -9,6 +9,7 @@ from stallwatch.functions.basics import trimmed
 from stallwatch.operators.marks import high_water_mark
 from stallwatch.plans.ingest import pending_events
 from stallwatch.scratch import materialize, scratch_folder
+from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.tables import PartitionTable
 
@@ -61,6 +62,12 @@ class DailySummary:
         )
         self._table.write(merged, batch)
 
+    def follow(self, store: HistoryStore) -> None:
+        """Merge the store's appends that the summary lacks. A summary that follows a store takes nothing else."""
+        merged = max((int(load.name.removeprefix("append_")) for load in self._table.loads()), default=0)
+        for number, events in store.appends(after=merged):
+            self.merge(events, f"append_{number}")
+
     def read(self) -> DataFrame:
         """The whole summary. ``merged_timeouts`` counts what the latest batch brought."""
         latest = max((load.number for load in self._table.loads()), default=0)
@@ -68,10 +75,10 @@ class DailySummary:
         return self._table.read_with_load().withColumn("merged_timeouts", merged).drop("load")
 
 
-def daily_summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise history, merge in the events of the next ingest, and return the summary."""
     inputs = Inputs(spark, data_dir)
-    summary = DailySummary(spark, output_dir or scratch_folder(spark, "daily-summary"))
+    summary = DailySummary(spark, scratch_folder(spark, "daily-summary"))
     summary.build(inputs.history)
     batch = pending_events(inputs.records, inputs.rules, inputs.servers, high_water_mark(inputs.history))
     summary.merge(batch, "next_ingest")

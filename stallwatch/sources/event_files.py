@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.functions.basics import let
+from stallwatch.functions.clock import from_micros
 from stallwatch.operators.documents import XML_OPTIONS, parse_document, parse_event_xml, render_document
+from stallwatch.operators.layout import small_frame
 from stallwatch.operators.shred import decode, extract_fields
 
 FORMATS = ("parquet", "lines", "xml")
@@ -27,32 +29,56 @@ def _check(file_format: str) -> None:
         raise ValueError(f"Unknown event file format {file_format!r}; expected one of {', '.join(FORMATS)}.")
 
 
-def read_event_files(
-    spark: SparkSession, folder: str, pattern: str = CAPTURE_FILES, file_format: str = "parquet"
-) -> DataFrame:
-    """One row of typed fields per document in the files whose names match ``pattern``; no other file is opened.
-
-    A broken document has a ``reason``. ``event_data`` is the document's text, which the ``xml`` format keeps only
-    if it is not well-formed.
-    """
+def _scan(spark: SparkSession, folder: str, pattern: str, file_format: str) -> DataFrame:
+    """The matching files' rows with their ``event_data``; those of the ``xml`` format come parsed as ``document``."""
     _check(file_format)
     reader = spark.read.option("pathGlobFilter", pattern)
-    file_name = F.col("_metadata.file_name")
     if file_format == "parquet":
         files = reader.schema("event_name string, event_data string").parquet(folder)
-        events = decode(files.withColumn("file_name", file_name))
     elif file_format == "lines":
         files = reader.schema("event_data string").text(folder).where(F.col("event_data") != "")
-        events = decode(files.withColumn("file_name", file_name))
     else:
         reader = reader.options(**XML_OPTIONS, rowTag="event", columnNameOfCorruptRecord="event_data")
         files = reader.schema(f"{schemas.EVENT_DOCUMENT}, event_data string").format("xml").load(folder)
         document = F.when(F.col("event_data").isNull(), F.struct("_name", "_timestamp", "data", "action"))
-        events = extract_fields(files.select(file_name, "event_data", document.alias("document")))
+        files = files.withColumn("document", document)
+    written_at = from_micros(F.unix_micros("_metadata.file_modification_time"))
+    return files.withColumns({"file_name": F.col("_metadata.file_name"), "written_at": written_at})
+
+
+def read_event_files(
+    spark: SparkSession, folder: str, pattern: str = CAPTURE_FILES, file_format: str = "parquet"
+) -> DataFrame:
+    """One row of typed fields per document in the files whose names match ``pattern``; no other file is opened.
+
+    A broken document has a ``reason``. ``event_data`` is the document's text, which the ``xml`` format keeps only
+    if it is not well-formed.
+    """
+    files = _scan(spark, folder, pattern, file_format)
+    events = extract_fields(files) if file_format == "xml" else decode(files)
     fields = ["event_time_utc", "result_code", *schemas.EVENT_FIELDS]
     return events.select("file_name", "event_name", *fields, "reason", "event_data")
 
 
+def read_trace_records(spark: SparkSession, folder: str, file_format: str | None = None) -> DataFrame:
+    """The input of a batch ingest: a table of trace records, or the capture's files exported in ``file_format``.
+
+    Exported files lie in one subfolder per server, such as ``server_id=7``. A record's id is a hash of its server,
+    file and text, and it counts as written when its file last changed.
+    """
+    if file_format is None:
+        return spark.read.schema(schemas.TRACE_RECORDS).parquet(folder)
+    files = _scan(spark, folder, CAPTURE_FILES, file_format)
+    if "server_id" not in files.columns:
+        if not files.isEmpty():
+            raise ValueError(f"Expected the event files of {folder} in subfolders named server_id=<number>.")
+        return small_frame(spark, schemas.TRACE_RECORDS)
+    if file_format == "xml":
+        files = files.withColumn("event_data", F.coalesce("event_data", render_document("document"))).drop("document")
+    files = files.withColumn("server_id", F.col("server_id").cast("bigint"))
+    return files.withColumn("record_id", F.xxhash64("server_id", "file_name", "event_data"))
+
+
 def write_event_files(records: DataFrame, folder: str, name_prefix: str, file_format: str = "parquet") -> None:
     """Export well-formed records as new files in ``folder`` whose names start with ``name_prefix``."""
     _check(file_format)

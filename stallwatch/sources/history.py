@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ class HistoryStore:
         numbered = number_rows(events, ["event_time", "server_id", "record_id"], "id", self.last_id() + 1)
         return self._write(numbered, name, clustered=True)
 
+    def appends(self, after: int = 0) -> Iterator[tuple[int, DataFrame]]:
+        """The number and the rows of each append after the one numbered ``after``, oldest first."""
+        return ((load.number, self._events.read_loads([load])) for load in self._events.loads() if load.number > after)
+
     def has(self, name: str) -> bool:
         """Whether the append of that name has finished."""
         return self._events.load_named(name) is not None

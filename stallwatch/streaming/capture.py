@@ -22,13 +22,17 @@ from stallwatch.streaming.jobs import triggered
 
 LANDED_RECORDS = f"{schemas.TRACE_RECORDS}, event_time_utc timestamp_ntz"
 
+_TEXT_ACTIONS = ("username", "database_name", "client_hostname", "plan_handle")
 
-def _text(tag: str, name: str, column: str | None = None) -> Column:
-    return element(tag, element("value", escape_xml(column or name)), name=name)
 
+def _with_escaped(rows: DataFrame, *names: str) -> DataFrame:
+    """One loop over the columns: escaping each on its own generates a method too long for the JVM to compile."""
+    escaped = rows.withColumn("_escaped", F.transform(F.array(*names), escape_xml))
+    return escaped.withColumns({name: F.col("_escaped")[index] for index, name in enumerate(names)})
 
-def _number(tag: str, name: str) -> Column:
-    return element(tag, element("value", F.col(name).cast("string")), name=name)
+
+def _node(tag: str, name: str, column: str | None = None) -> Column:
+    return element(tag, element("value", F.col(column or name).cast("string")), name=name)
 
 
 def to_trace_records(completions: DataFrame) -> DataFrame:
@@ -38,17 +42,16 @@ def to_trace_records(completions: DataFrame) -> DataFrame:
     document = event_element(
         F.col("event_name"),
         timestamp,
-        *(_number("data", metric) for metric in schemas.METRICS),
+        *(_node("data", metric) for metric in schemas.METRICS),
         element("data", result, name="result"),
-        by_kind(_text("data", "object_name"), F.lit(None)),
-        by_kind(_text("data", "statement", "sql_text"), _text("data", "batch_text", "sql_text")),
-        *(_text("action", name) for name in ("username", "database_name", "client_hostname", "plan_handle")),
-        *(_number("action", name) for name in ("session_id", "transaction_id", "query_hash")),
+        by_kind(_node("data", "object_name"), F.lit(None)),
+        by_kind(_node("data", "statement", "sql_text"), _node("data", "batch_text", "sql_text")),
+        *(_node("action", name) for name in (*_TEXT_ACTIONS, "session_id", "transaction_id", "query_hash")),
     )
     now_utc = from_micros(F.unix_micros(F.current_timestamp()))
     today = format_time(now_utc, date_only=True)
     file_name = F.format_string(f"{schemas.CAPTURE_FILE_PREFIX}_%s_%s", "server_id", today)
-    return filter_timeouts(completions).select(
+    return _with_escaped(filter_timeouts(completions), "object_name", "sql_text", *_TEXT_ACTIONS).select(
         F.col("event_id").alias("record_id"),
         "server_id",
         file_name.alias("file_name"),
@@ -68,16 +71,18 @@ def capture_stream(completions: DataFrame, landing: str, checkpoint: str, contin
     return triggered(writer, checkpoint, continuous).start(landing)
 
 
-def _land(inputs: Inputs, folder: str) -> str:
+def _land(inputs: Inputs, folder: str, continuous: bool = False) -> str:
     """Capture all that the feed has delivered, and return the folder of the event files."""
-    capture_stream(inputs.completion_stream, f"{folder}/events", f"{folder}/checkpoint").awaitTermination()
+    capture_stream(inputs.completion_stream, f"{folder}/events", f"{folder}/checkpoint", continuous).awaitTermination()
     return f"{folder}/events"
 
 
-def capture_timeouts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def capture_timeouts_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Capture the feed's aborted calls and batches as XML events; returns the landed records."""
     folder = output_dir or scratch_folder(spark, "capture")
-    landed = spark.read.schema(LANDED_RECORDS).parquet(_land(Inputs(spark, data_dir), folder))
+    landed = spark.read.schema(LANDED_RECORDS).parquet(_land(Inputs(spark, data_dir), folder, continuous))
     event_id = F.col("record_id").alias("event_id")
     return landed.select(event_id, "server_id", "event_name", "event_time_utc", "event_data")
 

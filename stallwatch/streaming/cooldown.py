@@ -67,7 +67,9 @@ class CooldownNotices(StreamJob):
         return earliest.union(in_force).groupBy("server_id").agg(F.min("restart").alias("restart"))
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Follow the feed and notify with a half-hour cooldown; returns the notices and how many timeouts each muted."""
     job = CooldownNotices(spark, output_dir or scratch_folder(spark, "cooldown"))
-    return job.catch_up(Inputs(spark, data_dir).completion_stream)
+    return job.run(Inputs(spark, data_dir).completion_stream, continuous)

@@ -44,8 +44,10 @@ class StreamingIngest(StreamJob):
         return self.history.read().drop("event_date")
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Stream the event files into an empty history, keeping late events; returns that history."""
     inputs = Inputs(spark, data_dir)
     job = StreamingIngest(spark, output_dir or scratch_folder(spark, "streaming-ingest"), inputs.rules, inputs.servers)
-    return job.catch_up(inputs.record_stream)
+    return job.run(inputs.record_stream, continuous)

@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,9 +60,9 @@ class StreamJob(ABC):
         with default_settings(self.spark, _STATE_SETTINGS):
             return triggered(writer, f"{self.path}/checkpoint", continuous).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, then return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, continuous: bool = False) -> DataFrame:
+        """Process all that has arrived, or go on until stopped if ``continuous``, and return the result."""
+        self.start(stream, continuous).awaitTermination()
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

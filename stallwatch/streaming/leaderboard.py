@@ -53,7 +53,9 @@ class Leaderboard(StreamJob):
         return self.leaders.read()
 
 
-def stream_top_objects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_top_objects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Follow the feed and keep each hour's top ten current, late rows included; returns the leaderboard."""
     job = Leaderboard(spark, output_dir or scratch_folder(spark, "leaderboard"))
-    return job.catch_up(Inputs(spark, data_dir).completion_stream)
+    return job.run(Inputs(spark, data_dir).completion_stream, continuous)

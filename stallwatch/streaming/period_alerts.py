@@ -66,8 +66,10 @@ class PeriodAlerts(StreamJob):
         return self.decisions.read()
 
 
-def stream_period_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_period_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Follow the feed and alert within the running period; returns every period's total and decision."""
     inputs = Inputs(spark, data_dir)
     job = PeriodAlerts(spark, output_dir or scratch_folder(spark, "period-alerts"), inputs.rules, inputs.servers)
-    return job.catch_up(inputs.completion_stream)
+    return job.run(inputs.completion_stream, continuous)

@@ -52,7 +52,9 @@ class RateWindows(StreamJob):
         return self.windows.read().where(F.col("timeout_rate") >= BREACH_RATE)
 
 
-def stream_timeout_rate_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_timeout_rate_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Follow the feed and watch each server's timeout rate; returns the windows in breach."""
     job = RateWindows(spark, output_dir or scratch_folder(spark, "rate-windows"))
-    return job.catch_up(Inputs(spark, data_dir).completion_stream)
+    return job.run(Inputs(spark, data_dir).completion_stream, continuous)

@@ -62,7 +62,9 @@ def _near(stored: DataFrame, time: Column, wanted: DataFrame, since: Column) ->
     return nearby.join(slots.distinct(), ["call", "slot"], "left_semi")
 
 
-def stream_retry_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_retry_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Follow the feed and pair each timeout with its retry, to show at once whether retries help."""
     job = RetryOutcomes(spark, output_dir or scratch_folder(spark, "retry-outcomes"))
-    return job.catch_up(Inputs(spark, data_dir).completion_stream)
+    return job.run(Inputs(spark, data_dir).completion_stream, continuous)

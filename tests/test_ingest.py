@@ -22,6 +22,7 @@ from tests.helpers import (
     assert_matches_sql,
     at,
     column,
+    event_xml,
     record,
     rule,
     server,
@@ -122,6 +123,20 @@ def test_each_run_reports_only_what_is_new(spark, source, target, tmp_path):
     assert column(monitor.outbox.read(), "run") == [1, 2]
 
 
+@pytest.mark.parametrize("file_format", ["lines", "xml"])
+def test_exported_files_are_ingested_for_the_server_of_their_folder(spark, source, target, tmp_path, file_format):
+    for server_id in (1, 2):
+        # The second document is damaged on purpose.
+        lines = [event_xml(at(hours=server_id), text=" a < b "), event_xml(MARK, name="a & b")]
+        path = tmp_path / "export" / f"server_id={server_id}" / "timeouts_queries_0.xml"
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(["<events>", *lines, "</events>"] if file_format == "xml" else lines))
+    inputs, monitor = Inputs(spark, source), Monitor(spark, target, file_format=file_format)
+    run = monitor.run(f"{tmp_path}/export", HistoryStore(spark, target), inputs.rules, inputs.servers, MARK)
+    assert values(run.appended, "server_id", "event_time", "sql_text") == [(n, at(hours=2), " a < b ") for n in (1, 2)]
+    assert column(monitor.quarantine.read(), "server_id") == [1, 2]
+
+
 def test_catching_up_in_stages_with_a_stop_equals_doing_it_at_once(spark, awkward_dir, target):
     inputs, job = Inputs(spark, awkward_dir), CatchUp(spark, target)
     arguments = inputs.records, inputs.rules, inputs.servers
@@ -145,6 +160,16 @@ def test_a_merge_rewrites_only_its_dates_and_happens_once(spark, awkward_dir, ta
     assert sum(column(summary.read(), "merged_timeouts")) == history.where(is_new).count()
 
 
+def test_a_summary_follows_a_store(spark, awkward_dir, target):
+    history = Inputs(spark, awkward_dir).history
+    store, summary = HistoryStore(spark, f"{target}/history"), DailySummary(spark, f"{target}/summary")
+    for parts in ([0], [1, 2], []):
+        for part in parts:
+            store.append(history.where(F.col("id") % 3 == part))
+        summary.follow(store)
+    assert values(summary.read().drop("merged_timeouts")) == values(summarize(history))
+
+
 def test_drafts_are_loaded_once_and_rejected_with_their_null_fields(spark, tmp_path, target):
     drafts = [rule(" b\n") | {"draft_id": 9}, rule(None, database=None) | {"draft_id": 5}, rule("") | {"draft_id": 2}]
     source = write_tables(tmp_path / "in", exception_rules=[rule("a", 7)], rule_drafts=drafts)

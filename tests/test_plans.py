@@ -24,11 +24,12 @@ def test_the_fleet_report_shuffles_once_and_reads_no_statements(spark, data_dir)
     assert "PushedFilters: [IsNotNull(event_time)]" in physical_plan(report)
 
 
-def test_scheduled_messages_scan_history_once_and_cut_to_ten_before_the_shuffle(spark, data_dir):
+def test_scheduled_messages_read_no_statements_and_cut_to_ten_before_the_shuffle(spark, data_dir):
     inputs = Inputs(spark, data_dir)
     plan = physical_plan(scheduled.scheduled_messages(inputs.history, inputs.servers))
-    assert plan.count("timeout_history.parquet") == 1
-    assert "row_number(), 10, Partial" in plan
+    assert "sql_text" not in plan
+    assert len(re.findall(r"ReadSchema: .*cpu_time", plan)) == 1
+    assert plan.count("row_number(), 10, Partial") == 2
 
 
 def test_requested_windows_bound_the_scan_of_history(spark, data_dir):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.operators import reports
+from stallwatch.operators.crowded_windows import tally_crowded_windows
 from stallwatch.operators.tallies import REPORT_GRAIN, WINDOW_KEYS, tally
-from stallwatch.operators.windows import tally_windows
 from stallwatch.plain_sql import plain_sql
 from stallwatch.plans import overview, requested, scheduled
 from stallwatch.scratch import materialize
@@ -138,7 +138,9 @@ def test_crowded_windows_give_the_same_reports_from_far_fewer_rows(spark, skew):
     spans = [(start, start + int(1.1 ** rng.randrange(100))) for start in rng.choices(range(9000), k=300)]
     windows = [dict(zip(WINDOW_KEYS, (1, at(minutes=start), at(minutes=end)))) for start, end in spans]
     windows = frame(spark, "server_id bigint, window_start timestamp_ntz, window_end timestamp_ntz", windows)
-    paired, pruned = (materialize(tally_windows(history, windows, REPORT_GRAIN, few)) for few in (len(spans), 0))
+    paired = tally(history).join(windows.distinct(), "server_id")
+    paired = paired.where("event_time > window_start and event_time <= window_end")
+    pruned = materialize(tally_crowded_windows(tally(history), windows.distinct(), REPORT_GRAIN))
     assert pruned.count() < paired.count() / 4
     expected = values(reports.assemble_reports(paired, WINDOW_KEYS))
     assert values(reports.assemble_reports(pruned, WINDOW_KEYS)) == expected

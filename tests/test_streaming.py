@@ -40,9 +40,9 @@ def run_with_stops(job, source, path, last_write):
     """Deliver a table in three shuffled parts, stopping once before a batch's last write and once after it."""
     rows = pq.read_table(path).to_pylist()
     random.Random(2).shuffle(rows)
-    job.catch_up(source.deliver(rows[0::3]))
+    job.run(source.deliver(rows[0::3]))
     with stopped_at(*last_write):
-        job.catch_up(source.deliver(rows[1::3]))
+        job.run(source.deliver(rows[1::3]))
     apply = job.apply
 
     def apply_and_stop(batch, name):
@@ -51,9 +51,9 @@ def run_with_stops(job, source, path, last_write):
 
     job.apply = apply_and_stop
     with pytest.raises(Exception, match="stopped"):
-        job.catch_up(source.stream)
+        job.run(source.stream)
     job.apply = apply
-    return job.catch_up(source.deliver(rows[2::3]))
+    return job.run(source.deliver(rows[2::3]))
 
 
 @pytest.fixture
@@ -103,18 +103,18 @@ def test_ingest_with_stops_reuses_no_id(spark, awkward_dir, tmp_path, target):
 
 def test_a_late_timeout_revises_the_notices_after_it(spark, feed, target):
     job = CooldownNotices(spark, target)
-    first = job.catch_up(feed.deliver(completion(minute, at(minutes=minute)) for minute in (10, 30, 40, 65)))
+    first = job.run(feed.deliver(completion(minute, at(minutes=minute)) for minute in (10, 30, 40, 65)))
     assert values(first, "event_id", "muted") == [(10, 1), (40, 1)]
-    second = job.catch_up(feed.deliver([completion(1, at(minutes=-1))]))
+    second = job.run(feed.deliver([completion(1, at(minutes=-1))]))
     assert values(second, "event_id", "muted") == [(1, 1), (30, 1), (65, 0)]
 
 
 def test_late_successes_take_a_window_out_of_breach(spark, feed, target):
     job = RateWindows(spark, target)
     results = [schemas.TIMEOUT] * 3 + [schemas.SUCCESS] * 9
-    first = job.catch_up(feed.deliver(completion(i, at(minutes=10), code) for i, code in enumerate(results)))
+    first = job.run(feed.deliver(completion(i, at(minutes=10), code) for i, code in enumerate(results)))
     assert values(first, "window_start_utc", "timeout_rate") == [(at(minutes=start), 0.25) for start in (0, 5, 10)]
-    second = job.catch_up(feed.deliver([completion(99, at(minutes=9), schemas.SUCCESS)]))
+    second = job.run(feed.deliver([completion(99, at(minutes=9), schemas.SUCCESS)]))
     assert column(second, "window_start_utc") == [at(minutes=10)]
 
 
