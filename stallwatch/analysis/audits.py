@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import digest, divide
-from stallwatch.functions.clock import MINUTE, SECOND, hour_label, iana_zone, to_micros, to_zone_time
+from stallwatch.functions.clock import MINUTE, SECOND, hour_label, iana_zone, instant, to_micros, to_zone_time
 from stallwatch.operators.documents import parse_event_xml
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.layout import with_computed_once
@@ -26,12 +28,14 @@ def find_lost_events(records: DataFrame, history: DataFrame, rules: DataFrame) -
     """
     identity = ["server_id", "event_time_utc", "content"]
     content = digest("duration", "sql_text").alias("content")
-    passed = with_mark(captured_events(records), high_water_mark(history)).where(~is_after_mark())
-    expected = suppress_exceptions(passed, rules).select(
-        "record_id", "server_id", "written_at", "event_time_utc", "object_name", "mark", content
+    kept = suppress_exceptions(captured_events(records), rules).select(
+        "record_id", "server_id", "written_at", "event_time_utc", "object_name", content
     )
-    stored = history.select("server_id", "event_time_utc", content).distinct()
-    return lookup(expected.distinct(), stored, identity, "left_anti").drop("content")
+    expected = materialize(with_mark(kept.distinct(), high_water_mark(history)).where(~is_after_mark()))
+    # The files reach back days and history years, so most statements need not be read.
+    earliest = expected.agg(F.min("event_time_utc")).first()[0] or datetime.max
+    stored = history.where(F.col("event_time_utc") >= instant(earliest)).select("server_id", "event_time_utc", content)
+    return lookup(expected, stored.distinct(), identity, "left_anti").drop("content")
 
 
 def find_copies(history: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import get_args
 
 from stallwatch.catalog import Query, named_queries, purpose
@@ -17,10 +17,10 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int
 
 _HELP = {
     "output_dir": "where the job keeps its tables between runs; without it, a trial run",
-    "now": "the end of the reported window, in UTC",
-    "until": "carry out only the runs that are due by this time, in UTC",
+    "now": "the end of the reported window, in UTC (default: the present)",
+    "until": "carry out only the runs that are due by this time, in UTC (default: the present)",
     "strict": "fail on a broken input instead of setting it aside",
-    "case_sensitive": "whether exception rules mind upper and lower case",
+    "case_sensitive": "whether exception rules mind upper and lower case (default: they do)",
     "continuous": "keep running and look for new input every five seconds",
     "cutoff": "the end of the training data, in UTC",
     "first_day": "the first day to forecast",
@@ -28,14 +28,21 @@ _HELP = {
 }
 
 
+def _reading(option: inspect.Parameter) -> dict[str, object]:
+    """How to read an option. The queries' own default dates suit only the sample data, so none is used here."""
+    kind, *_ = get_args(option.annotation) or [option.annotation]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": option.default}
+    if option.name in ("now", "until"):
+        return {"type": _PARSERS[kind], "default": datetime.now(UTC).replace(tzinfo=None)}
+    return {"type": _PARSERS[kind], "default": option.default, "required": issubclass(kind, date)}
+
+
 def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
     for option in list(inspect.signature(query, eval_str=True).parameters.values())[2:]:
-        kind, *_ = get_args(option.annotation) or [option.annotation]
-        reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS[kind]}
-        text = _HELP[option.name] + ("" if option.default is None else " (default: %(default)s)")
-        command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help=text, **reading)
+        command.add_argument(f"--{option.name.replace('_', '-')}", help=_HELP[option.name], **_reading(option))
     command.set_defaults(query=query)
 
 

@@ -69,22 +69,28 @@ class Monitor:
         Events dated after ``now`` are stored but not reported; scheduled and requested reports include them.
         """
         run = self.outbox.deliveries() + 1
-        opening = self._opening_marks.read_loads([self._opening_marks.write(store.marks(), name=f"run_{run}")])
+        marks, last_append = self._open(run, store)
         records = read_trace_records(self._spark, event_folder, self._file_format)
         appended = ingest(records, rules, servers, store, self.quarantine, self._case_sensitive)
-        reported = materialize(_reports_since(opening, store, servers, now).withColumn("run", F.lit(run)))
+        # All rows after the marks lie in the appends since, so the rest of history stays unread.
+        events = newer_than(store.read(after=last_append), marks).where(F.col("event_time_utc") <= instant(now))
+        reported = materialize(_server_reports(events, servers, now).withColumn("run", F.lit(run)))
         timeline = self.timelines.write(reports.dense_timeline(reported), clustered=True)
         self.outbox.queue(report_messages(reported))
         decision = [F.col("mark").alias("window_start"), "total", "should_alert", "should_send"]
         top = reports.top_rows(reported).select("server_id", *reports.TOP_COLUMNS, *decision)
         return MonitorRun(appended, top, self.timelines.read_loads([timeline]))
 
+    def _open(self, run: int, store: HistoryStore) -> tuple[DataFrame, int]:
+        """The store's marks and the number of its latest append, as the first attempt at this run found them."""
+        prefix = f"run_{run}_after_"
+        saved = next((load for load in self._opening_marks.loads() if load.name.startswith(prefix)), None)
+        saved = saved or self._opening_marks.write(store.marks(), f"{prefix}{store.last_append()}")
+        return self._opening_marks.read_loads([saved]), int(saved.name.removeprefix(prefix))
 
-def _reports_since(opening: DataFrame, store: HistoryStore, servers: DataFrame, now: datetime) -> DataFrame:
-    # Only servers whose mark has moved have anything to report, so idle ones do not widen the scan.
-    latest = store.marks().select("server_id", F.col("mark").alias("event_time_utc"))
-    earliest = newer_than(latest, opening).agg(F.min("mark")).first()[0] or now
-    events = newer_than(store.read_window(earliest, now, "event_time_utc"), opening)
+
+def _server_reports(events: DataFrame, servers: DataFrame, now: datetime) -> DataFrame:
+    """Each server's report and alert decision, with its window in local time."""
     assembled = reports.assemble_reports(tally(events), ["server_id", "mark"])
     offset = "utc_offset_minutes"
     local_now = to_local_time(instant(now), offset)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,11 +25,22 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the launcher's choice applies."""
     builder = SparkSession.builder.appName("stallwatch").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # A stream keeps a state store for each partition, and the default of 200 is far too many for one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

@@ -22,9 +22,13 @@ class HistoryStore:
         self._events = Table(spark, f"{path}/events", f"{schema}, event_date date", partition_by="event_date")
         self._marks = Table(spark, f"{path}/marks", MARKS)
 
-    def read(self) -> DataFrame:
-        """All stored rows; an empty table before the first append."""
-        return self._events.read()
+    def read(self, after: int = 0) -> DataFrame:
+        """All stored rows, or only those of the appends ``after`` a number. An absent store is an empty table."""
+        return self._events.read_loads(self._events.loads(after))
+
+    def last_append(self) -> int:
+        """The number of the latest append, or 0."""
+        return max((load.number for load in self._events.loads()), default=0)
 
     def read_window(self, start: datetime, end: datetime, time: str = "event_time") -> DataFrame:
         """The rows with ``start < time <= end``. Files of other dates stay unread."""
@@ -44,7 +48,7 @@ class HistoryStore:
 
     def appends(self, after: int = 0) -> Iterator[tuple[int, DataFrame]]:
         """The number and the rows of each append after the one numbered ``after``, oldest first."""
-        return ((load.number, self._events.read_loads([load])) for load in self._events.loads() if load.number > after)
+        return ((load.number, self._events.read_loads([load])) for load in self._events.loads(after))
 
     def has(self, name: str) -> bool:
         """Whether the append of that name has finished."""
@@ -55,9 +59,8 @@ class HistoryStore:
 
         The answer is saved beside the events, so each call scans only the appends since the last one.
         """
-        loads, saved = self._events.loads(), self._marks.loads()[-1:]
-        covered = int(saved[0].name) if saved else 0
-        fresh = [load for load in loads if load.number > covered]
+        saved = self._marks.loads()[-1:]
+        fresh = self._events.loads(int(saved[0].name) if saved else 0)
         if fresh:
             marks = high_water_mark(self._events.read_loads(fresh))
             if saved:

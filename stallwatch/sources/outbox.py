@@ -28,6 +28,6 @@ class Outbox:
         """How many calls of :meth:`queue` have finished, including those without messages."""
         return len(self._table.loads())
 
-    def read(self) -> DataFrame:
-        """All queued messages."""
-        return self._table.read()
+    def read(self, after: int = 0, through: int | None = None) -> DataFrame:
+        """The queued messages. A relay picks up new ones by the range of :meth:`deliveries` since its last visit."""
+        return self._table.read_loads(self._table.loads()[after:through])

@@ -42,10 +42,11 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
 
-    def loads(self) -> list[Load]:
-        """The finished loads, oldest first."""
+    def loads(self, after: int = 0) -> list[Load]:
+        """The finished loads, or only those ``after`` a number, oldest first."""
         markers = (_LOAD_MARKER.fullmatch(path) for path in find(self.spark, self.path, "load=*/_SUCCESS"))
-        return sorted(Load(int(marker[2]), marker[3], marker[1]) for marker in markers if marker)
+        loads = (Load(int(marker[2]), marker[3], marker[1]) for marker in markers if marker)
+        return sorted(load for load in loads if load.number > after)
 
     def load_named(self, name: str) -> Load | None:
         """The finished load of that name, if any."""

@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from stallwatch.operators.running import SLICE_ROWS_SETTING
 from stallwatch.session import build_session
 from tests.awkward_data import write_awkward_tables
+from tests.helpers import TINY_SLICES
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # The sample data spans this zone's change to daylight-saving time, which must not affect any result.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[3]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -47,8 +47,7 @@ def configure(spark):
 
 @pytest.fixture
 def tiny_slices(configure):
-    """Make a few dozen rows a huge group, so that small inputs take the paths written for skewed data."""
-    configure({SLICE_ROWS_SETTING: 20})
+    configure(TINY_SLICES)
 
 
 @pytest.fixture(scope="session")

@@ -18,9 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallwatch import schemas
+from stallwatch.operators.running import SLICE_ROWS_SETTING
 
 MONDAY = datetime(2024, 4, 1)
 
+# Makes a few dozen rows a huge group, so that small inputs take the paths written for skewed data.
+TINY_SLICES = {SLICE_ROWS_SETTING: "20"}
+
 TABLES = {
     "request_completions": schemas.COMPLETIONS,
     "trace_events": schemas.TRACE_RECORDS,

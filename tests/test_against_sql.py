@@ -1,10 +1,13 @@
 """Every query that has a plain SQL statement returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallwatch.catalog import named_queries
 from stallwatch.plain_sql import plain_sql, statement_names
-from tests.helpers import assert_matches_sql, write_tables
+from stallwatch.session import default_settings
+from tests.helpers import TINY_SLICES, assert_matches_sql, write_tables
 
 QUERIES = named_queries()
 
@@ -22,16 +25,40 @@ def compare(spark, folder, name):
     return assert_matches_sql(QUERIES[name](spark, folder).drop(*unstated), folder, plain_sql(statement))
 
 
+def run_together(request, check):
+    """Run ``check`` for the selected tests of a fixture, several at a time: on small data, queries mostly plan."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_dir):
+    return run_together(request, lambda name: compare(spark, data_dir, name))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    with default_settings(spark, TINY_SLICES):
+        return run_together(request, lambda name: compare(spark, awkward_dir, name))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_together(request, lambda name: QUERIES[name](spark, folder).collect())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, data_dir, name):
-    assert compare(spark, data_dir, name) > 0
+def test_sample_data(on_sample_data, name):
+    assert on_sample_data[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data_in_tiny_slices(spark, awkward_dir, tiny_slices, name):
-    assert compare(spark, awkward_dir, name) > 0
+def test_awkward_data_in_tiny_slices(on_awkward_data, name):
+    assert on_awkward_data[name].result() > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []

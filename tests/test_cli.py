@@ -1,5 +1,6 @@
 """The command line and the documentation of its queries."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -24,9 +25,15 @@ def test_a_result_is_shown_by_default(spark, data_dir, capsys):
     assert "timeout_count" in capsys.readouterr().out
 
 
-def test_an_unknown_query_is_refused():
+def test_a_run_reports_up_to_the_present_by_default():
+    now = build_parser().parse_args(["ingest_and_report", "anywhere"]).now
+    assert abs(datetime.now(UTC) - now.replace(tzinfo=UTC)) < timedelta(minutes=1)
+
+
+@pytest.mark.parametrize("query", ["no_such_query", "timeout_risk_model"])
+def test_an_unknown_query_or_a_missing_date_is_refused(query):
     with pytest.raises(SystemExit):
-        main(["no_such_query", "anywhere"])
+        main([query, "anywhere"])
 
 
 def test_the_help_and_the_readme_name_every_query():

@@ -115,12 +115,17 @@ def test_a_stop_between_append_and_outbox_loses_no_message(spark, source, target
 def test_each_run_reports_only_what_is_new(spark, source, target, tmp_path):
     inputs, monitor = Inputs(spark, source), Monitor(spark, target, case_sensitive=False)
     store = import_history(inputs.history, f"{target}/history")
+    store.marks()
+    # The old rows are corrupted on purpose: once their marks are known, no run may open them.
+    (old_rows,) = tmp_path.glob("out/history/events/*/*/*.parquet")
+    old_rows.write_text("not parquet")
     for hour in (12, 18):
         rows = [record(hour, at(hours=hour), name=f"usp_{hour}"), record(-hour, at(hours=hour), text="EXEC NOISE")]
         write_file(tmp_path / "events" / f"{hour}.parquet", schemas.TRACE_RECORDS, rows)
         run = monitor.run(f"{tmp_path}/events", store, inputs.rules, inputs.servers, at(hours=hour))
         assert values(run.top, "object_name", "total") == [(f"usp_{hour}", 1)]
     assert column(monitor.outbox.read(), "run") == [1, 2]
+    assert column(monitor.outbox.read(after=1, through=monitor.outbox.deliveries()), "run") == [2]
 
 
 @pytest.mark.parametrize("file_format", ["lines", "xml"])
