@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 
 
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan of few files out over all cores. A scan that fills them already is left unshuffled.
+    """Deal a scan of few files out over all cores. A scan that fills most of them already is left unshuffled.
 
     A stream has no size of its own. It is left as it is, unless it is ``like`` a table that has one.
     """
     sized = scan if like is None else like
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if sized.isStreaming or sized.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if sized.isStreaming or sized.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

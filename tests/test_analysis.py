@@ -4,10 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations, count
 
+import pytest
+
 from stallwatch import schemas
+from stallwatch.analysis import statements
 from stallwatch.analysis.co_occurrence import frequent_pairs
 from stallwatch.analysis.root_causes import rank_causes
-from tests.helpers import at, completion, frame, values
+from stallwatch.plain_sql import plain_sql
+from tests.helpers import assert_matches_sql, at, completion, frame, values, write_tables
 
 
 def test_each_planted_cause_leads_its_storm(spark):
@@ -46,3 +50,19 @@ def test_pairs_are_exact_when_crowded_slots_are_held_back_and_tiled(spark):
     expected = sorted((*pair, shared) for pair, shared in together.items() if shared >= 5)
     assert 0 < len(expected) < len(together)
     assert values(pairs, "object_a", "object_b", "slots_together") == expected
+
+
+@pytest.mark.parametrize("name", ["statement_fingerprints", "hot_parameter_values", "tables_in_timeouts"])
+def test_statements_of_random_tokens_are_read_as_by_a_scanner(spark, tmp_path, name):
+    # The statements are made-up nonsense, in which quotes, comments and brackets overlap in every way.
+    rng = random.Random(6)
+    tokens = [*"''[]-/*.,;=?@#_ \t\r\nNna17Ž😀", "--", "/*", "*/", "N'", " from ", "JOIN\n", "into", " @p=", "@Q = "]
+    kind = "rpc" if name == "hot_parameter_values" else "batch"
+    texts = ("".join(rng.choices(tokens, k=rng.randrange(14))) for _ in range(8000))
+    # Each has a name and a database of its own, so that no sum can hide a difference.
+    history = [
+        {"id": i, "server_id": 1, "query_type": kind, "object_name": str(i), "database_name": str(i), "sql_text": text}
+        for i, text in enumerate(texts)
+    ]
+    folder = write_tables(tmp_path, timeout_history=history)
+    assert assert_matches_sql(getattr(statements, name)(spark, folder), folder, plain_sql(name)) > 100

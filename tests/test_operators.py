@@ -1,4 +1,4 @@
-"""The operators that split large groups, against brute force on small random rows with one dominant group."""
+"""Shared operators. Those that split large groups are checked by brute force on rows with one dominant group."""
 
 import random
 from collections import Counter
@@ -6,14 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stallwatch import schemas
 from stallwatch.operators.cooldown import raise_notices
 from stallwatch.operators.graphs import connected_components, follow_links
 from stallwatch.operators.intervals import count_enclosing, earliest_enclosing
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.ranking import number_rows
+from stallwatch.operators.rules import suppress_exceptions
 from stallwatch.operators.running import max_before, min_before, running, sum_before
 from stallwatch.operators.sessions import sessionize
-from tests.helpers import assert_same_rows, frame, values
+from tests.helpers import assert_same_rows, column, frame, rule, values
 
 GROUPS = ["hot"] * 8 + ["cold", None]
 
@@ -55,6 +57,14 @@ def test_lookup_matches_null_keys(spark):
     assert values(lookup(rows, facts, ["key"], "left")) == [(None, 1), ("a", None)]
 
 
+def test_ignoring_case_keeps_accents_apart(spark):
+    texts = ["EXEC ŽLUŤ B", "exec žluť b", "exec zlut b", "exec žluť d", None]
+    events = frame(spark, schemas.HISTORY, [rule(text, username="App ", database="SHOP") for text in texts])
+    rules = frame(spark, schemas.RULES, [rule("Žluť [A-C]")])
+    assert column(suppress_exceptions(events, rules, case_sensitive=False), "sql_text") == [None, *texts[2:4]]
+    assert suppress_exceptions(events, rules).count() == len(texts)
+
+
 def test_sessions_break_only_after_more_than_the_gap(spark, rng):
     rows = [{"key": rng.choice(GROUPS), "at": rng.randint(-400, 400)} for _ in range(200)]
     expected = []
