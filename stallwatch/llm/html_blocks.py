@@ -31,6 +31,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that group paragraphs into a part of the page.
 _CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
 
+# The words of a container count this many times if it holds a first-level heading.
+_TITLE_BONUS = 3
+
 # The open elements that a start tag closes, besides the paragraph that any block closes.
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSED_BY["tr"] = {"tr", "td", "th"}
@@ -60,24 +63,25 @@ _BLOCK = pa.struct(
         ("in_furniture", pa.bool_()),
         ("in_article", pa.bool_()),
         ("in_fullest", pa.bool_()),
+        ("beside_fullest", pa.bool_()),
     ]
 )
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element's own marks. ``block`` and ``container`` are the nearest such elements, itself included."""
+    """An element's own marks. ``block`` and ``part`` are the nearest block and container, itself included."""
 
     tag: str
     parent: _Element | None = None
     block: _Element | None = None
-    container: _Element | None = None
+    part: _Element | None = None
     silent: bool = False
     linked: bool = False
     in_article: bool = False
     furniture: frozenset = frozenset()
     words: int = 0
-    own_words: int = 0
+    blocks: int = 0
     holds_title: bool = False
     holds_main: bool = False
     in_fullest: bool = False
@@ -89,7 +93,7 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         root = _Element("")
-        root.block = root.container = root
+        root.block = root.part = root
         self._elements, self._current, self._open = [root], root, Counter()
         self._parts, self._linked_chars, self._owner, self._blocks = [], 0, None, []
 
@@ -117,7 +121,6 @@ class _Flattener(HTMLParser):
             holds_main="main" in (tag, values.get("role")),
         )
         element.block = element if tag in _BLOCK_TAGS else parent.block
-        element.container = element if tag in _CONTAINERS else parent.container
         self._elements.append(element)
         self._current = element
         self._open[tag] += 1
@@ -151,6 +154,7 @@ class _Flattener(HTMLParser):
             link_density = self._linked_chars / (len(text) - len(words) + 1)
             self._blocks.append((text, len(words), link_density, self._owner))
             self._owner.words += len(words)
+            self._owner.blocks += 1
         self._parts, self._linked_chars, self._owner = [], 0, None
 
     def blocks(self, html: str) -> list[tuple]:
@@ -159,15 +163,15 @@ class _Flattener(HTMLParser):
         self.close()
         self._end_block()
         self._inherit_furniture()
-        self._mark_fullest()
+        has_fullest = self._mark_fullest()
         described = []
         for text, words, link_density, owner in self._blocks:
             heading = owner.block.tag in _HEADINGS
             # An article's own header holds its headline.
             furniture = owner.furniture - {"header"} if heading and owner.in_article else owner.furniture
-            running_text = owner.block is not owner.container
+            running_text = owner.block.tag not in _CONTAINERS
             marks = heading, running_text, bool(furniture), owner.in_article, owner.in_fullest
-            described.append((text, words, link_density, *marks))
+            described.append((text, words, link_density, *marks, has_fullest and not owner.in_fullest))
         return described
 
     def _inherit_furniture(self) -> None:
@@ -175,6 +179,7 @@ class _Flattener(HTMLParser):
         root, *others = self._elements
         for element in reversed(others):
             element.parent.words += element.words
+            element.parent.blocks += element.blocks
             element.parent.holds_title |= element.holds_title
             element.parent.holds_main |= element.holds_main
         for element in others:
@@ -182,21 +187,26 @@ class _Flattener(HTMLParser):
             own = frozenset() if element.holds_main or holds_story else element.furniture
             element.furniture = own | element.parent.furniture
 
-    def _mark_fullest(self) -> None:
-        """Mark the container with the most unlinked words of its own, if possible one that has the page's title."""
-        titled = set()
+    def _mark_fullest(self) -> bool:
+        """Mark the container with the most unlinked words of its own, unless that is the page itself."""
+        own_words, titled = Counter(), set()
+        for element in self._elements[1:]:
+            # A container of a single block is only a paragraph of the container around it.
+            is_part = element.tag in _CONTAINERS and element.blocks > 1
+            element.part = element if is_part else element.parent.part
         for _, words, link_density, owner in self._blocks:
             if not owner.furniture and link_density < 0.5:
-                if owner.block.tag == "h1":
-                    titled.add(owner.container)
-                else:
-                    owner.container.own_words += words
-        fullest = max(self._elements, key=lambda e: (e.own_words > 0, e.in_article, e in titled, e.own_words))
-        fullest.in_fullest = True
+                own_words[owner.part] += words
+                titled.update([owner.part] if owner.block.tag == "h1" else [])
+
+        def weight(part: _Element) -> tuple[bool, int]:
+            return part.in_article, own_words[part] * (_TITLE_BONUS if part in titled else 1)
+
+        fullest = max(own_words, key=weight, default=self._elements[0])
+        fullest.in_fullest = fullest.tag not in ("", "body")
         for element in self._elements[1:]:
-            # Below the body, each container is a part of the page in its own right.
-            apart = element.container is element and fullest.tag in ("", "body") and fullest.own_words > 0
-            element.in_fullest |= element.parent.in_fullest and not apart
+            element.in_fullest |= element.parent.in_fullest
+        return fullest.in_fullest
 
 
 def text_blocks(html: ColumnOrName) -> Column:
@@ -204,7 +214,8 @@ def text_blocks(html: ColumnOrName) -> Column:
 
     Block-level tags and line breaks end a block. Besides ``text``, ``words`` and ``link_density``, a block tells whether
     it is a ``heading``, is ``running_text`` (a paragraph or list item, not bare text in a container), and lies
-    ``in_furniture``, ``in_article`` or ``in_fullest``, the container with the most text.
+    ``in_furniture`` or ``in_article``. If some container has more text than the body has around it, a block is also
+    ``in_fullest`` or ``beside_fullest``.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_BLOCK)))

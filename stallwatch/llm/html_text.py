@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stallwatch.llm.frames import free_name
 from stallwatch.llm.html_blocks import text_blocks
 
-_MARKS = ("heading", "running_text", "in_furniture", "in_article", "in_fullest")
+_MARKS = ("heading", "running_text", "in_furniture", "in_article", "in_fullest", "beside_fullest")
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ def _features(blocks: Column, index: Column) -> dict[str, Column]:
 
 
 def train_block_tree(
-    labelled: DataFrame, max_depth: int = 7, min_leaf: int = 8, max_blocks: int = 200_000
+    labelled: DataFrame, max_depth: int = 8, min_leaf: int = 8, max_blocks: int = 200_000
 ) -> Split | bool:
     """Learn from pages with ``html`` and their ``main_text``, in which each block of main text is one line.
 

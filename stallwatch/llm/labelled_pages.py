@@ -1,6 +1,6 @@
 """The small labelled table that the default block classifier learns from.
 
-Its pages are composed from common page parts in three styles of markup. Only the shape of a block matters to the
+Its pages are composed from common page parts in four styles of markup. Only the shape of a block matters to the
 classifier, so the words are placeholders.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.operators.layout import small_frame
 
-# The element for each part of a page in semantic markup. The other styles use a ``div`` with or without a class name.
-_SEMANTIC_TAGS = {"header": "header", "menu": "nav", "article": "article", "sidebar": "aside", "footer": "footer"}
-_STYLES = ("semantic", "named", "bare")
+# The element for each part of a page in semantic markup. The other styles use a ``div`` with a class name, one without,
+# or no element at all.
+_SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside"} | {tag: tag for tag in ("header", "main", "article", "footer")}
+_STYLES = ("semantic", "named", "bare", "flat")
 
 
 class _Page:
@@ -26,8 +27,10 @@ class _Page:
         self.main_text = []
         above = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar)
         article = self._part("article", self._story())
-        below = self._some(self._advert, self._comments, self._sidebar, self._newsletter, self._footer)
-        self.html = f"<html><body>{above}{article}{below}</body></html>"
+        middle = article + self._some(self._advert, self._comments, self._sidebar, self._newsletter)
+        if self._random.random() < 0.4:
+            middle = self._part("main", middle)
+        self.html = f"<html><body>{above}{middle}{self._some(self._footer)}</body></html>"
 
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{next(self._serial)}" for _ in range(self._random.randint(fewest, most)))
@@ -45,6 +48,8 @@ class _Page:
     def _part(self, name: str, inner: str) -> str:
         if self._style == "semantic" and name in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[name]}>{inner}</{_SEMANTIC_TAGS[name]}>"
+        if self._style == "flat":
+            return f"{inner}<br>"
         return f"<div>{inner}</div>" if self._style == "bare" else f'<div class="{name}">{inner}</div>'
 
     def _main(self, tag: str, fewest: int, most: int, linked: int = 0) -> str:
@@ -53,12 +58,13 @@ class _Page:
         return f'<{tag}>{plain} <a href="/">{link}</a></{tag}>'
 
     def _story(self) -> str:
-        marked = self._style != "bare"
+        marked = self._style in ("semantic", "named")
         passages = [
             lambda: self._main("p", 15, 110),
             lambda: self._main("p", 30, 160),
             lambda: self._main("p", 1, 14),
             lambda: self._main("p", 4, 50, linked=self._random.randint(1, 6)),
+            lambda: self._main("p", 3, 8, linked=self._random.randint(2, 7)),
             lambda: self._main("h2", 1, 8) + self._main("p", 10, 80),
             lambda: f"<ul>{''.join(self._main('li', 1, 15) for _ in range(3))}</ul>",
             lambda: self._main("blockquote", 4, 40),
@@ -100,7 +106,7 @@ class _Page:
         return self._part("footer", f"{self._words(3, 25)} {self._link(0, 4)}<p>{self._words(0, 20)}</p>")
 
 
-def labelled_pages(spark: SparkSession, numbers: range = range(150)) -> DataFrame:
+def labelled_pages(spark: SparkSession, numbers: range = range(240)) -> DataFrame:
     """Pages as ``html``, each with its ``main_text``, one block to a line. A page's number decides all about it."""
     pages = map(_Page, numbers)
     return small_frame(spark, "html string, main_text string", [(page.html, "\n".join(page.main_text)) for page in pages])
