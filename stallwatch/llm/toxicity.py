@@ -15,15 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import (
-    broadcast_model,
-    probably_in,
-    sample_per_label,
-    text_or_empty,
-    unit_draw,
-    with_fields,
-    within_bytes,
-)
+from stallwatch.llm.frames import broadcast_model, probably_in, sample_per_label, text_or_empty, with_fields, within_bytes
 from stallwatch.llm.language import LanguageModel
 from stallwatch.llm.text_cnn import Design, TextCNN, sigmoid, word_buckets
 from stallwatch.operators.layout import spread
@@ -52,7 +44,6 @@ def train_toxicity_model(
     languages: LanguageModel,
     rows_per_label: int = 4_000,
     bytes_per_label: int = 16 * 2**20,
-    calibration_share: float = 0.15,
     design: Design = Design(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -60,9 +51,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose id has a label in ``labels``: 0 for harmless, anything else for toxic.
 
-    The network is fitted to at most ``rows_per_label`` whole texts and ``bytes_per_label`` bytes of each label.
-    ``calibration_share`` of the labelled documents are kept out of that sample. The thresholds are then set on all
-    labelled documents outside it.
+    The network is fitted to a sample of at most ``rows_per_label`` whole texts and ``bytes_per_label`` bytes of each
+    label. The thresholds are then set on all labelled documents, from a histogram of their scores.
 
     Null labels, null ids and labels without a document teach nothing. An id with several labels is toxic if any says
     so. Without examples of both labels, all texts get one score, which is below 0.5 unless all examples are toxic.
@@ -72,15 +62,14 @@ def train_toxicity_model(
     marks = marks.dropna().groupBy("doc_id").agg(F.max("label").alias("label")).join(texts, "doc_id", "left_semi")
     marks = materialize(marks)
 
-    eligible = marks.where(unit_draw("doc_id", F.lit("calibration")) >= calibration_share)
-    chosen = materialize(sample_per_label(eligible, "doc_id", rows_per_label))
+    chosen = sample_per_label(marks, "doc_id", rows_per_label)
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
     model = ToxicityModel(_fit_network(within_bytes(sample, bytes_per_label).toArrow(), design), languages)
 
-    others = marks.join(F.broadcast(chosen), "doc_id", "left_anti")
-    scored = score_toxicity(probably_in(spread(texts), "doc_id", others.select("doc_id")), model).drop("text")
+    scored = score_toxicity(probably_in(spread(texts), "doc_id", marks.select("doc_id")), model).drop("text")
     bins = F.greatest(F.lit(-_BINS_EACH_SIDE), F.least(F.lit(_BINS_EACH_SIDE), F.floor(F.col("log_odds") / _BIN_WIDTH)))
-    histogram = scored.join(others, "doc_id").groupBy("language", "label", bins.alias("bin")).count().toArrow().to_pandas()
+    counts = scored.join(marks, "doc_id").groupBy("language", "label", bins.alias("bin")).count()
+    histogram = counts.toArrow().to_pandas()
     overall = best_threshold(histogram, 0.0)
     thresholds = {language: best_threshold(rows, overall) for language, rows in histogram.groupby("language")}
     return replace(model, thresholds=thresholds, default_threshold=overall)
