@@ -30,6 +30,11 @@ def divide(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def exact_product(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The product of two counts, which may pass 64 bits. Ratios are compared exactly by comparing such products."""
+    return as_column(first).cast("decimal(19,0)") * as_column(second).cast("decimal(19,0)")
+
+
 def floor_to(value: ColumnOrName, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``value``."""
     value = as_column(value)

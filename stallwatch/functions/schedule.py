@@ -51,6 +51,10 @@ class Schedule:
         runs_passed = [bisect_right(runs, hour) for hour in range(_WEEK_HOURS)]
         return F.floor(day / 7) * len(runs) + _pick(runs_passed, F.pmod(day, 7) * 24 + F.hour(just_before))
 
+    def running_after(self, local_time: ColumnOrName) -> Column:
+        """The number of the first period that has not ended by ``local_time``."""
+        return self.period(add_micros(local_time, 1))
+
     def end(self, period: ColumnOrName) -> Column:
         """The time of the run that closes a period."""
         runs, period = self._runs, as_column(period)

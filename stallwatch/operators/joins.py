@@ -5,9 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions.basics import ColumnOrName
+from stallwatch.operators.layout import free_name, shuffle_partitions
+
+# The number of 64-bit words in the bitmap of ``probably_in``, which bounds its broadcast.
+_BITMAP_WORDS = 2**19
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``facts`` on grouping keys, where null equals null as it does in ``groupBy``.
@@ -21,6 +27,39 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "left"
+) -> DataFrame:
+    """Join a ``table`` with one row per key onto ``rows``, however many of them share a key.
+
+    Each key's rows are dealt over the tasks by ``spread_by``, and its table row is copied only to the tasks that
+    need it. ``rows`` is read twice.
+    """
+    salt, tasks = free_name(rows, "_salt"), shuffle_partitions(rows)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    answers = salted.select(*keys, salt).distinct().join(table, list(keys))
+    return salted.join(answers, [*keys, salt], how).drop(salt)
+
+
+def probably_in(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFrame:
+    """Every row whose ``key`` is in the single column of ``wanted``, and a few others, without shuffling ``rows``.
+
+    The keys are hashed into a bitmap of fixed size. Very many keys fill it, which only lets more rows through.
+    """
+
+    def place(value: ColumnOrName) -> tuple[Column, Column]:
+        code = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS)), bit
+
+    word_name, bits_name = free_name(rows, "_word"), free_name(rows, "_bits")
+    word, bit = place(F.col(wanted.columns[0]).cast(rows.select(key).schema[0].dataType))
+    bitmap = wanted.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
+    word, bit = place(key)
+    is_set = (word == F.col(word_name)) & (bit.bitwiseAND(F.col(bits_name)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, with null in the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

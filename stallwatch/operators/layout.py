@@ -11,6 +11,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a scan of few files out over all cores. A scan that fills most of them already is left unshuffled.
 
@@ -31,6 +44,18 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def repeat_rows(rows: DataFrame, times: str, index: str, rows_per_task: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, at least once, with an ``index`` from 0.
+
+    A row with more than ``rows_per_task`` repeats is dealt out over the tasks before it is multiplied.
+    """
+    last, is_flood = F.col(times) - 1, F.col(times) > rows_per_task
+    floods = rows.where(is_flood).withColumn(index, F.explode(F.sequence(F.lit(0), last, F.lit(rows_per_task))))
+    floods = floods.repartition(shuffle_partitions(rows), index)
+    starts = floods.unionByName(rows.where(~is_flood).withColumn(index, F.lit(0)))
+    return starts.withColumn(index, F.explode(F.sequence(index, F.least(F.col(index) + (rows_per_task - 1), last))))
+
+
 def small_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A handful of rows, or none, as part of the plan. Unlike a frame from a Python list, it starts no workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,7 +15,9 @@ from stallwatch.scratch import materialize
 _ROW_BITS = 33
 
 
-def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int, name: str = "pos") -> DataFrame:
+def top_n(
+    rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int, name: str = "pos"
+) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in column ``name``.
 
     Spark applies the limit inside every input partition before the shuffle, so a huge group contributes
@@ -29,14 +31,26 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n:
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, first: int = 1) -> DataFrame:
     """Number all rows consecutively in the given order, starting at ``first``.
 
-    Ranges of the order are numbered in parallel and shifted by the sizes of the ranges before them; only
-    those sizes, one per partition, are collected. Rows that tie are spread over ranges too. The sorted
-    rows are materialized, so a retried task cannot renumber them.
+    Ranges of the order are numbered in parallel. Rows that tie are spread over ranges too.
     """
     in_order = rows.withColumn("_row", F.spark_partition_id()).orderBy(*order, "_row")
-    placed = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))
-    partition = F.shiftright("_row", _ROW_BITS).cast("int")
+    return number_placed(materialize(place_rows(in_order)), name, first)[0]
+
+
+def place_rows(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Give each row, or each ``wanted`` one, its place among those of its partition."""
+    place = F.monotonically_increasing_id()
+    return rows.withColumn("_row", place if wanted is None else F.when(wanted, place))
+
+
+def number_placed(placed: DataFrame, name: str, first: int = 1) -> tuple[DataFrame, int]:
+    """The rows that :func:`place_rows` placed, numbered consecutively from ``first``, and how many they are.
+
+    Places are shifted by the sizes of the partitions before theirs; only those sizes are collected. The rows must have
+    been materialized since, so that a retried task cannot renumber them.
+    """
+    placed, partition = placed.where(F.col("_row").isNotNull()), F.shiftright("_row", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
-    return placed.withColumn(name, start + F.col("_row").bitwiseAND(2**_ROW_BITS - 1)).drop("_row")
+    return placed.withColumn(name, start + F.col("_row").bitwiseAND(2**_ROW_BITS - 1)).drop("_row"), sum(sizes.values())

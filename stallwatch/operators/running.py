@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column
 from stallwatch.operators.joins import lookup
-from stallwatch.operators.layout import with_computed_once
+from stallwatch.operators.layout import shuffle_partitions, with_computed_once
 from stallwatch.scratch import materialize_counting
 
 # The session setting for the least number of rows worth a slice of their own.
@@ -65,8 +65,7 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], *
     # The constant key makes a table without groups one group, so that every join below has a key.
     group = [*by, "_group"]
     placed, size = materialize_counting(rows.withColumns({"_position": position, "_group": F.lit(0)}))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = min(size // slice_rows(rows), _CUTS_PER_PARTITION * partitions, _MAX_CUTS)
+    cuts = min(size // slice_rows(rows), _CUTS_PER_PARTITION * shuffle_partitions(rows), _MAX_CUTS)
     if cuts:
         sliced = _carry_in(_slice(placed, group, size, cuts), group, columns)
         group = [*group, "_slice"]

@@ -58,9 +58,9 @@ def tally(events: DataFrame) -> DataFrame:
     )
 
 
-def sum_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One tally per value of ``keys``."""
-    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in MEASURES))
+def sum_tallies(tallies: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One tally per value of ``keys``, with any ``more`` aggregates."""
+    return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in MEASURES), *more)
 
 
 def assign_report_period(events: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:

@@ -49,12 +49,13 @@ TRACE_RECORDS = """
     event_name string, event_data string
 """
 
-HISTORY = f"""
-    id bigint, server_id bigint, event_time timestamp_ntz, event_time_utc timestamp_ntz, {_METRIC_COLUMNS},
-    result string, username string, transaction_id bigint, sql_text string, session_id int,
+EVENT_COLUMNS = f"""
+    {_METRIC_COLUMNS}, result string, username string, transaction_id bigint, sql_text string, session_id int,
     database_name string, client_hostname string, query_type string, object_name string
 """
 
+HISTORY = f"id bigint, server_id bigint, event_time timestamp_ntz, event_time_utc timestamp_ntz, {EVENT_COLUMNS}"
+
 RULES = "id bigint, sql_text string, username string, database_name string"
 
 RULE_DRAFTS = "draft_id bigint, sql_text string, username string, database_name string"
