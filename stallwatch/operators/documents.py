@@ -18,6 +18,39 @@ _OPENS_EVENT = r"""\A<event(?= )(?:[^>"'/]++|"[^"]*+")*+>"""
 _CLOSES_EVENT_EARLY = r"</event(?!>\z)"
 _PROLOG = r"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
 
+_CDATA = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
+
+# Names that Spark's parser could take for those of the schema: it ignores namespaces, ignores case unless the session
+# minds it, and names attributes and its own columns with a leading underscore.
+_NAMES = "(?:data|action|value|text|name|timestamp)"
+_LOOKALIKE = rf"(?:(?<=[<\s/])(?!{_NAMES})(?i:{_NAMES}|corrupt_record)|(?<=:)(?i:{_NAMES})|(?<=[</:])_\w++)(?=[\s/>=])"
+_ATTRIBUTE_VALUE = r"""=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
+_READ_TEXT = rf"<(?:value|text)(?:\s[^<>]*+)?(?<!/)>(?:[^<]++|{_CDATA}|<(?!/value|/text))*+|{_ATTRIBUTE_VALUE}"
+_UP_TO_LOOKALIKE = rf"(?s)\G(?:{_READ_TEXT}|{_CDATA}|(?!{_LOOKALIKE})(?:\w++|.))*+{_LOOKALIKE}"
+
+# The pieces of a file of documents. A CDATA section that runs past the start of a line's document into the opening of
+# another section was cut off. After a cut, reading resumes at the next root tag, or inside a section at the next
+# line's.
+_ROOT = r"<event[\s/>]"
+_NO_NEW_DOCUMENT = rf"\n(?![ \t]*+{_ROOT})"
+_UNCUT_CDATA = rf"<!\[CDATA\[(?:[^\]\n]++|\](?!\]>)|{_NO_NEW_DOCUMENT})*+(?:[^\]<]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
+_UNCUT_COMMENT = rf"<!--(?:[^-\n]++|-(?!->)|{_NO_NEW_DOCUMENT})*+-->"
+_EMPTY_EVENT = rf"(?={_ROOT})<[^<>]*+(?<=/)>"
+_CONTENT = rf"(?:[^<]++|<(?!/?event[\s/>]|!)|{_UNCUT_CDATA}|{_UNCUT_COMMENT}|(?<!\n){_EMPTY_EVENT})*+"
+_EVENT = rf"{_EMPTY_EVENT}|{_ROOT}{_CONTENT}(?:</event\s*+>|(?={_ROOT})|(?:[^\n]++|{_NO_NEW_DOCUMENT})*+)"
+_WRAPPING = rf"(?:[\s{_BYTE_ORDER_MARK}]++|{_UNCUT_COMMENT}|(?!{_ROOT})<[^<>]*+>)++"
+_FILE_PIECE = rf"{_WRAPPING}|({_EVENT}|(?:[^<]++|(?!{_ROOT})<)++)"
+
+
+def split_documents(text: ColumnOrName) -> Column:
+    """The documents in the text of a file, and any stray text between them. Tags around the documents are dropped."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_FILE_PIECE), 1), "")
+
+
+def quotes_a_document(xml: ColumnOrName) -> Column:
+    """Whether a later line of a document starts like a document, which in a file can pass for a cut."""
+    return as_column(xml).rlike(rf"\n[ \t]*+{_ROOT}")
+
 
 def _has_single_root(xml: Column) -> Column:
     """Spark's parser stops at the end of the root element, so this rules out anything after it.
@@ -35,7 +68,8 @@ def _has_single_root(xml: Column) -> Column:
 def parse_document(xml: ColumnOrName) -> Column:
     """The struct of an event document; null unless the text is exactly one well-formed document."""
     xml = F.ltrim(xml, F.lit(_BYTE_ORDER_MARK))
-    parsed = F.from_xml(xml, f"{EVENT_DOCUMENT}, _corrupt_record string", XML_OPTIONS)
+    unmistakable = F.regexp_replace(xml, _UP_TO_LOOKALIKE, "$0.other")
+    parsed = F.from_xml(unmistakable, f"{EVENT_DOCUMENT}, _corrupt_record string", XML_OPTIONS)
     return let(
         F.when(~has_non_characters(xml) & _has_single_root(xml), parsed),
         lambda document: F.when(document["_corrupt_record"].isNull(), document.dropFields("_corrupt_record")),

@@ -101,6 +101,11 @@ def test_unusual_layouts(spark):
         document('<Data name="duration"><value>9</value></Data>', node("Duration", 8), duration),
         document('<data name="duration"><Value>9</Value></data><data Name="writes"><value>9</value></data>'),
         document(node("d&#117;ration", 5), duration),
+        document("<_timestamp>soon</_timestamp><_name/><_corrupt_record>x</_corrupt_record>", duration),
+        document('<DATA name="duration"><value>n/a</value></DATA><data><_name>writes</_name><value>1</value></data>'),
+        document('<x:data xmlns:x="urn:x" name="duration"><value>9</value></x:data>', duration),
+        "<event Timestamp='soon' corrupt_record='x' name='a Data b'><Data/></event>",
+        document("<Text/>", node("statement", "a Name = <![CDATA[</value><Data> ]]><Value>b</Value>")),
     ]
     assert_read_like_the_parser(records(spark, documents))
 
