@@ -10,19 +10,33 @@ from typing import get_args
 
 from stallwatch.catalog import Query, named_queries, purpose
 from stallwatch.scratch import scratch_scope
-from stallwatch.session import build_session
+from stallwatch.session import build_session, default_settings
+from stallwatch.sources.event_files import FORMATS
+from stallwatch.sources.inputs import INSTALLATION_SETTING
 
 # How to read an option of each type.
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
 
 _HELP = {
-    "output_dir": "where the job keeps its tables between runs; without it, a trial run",
+    "output_dir": "the installation, where jobs keep history, rules and their own tables; without it, a trial run",
     "now": "the end of the reported window, in UTC (default: the present)",
     "until": "carry out only the runs that are due by this time, in UTC (default: the present)",
+    "last_run": "report on the periods that closed after this time, in UTC (default: where the last call ended)",
+    "first_period": "the end of the first period to report on, in local time (default: the earliest)",
+    "last_period": "the end of the last period to report on, in local time (default: the latest)",
+    "server": "the id of the server to report on (default: each server)",
+    "start": "the exclusive start of the window, in local time (default: open)",
+    "end": "the inclusive end of the window, in local time (default: open)",
+    "threshold": "alert on more timeouts than this (default: the server's setting)",
+    "recipients": "who gets the alerts (default: the server's setting)",
+    "mail_profile": "the sender profile of the alerts (default: the server's setting)",
+    "event_folder": "where the event files lie (default: the trace_events table of the data folder)",
+    "file_format": f"read exported files in subfolders named server_id=<number>, as one of: {', '.join(FORMATS)}",
+    "ingest": "whether to ingest before summarising (default: yes)",
     "strict": "fail on a broken input instead of setting it aside",
     "case_sensitive": "whether exception rules mind upper and lower case (default: they do)",
     "continuous": "keep running and look for new input every five seconds",
-    "cutoff": "the end of the training data, in UTC",
+    "cutoff": "the time that separates the older rows from the newer ones",
     "first_day": "the first day to forecast",
     "seed": "the seed of the random draw",
 }
@@ -30,17 +44,20 @@ _HELP = {
 
 def _reading(option: inspect.Parameter) -> dict[str, object]:
     """How to read an option. The queries' own default dates suit only the sample data, so none is used here."""
-    kind, *_ = get_args(option.annotation) or [option.annotation]
+    kind, *or_none = get_args(option.annotation) or [option.annotation]
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction, "default": option.default}
     if option.name in ("now", "until"):
         return {"type": _PARSERS[kind], "default": datetime.now(UTC).replace(tzinfo=None)}
-    return {"type": _PARSERS[kind], "default": option.default, "required": issubclass(kind, date)}
+    if issubclass(kind, date):
+        return {"type": _PARSERS[kind], "required": not or_none}
+    return {"type": _PARSERS[kind], "default": option.default}
 
 
 def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
+    command.add_argument("--installation", metavar="PATH", help="read history and rules as jobs stored them there")
     for option in list(inspect.signature(query, eval_str=True).parameters.values())[2:]:
         command.add_argument(f"--{option.name.replace('_', '-')}", help=_HELP[option.name], **_reading(option))
     command.set_defaults(query=query)
@@ -59,9 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and remove its intermediate results afterwards."""
     options = vars(build_parser().parse_args(arguments))
-    query, save = options.pop("query"), options.pop("save")
+    query, save, installation = map(options.pop, ("query", "save", "installation"))
     spark = build_session()
-    with scratch_scope(spark):
+    with scratch_scope(spark), default_settings(spark, {INSTALLATION_SETTING: installation} if installation else {}):
         result = query(spark, **options)
         if save:
             result.write.parquet(save)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,12 +21,14 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     if not rows.isStreaming:
         return rows.distinct()
 
-    # Unlike ``distinct``, a stream's deduplication has no such first stage of its own.
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    # Unlike ``distinct``, a stream's deduplication has no such first stage of its own. Only the keys leave the JVM.
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(keys), bool)
+        firsts[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(firsts)
 
-    return rows.mapInArrow(collapse, rows.schema).dropDuplicates([key])
+    return rows.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def distinct_requests(completions: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -65,16 +65,19 @@ def suppress_exceptions(events: DataFrame, rules: DataFrame, case_sensitive: boo
     return events.join(compiled, rule_matches(case_sensitive), "left_anti")
 
 
-def flag_exceptions(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """All events, with ``suppressed`` saying whether any rule matches."""
+def with_matching_rule(events: DataFrame, rules: DataFrame, case_sensitive: bool = True) -> DataFrame:
+    """All events, with the least id of the rules that match as ``matched_rule``, or null."""
     scopes = (
-        compile_rules(rules)
+        compile_rules(rules, case_sensitive=case_sensitive)
         .groupBy("rule_username", "rule_database")
-        .agg(F.collect_set("rule_pattern").alias("rule_patterns"))
-    )
-    matched = F.exists("rule_patterns", lambda pattern: contains_pattern("sql_text", pattern))
-    return (
-        events.join(scopes, in_rule_scope(), "left")
-        .withColumn("suppressed", F.coalesce(matched, F.lit(False)))
-        .drop(*scopes.columns)
+        .agg(F.collect_list(F.struct("rule_id", "rule_pattern")).alias("scope_rules"))
     )
+    text = _compared("sql_text", case_sensitive)
+    matching = F.filter("scope_rules", lambda rule: contains_pattern(text, rule["rule_pattern"]))
+    joined = events.join(scopes, in_rule_scope(case_sensitive), "left")
+    return joined.withColumn("matched_rule", F.array_min(matching["rule_id"])).drop(*scopes.columns)
+
+
+def flag_exceptions(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """All events, with ``suppressed`` saying whether any rule matches."""
+    return with_matching_rule(events, rules).withColumn("suppressed", F.isnotnull("matched_rule")).drop("matched_rule")

@@ -28,6 +28,14 @@ def with_settings(rows: DataFrame, servers: DataFrame, *settings: str) -> DataFr
     return joined.withColumns({name: F.coalesce(name, defaults[name]) for name in settings if name in defaults})
 
 
+def overridden(
+    rows: DataFrame, threshold: int | None = None, recipients: str | None = None, mail_profile: str | None = None
+) -> DataFrame:
+    """The rows with those alert settings that a caller gives in place of their servers' own."""
+    given = {"threshold": threshold, "recipients": recipients, "mail_profile": mail_profile}
+    return rows.withColumns({name: F.coalesce(F.lit(value), name) for name, value in given.items()})
+
+
 def with_local_time(events: DataFrame, servers: DataFrame) -> DataFrame:
     """Add ``event_time``: ``event_time_utc`` moved by the server's present offset."""
     return (

@@ -24,15 +24,17 @@ _FEW_SLICES = 1000
 _DAY_CYCLE = 64
 
 
-def in_window(events: DataFrame, start: datetime, end: datetime, time: str = "event_time") -> DataFrame:
-    """The events with ``start < time <= end``, pruning by ``event_date`` where the events have it."""
-    start_time, end_time = instant(start), instant(end)
-    if "event_date" in events.columns:
-        # The date is local, so for a window in UTC it can be a day off either way.
-        slack = 0 if time == "event_time" else 1
-        first_date, last_date = start_time.cast("date") - slack, end_time.cast("date") + slack
-        events = events.where(F.col("event_date").between(first_date, last_date))
-    return events.where((F.col(time) > start_time) & (F.col(time) <= end_time))
+def in_window(events: DataFrame, start: datetime | None, end: datetime | None, time: str = "event_time") -> DataFrame:
+    """The events with ``start < time <= end``, pruning by ``event_date`` where the events have it. None is no limit."""
+    # The date is local, so for a window in UTC it can be a day off either way.
+    slack, is_dated = 0 if time == "event_time" else 1, "event_date" in events.columns
+    if start is not None:
+        events = events.where(F.col(time) > instant(start))
+        events = events.where(F.col("event_date") >= instant(start).cast("date") - slack) if is_dated else events
+    if end is not None:
+        events = events.where(F.col(time) <= instant(end))
+        events = events.where(F.col("event_date") <= instant(end).cast("date") + slack) if is_dated else events
+    return events.where(F.col(time).isNotNull())
 
 
 def tally_windows(history: DataFrame, windows: DataFrame, grain: Sequence[str]) -> DataFrame:

@@ -7,15 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch import schemas
 from stallwatch.functions.clock import instant
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.joins import lookup
-from stallwatch.operators.marks import newer_than, or_first_mark
+from stallwatch.operators.layout import repeat_rows
+from stallwatch.operators.marks import or_first_mark
 from stallwatch.operators.rules import flag_exceptions, require_complete
+from stallwatch.operators.running import running, slice_rows, sum_before
 from stallwatch.operators.runs import OUTCOMES, RUN_KEYS, with_outcome, with_run
 from stallwatch.operators.servers import with_local_time
-from stallwatch.plans.ingest import stage_events
+from stallwatch.operators.shred import in_capture_file
+from stallwatch.plans.ingest import decode_capture
 from stallwatch.scratch import scratch_folder
+from stallwatch.sources.event_files import EventFolder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.quarantine import Quarantine
@@ -26,48 +31,110 @@ RUN_LOG = """
     skipped bigint, suppressed bigint, appended bigint, mark_after timestamp_ntz
 """
 
+_INTAKE = f"""
+    record_id bigint, server_id bigint, written_at timestamp_ntz, event_time_utc timestamp_ntz, {schemas.EVENT_COLUMNS},
+    file_name string, reason string, event_data string, suppressed boolean, copies bigint
+"""
+
+
+class RunLog(Table):
+    """One row per server and run. A later load can add to a run that was still open."""
+
+    def read(self) -> DataFrame:
+        """Every run with all that has been counted for it."""
+        counts = (F.sum(name).alias(name) for name in OUTCOMES)
+        runs = super().read().groupBy(*RUN_KEYS, "mark_before")
+        return runs.agg(*counts, F.max("mark_after").alias("mark_after"))
+
 
 class CatchUp:
-    """Fills the ``history`` and ``run_log`` of a fresh installation under ``path``."""
+    """Fills the ``history`` and ``run_log`` of a fresh installation under ``path``.
+
+    A record belongs to its server's first run at or after the moment it was written. A server's latest logged run stays
+    open, so catching up in steps on a growing input equals doing it at once. A record that turns up after its run was
+    closed counts toward the open one.
+
+    Each call first saves the deliveries that no earlier call has counted, decoded, as one load of an intake table.
+    History and log follow from that load, so a call after a stop finishes the same work.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schedule: Schedule = WORKDAYS) -> None:
-        self._schedule = schedule
+        self._spark, self._path, self._schedule = spark, path, schedule
+        self._intake = Table(spark, f"{path}/catch_up/intake", _INTAKE)
         self.history = HistoryStore(spark, f"{path}/history")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
-        self.run_log = Table(spark, f"{path}/run_log", RUN_LOG)
+        self.run_log = RunLog(spark, f"{path}/catch_up/run_log", RUN_LOG)
 
     def run(self, records: DataFrame, rules: DataFrame, servers: DataFrame, until: datetime | None = None) -> None:
-        """Carry out the runs that the log does not have yet, optionally only those due by ``until`` (UTC).
+        """Catch up on ``records``, which are all those so far, optionally only on the runs due by ``until`` (UTC)."""
+        self._catch_up(self._split(records, servers, until)[0], rules, servers, settled=0)
 
-        A record belongs to its server's first run at or after the moment it was written.
-        """
+    def run_folder(self, folder: str, rules: DataFrame, servers: DataFrame, until: datetime | None = None) -> None:
+        """Like :meth:`run` on a folder of trace records. While it only grows, no finished file is reopened."""
+        events = EventFolder(self._spark, folder, f"{self._path}/catch_up/consumed_files")
+        settled = events.position() if events.position() and events.has_only_grown() else 0
+        due, waiting = self._split(events.new_records() if settled else events.all_records(), servers, until)
+        self._catch_up(due, rules, servers, settled)
+        if waiting.isEmpty():
+            events.mark_consumed(self._intake.last())
+
+    def _split(self, records: DataFrame, servers: DataFrame, until: datetime | None) -> tuple[DataFrame, DataFrame]:
+        """The capture's records whose runs are due, and those that have to wait."""
+        if until is None:
+            return records, records.limit(0)
+        scheduled = with_run(records.where(in_capture_file()), servers, self._schedule)
+        is_due = F.col("run_utc") <= instant(until)
+        return scheduled.where(is_due), scheduled.where(~is_due)
+
+    def _catch_up(self, records: DataFrame, rules: DataFrame, servers: DataFrame, settled: int) -> None:
+        """``records`` lacks the deliveries of the first ``settled`` intake loads, and repeats those of later ones."""
         require_complete(rules)
-        due = self._outstanding(with_run(stage_events(records, self.quarantine), servers, self._schedule), until)
-        events = with_outcome(flag_exceptions(due, rules), or_first_mark("logged_mark"))
-        outcome = F.col("outcome")
-        # After a failure between the two writes, the store's own marks keep its events from being doubled.
-        unstored = newer_than(events.where(outcome == "appended"), self.history.marks())
-        self.history.append_new(with_local_time(unstored, servers))
-        counts = (F.count_if(outcome == name).alias(name) for name in OUTCOMES)
-        self.run_log.write(events.groupBy(*RUN_KEYS, "mark_before", "mark_after").agg(*counts))
-
-    def _outstanding(self, events: DataFrame, until: datetime | None) -> DataFrame:
-        """The events of runs that are due but not logged, with their server's ``logged_mark``."""
-        logged = (
-            self.run_log.read()
-            .groupBy("server_id")
-            .agg(F.max("run_at").alias("logged_run"), F.max("mark_after").alias("logged_mark"))
-        )
-        is_new = F.col("logged_run").isNull() | (F.col("run_at") > F.col("logged_run"))
-        events = lookup(events, logged, ["server_id"], "left").where(is_new)
-        return events if until is None else events.where(F.col("run_utc") <= instant(until))
+        self._finish(servers)
+        decoded = flag_exceptions(decode_capture(records), rules)
+        # A flood of copies collapses before this shuffle, and is one row from here on.
+        delivered = decoded.groupBy(*decoded.columns).count()
+        counted = self._intake.read_loads(settled).groupBy("record_id").agg(F.sum("copies").alias("counted"))
+        copies = F.col("count") - F.zeroifnull("counted")
+        fresh = delivered.join(counted, "record_id", "left").withColumn("copies", copies)
+        self._intake.write(fresh.where(F.col("copies") > 0))
+        self._finish(servers)
+
+    def _finish(self, servers: DataFrame) -> None:
+        """Carry the latest intake load into quarantine, history and log, unless that is done."""
+        number = self._intake.last()
+        if number == self.run_log.last():
+            return
+        intake = self._intake.read_load(number)
+        self.quarantine.add(intake)
+        judged = self._judge(intake.where(F.col("reason").isNull()), servers)
+
+        appended = with_local_time(judged.where(F.col("outcome") == "appended"), servers)
+        appended = appended.select("record_id", "event_time", "copies")
+        placed = running(appended, [], ["record_id"], before=sum_before("copies"))
+        rows = repeat_rows(intake.join(placed.drop("copies"), "record_id"), "copies", "copy", slice_rows(intake))
+        row_id = self.history.last_id() + 1 + F.col("before") + F.col("copy")
+        self.history.append(rows.withColumn("id", row_id), f"runs_{number}")
+
+        outcome, copies = F.col("outcome"), F.col("copies")
+        counts = (F.sum(F.when(outcome == name, copies).otherwise(0)).alias(name) for name in OUTCOMES)
+        self.run_log.write(judged.groupBy(*RUN_KEYS, "mark_before", "mark_after").agg(*counts))
+
+    def _judge(self, events: DataFrame, servers: DataFrame) -> DataFrame:
+        """Each record's run and outcome. Only these few columns are ever joined by server."""
+        events = events.select("record_id", "server_id", "written_at", "event_time_utc", "suppressed", "copies")
+        latest = F.max(F.struct("run_at", "mark_after", "mark_before")).alias("open")
+        open_runs = self.run_log.read_loads().groupBy("server_id").agg(latest)
+        events = lookup(with_run(events, servers, self._schedule), open_runs, ["server_id"], "left")
+        events = events.withColumn("run_at", F.greatest("run_at", "open.run_at"))
+        opening = F.when(F.col("run_at") == F.col("open.run_at"), F.col("open.mark_before"))
+        return with_outcome(events, or_first_mark(opening.otherwise(F.col("open.mark_after"))))
 
 
 def scheduled_ingest_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, until: datetime | None = None
 ) -> DataFrame:
     """Catch up on all scheduled runs of a fresh installation; returns what each stored, suppressed and lost."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     job = CatchUp(spark, output_dir or scratch_folder(spark, "catch-up"))
-    job.run(inputs.records, inputs.rules, inputs.servers, until)
+    job.run_folder(inputs.path("trace_events"), inputs.rules, inputs.servers, until)
     return job.run_log.read()

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import stack
-from stallwatch.operators.marks import high_water_mark, is_after_mark, newer_than, or_first_mark, with_mark
-from stallwatch.operators.rules import require_complete, suppress_exceptions
-from stallwatch.operators.servers import with_local_time
+from stallwatch.operators.marks import is_after_mark, newer_than, or_first_mark, with_mark
+from stallwatch.operators.ranking import place_rows
+from stallwatch.operators.rules import require_complete, with_matching_rule
+from stallwatch.operators.runs import OUTCOMES
 from stallwatch.operators.shred import captured_events, decode, in_capture_file
 from stallwatch.schemas import EVENT_FIELDS
 from stallwatch.scratch import materialize_counting, scratch_folder
+from stallwatch.session import side_by_side
+from stallwatch.sources.event_files import EventFolder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.quarantine import Quarantine
@@ -19,57 +25,98 @@ from stallwatch.sources.quarantine import Quarantine
 _STAGED = ("record_id", "server_id", "written_at", "event_time_utc", *EVENT_FIELDS)
 
 
+@dataclass(frozen=True)
+class Ingested:
+    """The rows that an ingest ``appended``, and the ``outcomes`` of all sound records that it read.
+
+    An outcome row has the ``server_id``, one of ``OUTCOMES``, and for a suppressed record its ``matched_rule``.
+    """
+
+    appended: DataFrame
+    outcomes: DataFrame
+
+
 def decode_capture(records: DataFrame) -> DataFrame:
     """The capture's records as typed events. Only broken ones, which have a ``reason``, keep their XML."""
     evidence = F.when(F.col("reason").isNotNull(), F.col("event_data")).alias("event_data")
     return decode(records.where(in_capture_file())).select(*_STAGED, "file_name", "reason", evidence)
 
 
-def stage_events(records: DataFrame, quarantine: Quarantine, marks: DataFrame | None = None) -> DataFrame:
-    """Parse the capture's records once, quarantine the broken ones and return the sound events.
-
-    With ``marks``, only events after their server's mark are kept.
-    """
-    broken = F.col("reason").isNotNull()
-    decoded = decode_capture(records)
-    if marks is not None:
-        decoded = with_mark(decoded, marks).where(broken | is_after_mark())
-    staged, broken_records = materialize_counting(decoded, broken)
-    if broken_records:
-        quarantine.add(staged)
-    return staged.where(~broken).select(*_STAGED)
+def judge(decoded: DataFrame, rules: DataFrame, is_new: Column, case_sensitive: bool = True) -> DataFrame:
+    """Add each sound record's ``outcome``. Only those to be appended keep their texts and get a place for an id."""
+    if_new = F.when(F.col("matched_rule").isNull(), "appended").otherwise("suppressed")
+    outcome = F.when(F.col("reason").isNull(), F.when(is_new, if_new).otherwise("skipped"))
+    judged = with_matching_rule(decoded, rules, case_sensitive).withColumn("outcome", outcome)
+    appended = F.col("outcome") == "appended"
+    texts = {name: F.when(appended, F.col(name)) for name in ("sql_text", "object_name")}
+    return place_rows(judged.withColumns(texts), appended)
 
 
 def ingest(
-    records: DataFrame,
+    events: EventFolder,
     rules: DataFrame,
     servers: DataFrame,
     store: HistoryStore,
     quarantine: Quarantine,
     case_sensitive: bool = True,
-) -> DataFrame:
-    """Append the events after each server's mark that no rule matches, and return them as stored.
+) -> Ingested:
+    """Append the events of new and changed files that are after their server's mark and that no rule matches.
 
-    The marks are the only state, and the append is all or nothing, so a rerun loses and doubles nothing. An
-    event that arrives with a time at or before its mark is dropped; suppressed events move no mark.
+    Records are parsed once, into scratch space, and go from there to the store. The append is all or nothing, and files
+    count as consumed only after it, so a rerun loses and doubles nothing. An event that arrives with a time at or
+    before its mark is dropped; suppressed events move no mark.
     """
-    require_complete(rules)
-    events = stage_events(records, quarantine, store.marks())
-    return store.append_new(with_local_time(suppress_exceptions(events, rules, case_sensitive), servers))
-
-
-def pending_events(records: DataFrame, rules: DataFrame, servers: DataFrame, marks: DataFrame) -> DataFrame:
-    """The events that :func:`ingest` would append, without ids and without writing anything."""
-    return with_local_time(suppress_exceptions(newer_than(captured_events(records), marks), rules), servers)
+    spark = rules.sparkSession
+    records, marks, _ = side_by_side(spark, events.new_records, store.marks, lambda: require_complete(rules))
+    judged = judge(with_mark(decode_capture(records), marks), rules, is_after_mark(), case_sensitive)
+    staged, broken = materialize_counting(judged, F.col("reason").isNotNull())
+    if broken:
+        quarantine.add(staged)
+    appended = store.append_new(staged, servers)
+    events.mark_consumed()
+    return Ingested(appended, staged.dropna(subset="outcome").select("server_id", "outcome", "matched_rule"))
 
 
 def import_history(history: DataFrame, path: str) -> HistoryStore:
-    """Move an existing history table into the store at ``path``, ids and all. Repeating it adds nothing."""
+    """The store at ``path``. If it is still empty, it starts as a copy of an existing history table, ids and all."""
     store = HistoryStore(history.sparkSession, path)
-    store.append(history, name="import")
+    if not store.last_append():
+        store.append(history)
     return store
 
 
+def ingest_into(
+    folder: str, inputs: Inputs, event_folder: str | None = None, file_format: str | None = None, strict: bool = False
+) -> tuple[HistoryStore, Ingested]:
+    """Ingest an event folder, by default the trace table, into the installation at ``folder``."""
+    spark, store = inputs.spark, import_history(inputs.history, f"{folder}/history")
+    events = EventFolder(spark, event_folder or inputs.path("trace_events"), f"{folder}/consumed_files", file_format)
+    return store, ingest(events, inputs.rules, inputs.servers, store, Quarantine(spark, f"{folder}/quarantine", strict))
+
+
+def ingest_account(ingested: Ingested, marks: DataFrame) -> DataFrame:
+    """Per server with sound records: their outcomes, checksums of what was appended, and the mark afterwards."""
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
+    appended = ingested.appended.select("server_id", "duration", F.length("sql_text").alias("chars"))
+    servers = stack(ingested.outcomes, appended).groupBy("server_id")
+    sums = F.zeroifnull(F.sum("duration")).alias("sum_duration"), F.zeroifnull(F.sum("chars")).alias("sql_chars")
+    return with_mark(servers.agg(*counts, *sums), marks).withColumnRenamed("mark", "mark_after")
+
+
+def archive_account(store: HistoryStore) -> DataFrame:
+    """Per server: its live and its archived rows, and the mark and id from which the next ingest goes on."""
+    live = store.read_live().select("server_id", F.lit(True).alias("live"), "event_time")
+    archived = store.read_archived().select("server_id", F.length("sql_text").alias("chars"))
+    servers = stack(live, archived).groupBy("server_id")
+    figures = servers.agg(
+        F.count("live").alias("live_rows"),
+        F.count_if(F.col("live").isNull()).alias("archived_rows"),
+        F.zeroifnull(F.sum("chars")).alias("archived_sql_chars"),
+        F.min("event_time").alias("oldest_live"),
+    )
+    return with_mark(figures, store.marks()).withColumn("next_id", F.lit(store.last_id() + 1).cast("bigint"))
+
+
 def ingest_progress(marks: DataFrame, records: DataFrame, servers: DataFrame) -> DataFrame:
     """For every server seen anywhere: its mark, and how many sound captured records wait beyond it."""
     waiting = (
@@ -106,19 +153,42 @@ def ingest_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Ingest the event files into a store that starts as a copy of history; returns the appended rows."""
-    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "ingest")
-    store = import_history(inputs.history, f"{folder}/history")
-    quarantine = Quarantine(spark, f"{folder}/quarantine", strict)
-    return ingest(inputs.records, inputs.rules, inputs.servers, store, quarantine).drop("event_date")
+    folder = output_dir or scratch_folder(spark, "ingest")
+    _, ingested = ingest_into(folder, Inputs(spark, data_dir, output_dir), strict=strict)
+    return ingested.appended.drop("event_date")
+
+
+def ingest_event_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    event_folder: str | None = None,
+    file_format: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Ingest the new files of an event folder, damaged documents and all; returns what became of each server's."""
+    folder = output_dir or scratch_folder(spark, "ingest")
+    store, ingested = ingest_into(folder, Inputs(spark, data_dir, output_dir), event_folder, file_format, strict)
+    return ingest_account(ingested, store.marks())
 
 
 def store_history_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move history into a store organised by date, and return checksums of what reads back."""
-    store = import_history(Inputs(spark, data_dir).history, output_dir or scratch_folder(spark, "history"))
-    return daily_checksums(store.read())
+    folder = output_dir or scratch_folder(spark, "installation")
+    return daily_checksums(import_history(Inputs(spark, data_dir).history, f"{folder}/history").read())
+
+
+def archive_old_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2024, 3, 21)
+) -> DataFrame:
+    """Archive the timeouts before ``cutoff`` (local) and merge the live store's loads; returns each server's share."""
+    folder = output_dir or scratch_folder(spark, "installation")
+    store = import_history(Inputs(spark, data_dir).history, f"{folder}/history")
+    store.archive(cutoff)
+    return archive_account(store)
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each server's history has got, and how many records wait for the next ingest."""
     inputs = Inputs(spark, data_dir)
-    return ingest_progress(high_water_mark(inputs.history), inputs.records, inputs.servers)
+    return ingest_progress(inputs.marks, inputs.records, inputs.servers)

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.clock import instant, to_local_time
 from stallwatch.operators import reports
-from stallwatch.operators.marks import MARKS, newer_than
+from stallwatch.operators.marks import newer_than
 from stallwatch.operators.render import report_messages
-from stallwatch.operators.servers import ALERT_SETTINGS, with_settings
+from stallwatch.operators.servers import ALERT_SETTINGS, overridden, with_settings
 from stallwatch.operators.tallies import tally
 from stallwatch.plans.ingest import import_history, ingest
 from stallwatch.scratch import materialize, scratch_folder
-from stallwatch.sources.event_files import read_trace_records
+from stallwatch.sources.event_files import EventFolder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
 from stallwatch.sources.quarantine import Quarantine
-from stallwatch.sources.tables import PartitionTable, Table
+from stallwatch.sources.tables import Loads, PartitionTable
 
 
 @dataclass(frozen=True)
@@ -36,11 +36,11 @@ class MonitorRun:
 class Monitor:
     """Runs the main job and keeps its ``outbox``, ``timelines`` and ``quarantine`` under ``path``.
 
-    A run saves the marks that it starts from before it appends anything, and it is finished only once its
-    messages are queued. The run after a failure starts from the saved marks, so events that were stored but
+    A run notes where the store stands before it appends anything, and it is finished only once its
+    messages are queued. The run after a failure starts from the same place, so events that were stored but
     never reported still raise their alert.
 
-    With a ``file_format``, the event folder holds exported files; see :func:`read_trace_records`.
+    With a ``file_format``, the event folder holds exported files; see :class:`EventFolder`.
     """
 
     def __init__(
@@ -51,10 +51,10 @@ class Monitor:
         case_sensitive: bool = True,
         file_format: str | None = None,
     ) -> None:
-        self._spark = spark
+        self._spark, self._path = spark, path
         self._file_format = file_format
         self._case_sensitive = case_sensitive
-        self._opening_marks = Table(spark, f"{path}/opening_marks", MARKS)
+        self._runs = Loads(spark, f"{path}/runs")
         self.quarantine = Quarantine(spark, f"{path}/quarantine", strict)
         self.timelines = PartitionTable(
             spark, f"{path}/timelines", f"server_id bigint, {reports.TIMELINE_SCHEMA}, run bigint", "run"
@@ -62,40 +62,46 @@ class Monitor:
         self.outbox = Outbox(spark, f"{path}/outbox", "run bigint, server_id bigint")
 
     def run(
-        self, event_folder: str, store: HistoryStore, rules: DataFrame, servers: DataFrame, now: datetime
+        self,
+        event_folder: str,
+        store: HistoryStore,
+        rules: DataFrame,
+        servers: DataFrame,
+        now: datetime | None = None,
+        **overrides: int | str | None,
     ) -> MonitorRun:
-        """Ingest, then report each server's events after its previous mark and up to ``now`` (UTC).
+        """Ingest, then report each server's events after its previous mark: all, or those up to ``now`` (UTC).
 
         Events dated after ``now`` are stored but not reported; scheduled and requested reports include them.
+        ``overrides`` set the ``threshold``, ``recipients`` or ``mail_profile`` of all servers.
         """
         run = self.outbox.deliveries() + 1
-        marks, last_append = self._open(run, store)
-        records = read_trace_records(self._spark, event_folder, self._file_format)
-        appended = ingest(records, rules, servers, store, self.quarantine, self._case_sensitive)
+        if self._runs.last() < run:
+            self._runs.commit(self._runs.draft(), store.last_append())
+        opening = int(self._runs.name_of(run))
+        folder = EventFolder(self._spark, event_folder, f"{self._path}/consumed_files", self._file_format)
+        appended = ingest(folder, rules, servers, store, self.quarantine, self._case_sensitive).appended
         # All rows after the marks lie in the appends since, so the rest of history stays unread.
-        events = newer_than(store.read(after=last_append), marks).where(F.col("event_time_utc") <= instant(now))
-        reported = materialize(_server_reports(events, servers, now).withColumn("run", F.lit(run)))
+        events = newer_than(store.read_appended(opening), store.marks(opening))
+        decided = reports.alert_decision(overridden(_server_reports(events, servers, store, now), **overrides))
+        reported = materialize(decided.withColumn("run", F.lit(run)))
         timeline = self.timelines.write(reports.dense_timeline(reported), clustered=True)
-        self.outbox.queue(report_messages(reported))
+        self.outbox.queue(report_messages(reported), run)
         decision = [F.col("mark").alias("window_start"), "total", "should_alert", "should_send"]
         top = reports.top_rows(reported).select("server_id", *reports.TOP_COLUMNS, *decision)
-        return MonitorRun(appended, top, self.timelines.read_loads([timeline]))
-
-    def _open(self, run: int, store: HistoryStore) -> tuple[DataFrame, int]:
-        """The store's marks and the number of its latest append, as the first attempt at this run found them."""
-        prefix = f"run_{run}_after_"
-        saved = next((load for load in self._opening_marks.loads() if load.name.startswith(prefix)), None)
-        saved = saved or self._opening_marks.write(store.marks(), f"{prefix}{store.last_append()}")
-        return self._opening_marks.read_loads([saved]), int(saved.name.removeprefix(prefix))
+        return MonitorRun(appended, top, self.timelines.read_load(timeline))
 
 
-def _server_reports(events: DataFrame, servers: DataFrame, now: datetime) -> DataFrame:
-    """Each server's report and alert decision, with its window in local time."""
-    assembled = reports.assemble_reports(tally(events), ["server_id", "mark"])
+def _server_reports(events: DataFrame, servers: DataFrame, store: HistoryStore, now: datetime | None) -> DataFrame:
+    """Each server's report and settings, with its window in local time. Without ``now`` it ends at the new mark."""
+    due = events if now is None else events.where(F.col("event_time_utc") <= instant(now))
+    assembled = reports.assemble_reports(tally(due), ["server_id", "mark"])
+    if now is None:
+        assembled = assembled.join(store.marks().select("server_id", F.col("mark").alias("new_mark")), "server_id")
     offset = "utc_offset_minutes"
-    local_now = to_local_time(instant(now), offset)
+    local_now = to_local_time("new_mark" if now is None else instant(now), offset)
     local_times = {"window_start": to_local_time("mark", offset), "window_end": local_now, "run_at": local_now}
-    return reports.alert_decision(with_settings(assembled, servers, offset, *ALERT_SETTINGS).withColumns(local_times))
+    return with_settings(assembled, servers, offset, *ALERT_SETTINGS).withColumns(local_times)
 
 
 def ingest_and_report(
@@ -105,12 +111,20 @@ def ingest_and_report(
     now: datetime = datetime(2024, 4, 2, 16),
     strict: bool = False,
     case_sensitive: bool = True,
+    event_folder: str | None = None,
+    file_format: str | None = None,
+    threshold: int | None = None,
+    recipients: str | None = None,
+    mail_profile: str | None = None,
 ) -> DataFrame:
     """Ingest, report and queue alerts; returns each server's top ten since its previous mark, up to ``now`` (UTC).
 
-    The first run in a folder starts its store as a copy of the history table.
+    The first run in a folder starts its store as a copy of the history table. ``threshold``, ``recipients`` and
+    ``mail_profile`` override those of the server table.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "monitor")
+    inputs, folder = Inputs(spark, data_dir, output_dir), output_dir or scratch_folder(spark, "monitor")
     store = import_history(inputs.history, f"{folder}/history")
-    monitor = Monitor(spark, folder, strict, case_sensitive)
-    return monitor.run(inputs.path("trace_events"), store, inputs.rules, inputs.servers, now).top
+    monitor = Monitor(spark, folder, strict, case_sensitive, file_format)
+    overrides = {"threshold": threshold, "recipients": recipients, "mail_profile": mail_profile}
+    events = event_folder or inputs.path("trace_events")
+    return monitor.run(events, store, inputs.rules, inputs.servers, now, **overrides).top

@@ -13,6 +13,7 @@ from stallwatch.operators.servers import DEFAULT_MAIL_PROFILE, with_settings
 from stallwatch.operators.tallies import GROUP_KEYS, REPORT_GRAIN, WINDOW_KEYS, sum_tallies
 from stallwatch.operators.windows import tally_windows
 from stallwatch.scratch import materialize, scratch_folder
+from stallwatch.session import side_by_side
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import MESSAGE, Outbox
 from stallwatch.sources.tables import KeyedTable
@@ -52,11 +53,10 @@ class ReportDesk:
     """Answers report requests and keeps their ``decisions``, ``timelines`` and ``outbox`` under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.decisions = KeyedTable(spark, f"{path}/decisions", DECISIONS, ["request_id"])
-        self.timelines = KeyedTable(
-            spark, f"{path}/timelines", f"request_id bigint, {reports.TIMELINE_SCHEMA}", ["request_id", "hour"]
-        )
-        self.outbox = Outbox(spark, f"{path}/outbox", "request_id bigint")
+        self.decisions = KeyedTable(spark, f"{path}/requested/decisions", DECISIONS, ["request_id"])
+        timeline = f"request_id bigint, {reports.TIMELINE_SCHEMA}"
+        self.timelines = KeyedTable(spark, f"{path}/requested/timelines", timeline, ["request_id", "hour"])
+        self.outbox = Outbox(spark, f"{path}/requested/outbox", "request_id bigint")
 
     def answer(self, history: DataFrame, requests: DataFrame, servers: DataFrame) -> DataFrame:
         """Deliver the reports of all ``requests`` at once, and return their top-ten rows with each decision.
@@ -64,9 +64,12 @@ class ReportDesk:
         Answering a request again refreshes it but sends no second message.
         """
         answered = materialize(requested_reports(history, requests, servers))
-        self.decisions.upsert(answered)
-        self.timelines.upsert(reports.dense_timeline(answered))
-        self.outbox.queue(render.report_messages(answered))
+        side_by_side(
+            history.sparkSession,
+            lambda: self.decisions.write(answered),
+            lambda: self.timelines.write(reports.dense_timeline(answered)),
+            lambda: self.outbox.queue(render.report_messages(answered)),
+        )
         top = reports.top_rows(answered)
         return top.select("request_id", *reports.TOP_COLUMNS, "total", "should_alert", "should_send")
 
@@ -80,7 +83,7 @@ def _requested(spark: SparkSession, data_dir: str, *grain: str) -> tuple[DataFra
 
 def report_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every report request in full; returns the top-ten rows with each request's decision."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     desk = ReportDesk(spark, output_dir or scratch_folder(spark, "requested-reports"))
     return desk.answer(inputs.history, inputs.report_requests, inputs.servers)
 

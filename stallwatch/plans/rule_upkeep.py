@@ -5,50 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwatch import schemas
 from stallwatch.functions.patterns import contains_pattern
-from stallwatch.operators.ranking import number_rows
 from stallwatch.operators.rules import (
     RULE_FIELDS,
     compile_rules,
     flag_exceptions,
     in_rule_scope,
-    null_fields,
-    require_complete,
     rule_matches,
     suppress_exceptions,
 )
 from stallwatch.operators.shred import captured_events
 from stallwatch.scratch import scratch_folder
 from stallwatch.sources.inputs import Inputs
-from stallwatch.sources.tables import Table
-
-
-class RuleBook:
-    """The stored ``rules`` and the ``rejected`` drafts under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.rules = Table(spark, f"{path}/rules", f"{schemas.RULES}, draft_id bigint")
-        self.rejected = Table(spark, f"{path}/rejected", f"{schemas.RULE_DRAFTS}, null_fields array<string>")
-
-    def import_rules(self, rules: DataFrame) -> None:
-        """Take over an existing rule table with its ids. Repeating it adds nothing."""
-        require_complete(rules)
-        self.rules.write(rules.withColumn("draft_id", F.lit(None).cast("bigint")), name="import")
-
-    def load(self, drafts: DataFrame, strict: bool = False) -> None:
-        """Add the complete drafts that are not in yet, exactly as typed, with new ids in order of entry.
-
-        Drafts with a null field are rejected; with ``strict`` they fail the load before anything is written.
-        """
-        if strict:
-            require_complete(drafts, "draft_id")
-        incomplete = drafts.withColumn("null_fields", null_fields()).where(F.size("null_fields") > 0)
-        self.rejected.write(incomplete.join(self.rejected.read(), "draft_id", "left_anti"))
-        stored = self.rules.read()
-        last_id = stored.agg(F.max("id")).first()[0] or 0
-        accepted = drafts.dropna(subset=RULE_FIELDS).join(stored, "draft_id", "left_anti")
-        self.rules.write(number_rows(accepted, ["draft_id"], "id", last_id + 1))
+from stallwatch.sources.rule_book import RuleBook
 
 
 def rule_usage(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -105,7 +74,10 @@ def preview_drafts(drafts: DataFrame, rules: DataFrame, history: DataFrame) -> D
 def load_exception_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the valid drafts to a copy of the rule table, and return that table."""
+    """Add the valid drafts to a copy of the rule table, and return that table.
+
+    Later jobs with the same ``output_dir`` work under these rules.
+    """
     inputs = Inputs(spark, data_dir)
     book = RuleBook(spark, output_dir or scratch_folder(spark, "rules"))
     book.import_rules(inputs.rules)

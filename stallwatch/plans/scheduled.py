@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,21 @@ from pyspark.sql import functions as F
 from stallwatch.functions.clock import format_time, hour_label, instant
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators import reports
+from stallwatch.operators.joins import lookup
 from stallwatch.operators.render import report_messages
 from stallwatch.operators.servers import ALERT_SETTINGS, with_settings
-from stallwatch.operators.tallies import GROUP_KEYS, PERIOD_KEYS, assign_report_period, period_tallies, tally
+from stallwatch.operators.tallies import (
+    GROUP_KEYS,
+    PERIOD_KEYS,
+    REPORT_GRAIN,
+    assign_report_period,
+    period_tallies,
+    sum_tallies,
+    tally,
+)
 from stallwatch.operators.windows import in_window
 from stallwatch.scratch import materialize, scratch_folder
+from stallwatch.session import side_by_side
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
 from stallwatch.sources.tables import PartitionTable
@@ -23,20 +34,41 @@ REPORT_KEY = "server_id bigint, period_end timestamp_ntz"
 
 
 def whole_periods(
-    history: DataFrame, first_run: datetime, last_run: datetime, schedule: Schedule = WORKDAYS
+    history: DataFrame, first_run: datetime | None, last_run: datetime | None, schedule: Schedule = WORKDAYS
 ) -> DataFrame:
-    """All rows of the periods that end from ``first_run`` to ``last_run`` (local), to redo just their reports."""
+    """All rows of the periods that end from ``first_run`` to ``last_run`` (local), to redo just their reports.
+
+    Either end may be left open.
+    """
     period = schedule.period("event_time")
-    first, after_last = (schedule.period(instant(time)) for time in (first_run, last_run + timedelta(microseconds=1)))
     # No period is longer than a week, which bounds the dates to read.
-    recent = in_window(history, first_run - timedelta(weeks=1), last_run)
-    return recent.where((period >= first) & (period < after_last))
+    rows = in_window(history, first_run and first_run - timedelta(weeks=1), last_run)
+    if first_run:
+        rows = rows.where(period >= schedule.period(instant(first_run)))
+    return rows.where(period < schedule.running_after(instant(last_run))) if last_run else rows
+
+
+def summed_tallies(history: DataFrame, schedule: Schedule = WORKDAYS, grain: Sequence[str] = REPORT_GRAIN) -> DataFrame:
+    """History summed per server, period and ``grain``. The sums are kept, so that this is the only scan of it."""
+    return materialize(sum_tallies(period_tallies(history, schedule), [*PERIOD_KEYS, *grain]))
+
+
+def with_bounds(periods: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
+    """Add the local ``period_start`` and ``period_end``, also under the names by which a message knows them."""
+    bounded = periods.withColumns({"period_start": schedule.start("period"), "period_end": schedule.end("period")})
+    start, end = F.col("period_start"), F.col("period_end")
+    return bounded.withColumns({"window_start": start, "window_end": end, "run_at": end})
+
 
+def sending_reports(tallies: DataFrame, servers: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
+    """The total and the settings of each server and period whose report is to be sent."""
+    totals = with_settings(reports.total_timeouts(tallies, PERIOD_KEYS), servers, *ALERT_SETTINGS)
+    return with_bounds(reports.alert_decision(totals).where("should_send"), schedule)
 
-def period_reports(history: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
-    """One row per server and scheduled period with events: ``period_start``, ``period_end`` and the whole report."""
-    assembled = reports.assemble_reports(period_tallies(history, schedule), PERIOD_KEYS)
-    return assembled.withColumns({"period_start": schedule.start("period"), "period_end": schedule.end("period")})
+
+def scheduled_outbox(spark: SparkSession, path: str) -> Outbox:
+    """The outbox of an installation's scheduled alerts, whichever job queues them."""
+    return Outbox(spark, f"{path}/scheduled/outbox", REPORT_KEY)
 
 
 class ReportArchive:
@@ -45,8 +77,9 @@ class ReportArchive:
     def __init__(self, spark: SparkSession, path: str, schedule: Schedule = WORKDAYS) -> None:
         self._schedule = schedule
         period = f"{REPORT_KEY}, period_start timestamp_ntz, period string"
-        self.top = PartitionTable(spark, f"{path}/top", f"{period}, {reports.TOP_SCHEMA}", "period")
-        self.timelines = PartitionTable(spark, f"{path}/timelines", f"{period}, {reports.TIMELINE_SCHEMA}", "period")
+        top, timeline = f"{period}, {reports.TOP_SCHEMA}", f"{period}, {reports.TIMELINE_SCHEMA}"
+        self.top = PartitionTable(spark, f"{path}/scheduled/top", top, "period")
+        self.timelines = PartitionTable(spark, f"{path}/scheduled/timelines", timeline, "period")
 
     def backfill(self, history: DataFrame) -> None:
         """Write the reports of the periods in ``history``, which holds all their rows, as :func:`whole_periods` does.
@@ -55,20 +88,30 @@ class ReportArchive:
         """
         # A period's folder is named after its end, as in 2024-03-01T06.
         label = F.translate(F.substring(format_time("period_end"), 1, 13), " ", "T")
-        labelled = period_reports(history, self._schedule).withColumn("period", label)
+        assembled = reports.assemble_reports(summed_tallies(history, self._schedule), PERIOD_KEYS, ["top", "timeline"])
+        labelled = with_bounds(assembled, self._schedule).withColumn("period", label)
         # Reports are grouped by period while each is still one row.
         labelled = materialize(labelled.hint("rebalance", "period"))
-        self.timelines.write(reports.dense_timeline(labelled), clustered=True)
-        self.top.write(reports.top_rows(labelled), clustered=True)
+        side_by_side(
+            history.sparkSession,
+            lambda: self.timelines.write(reports.dense_timeline(labelled), clustered=True),
+            lambda: self.top.write(reports.top_rows(labelled), clustered=True),
+        )
 
 
-def scheduled_messages(history: DataFrame, servers: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
-    """The message of every scheduled report that its server's settings say to send."""
-    end = F.col("period_end")
-    dated = period_reports(history, schedule).withColumns(
-        {"window_start": F.col("period_start"), "window_end": end, "run_at": end}
-    )
-    return report_messages(reports.alert_decision(with_settings(dated, servers, *ALERT_SETTINGS)))
+def scheduled_messages(
+    history: DataFrame, servers: DataFrame, schedule: Schedule = WORKDAYS, outbox: Outbox | None = None
+) -> DataFrame:
+    """The message of every scheduled report that its server's settings say to send and that ``outbox`` lacks.
+
+    That is decided from the totals, so no other report is ranked.
+    """
+    tallies = summed_tallies(history, schedule)
+    sending = sending_reports(tallies, servers, schedule)
+    sending = materialize(outbox.unqueued(sending) if outbox else sending)
+    wanted = lookup(tallies, sending, PERIOD_KEYS, "left_semi")
+    assembled = reports.assemble_reports(wanted, PERIOD_KEYS, ["top", "timeline"])
+    return report_messages(assembled.join(sending, list(PERIOD_KEYS)))
 
 
 def events_behind_top_objects(history: DataFrame, schedule: Schedule = WORKDAYS) -> DataFrame:
@@ -78,18 +121,31 @@ def events_behind_top_objects(history: DataFrame, schedule: Schedule = WORKDAYS)
     return tagged.withColumns({"period_end": schedule.end("period"), "hour": hour_label(F.hour("event_time"))})
 
 
-def scheduled_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scheduled_report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_period: datetime | None = None,
+    last_period: datetime | None = None,
+) -> DataFrame:
     """Archive the report of every server and scheduled period; returns the top-ten rows."""
     archive = ReportArchive(spark, output_dir or scratch_folder(spark, "report-archive"))
-    archive.backfill(Inputs(spark, data_dir).history)
+    archive.backfill(whole_periods(Inputs(spark, data_dir, output_dir).history, first_period, last_period))
     return archive.top.read().select("server_id", "period_end", "pos", "period_start", *GROUP_KEYS, *reports.STATISTICS)
 
 
-def alert_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def alert_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_period: datetime | None = None,
+    last_period: datetime | None = None,
+) -> DataFrame:
     """Queue the HTML alert of every scheduled report above its server's threshold; returns the outbox."""
-    inputs = Inputs(spark, data_dir)
-    outbox = Outbox(spark, output_dir or scratch_folder(spark, "outbox"), REPORT_KEY)
-    outbox.queue(scheduled_messages(inputs.history, inputs.servers))
+    inputs = Inputs(spark, data_dir, output_dir)
+    outbox = scheduled_outbox(spark, output_dir or scratch_folder(spark, "alerts"))
+    history = whole_periods(inputs.history, first_period, last_period)
+    outbox.queue(scheduled_messages(history, inputs.servers, outbox=outbox))
     return outbox.read()
 
 

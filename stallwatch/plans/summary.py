@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import trimmed
-from stallwatch.operators.marks import high_water_mark
-from stallwatch.plans.ingest import pending_events
+from stallwatch.plans.ingest import import_history, ingest_into
 from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
@@ -43,14 +42,14 @@ class DailySummary:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = PartitionTable(spark, path, SUMMARY, "event_date")
 
-    def build(self, history: DataFrame) -> None:
+    def build(self, history: DataFrame, batch: str | None = None) -> None:
         """Start the summary from stored history, unless it has been started."""
-        if not self._table.loads():
-            self._table.write(summarize(history).withColumn("merged_timeouts", F.lit(0)))
+        if not self._table.last():
+            self._table.write(summarize(history).withColumn("merged_timeouts", F.lit(0)), batch)
 
     def merge(self, events: DataFrame, batch: str) -> None:
         """Add a batch of new events, rewriting only their dates. A ``batch`` name is merged once."""
-        if self._table.load_named(batch):
+        if self._table.named(batch):
             return
         fresh = materialize(summarize(events).withColumn("merged_timeouts", F.col("timeouts")))
         dates = fresh.agg(F.collect_set("event_date")).first()[0]
@@ -63,23 +62,30 @@ class DailySummary:
         self._table.write(merged, batch)
 
     def follow(self, store: HistoryStore) -> None:
-        """Merge the store's appends that the summary lacks. A summary that follows a store takes nothing else."""
-        merged = max((int(load.name.removeprefix("append_")) for load in self._table.loads()), default=0)
+        """Start from a store, or merge its appends since the last call. Such a summary takes nothing else."""
+        if not self._table.last():
+            self.build(store.read(), f"append_{store.last_append()}")
+        merged = int(self._table.name_of(self._table.last()).removeprefix("append_"))
         for number, events in store.appends(after=merged):
             self.merge(events, f"append_{number}")
 
     def read(self) -> DataFrame:
         """The whole summary. ``merged_timeouts`` counts what the latest batch brought."""
-        latest = max((load.number for load in self._table.loads()), default=0)
-        merged = F.when(F.col("load") == latest, F.col("merged_timeouts")).otherwise(0)
+        merged = F.when(F.col("load") == self._table.last(), F.col("merged_timeouts")).otherwise(0)
         return self._table.read_with_load().withColumn("merged_timeouts", merged).drop("load")
 
 
-def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise history, merge in the events of the next ingest, and return the summary."""
-    inputs = Inputs(spark, data_dir)
-    summary = DailySummary(spark, scratch_folder(spark, "daily-summary"))
-    summary.build(inputs.history)
-    batch = pending_events(inputs.records, inputs.rules, inputs.servers, high_water_mark(inputs.history))
-    summary.merge(batch, "next_ingest")
+def daily_summary_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest: bool = True
+) -> DataFrame:
+    """Summarise history, merge in the events of the next ingest, and return the summary.
+
+    Turn ``ingest`` off where another job feeds the store. The summary then only catches up with that job.
+    """
+    inputs, folder = Inputs(spark, data_dir, output_dir), output_dir or scratch_folder(spark, "daily-summary")
+    store, summary = import_history(inputs.history, f"{folder}/history"), DailySummary(spark, f"{folder}/daily_summary")
+    summary.follow(store)
+    if ingest:
+        ingest_into(folder, inputs)
+        summary.follow(store)
     return summary.read()

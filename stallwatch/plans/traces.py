@@ -51,7 +51,7 @@ def quarantine_broken_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Set aside the trace records that cannot be read, with the reason, and return the quarantine."""
-    quarantine = Quarantine(spark, output_dir or scratch_folder(spark, "quarantine"), strict)
+    quarantine = Quarantine(spark, f"{output_dir or scratch_folder(spark, 'broken-events')}/quarantine", strict)
     quarantine.add(decode(Inputs(spark, data_dir).records))
     return quarantine.read()
 

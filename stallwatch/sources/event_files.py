@@ -5,45 +5,52 @@
 ``lines``
     Text with one document per line.
 ``xml``
-    Many documents under one root element, each on any number of lines.
+    Many documents, each on any number of lines, with or without an element around them all. A task reads such a file
+    in one piece, which suits files that roll over at some tens of megabytes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.functions.basics import let
 from stallwatch.functions.clock import from_micros
-from stallwatch.operators.documents import XML_OPTIONS, parse_document, parse_event_xml, render_document
+from stallwatch.operators.documents import parse_document, quotes_a_document, render_document, split_documents
 from stallwatch.operators.layout import small_frame
-from stallwatch.operators.shred import decode, extract_fields
+from stallwatch.operators.shred import decode
+from stallwatch.sources.files import GLOB_CHARACTER, is_file
+from stallwatch.sources.tables import Table
 
 FORMATS = ("parquet", "lines", "xml")
 CAPTURE_FILES = f"{schemas.CAPTURE_FILE_PREFIX}*"
 
+# A file in the ``xml`` format rolls over after this many documents, about 20 MB.
+ROLLOVER_DOCUMENTS = 15_000
+
+_LISTING = "path string, bytes bigint, modified timestamp"
+
 
 def _check(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown event file format {file_format!r}; expected one of {', '.join(FORMATS)}.")
 
 
-def _scan(spark: SparkSession, folder: str, pattern: str, file_format: str) -> DataFrame:
-    """The matching files' rows with their ``event_data``; those of the ``xml`` format come parsed as ``document``."""
+def _scan(reader: DataFrameReader, paths: Sequence[str], file_format: str) -> DataFrame:
+    """One row per document, with its ``event_data`` and the name and time of its file."""
     _check(file_format)
-    reader = spark.read.option("pathGlobFilter", pattern)
     if file_format == "parquet":
-        files = reader.schema("event_name string, event_data string").parquet(folder)
-    elif file_format == "lines":
-        files = reader.schema("event_data string").text(folder).where(F.col("event_data") != "")
+        files = reader.schema("event_name string, event_data string").parquet(*paths)
     else:
-        reader = reader.options(**XML_OPTIONS, rowTag="event", columnNameOfCorruptRecord="event_data")
-        files = reader.schema(f"{schemas.EVENT_DOCUMENT}, event_data string").format("xml").load(folder)
-        document = F.when(F.col("event_data").isNull(), F.struct("_name", "_timestamp", "data", "action"))
-        files = files.withColumn("document", document)
+        files = reader.schema("event_data string").text(list(paths), wholetext=file_format == "xml")
     written_at = from_micros(F.unix_micros("_metadata.file_modification_time"))
-    return files.withColumns({"file_name": F.col("_metadata.file_name"), "written_at": written_at})
+    files = files.withColumns({"file_name": F.col("_metadata.file_name"), "written_at": written_at})
+    if file_format == "xml":
+        return files.withColumn("event_data", F.explode(split_documents("event_data")))
+    return files.where(F.col("event_data") != "") if file_format == "lines" else files
 
 
 def read_event_files(
@@ -51,45 +58,84 @@ def read_event_files(
 ) -> DataFrame:
     """One row of typed fields per document in the files whose names match ``pattern``; no other file is opened.
 
-    A broken document has a ``reason``. ``event_data`` is the document's text, which the ``xml`` format keeps only
-    if it is not well-formed.
+    A broken document has a ``reason``, and costs no other document even if it is cut off.
     """
-    files = _scan(spark, folder, pattern, file_format)
-    events = extract_fields(files) if file_format == "xml" else decode(files)
+    events = decode(_scan(spark.read.option("pathGlobFilter", pattern), [folder], file_format))
     fields = ["event_time_utc", "result_code", *schemas.EVENT_FIELDS]
     return events.select("file_name", "event_name", *fields, "reason", "event_data")
 
 
-def read_trace_records(spark: SparkSession, folder: str, file_format: str | None = None) -> DataFrame:
-    """The input of a batch ingest: a table of trace records, or the capture's files exported in ``file_format``.
+class EventFolder:
+    """The input of a batch ingest as it stands now, set against the files that the last finished run consumed.
 
-    Exported files lie in one subfolder per server, such as ``server_id=7``. A record's id is a hash of its server,
-    file and text, and it counts as written when its file last changed.
+    The folder is a table of trace records or, with a ``file_format``, the capture's exported files in one subfolder per
+    server, such as ``server_id=7``. An exported record's id is a hash of its server, file and text, and it counts as
+    written when its file last changed. Files are told apart by path, size and time of change, which are kept in a
+    table at ``ledger``.
     """
-    if file_format is None:
-        return spark.read.schema(schemas.TRACE_RECORDS).parquet(folder)
-    files = _scan(spark, folder, CAPTURE_FILES, file_format)
-    if "server_id" not in files.columns:
-        if not files.isEmpty():
-            raise ValueError(f"Expected the event files of {folder} in subfolders named server_id=<number>.")
-        return small_frame(spark, schemas.TRACE_RECORDS)
-    if file_format == "xml":
-        files = files.withColumn("event_data", F.coalesce("event_data", render_document("document"))).drop("document")
-    files = files.withColumn("server_id", F.col("server_id").cast("bigint"))
-    return files.withColumn("record_id", F.xxhash64("server_id", "file_name", "event_data"))
-
 
-def write_event_files(records: DataFrame, folder: str, name_prefix: str, file_format: str = "parquet") -> None:
-    """Export well-formed records as new files in ``folder`` whose names start with ``name_prefix``."""
+    def __init__(self, spark: SparkSession, folder: str, ledger: str, file_format: str | None = None) -> None:
+        self._spark, self._folder, self._format = spark, folder, file_format
+        self._ledger = Table(spark, ledger, _LISTING)
+        # Without its content column, this source opens no file.
+        listed = spark.read.load(folder, "binaryFile", pathGlobFilter=CAPTURE_FILES if file_format else "*")
+        self._listing = listed.select("path", "_metadata.file_size", "_metadata.file_modification_time")
+        self._listing = self._listing.toDF(*self._ledger.schema.names)
+        self._consumed = self._ledger.read_load(self._ledger.last())
+
+    def new_records(self) -> DataFrame:
+        """The trace records of the files that are new or have changed."""
+        return self._records(self._listing.join(self._consumed, self._listing.columns, "left_anti"))
+
+    def all_records(self) -> DataFrame:
+        """The trace records of all files."""
+        return self._records(self._listing)
+
+    def has_only_grown(self) -> bool:
+        """Whether every consumed file is still there, unchanged."""
+        return self._consumed.join(self._listing, self._listing.columns, "left_anti").isEmpty()
+
+    def mark_consumed(self, position: int = 0) -> None:
+        """Record that a run has finished with all these files, and how far that took it."""
+        draft = self._ledger.draft()
+        self._listing.write.parquet(draft)
+        self._ledger.commit(draft, position)
+
+    def position(self) -> int:
+        """The position that the last finished run recorded, or 0."""
+        return int(self._ledger.name_of(self._ledger.last()) or 0)
+
+    def _records(self, listing: DataFrame) -> DataFrame:
+        """Collects one path per file, as planning any scan of them does."""
+        paths = [GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in listing.select("path").collect()]
+        if not paths:
+            return small_frame(self._spark, schemas.TRACE_RECORDS)
+        reader = self._spark.read.options(**{} if is_file(self._spark, self._folder) else {"basePath": self._folder})
+        if self._format is None:
+            return reader.schema(schemas.TRACE_RECORDS).parquet(*paths)
+        files = _scan(reader, paths, self._format)
+        if "server_id" not in files.columns:
+            raise ValueError(f"Expected the event files of {self._folder} in subfolders named server_id=<number>.")
+        files = files.withColumn("server_id", F.col("server_id").cast("bigint"))
+        return files.withColumn("record_id", F.xxhash64("server_id", "file_name", "event_data"))
+
+
+def write_event_files(
+    records: DataFrame, folder: str, name_prefix: str, file_format: str = "parquet", by_server: bool = False
+) -> None:
+    """Export records as new files whose names start with ``name_prefix``, optionally in one subfolder per server.
+
+    In the text formats, a well-formed document whose line breaks would mislead the reader is written on one line, with
+    all its values preserved. Any other text is written as it is, and a record without text is left out.
+    """
     _check(file_format)
+    folders, xml = ["server_id"] if by_server else [], F.col("event_data")
     if file_format == "parquet":
-        writer = records.select("event_name", "event_data").write.format("parquet")
-    elif file_format == "lines":
-        xml = F.col("event_data")
-        has_breaks = xml.contains("\n") | xml.contains("\r")
-        line = F.when(has_breaks, let(parse_document(xml), render_document)).otherwise(xml)
-        writer = records.select(line.alias("event_data")).write.format("text")
+        writer = records.select(*folders, "event_name", xml).write.format("parquet")
     else:
-        documents = parse_event_xml(records).select("document.*")
-        writer = documents.write.format("xml").options(rootTag="events", rowTag="event")
-    writer.option("mapreduce.output.basename", name_prefix).mode("append").save(folder)
+        misleading = xml.contains("\n") | xml.contains("\r") if file_format == "lines" else quotes_a_document(xml)
+        on_one_line = let(parse_document(xml), lambda document: F.when(document.isNotNull(), render_document(document)))
+        text = F.coalesce(F.when(misleading, on_one_line), xml).alias("event_data")
+        writer = records.where(xml.isNotNull()).select(*folders, text).write.format("text")
+        writer = writer.option("maxRecordsPerFile", ROLLOVER_DOCUMENTS if file_format == "xml" else 0)
+    writer.option("mapreduce.output.basename", name_prefix).partitionBy(folders).mode("append").save(folder)

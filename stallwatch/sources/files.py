@@ -7,13 +7,22 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The characters by which Spark would read a path as a pattern.
+GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     file_system, location = locate(spark, path)
@@ -22,7 +31,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder is absent."""
-    if re.search(r"[*?\[\]{}\\]", folder):
-        raise ValueError(f"Spark would read this folder name as a pattern: {folder}")
     file_system, location = locate(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a ``finished`` folder its final ``path``, which must be free."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, finished)[1], location):
+        raise OSError(f"Could not publish {path}. Is another job writing to the same table?")

@@ -9,69 +9,111 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
+from stallwatch.functions.clock import instant
 from stallwatch.operators.marks import MARKS, high_water_mark, merge_marks
-from stallwatch.operators.ranking import number_rows
+from stallwatch.operators.ranking import number_placed
+from stallwatch.operators.servers import with_local_time
 from stallwatch.operators.windows import in_window
+from stallwatch.sources.files import find
 from stallwatch.sources.tables import Table
 
 
 class HistoryStore:
-    """Timeouts organised by ``event_date``, the date of their local time. Stored rows never change."""
+    """Timeouts organised by ``event_date``, the date of their local time. Stored rows never change.
+
+    Rows are *live* until :meth:`archive` moves them. Each archiving is one load that holds both the rows it archived
+    and, merged, those that stayed live, so a stop cannot leave a row in both places or in neither.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.HISTORY) -> None:
-        self._events = Table(spark, f"{path}/events", f"{schema}, event_date date", partition_by="event_date")
+        dated = f"{schema}, event_date date"
+        self._events = Table(spark, f"{path}/events", dated, "event_date")
+        self._archivings = Table(spark, f"{path}/archivings", f"{dated}, tier string", "tier", "event_date")
         self._marks = Table(spark, f"{path}/marks", MARKS)
 
-    def read(self, after: int = 0) -> DataFrame:
-        """All stored rows, or only those of the appends ``after`` a number. An absent store is an empty table."""
-        return self._events.read_loads(self._events.loads(after))
+    def read(self) -> DataFrame:
+        """All stored rows, live and archived. An absent store is an empty table."""
+        return self.read_live().unionByName(self.read_archived()) if self._archivings.last() else self._events.read()
 
-    def last_append(self) -> int:
-        """The number of the latest append, or 0."""
-        return max((load.number for load in self._events.loads()), default=0)
+    def read_live(self) -> DataFrame:
+        """The rows that have not been archived."""
+        merged = self._archivings.read_load(self._archivings.last()).where(F.col("tier") == "live").drop("tier")
+        return merged.unionByName(self.read_appended(after=self._last_merged()))
+
+    def read_archived(self) -> DataFrame:
+        """The rows that have been archived."""
+        return self._archivings.read().where(F.col("tier") == "archive").drop("tier")
+
+    def read_appended(self, after: int) -> DataFrame:
+        """The rows of the appends ``after`` a number."""
+        return self._events.read_loads(after).drop("load")
 
     def read_window(self, start: datetime, end: datetime, time: str = "event_time") -> DataFrame:
         """The rows with ``start < time <= end``. Files of other dates stay unread."""
         return in_window(self.read(), start, end, time)
 
-    def append(self, rows: DataFrame, name: str = "") -> DataFrame:
+    def last_append(self) -> int:
+        """The number of the latest append, or 0."""
+        return self._events.last()
+
+    def appends(self, after: int = 0) -> Iterator[tuple[int, DataFrame]]:
+        """The number and the rows of each append after the one numbered ``after``, oldest first."""
+        return ((number, self._events.read_load(number)) for number in range(after + 1, self.last_append() + 1))
+
+    def append(self, rows: DataFrame, name: str | int | None = None) -> DataFrame:
         """Store rows that have their ids already, and return them as stored.
 
         Nothing is deduplicated, but a second append under the same ``name`` is skipped.
         """
-        return self._write(rows, name, clustered=False)
-
-    def append_new(self, events: DataFrame, name: str = "") -> DataFrame:
-        """Like :meth:`append`, giving the events ids that continue from the stored ones, in time order."""
-        numbered = number_rows(events, ["event_time", "server_id", "record_id"], "id", self.last_id() + 1)
-        return self._write(numbered, name, clustered=True)
+        dated = rows.withColumn("event_date", F.col("event_time").cast("date"))
+        return self._events.read_load(self._events.write(dated, name))
 
-    def appends(self, after: int = 0) -> Iterator[tuple[int, DataFrame]]:
-        """The number and the rows of each append after the one numbered ``after``, oldest first."""
-        return ((load.number, self._events.read_loads([load])) for load in self._events.loads(after))
+    def append_new(self, placed: DataFrame, servers: DataFrame, name: str | int | None = None) -> DataFrame:
+        """Like :meth:`append`, giving materialized events their local time and ids that continue from the stored ones.
 
-    def has(self, name: str) -> bool:
-        """Whether the append of that name has finished."""
-        return self._events.load_named(name) is not None
+        Only the events that ``place_rows`` gave a place are stored. If there are none, no append is made.
+        """
+        numbered, count = number_placed(placed, "id", self.last_id() + 1)
+        return self.append(with_local_time(numbered, servers), name) if count else self._events.read_load(0)
 
-    def marks(self) -> DataFrame:
-        """Each server's ``mark``, ``last_id`` and ``stored_rows``.
+    def marks(self, through: int | None = None) -> DataFrame:
+        """Each server's ``mark``, ``last_id`` and ``stored_rows``, now or as they were ``through`` an earlier append.
 
         The answer is saved beside the events, so each call scans only the appends since the last one.
         """
-        saved = self._marks.loads()[-1:]
-        fresh = self._events.loads(int(saved[0].name) if saved else 0)
-        if fresh:
-            marks = high_water_mark(self._events.read_loads(fresh))
-            if saved:
-                marks = merge_marks(self._marks.read_loads(saved), marks)
-            saved = [self._marks.write(marks, name=str(fresh[-1].number))]
-        return self._marks.read_loads(saved)
+        through = self.last_append() if through is None else through
+        saved = latest = self._marks.last()
+        while (covered := int(self._marks.name_of(saved) or 0)) > through:
+            saved -= 1
+        marks = self._marks.read_load(saved)
+        if covered == through:
+            return marks
+        fresh = high_water_mark(self._events.read_loads(covered, through))
+        marks = merge_marks(marks, fresh) if saved else fresh
+        return self._marks.read_load(self._marks.write(marks, through)) if saved == latest else marks
 
     def last_id(self) -> int:
-        """The greatest stored id, or 0."""
-        return self.marks().agg(F.max("last_id")).first()[0] or 0
+        """The greatest id ever stored, or 0."""
+        return self.marks().agg(F.max("last_id")).first()[0] or 0 if self.last_append() else 0
 
-    def _write(self, rows: DataFrame, name: str, clustered: bool) -> DataFrame:
-        dated = rows.withColumn("event_date", F.col("event_time").cast("date"))
-        return self._events.read_loads([self._events.write(dated, name, clustered)])
+    def archive(self, cutoff: datetime) -> None:
+        """Archive the live rows whose local time is before ``cutoff``, and merge the others into a few files per date.
+
+        Rows without a time stay live. The marks are saved first, so no ingest has to read archived rows.
+        """
+        self.marks()
+        tier = F.when(F.col("event_time") < instant(cutoff), "archive").otherwise("live")
+        live = self.read_live().withColumn("tier", tier)
+        if self.last_append() > self._last_merged() or not live.where(F.col("tier") == "archive").isEmpty():
+            self._archivings.write(live, f"{self._archivings.last() + 1}_through_{self.last_append()}")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows an archiving has rewritten. The store never removes them; a retention job may."""
+        spark = self._events.spark
+        appends = (find(spark, self._events.folder(n + 1), "event_date=*") for n in range(self._last_merged()))
+        merges = (find(spark, self._archivings.folder(n), "tier=live") for n in range(1, self._archivings.last()))
+        return [folder for folders in (*appends, *merges) for folder in folders]
+
+    def _last_merged(self) -> int:
+        """The number of the latest append that an archiving has taken in."""
+        return int(self._archivings.name_of(self._archivings.last()).rpartition("_")[2] or 0)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch import schemas
 from stallwatch.operators.layout import spread
+from stallwatch.operators.marks import high_water_mark
 from stallwatch.sources.files import is_file
+from stallwatch.sources.history import HistoryStore
+from stallwatch.sources.rule_book import RuleBook
+
+# The session setting that names the installation whose history and rules all queries read.
+INSTALLATION_SETTING = "spark.stallwatch.installation"
 
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
 BATCH_BYTES = 256 * 2**30
@@ -30,10 +36,15 @@ def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int =
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, read with its declared schema."""
+    """A folder that holds each input table as ``<name>.parquet``, read with its declared schema.
+
+    An ``installation`` is the folder in which the jobs keep their tables; the session may name one too. Once it has a
+    history store or a rule book, these take the place of the folder's history and rules.
+    """
 
     spark: SparkSession
     folder: str
+    installation: str | None = None
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -42,6 +53,13 @@ class Inputs:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _installation(self) -> str | None:
+        return self.installation or self.spark.conf.get(INSTALLATION_SETTING, None)
+
+    def _store(self) -> HistoryStore | None:
+        store = (path := self._installation()) and HistoryStore(self.spark, f"{path}/history")
+        return store if store and store.last_append() else None
+
     @property
     def completions(self) -> DataFrame:
         """The feed of all finished requests. A request may be delivered more than once."""
@@ -65,11 +83,18 @@ class Inputs:
     @property
     def history(self) -> DataFrame:
         """The timeouts stored by earlier runs."""
-        return self._read("timeout_history", schemas.HISTORY)
+        return store.read() if (store := self._store()) else self._read("timeout_history", schemas.HISTORY)
+
+    @property
+    def marks(self) -> DataFrame:
+        """How far each server's :attr:`history` has got. A store knows that without being read."""
+        return store.marks() if (store := self._store()) else high_water_mark(self.history)
 
     @property
     def rules(self) -> DataFrame:
         """The exception rules: timeouts to ignore."""
+        if (path := self._installation()) and (stored := RuleBook(self.spark, path).rules).last():
+            return stored.read().drop("draft_id")
         return self._read("exception_rules", schemas.RULES)
 
     @property

@@ -16,18 +16,26 @@ MESSAGE = """
 class Outbox:
     """At most one message per report. ``key`` declares the columns that identify a report."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str, message: str = MESSAGE) -> None:
         self._key = StructType.fromDDL(key).names
-        self._table = Table(spark, path, f"{key}, {MESSAGE}")
+        self._table = Table(spark, path, f"{key}, {message}")
 
-    def queue(self, messages: DataFrame) -> None:
-        """Append, all or nothing, the messages whose reports have none yet."""
-        self._table.write(messages.join(self.read().select(*self._key), self._key, "left_anti"))
+    def unqueued(self, reports: DataFrame) -> DataFrame:
+        """The reports that have no message yet."""
+        return reports.join(self.read().select(*self._key), self._key, "left_anti")
+
+    def queue(self, messages: DataFrame, batch: int | None = None) -> None:
+        """Append, all or nothing, the messages whose reports have none yet.
+
+        A caller who knows that all are new gives the number of its ``batch``. That batch is then appended once, and the
+        outbox is not read.
+        """
+        self._table.write(self.unqueued(messages) if batch is None else messages, batch)
 
     def deliveries(self) -> int:
-        """How many calls of :meth:`queue` have finished, including those without messages."""
-        return len(self._table.loads())
+        """How many appends have finished, including those without messages."""
+        return self._table.last()
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The queued messages. A relay picks up new ones by the range of :meth:`deliveries` since its last visit."""
-        return self._table.read_loads(self._table.loads()[after:through])
+        return self._table.read_loads(after, through).drop("load")

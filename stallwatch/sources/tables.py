@@ -1,9 +1,8 @@
 """Parquet tables that a job can write again after a failure.
 
-Every write is a *load*: an ordinary Parquet write into a new folder,
-``<table>/load=<number>-<name>-<attempt>/``. Readers take only folders with Spark's ``_SUCCESS``
-marker, so a load appears whole or not at all, and no file is ever overwritten or removed. A table has
-one writer at a time.
+Every write is a *load*: Spark writes it to a hidden folder, which is then renamed to ``<table>/load=<number>``. A load
+therefore appears whole or not at all, and any Parquet reader can open the table. No file is ever overwritten or
+removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,79 +17,104 @@ from pyspark.sql.types import StructType
 
 from stallwatch.operators.layout import small_frame
 from stallwatch.operators.ranking import top_n
-from stallwatch.sources.files import find
+from stallwatch.sources import files
 
-_LOAD_MARKER = re.compile(r"(.*/load=(\d+)-(\w*)-\w+)/_SUCCESS")
 
+class Loads:
+    """Folders numbered from 1 without gaps, so that the latest is found without listing them."""
 
-@dataclass(frozen=True, order=True)
-class Load:
-    """One finished write."""
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        if files.GLOB_CHARACTER.search(path):
+            raise ValueError(f"Spark would read this folder name as a pattern: {path}")
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._seen = 0
+
+    def folder(self, number: int) -> str:
+        """Where a load lies."""
+        return f"{self.path}/load={number}"
+
+    def last(self) -> int:
+        """The number of the latest load, or 0, by a doubling search from the latest one seen."""
+        step = 1
+        while step:
+            found = files.exists(self.spark, self.folder(self._seen + step))
+            self._seen, step = (self._seen + step, 2 * step) if found else (self._seen, step // 2)
+        return self._seen
+
+    def name_of(self, number: int) -> str:
+        """The name under which a load was written, or the empty string."""
+        return "".join(marker.rpartition("-")[2] for marker in files.find(self.spark, self.folder(number), "_name-*"))
+
+    def named(self, name: str | int) -> int:
+        """The number of the load of that name, or 0. A stream's batch number can only be that of the latest load."""
+        if not re.fullmatch(r"\w+", str(name), re.ASCII):
+            raise ValueError(f"A load name holds only letters, digits and underscores: {name!r}")
+        searched = self.last() if isinstance(name, int) else "*"
+        markers = files.find(self.spark, self.path, f"load={searched}/_name-{name}")
+        return _load_number(markers[0]) if markers else 0
 
-    number: int
-    name: str
-    folder: str
+    def draft(self) -> str:
+        """A new path to write to, which readers of the table skip."""
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
 
+    def commit(self, draft: str, name: str | int | None = None) -> int:
+        """Make a written folder the next load, and return its number."""
+        if name is not None:
+            files.touch(self.spark, f"{draft}/_name-{name}")
+        files.publish(self.spark, draft, self.folder(self.last() + 1))
+        self._seen += 1
+        return self._seen
 
-class Table:
-    """An append-only table, optionally organised by one column. While absent it reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = partition_by
+def _load_number(child: str) -> int:
+    return int(child.split("/")[-2].removeprefix("load="))
+
 
-    def loads(self, after: int = 0) -> list[Load]:
-        """The finished loads, or only those ``after`` a number, oldest first."""
-        markers = (_LOAD_MARKER.fullmatch(path) for path in find(self.spark, self.path, "load=*/_SUCCESS"))
-        loads = (Load(int(marker[2]), marker[3], marker[1]) for marker in markers if marker)
-        return sorted(load for load in loads if load.number > after)
+class Table(Loads):
+    """An append-only table, optionally organised by some columns. While absent it reads as empty."""
 
-    def load_named(self, name: str) -> Load | None:
-        """The finished load of that name, if any."""
-        return next((load for load in self.loads() if load.name == name), None)
+    def __init__(self, spark: SparkSession, path: str, schema: str, *partition_by: str) -> None:
+        super().__init__(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self.partition_by = partition_by
 
-    def write(self, rows: DataFrame, name: str = "", clustered: bool = False) -> Load:
-        """Add ``rows`` as one load. A load with a ``name`` is written once: repeating it does nothing.
+    def write(self, rows: DataFrame, name: str | int | None = None, clustered: bool = False) -> int:
+        """Add ``rows`` as one load and return its number. Repeating a ``name`` writes nothing.
 
-        Rows are regrouped by the partition column into files of even size, unless the caller has
-        ``clustered`` them already.
+        Rows are regrouped by the partition columns into files of even size, unless the caller has ``clustered`` them.
         """
-        if not re.fullmatch(r"\w*", name, re.ASCII):
-            raise ValueError(f"A load name holds only letters, digits and underscores: {name!r}")
-        loads = self.loads()
-        for load in loads:
-            if name and load.name == name:
-                return load
-        number = loads[-1].number + 1 if loads else 1
-        load = Load(number, name, f"{self.path}/load={number:010d}-{name}-{uuid.uuid4().hex[:12]}")
-        rows = rows.to(self.schema)
+        if name is not None and (number := self.named(name)):
+            return number
+        rows, draft = rows.to(self.schema), self.draft()
         if self.partition_by and not clustered:
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(load.folder, partitionBy=self.partition_by)
-        return load
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.parquet(draft, partitionBy=list(self.partition_by))
+        return self.commit(draft, name)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.read_loads(self.loads())
+        return self.read_loads().drop("load")
+
+    def read_load(self, number: int) -> DataFrame:
+        """The rows that one load wrote; none for 0."""
+        return self.scan([self.folder(number)] if number else []).drop("load")
 
-    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
-        """The rows that some loads wrote."""
-        return self._scan([load.folder for load in loads]).drop("load")
+    def read_loads(self, after: int = 0, through: int | None = None) -> DataFrame:
+        """The rows that a range of loads wrote, with the number of their ``load``."""
+        numbers = range(after + 1, (self.last() if through is None else through) + 1)
+        return self.scan([self.path] if numbers and not after and through is None else list(map(self.folder, numbers)))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in ``folders`` with a ``load`` column that sorts from old to new."""
-        schema = StructType(list(self.schema)).add("load", "string")
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with the number of their ``load``."""
+        schema = StructType(list(self.schema)).add("load", "long")
         if not folders:
             return small_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
 
 class PartitionTable(Table):
-    """A table in which a load replaces the partitions that it has rows for, and no others."""
+    """A table with one partition column, in which a load replaces the partitions that it has rows for."""
 
     def read(self) -> DataFrame:
         """Each partition as the newest load that wrote it left it."""
@@ -99,50 +122,22 @@ class PartitionTable(Table):
 
     def read_with_load(self) -> DataFrame:
         """Like :meth:`read`, with the number of the ``load`` that wrote each row."""
-        finished = {load.folder for load in self.loads()}
-        newest = {}
-        for path in sorted(find(self.spark, self.path, f"load=*/{self.partition_by}=*")):
-            folder, partition = path.rsplit("/", 1)
-            if folder in finished:
-                newest[partition] = path
-        return self._scan(list(newest.values())).withColumn("load", F.substring_index("load", "-", 1).cast("bigint"))
+        written = sorted(files.find(self.spark, self.path, f"load=*/{self.partition_by[0]}=*"), key=_load_number)
+        return self.scan(list({path.rpartition("/")[2]: path for path in written}.values()))
 
 
 class KeyedTable(Table):
-    """A table in which a row replaces the earlier row with the same key, so a load holds only changes.
-
-    Every ``snapshot_every`` loads the current rows are written out whole. Readers start from the newest
-    snapshot, which keeps reading cheap for a stream that runs for months.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        snapshot_every: int = 500,
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by)
-        self.key = key
-        self.snapshot_every = snapshot_every
+    """A table in which a row replaces the earlier row with the same key. A load has at most one row per key."""
 
-    def upsert(self, rows: DataFrame, name: str = "") -> None:
-        """Insert or replace ``rows``, at most one per key. Repeating a ``name`` does nothing."""
-        load = self.write(rows, name)
-        if len(self._live_loads()) > self.snapshot_every:
-            self.write(self.read(), f"snapshot_{load.number}")
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self.key = key
 
     def read(self) -> DataFrame:
         """The newest row of each key. Filters on key columns reach the files."""
-        loads = self._live_loads()
-        versions = self._scan([load.folder for load in loads])
-        if len(loads) > 1:
-            versions = top_n(versions, self.key, [F.desc("load")], 1, "_age")
-        return versions.drop("load", "_age")
-
-    def _live_loads(self) -> list[Load]:
-        loads = self.loads()
-        snapshots = [index for index, load in enumerate(loads) if load.name.startswith("snapshot_")]
-        return loads[max(snapshots, default=0) :]
+        return newest(self.read_loads(), self.key) if self.last() > 1 else super().read()
+
+
+def newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows with each key, the one with the greatest ``load``."""
+    return top_n(versions, key, [F.desc("load")], 1, "_age").drop("load", "_age")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,8 +71,9 @@ def capture_stream(completions: DataFrame, landing: str, checkpoint: str, contin
 
 def _land(inputs: Inputs, folder: str, continuous: bool = False) -> str:
     """Capture all that the feed has delivered, and return the folder of the event files."""
-    capture_stream(inputs.completion_stream, f"{folder}/events", f"{folder}/checkpoint", continuous).awaitTermination()
-    return f"{folder}/events"
+    landing = f"{folder}/capture/events"
+    capture_stream(inputs.completion_stream, landing, f"{folder}/capture/checkpoint", continuous).awaitTermination()
+    return landing
 
 
 def capture_timeouts_stream(
@@ -87,13 +86,11 @@ def capture_timeouts_stream(
     return landed.select(event_id, "server_id", "event_name", "event_time_utc", "event_data")
 
 
-def capture_and_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = datetime(2024, 4, 9, 16)
-) -> DataFrame:
+def capture_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole path of a fresh installation: capture the feed, ingest the landed files, report and alert.
 
-    Returns each server's top ten up to ``now`` (UTC).
+    Returns each server's top ten of all that the call stored.
     """
-    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "installation")
+    inputs, folder = Inputs(spark, data_dir, output_dir), output_dir or scratch_folder(spark, "installation")
     store = HistoryStore(spark, f"{folder}/history")
-    return Monitor(spark, folder).run(_land(inputs, folder), store, inputs.rules, inputs.servers, now).top
+    return Monitor(spark, folder).run(_land(inputs, folder), store, inputs.rules, inputs.servers).top

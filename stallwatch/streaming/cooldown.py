@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import floor_to
-from stallwatch.functions.clock import DAY, from_micros, to_micros
+from stallwatch.functions.clock import from_micros, to_micros
 from stallwatch.operators.cooldown import COOLDOWN, raise_notices
 from stallwatch.operators.feed import distinct_requests
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.shred import filter_timeouts
 from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.inputs import Inputs
-from stallwatch.sources.tables import KeyedTable, Table
+from stallwatch.streaming.days import DayTable, day_of
 from stallwatch.streaming.jobs import StreamJob
 
-TIMEOUTS = "event_id bigint, server_id bigint, at bigint, day bigint"
+TIMEOUTS = "event_id bigint, server_id bigint, at bigint"
 
 _NOTICE = ["server_id", "at", "event_id"]
 
@@ -28,36 +27,36 @@ class CooldownNotices(StreamJob):
     the notice in force at its earliest timeout, and writes the differences. A withdrawn notice has null ``muted``.
     """
 
+    name = "cooldown"
+
     def __init__(self, spark: SparkSession, path: str, cooldown: int = COOLDOWN) -> None:
         super().__init__(spark, path)
         self._cooldown = cooldown
-        self.timeouts = Table(spark, f"{path}/timeouts", TIMEOUTS, "day")
-        self.notices = KeyedTable(spark, f"{path}/notices", f"{TIMEOUTS}, muted bigint", ["day", *_NOTICE], "day")
+        self.timeouts = DayTable(spark, f"{self.path}/timeouts", TIMEOUTS, _NOTICE, day_of("at"))
+        self.notices = DayTable(spark, f"{self.path}/notices", f"{TIMEOUTS}, muted bigint", _NOTICE, day_of("at"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         timeouts = filter_timeouts(stream).dropna(subset="event_time_utc")
         return distinct_requests(timeouts, "server_id", to_micros("event_time_utc").alias("at"))
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        day = floor_to("at", DAY)
-        self.timeouts.write(batch.withColumn("day", day), name)
-        recent = F.col("day") >= batch.agg(floor_to(F.min("at") - self._cooldown, DAY)).first()[0]
-        standing = self._standing().where(recent)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.timeouts.upsert(batch)
+        since, first_day = batch.select((F.min("at") - self._cooldown).alias("at")).select("at", day_of("at")).first()
+        days, recent = [day for day in self.timeouts.days() if day >= first_day], F.col("at") >= since
+        standing = self.notices.read_days(days).where(recent).dropna(subset="muted")
         restarts = materialize(self._restarts(batch, standing))
 
         def since_restart(rows: DataFrame) -> DataFrame:
             return lookup(rows, restarts, ["server_id"]).where(F.col("at") >= F.col("restart"))
 
         before = since_restart(standing).select(*_NOTICE, F.col("muted").alias("muted_before"))
-        after = raise_notices(since_restart(self.timeouts.read().where(recent)), self._cooldown)
+        after = raise_notices(since_restart(self.timeouts.read_days(days).where(recent)), self._cooldown)
         changed = after.join(before, _NOTICE, "full").where(~F.col("muted").eqNullSafe(F.col("muted_before")))
-        self.notices.upsert(changed.withColumn("day", day), name)
+        self.notices.upsert(changed)
 
     def read(self) -> DataFrame:
-        return self._standing().select("event_id", "server_id", from_micros("at").alias("notice_utc"), "muted")
-
-    def _standing(self) -> DataFrame:
-        return self.notices.read().where(F.col("muted").isNotNull())
+        standing = self.notices.read().dropna(subset="muted")
+        return standing.select("event_id", "server_id", from_micros("at").alias("notice_utc"), "muted")
 
     def _restarts(self, batch: DataFrame, standing: DataFrame) -> DataFrame:
         """Per server of the batch, the latest time before which nothing can change and at which a notice is due."""

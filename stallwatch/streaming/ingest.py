@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.operators.feed import first_deliveries
-from stallwatch.operators.rules import require_complete, suppress_exceptions
-from stallwatch.operators.servers import with_local_time
-from stallwatch.plans.ingest import decode_capture
+from stallwatch.operators.rules import require_complete
+from stallwatch.plans.ingest import decode_capture, judge
 from stallwatch.scratch import scratch_folder
+from stallwatch.session import side_by_side
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.quarantine import Quarantine
@@ -20,6 +20,8 @@ from stallwatch.streaming.jobs import StreamJob
 class StreamingIngest(StreamJob):
     """Appends each captured record once. Record ids take the place of a mark, so late events are kept."""
 
+    name = "streaming_ingest"
+
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame, servers: DataFrame) -> None:
         super().__init__(spark, path)
         require_complete(rules)
@@ -31,14 +33,15 @@ class StreamingIngest(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(decode_capture(stream), "record_id")
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        if self.history.has(name):
-            return
-        broken = F.col("reason").isNotNull()
-        if not batch.where(broken).isEmpty():
-            self.quarantine.add(batch)
-        events = batch.where(~broken & F.col("event_time_utc").isNotNull())
-        self.history.append_new(with_local_time(suppress_exceptions(events, self._rules), self._servers), name)
+    def staged(self, batch: DataFrame) -> DataFrame:
+        return judge(batch, self._rules, F.col("event_time_utc").isNotNull())
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        def set_aside() -> None:
+            if not batch.dropna(subset="reason").isEmpty():
+                self.quarantine.add(batch, number)
+
+        side_by_side(self.spark, set_aside, lambda: self.history.append_new(batch, self._servers, number))
 
     def read(self) -> DataFrame:
         return self.history.read().drop("event_date")
@@ -48,6 +51,6 @@ def ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """Stream the event files into an empty history, keeping late events; returns that history."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     job = StreamingIngest(spark, output_dir or scratch_folder(spark, "streaming-ingest"), inputs.rules, inputs.servers)
     return job.run(inputs.record_stream, continuous)

@@ -31,23 +31,30 @@ def triggered(writer: DataStreamWriter, checkpoint: str, continuous: bool) -> Da
 class StreamJob(ABC):
     """A stream whose batches keep tables under ``path`` current.
 
-    Spark replays the batch that was running when a job stopped. Every batch therefore has a name, under which
-    its writes happen once.
+    Spark replays the batch that was running when a job stopped. A write therefore either changes nothing when it is
+    repeated, or happens once under the batch's number. No batch lists or reads what the job stored for other days.
     """
 
+    # The job's own folder within ``path``, so that several jobs can share an installation.
+    name: str
+
     # "update" where :meth:`changes` aggregates, so that a batch holds the groups that changed.
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
+        self.path = f"{path}/{self.name}"
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """A batch of :meth:`changes` as it is saved for :meth:`apply`."""
+        return batch
+
     @abstractmethod
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         """Bring the tables up to date with a non-empty batch of :meth:`changes`."""
 
     @abstractmethod
@@ -69,6 +76,6 @@ class StreamJob(ABC):
         # Reading the batch exactly once, also on a replay, is what commits the stream's state.
         # A stream's private session has adaptive execution off, so the batch moves to the job's session.
         with scratch_scope(self.spark):
-            batch, rows = materialize_counting(batch, spark=self.spark)
+            batch, rows = materialize_counting(self.staged(batch), spark=self.spark)
             if rows:
-                self.apply(batch, f"batch_{batch_id}")
+                self.apply(batch, batch_id)

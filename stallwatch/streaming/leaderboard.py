@@ -13,7 +13,7 @@ from stallwatch.operators.reports import rank_by_count
 from stallwatch.operators.shred import filter_timeouts
 from stallwatch.scratch import scratch_folder
 from stallwatch.sources.inputs import Inputs
-from stallwatch.sources.tables import KeyedTable
+from stallwatch.streaming.days import DayTable, day_of
 from stallwatch.streaming.jobs import StreamJob
 
 LEADERS = "hour_start_utc timestamp_ntz, pos bigint, object_name string, timeout_count bigint, sum_duration bigint"
@@ -22,11 +22,13 @@ LEADERS = "hour_start_utc timestamp_ntz, pos bigint, object_name string, timeout
 class Leaderboard(StreamJob):
     """Counts only grow, so an hour's new leaders are among its old ones and the names that a batch changed."""
 
+    name = "leaderboard"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.leaders = KeyedTable(spark, f"{path}/leaders", LEADERS, ["hour_start_utc", "pos"])
+        day = day_of(to_micros("hour_start_utc"))
+        self.leaders = DayTable(spark, f"{self.path}/leaders", LEADERS, ["hour_start_utc", "pos"], day)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         keys = {
@@ -40,14 +42,14 @@ class Leaderboard(StreamJob):
             .agg(F.count("*").alias("timeout_count"), F.sum("duration").alias("sum_duration"))
         )
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         unchanged_leaders = (
-            self.leaders.read()
+            self.leaders.read_days_of(batch)
             .join(batch.select("hour_start_utc").distinct(), "hour_start_utc", "left_semi")
             .join(batch, ["hour_start_utc", "object_name"], "left_anti")
         )
         contenders = batch.unionByName(unchanged_leaders.drop("pos"))
-        self.leaders.upsert(rank_by_count(contenders, ["object_name"], ["hour_start_utc"]), name)
+        self.leaders.upsert(rank_by_count(contenders, ["object_name"], ["hour_start_utc"]))
 
     def read(self) -> DataFrame:
         return self.leaders.read()

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.clock import format_time
+from stallwatch.functions.clock import format_time, to_local_time, to_micros
 from stallwatch.functions.markup import element
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.feed import distinct_requests
 from stallwatch.operators.render import compose_message
 from stallwatch.operators.reports import alert_decision
 from stallwatch.operators.rules import require_complete, suppress_exceptions
-from stallwatch.operators.servers import ALERT_SETTINGS, with_local_time, with_settings
+from stallwatch.operators.servers import ALERT_SETTINGS, with_settings
 from stallwatch.operators.shred import filter_timeouts
 from stallwatch.operators.tallies import assign_report_period
 from stallwatch.plans.scheduled import REPORT_KEY
-from stallwatch.scratch import scratch_folder
+from stallwatch.scratch import materialize_counting, scratch_folder
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
-from stallwatch.sources.tables import KeyedTable
+from stallwatch.streaming.days import DayTable, day_of
 from stallwatch.streaming.jobs import StreamJob
 
 DECISIONS = f"""
@@ -30,10 +30,16 @@ DECISIONS = f"""
 NOTICE_SUBJECT = "[%s] TIMEOUTS. THRESHOLD PASSED AHEAD OF THE REPORT OF %s"
 NOTICE_TEXT = "The full report follows when the period ends at %s."
 
+_REPORT = ["server_id", "period_end"]
+
+# The number of tasks over which one server's timeouts meet its settings.
+_SALTS = 64
+
 
 class PeriodAlerts(StreamJob):
     """Keeps a decision per server and scheduled period, and queues one notice when it first says to send."""
 
+    name = "period_alerts"
     output_mode = "update"
 
     def __init__(
@@ -44,24 +50,35 @@ class PeriodAlerts(StreamJob):
         self._rules = rules
         self._servers = servers
         self._schedule = schedule
-        self.decisions = KeyedTable(spark, f"{path}/decisions", DECISIONS, ["server_id", "period_end"])
-        self.outbox = Outbox(spark, f"{path}/outbox", REPORT_KEY)
+        self.decisions = DayTable(spark, f"{self.path}/decisions", DECISIONS, _REPORT, day_of(to_micros("period_end")))
+        self.outbox = Outbox(spark, f"{self.path}/outbox", REPORT_KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        timeouts = with_local_time(suppress_exceptions(filter_timeouts(stream), self._rules), self._servers)
+        timeouts = suppress_exceptions(filter_timeouts(stream).dropna(subset="event_time_utc"), self._rules)
+        timeouts = distinct_requests(timeouts, "server_id", "event_time_utc")
+        # A stream has no adaptive execution to split a busy server's share of a join, so the join is salted.
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
+        offsets = self._servers.select("server_id", "utc_offset_minutes", salts).hint("merge")
+        salted = timeouts.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(_SALTS)))
+        local_time = to_local_time("event_time_utc", F.zeroifnull("utc_offset_minutes"))
+        located = salted.join(offsets, ["server_id", "salt"], "left").withColumn("event_time", local_time)
         return (
-            distinct_requests(assign_report_period(timeouts, self._schedule), "server_id", "period", "event_time_utc")
+            assign_report_period(located, self._schedule)
             .groupBy("server_id", "period")
             .agg(F.count("*").alias("total"), F.max("event_time_utc").alias("last_event_utc"))
         )
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         end = self._schedule.end("period")
         totals = batch.withColumns({"period_end": end, "run_at": end})
         decisions = alert_decision(with_settings(totals, self._servers, *ALERT_SETTINGS))
-        self.decisions.upsert(decisions, name)
-        text = element("p", F.format_string(NOTICE_TEXT, format_time("period_end")))
-        self.outbox.queue(compose_message(decisions.where("should_send"), text, subject=NOTICE_SUBJECT))
+        # Notices go out before the decisions are stored, so a stored decision to send always has its notice.
+        notified = self.decisions.read_days_of(totals).where("should_send")
+        passed, count = materialize_counting(decisions.where("should_send").join(notified, _REPORT, "left_anti"))
+        if count:
+            text = element("p", F.format_string(NOTICE_TEXT, format_time("period_end")))
+            self.outbox.queue(compose_message(passed, text, subject=NOTICE_SUBJECT), number)
+        self.decisions.upsert(decisions)
 
     def read(self) -> DataFrame:
         return self.decisions.read()
@@ -71,6 +88,6 @@ def stream_period_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """Follow the feed and alert within the running period; returns every period's total and decision."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     job = PeriodAlerts(spark, output_dir or scratch_folder(spark, "period-alerts"), inputs.rules, inputs.servers)
     return job.run(inputs.completion_stream, continuous)

@@ -11,7 +11,7 @@ from stallwatch.functions.events import is_timeout
 from stallwatch.operators.feed import distinct_requests
 from stallwatch.scratch import scratch_folder
 from stallwatch.sources.inputs import Inputs
-from stallwatch.sources.tables import KeyedTable
+from stallwatch.streaming.days import DayTable, day_of
 from stallwatch.streaming.jobs import StreamJob
 
 WINDOW_LENGTH = 15 * MINUTE
@@ -27,11 +27,13 @@ WINDOWS = "server_id bigint, window_start_utc timestamp_ntz, requests bigint, ti
 class RateWindows(StreamJob):
     """Keeps the windows in breach. No window ever closes, so late rows can put one in breach or take it out."""
 
+    name = "rate_windows"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.windows = KeyedTable(spark, f"{path}/windows", WINDOWS, ["server_id", "window_start_utc"])
+        day = day_of(to_micros("window_start_utc"))
+        self.windows = DayTable(spark, f"{self.path}/windows", WINDOWS, ["server_id", "window_start_utc"], day)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         latest_start = floor_to(to_micros("event_time_utc"), WINDOW_SLIDE).alias("latest_start")
@@ -45,8 +47,8 @@ class RateWindows(StreamJob):
             .where(F.col("timeouts") >= BREACH_TIMEOUTS)
         )
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        self.windows.upsert(batch.withColumn("timeout_rate", F.col("timeouts") / F.col("requests")), name)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.windows.upsert(batch.withColumn("timeout_rate", F.col("timeouts") / F.col("requests")))
 
     def read(self) -> DataFrame:
         return self.windows.read().where(F.col("timeout_rate") >= BREACH_RATE)

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import floor_to
-from stallwatch.functions.clock import DAY
 from stallwatch.functions.events import is_timeout
 from stallwatch.operators.retries import ATTEMPTS, RETRY_WINDOW, attempts, with_retry
 from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.inputs import Inputs
-from stallwatch.sources.tables import KeyedTable, Table
+from stallwatch.streaming.days import DayTable, day_of
 from stallwatch.streaming.jobs import StreamJob
 
-OUTCOMES = f"{ATTEMPTS}, retry_event_id bigint, retry_result_code int, retry_delay bigint, day bigint"
+OUTCOMES = f"{ATTEMPTS}, retry_event_id bigint, retry_result_code int, retry_delay bigint"
 
 
 class RetryOutcomes(StreamJob):
@@ -24,41 +23,42 @@ class RetryOutcomes(StreamJob):
     the day they start and the timeouts by the day they end, and a batch revisits only the minutes that it touches.
     """
 
+    name = "retry_outcomes"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.attempts = Table(spark, f"{path}/attempts", f"{ATTEMPTS}, day bigint", "day")
-        self.outcomes = KeyedTable(spark, f"{path}/outcomes", OUTCOMES, ["day", "call", "end", "event_id"], "day")
+        attempt = ["call", "start", "event_id"]
+        self.attempts = DayTable(spark, f"{self.path}/attempts", ATTEMPTS, attempt, day_of("start"))
+        self.outcomes = DayTable(spark, f"{self.path}/outcomes", OUTCOMES, ["call", "end", "event_id"], day_of("end"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return attempts(stream)
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        self.attempts.write(batch.dropna(subset="call").withColumn("day", floor_to("start", DAY)), name)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.attempts.upsert(batch.dropna(subset="call"))
         start, end = F.col("start"), F.col("end")
-        revisited = _near(self.outcomes.read(), end, batch, start - RETRY_WINDOW).select(*batch.columns)
-        timeouts = materialize(batch.where(is_timeout()).unionByName(revisited))
-        candidates = _near(self.attempts.read(), start, timeouts, end)
+        revisited = _near(self.outcomes, end, batch, start - RETRY_WINDOW).select(*batch.columns)
+        timeouts = materialize(batch.where(is_timeout()).unionByName(revisited).distinct())
+        candidates = _near(self.attempts, start, timeouts, end)
         outcomes = with_retry(timeouts, candidates).withColumns(
             {
                 "retry_event_id": F.col("retry.event_id"),
                 "retry_result_code": F.col("retry.result_code"),
                 "retry_delay": F.col("retry.start") - end,
-                "day": floor_to(end, DAY),
             }
         )
-        self.outcomes.upsert(outcomes, name)
+        self.outcomes.upsert(outcomes)
 
     def read(self) -> DataFrame:
         retry = ["retry_event_id", "retry_result_code", "retry_delay"]
         return self.outcomes.read().select("event_id", "server_id", *retry)
 
 
-def _near(stored: DataFrame, time: Column, wanted: DataFrame, since: Column) -> DataFrame:
+def _near(stored: DayTable, time: Column, wanted: DataFrame, since: Column) -> DataFrame:
     """The stored rows of wanted calls whose ``time`` may lie in the retry window that begins at ``since``."""
     first = floor_to(since, RETRY_WINDOW)
     slots = wanted.dropna(subset="call").select("call", F.explode(F.array(first, first + RETRY_WINDOW)).alias("slot"))
-    days = slots.agg(F.collect_set(floor_to("slot", DAY))).first()[0]
-    nearby = stored.where(F.col("day").isin(days)).withColumn("slot", floor_to(time, RETRY_WINDOW))
+    nearby = stored.read_days_of(slots, day_of("slot")).withColumn("slot", floor_to(time, RETRY_WINDOW))
     return nearby.join(slots.distinct(), ["call", "slot"], "left_semi")
 
 

@@ -6,7 +6,7 @@ captured AS (
                           '[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]', chr(65533), 'g') AS '\1'
     FROM request_completions
     WHERE event_name IN ('rpc_completed', 'sql_batch_completed') AND result_code = 2
-      AND event_time_utc > TIMESTAMP '2001-01-01' AND event_time_utc <= TIMESTAMP '2024-04-09 16:00'
+      AND event_time_utc > TIMESTAMP '2001-01-01'
 ),
 report_rows AS (
     SELECT * REPLACE (if(event_name = 'rpc_completed', object_name, left(sql_text, 127)) AS object_name),

@@ -1,23 +1,28 @@
 """The batch jobs that write: what they store, and that a rerun or a stop midway loses and doubles nothing."""
 
+import os
+from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
+from stallwatch.operators.layout import repeat_rows
 from stallwatch.operators.rules import InvalidRuleError
 from stallwatch.plain_sql import plain_sql
-from stallwatch.plans.catch_up import CatchUp
-from stallwatch.plans.ingest import import_history, ingest_incremental
+from stallwatch.plans.catch_up import CatchUp, scheduled_ingest_runs
+from stallwatch.plans.ingest import import_history, ingest_event_folder, ingest_incremental
 from stallwatch.plans.monitor import Monitor, ingest_and_report
-from stallwatch.plans.rule_upkeep import RuleBook, load_exception_rules
-from stallwatch.plans.summary import DailySummary, summarize
+from stallwatch.plans.rule_upkeep import load_exception_rules
+from stallwatch.plans.summary import DailySummary, daily_summary_upsert, summarize
 from stallwatch.plans.traces import quarantine_broken_events
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
 from stallwatch.sources.quarantine import BrokenRecordError, Quarantine
+from stallwatch.sources.rule_book import RuleBook
 from tests.helpers import (
     assert_matches_sql,
     at,
@@ -63,15 +68,20 @@ def target(tmp_path):
     return f"{tmp_path}/out"
 
 
+def spoil_unnoticed(path):
+    """Corrupt a file on purpose but keep its size and time, so that only a job that reopens it can tell."""
+    before = path.stat()
+    path.write_bytes(b"<" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_an_ingest_survives_a_stop_and_a_rerun_adds_nothing(spark, source, target):
     with stopped_at(HistoryStore, "append_new"):
         ingest_incremental(spark, source, target)
-    assert values(ingest_incremental(spark, source, target), "id", "server_id", "event_time") == [
-        (41, 2, at(hours=1)),
-        (42, 1, at(hours=12)),
-        (43, 1, at(hours=12)),
-        (44, 1, at(hours=24.5)),
-    ]
+    appended = ingest_incremental(spark, source, target)
+    assert column(appended, "id") == [41, 42, 43, 44]
+    expected = [(1, at(hours=12)), (1, at(hours=12)), (1, at(hours=24.5)), (2, at(hours=1))]
+    assert values(appended, "server_id", "event_time") == expected
     assert ingest_incremental(spark, source, target).isEmpty()
     store = HistoryStore(spark, f"{target}/history")
     assert column(store.read(), "id") == [40, 41, 42, 43, 44]
@@ -153,6 +163,65 @@ def test_catching_up_in_stages_with_a_stop_equals_doing_it_at_once(spark, awkwar
     assert column(job.history.read(), "id") == list(range(1, sum(column(job.run_log.read(), "appended")) + 1))
 
 
+def test_a_later_ingest_reads_new_and_grown_files_and_reopens_no_other(spark, source, target, tmp_path):
+    def export(name, *hours):
+        path = tmp_path / "export" / "server_id=1" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(event_xml(at(hours=hour)) for hour in hours))
+        return path
+
+    def account():
+        result = ingest_event_folder(spark, source, target, f"{tmp_path}/export", "xml", strict=True)
+        return values(result, "skipped", "appended", "mark_after")
+
+    finished = export("timeouts_queries [0] 50%.xml", 9, 11)
+    export("timeouts_queries_1.xml", 12)
+    spoil_unnoticed(export("other_trace.xml", 20))
+    assert account() == [(1, 2, at(hours=12))]
+    spoil_unnoticed(finished)
+    assert account() == []
+    export("timeouts_queries_1.xml", 12, 13)
+    export("timeouts_queries_2.xml", 14)
+    assert account() == [(1, 2, at(hours=14))]
+    assert column(HistoryStore(spark, f"{target}/history").read(), "id") == [40, 41, 42, 43, 44]
+
+
+@pytest.mark.parametrize("growth", ["new files", "one rewritten file"])
+def test_catching_up_on_a_growing_input_equals_doing_it_at_once(spark, awkward_dir, tmp_path, target, growth):
+    inputs, job = Inputs(spark, awkward_dir), CatchUp(spark, target)
+    rows = sorted(pq.read_table(inputs.path("trace_events")).to_pylist(), key=lambda row: row["written_at"])
+    for start, end in ((0, 100), (100, 250), (250, len(rows))):
+        first = start if growth == "new files" else 0
+        write_file(tmp_path / "events" / f"{first}.parquet", schemas.TRACE_RECORDS, rows[first:end])
+        job.run_folder(f"{tmp_path}/events", inputs.rules, inputs.servers)
+        spoil_unnoticed(tmp_path / "events" / f"{first}.parquet")
+    assert_matches_sql(job.run_log.read(), awkward_dir, plain_sql("scheduled_ingest_runs"))
+    assert column(job.history.read(), "id") == list(range(1, sum(column(job.run_log.read(), "appended")) + 1))
+
+
+def test_a_record_delivered_after_its_run_closed_counts_toward_the_open_run(spark, tmp_path, target):
+    records = [record(1, at(hours=1)), record(2, at(hours=7)), record(3, at(hours=2)), record(4, at(minutes=5))]
+    for delivered in (records[:2], records):
+        log = scheduled_ingest_runs(spark, write_tables(tmp_path / "in", trace_events=delivered), target)
+    assert values(log, "run_at", "skipped", "appended") == [(at(hours=6), 0, 1), (at(hours=16), 1, 2)]
+
+
+def test_a_flood_of_copies_is_multiplied_in_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    rows = repeat_rows(spark.range(3).withColumn("copies", F.expr("if(id = 0, 10001, id)")), "copies", "copy", 100)
+    found = values(rows, "id", "copy", F.spark_partition_id())
+    assert [row[:2] for row in found] == [*((0, copy) for copy in range(10_001)), (1, 0), (2, 0), (2, 1)]
+    assert max(Counter(row[2] for row in found).values()) < 2_000
+
+
+def test_the_summary_is_kept_between_calls(spark, tmp_path, target):
+    for hours, expected in (([12], (2, 1)), ([12, 13, 14], (4, 2))):
+        source = write_tables(tmp_path / "in", **TABLES | {"trace_events": [record(h, at(hours=h)) for h in hours]})
+        for _ in range(2):
+            summary = daily_summary_upsert(spark, source, target)
+            assert (sum(column(summary, "timeouts")), sum(column(summary, "merged_timeouts"))) == expected
+
+
 def test_a_merge_rewrites_only_its_dates_and_happens_once(spark, awkward_dir, target):
     history, summary = Inputs(spark, awkward_dir).history, DailySummary(spark, target)
     is_new = (F.col("event_time").cast("date") == "2024-04-01") & (F.col("id") % 2 == 0)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.operators.shred import shred
 from stallwatch.scratch import materialize, scratch_scope, shared_folder
+from stallwatch.sources import files
 from stallwatch.sources.event_files import FORMATS, read_event_files, write_event_files
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.tables import KeyedTable, PartitionTable, Table
+from stallwatch.streaming.days import DayTable
 from tests.helpers import MONDAY, assert_same_rows, at, column, event_xml, frame, values, write_file
 
 PAIRS = "key int, value string"
@@ -29,11 +31,22 @@ def local(uri):
 
 def test_an_unfinished_load_stays_invisible_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS)
-    write_file(tmp_path / "load=0000000001-first-abc" / "part-0.parquet", PAIRS, [{"key": 1, "value": "half"}])
+    write_file(f"{table.draft()}/part-0.parquet", PAIRS, [{"key": 1, "value": "half"}])
     assert table.read().isEmpty()
     for value in ("whole", "again"):
         table.write(pairs(spark, (1, value)), "first")
-    assert values(table.read()) == [(1, "whole")]
+    assert values(table.read()) == values(spark.read.parquet(str(tmp_path)).drop("load")) == [(1, "whole")]
+
+
+def test_the_latest_of_many_loads_is_found_by_a_few_probes(spark, tmp_path):
+    for number in range(1, 5_001):
+        (tmp_path / f"load={number}").mkdir()
+    table = Table(spark, str(tmp_path), PAIRS)
+    with mock.patch.object(files, "exists", wraps=files.exists) as probe:
+        assert table.last() == 5_000 and probe.call_count < 50
+        probe.reset_mock()
+        assert [table.write(pairs(spark, (1, "once")), name=77) for _ in range(2)] == [5_001, 5_001]
+        assert probe.call_count < 5
 
 
 def test_names_that_would_escape_the_table_are_refused(spark, tmp_path):
@@ -50,13 +63,21 @@ def test_a_load_replaces_only_its_own_partitions(spark, tmp_path):
     assert values(table.read()) == [(None, "kept"), (1, "new"), (2, "kept")]
 
 
-def test_the_newest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=2)
+def test_the_newest_row_of_a_key_wins(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     for name, row in {"a": (1, "old"), "b": (2, "kept"), "c": (1, "newer"), "d": (1, "newest")}.items():
-        table.upsert(pairs(spark, row), name)
-    table.upsert(pairs(spark, (1, "replayed")), "a")
+        table.write(pairs(spark, row), name)
+    table.write(pairs(spark, (1, "replayed")), "a")
     assert values(table.read()) == [(1, "newest"), (2, "kept")]
-    assert len({local(path).parent for path in table.read().inputFiles()}) == 2
+
+
+def test_a_day_of_many_batches_is_read_from_few_files(spark, tmp_path):
+    table = DayTable(spark, f"{tmp_path}/table", PAIRS, ["key"], day=F.floor(F.col("key") / 100))
+    table.upsert(pairs(spark, (100, "other day")))
+    for batch in range(1, 10):
+        table.upsert(pairs(spark, (0, f"version {batch}"), (batch, "kept")))
+    assert values(table.read()) == [(0, "version 9"), *((key, "kept") for key in range(1, 10)), (100, "other day")]
+    assert sorted(local(path).parent.name for path in table.read_days([0]).inputFiles()) == ["load=8", "load=9"]
 
 
 def test_an_absent_store_is_an_empty_history(spark, tmp_path):
@@ -108,6 +129,22 @@ def test_a_broken_document_does_not_spoil_its_file(spark, tmp_path, file_format)
     assert values(read, "reason", "object_name") == [(None, "first"), (None, "third"), ("bad_xml", None)]
 
 
+def test_a_document_cut_off_anywhere_costs_no_other(spark, tmp_path):
+    # The statements quote made-up trace XML, and every second document is cut off on purpose.
+    def document(name, statement):
+        indented = event_xml(MONDAY, name=name).replace("><data", ">\n <data")
+        return indented.replace("exec usp_a", f"<![CDATA[{statement}]]>")
+
+    whole, quoted = document("cut", "a <event> b"), f"x\n{event_xml(MONDAY, name='quoted')}\n<event>"
+    sound = {f"{length:03d}": ("]]", quoted, "plain")[length % 3] for length in range(1, len(whole))}
+    texts = [text for name, statement in sound.items() for text in (whole[: int(name)], document(name, statement))]
+    (tmp_path / "timeouts_queries_0").write_text("\n".join(['<?xml version="1.0"?>', "<events>", *texts, "</events>"]))
+    read = materialize(read_event_files(spark, str(tmp_path), file_format="xml"))
+    assert values(read.where(F.col("reason").isNull()), "object_name", "sql_text") == list(sound.items())
+    cuts = sorted(text.strip() for text in column(read.where(F.col("reason") == "bad_xml"), "event_data"))
+    assert cuts == sorted(text.strip() for text in texts[::2])
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown event file format"):
         read_event_files(spark, str(tmp_path), file_format="csv")

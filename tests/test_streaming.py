@@ -2,6 +2,8 @@
 
 import random
 import re
+from pathlib import Path
+from unittest import mock
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
@@ -10,9 +12,9 @@ import pytest
 from stallwatch import schemas
 from stallwatch.operators.shred import filter_timeouts, shred
 from stallwatch.plain_sql import plain_sql
+from stallwatch.sources import files
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs, read_stream
-from stallwatch.sources.tables import KeyedTable
 from stallwatch.streaming.capture import capture_stream, capture_timeouts_stream
 from stallwatch.streaming.cooldown import CooldownNotices
 from stallwatch.streaming.ingest import StreamingIngest
@@ -20,7 +22,17 @@ from stallwatch.streaming.leaderboard import Leaderboard
 from stallwatch.streaming.period_alerts import PeriodAlerts
 from stallwatch.streaming.rate_windows import RateWindows
 from stallwatch.streaming.retry_outcomes import RetryOutcomes
-from tests.helpers import assert_matches_sql, assert_same_rows, at, column, completion, stopped_at, values, write_file
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    column,
+    completion,
+    record,
+    stopped_at,
+    values,
+    write_file,
+)
 
 
 class Source:
@@ -67,17 +79,18 @@ def target(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job_type", "statement"),
+    ("job_type", "last_table", "statement"),
     [
-        (Leaderboard, "stream_top_objects"),
-        (RateWindows, "stream_timeout_rate_windows"),
-        (RetryOutcomes, "stream_retry_outcomes"),
-        (CooldownNotices, "stream_alert_cooldown"),
+        (Leaderboard, "leaders", "stream_top_objects"),
+        (RateWindows, "windows", "stream_timeout_rate_windows"),
+        (RetryOutcomes, "outcomes", "stream_retry_outcomes"),
+        (CooldownNotices, "notices", "stream_alert_cooldown"),
     ],
 )
-def test_feed_jobs_with_stops(spark, awkward_dir, feed, target, job_type, statement):
+def test_feed_jobs_with_stops(spark, awkward_dir, feed, target, job_type, last_table, statement):
     path = Inputs(spark, awkward_dir).path("request_completions")
-    result = run_with_stops(job_type(spark, target), feed, path, (KeyedTable, "upsert"))
+    job = job_type(spark, target)
+    result = run_with_stops(job, feed, path, (getattr(job, last_table), "upsert"))
     assert_matches_sql(result, awkward_dir, plain_sql(statement))
 
 
@@ -93,14 +106,38 @@ def test_period_alerts_with_stops_queue_one_notice_each(spark, awkward_dir, feed
 def test_ingest_with_stops_reuses_no_id(spark, awkward_dir, tmp_path, target):
     inputs = Inputs(spark, awkward_dir)
     job = StreamingIngest(spark, target, inputs.rules, inputs.servers)
-    files = Source(spark, tmp_path / "files", schemas.TRACE_RECORDS)
-    result = run_with_stops(job, files, inputs.path("trace_events"), (HistoryStore, "append_new"))
+    folder = Source(spark, tmp_path / "files", schemas.TRACE_RECORDS)
+    result = run_with_stops(job, folder, inputs.path("trace_events"), (HistoryStore, "append_new"))
     rows = assert_matches_sql(result.drop("id"), awkward_dir, plain_sql("streamed_events"))
     assert column(result, "id") == list(range(1, rows + 1))
     broken = values(job.quarantine.read(), "record_id", "reason")
     assert len(dict(broken)) == len(broken) and set(dict(broken).values()) == {"bad_xml", "bad_timestamp", "bad_number"}
 
 
+@pytest.mark.parametrize("job_type", [Leaderboard, PeriodAlerts, RetryOutcomes, StreamingIngest])
+def test_a_batch_after_thousands_of_loads_touches_no_more_than_an_early_one(spark, awkward_dir, tmp_path, job_type):
+    inputs, target, ingests = Inputs(spark, awkward_dir), tmp_path / "out", job_type is StreamingIngest
+    job = job_type(spark, str(target), *([inputs.rules, inputs.servers] if ingests or job_type is PeriodAlerts else []))
+    source = Source(spark, tmp_path / "in", schemas.TRACE_RECORDS if ingests else schemas.COMPLETIONS)
+
+    def lookups(day):
+        with mock.patch.object(files, "locate", wraps=files.locate) as locate:
+            row = (record if ingests else completion)(day, at(days=day, hours=12))
+            job.start(source.deliver([row])).awaitTermination()
+        assert not any("load=*" in call.args[1] for call in locate.call_args_list)
+        return locate.call_count
+
+    _, early = lookups(0), lookups(1)
+    # The older rows are corrupted on purpose, and get thousands of loads beside them that no reader could list.
+    for path in target.glob("**/load=1/**/*.parquet"):
+        if "marks" not in path.parts:
+            path.write_text("not parquet")
+    for day in [*target.glob("**/day=*"), *target.glob("history/events/load=1")]:
+        for number in range(2, 2_000):
+            Path(day, f"load={number}", "conflicting=layout").mkdir(parents=True)
+    assert lookups(2) <= early
+
+
 def test_a_late_timeout_revises_the_notices_after_it(spark, feed, target):
     job = CooldownNotices(spark, target)
     first = job.run(feed.deliver(completion(minute, at(minutes=minute)) for minute in (10, 30, 40, 65)))
