@@ -32,7 +32,6 @@ _UNEVEN_SPACE = r"[ \t\r\n](?:[ \t\r\n]+|(?<! ))"
 
 _ASSIGNMENT = rf"\w++ *+= *+(?:N?{_STRING}|[^,;' \t\r\n]+)"
 _STRING_OR_ARGUMENT = f"{_STRING}|@({_ASSIGNMENT})"
-_FIRST_ARGUMENT = rf"\A(?:[^'@]+|{_STRING}|@(?!{_ASSIGNMENT}))*+@({_ASSIGNMENT})"
 
 _NAME_PART = r"(?:[\w#]++|\[[^\]]++\])"
 _TABLE_MENTION = rf"(?=[FJUIfjui])(?<![\w#])(?i:from|join|update|into)\s++({_NAME_PART}(?:\.{_NAME_PART})*+)"
@@ -73,11 +72,6 @@ def named_arguments(sql_text: ColumnOrName) -> Column:
     return F.transform(assignments, split)
 
 
-def first_argument(sql_text: ColumnOrName) -> Column:
-    """The first ``parameter = value`` outside strings, as written, or null."""
-    return F.nullif(F.regexp_extract(sql_text, _FIRST_ARGUMENT, 1), F.lit(""))
-
-
 def table_names(sql_text: ColumnOrName) -> Column:
     """The distinct names that follow FROM, JOIN, UPDATE or INTO, lower-cased and without brackets."""
     code = F.regexp_replace(sql_text, f"{_COMMENT}|{_STRING}", " ")

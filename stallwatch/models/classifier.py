@@ -6,38 +6,61 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stallwatch.scratch import materialize_counting
+from stallwatch.sources.tables import Loads
 
-_MIN_WEIGHTS, _MAX_WEIGHTS = 2**14, 2**20
 # The weight of the penalty in rows: a category needs a handful of them before it moves the estimate much.
 _PENALTY_ROWS = 3.0
-_MAX_ITERATIONS = 25
 
 
-def train_classifier(examples: DataFrame, categories: Sequence[str], label: str, path: str) -> None:
-    """Learn the probability of the boolean ``label`` from the text columns ``categories``, and save the model.
+class NotConvergedError(RuntimeError):
+    """A fit used up its iterations before it settled."""
 
-    One blank example of each class is added, which keeps the fit defined when a class is absent.
+
+class Classifier:
+    """The probability of a label given ``categories``: columns that each hold a text or an array of texts.
+
+    Every training saves a new version under ``path``, and scoring reloads the latest. Categories are hashed into
+    ``weights`` features, whatever the number of rows.
     """
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    labelled = examples.select(*categories, F.col(label).cast("double").alias("label"))
-    training, rows = materialize_counting(labelled.unionByName(blanks, allowMissingColumns=True))
-    weights = min(max(2 ** rows.bit_length(), _MIN_WEIGHTS), _MAX_WEIGHTS)
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=weights)
-    regression = LogisticRegression(
-        regParam=_PENALTY_ROWS / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4, family="binomial"
-    )
-    # Every further output column would convert each row's vector once more.
-    regression.setRawPredictionCol("").setPredictionCol("")
-    Pipeline(stages=[hasher, regression]).fit(training).save(path)
-
-
-def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the probability by the model saved at ``path`` as ``name``. Null and unseen categories are allowed."""
-    scored = PipelineModel.load(path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+    def __init__(self, spark: SparkSession, path: str, categories: Sequence[str], weights: int = 2**18) -> None:
+        self._versions, self._categories, self._weights = Loads(spark, path), categories, weights
+
+    def train(self, examples: DataFrame, label: str, max_iterations: int = 1_000) -> None:
+        """Fit the boolean ``label`` until the loss settles. A fit that does not settle fails and is not saved.
+
+        One blank example of each class is added, which keeps the fit defined when a class is absent.
+        """
+        blanks = examples.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"))
+        labelled = self._with_terms(examples).select("terms", F.col(label).cast("double").alias("label"))
+        training, rows = materialize_counting(labelled.union(blanks))
+        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=self._weights, binary=True)
+        regression = LogisticRegression(
+            regParam=_PENALTY_ROWS / rows, standardization=False, maxIter=max_iterations, tol=1e-4, family="binomial"
+        )
+        # Every further output column would convert each row's vector once more.
+        regression.setRawPredictionCol("").setPredictionCol("")
+        model, draft = Pipeline(stages=[hasher, regression]).fit(training), self._versions.draft()
+        if model.stages[-1].summary.totalIterations >= max_iterations:
+            raise NotConvergedError(f"The classifier had not settled after {max_iterations} iterations.")
+        model.save(draft)
+        self._versions.commit(draft)
+
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the latest saved model's probability as ``name``. Null and unseen categories are allowed."""
+        scored = PipelineModel.load(self._versions.folder(self._versions.last())).transform(self._with_terms(rows))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        terms = []
+        for name in self._categories:
+            values = F.col(name) if isinstance(rows.schema[name].dataType, ArrayType) else F.array(name)
+            terms.append(F.transform(values, lambda value: F.concat(F.lit(f"{name}="), value)))
+        return rows.withColumn("terms", F.array_compact(F.flatten(F.array_compact(F.array(*terms)))))

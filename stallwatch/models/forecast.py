@@ -79,6 +79,7 @@ def timeout_volume_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date = date(2024, 3, 20)
 ) -> DataFrame:
     """Forecast the week from ``first_day``, record the held-out error, and return forecast and outcome per day."""
-    backtested = materialize(backtest(Inputs(spark, data_dir).history, first_day))
-    Table(spark, output_dir or scratch_folder(spark, "forecast-errors"), ERRORS).write(forecast_errors(backtested))
+    backtested = materialize(backtest(Inputs(spark, data_dir, output_dir).history, first_day))
+    folder = output_dir or scratch_folder(spark, "forecast")
+    Table(spark, f"{folder}/forecast_errors", ERRORS).write(forecast_errors(backtested))
     return backtested

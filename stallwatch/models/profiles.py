@@ -23,7 +23,7 @@ Centres = Sequence[Sequence[float]]
 
 _GRID_STEP = 0.25
 _RESTARTS = 3
-_MAX_REFINEMENTS = 50
+
 # Refinement ends once no more than this share of the points would still change their cluster.
 _SETTLED_SHARE = 0.002
 
@@ -39,14 +39,15 @@ def cluster_points(points: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataF
     """K-means: ``(id, cluster, distance)`` to the cluster's mean for each point, and each cluster's mean and size.
 
     The starts are searched on a weighted grid, whose size does not depend on the number of points. The best is
-    then refined on the points themselves, at one aggregation of ``k`` rows per pass.
+    then refined on the points themselves, at one aggregation of ``k`` rows per pass, until the clusters have settled.
+    Every pass lowers the sum of squared distances, so they always do.
     """
     spark = points.sparkSession
     points, size = materialize_counting(spread(points))
     if not size:
         return small_frame(spark, MEMBERS), small_frame(spark, PROFILES)
     centres = _search_starts(points, k, seed)
-    for _ in range(_MAX_REFINEMENTS):
+    while True:
         centres, clusters = _fill_clusters(points, centres, k)
         assigned, means = _nearest(centres)["cluster"], [cluster[2:] for cluster in clusters]
         if points.where(assigned != _nearest(means)["cluster"]).count() <= _SETTLED_SHARE * size:
@@ -101,6 +102,6 @@ def _fill_clusters(points: DataFrame, centres: Centres, k: int) -> tuple[Centres
 
 def resource_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn four resource profiles, record their means and sizes, and assign every timeout to one."""
-    members, profiles = cluster_points(resource_points(Inputs(spark, data_dir).history))
-    Table(spark, output_dir or scratch_folder(spark, "resource-profiles"), PROFILES).write(profiles)
+    members, profiles = cluster_points(resource_points(Inputs(spark, data_dir, output_dir).history))
+    Table(spark, f"{output_dir or scratch_folder(spark, 'clusters')}/resource_profiles", PROFILES).write(profiles)
     return members

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.clock import instant
 from stallwatch.functions.events import is_timeout
-from stallwatch.functions.sql_text import first_argument
-from stallwatch.models.classifier import train_classifier, with_probability
+from stallwatch.functions.sql_text import named_arguments
+from stallwatch.models.classifier import Classifier
 from stallwatch.operators.feed import distinct_requests
 from stallwatch.scratch import materialize, scratch_folder
 from stallwatch.sources.inputs import Inputs
@@ -29,7 +29,7 @@ def _categories() -> dict[str, Column]:
         "procedure": F.lower(F.rtrim("object_name")),
         "query": F.nullifzero("query_hash").cast("string"),
         "plan": F.col("plan_handle"),
-        "argument": F.xxhash64(first_argument("sql_text")).cast("string"),
+        "arguments": F.transform(named_arguments("sql_text"), lambda argument: F.xxhash64(argument).cast("string")),
     }
 
 
@@ -43,12 +43,12 @@ class RiskModel:
     """A model saved under ``path``, with a ``quality`` table that gains a row with every evaluation."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._model_path = f"{path}/model"
-        self.quality = Table(spark, f"{path}/quality", QUALITY)
+        self._classifier = Classifier(spark, f"{path}/risk/model", list(_categories()))
+        self.quality = Table(spark, f"{path}/risk/quality", QUALITY)
 
     def train(self, completions: DataFrame) -> None:
-        """Fit and save the model. A saved model is never replaced; train a new one under a new path."""
-        train_classifier(examples(completions), list(_categories()), "timed_out", self._model_path)
+        """Fit and save the model. Earlier versions stay on disk, and scoring uses the latest."""
+        self._classifier.train(examples(completions), "timed_out")
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add the saved model's ``risk`` to requests, which need not have run yet."""
@@ -71,7 +71,7 @@ class RiskModel:
         return scored
 
     def _with_risk(self, rows: DataFrame) -> DataFrame:
-        return with_probability(rows, self._model_path, "risk")
+        return self._classifier.with_probability(rows, "risk")
 
 
 def timeout_risk_model(

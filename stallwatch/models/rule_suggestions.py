@@ -9,9 +9,9 @@ from stallwatch.functions.basics import divide, trimmed
 from stallwatch.functions.clock import SECOND
 from stallwatch.functions.events import mostly_waited
 from stallwatch.functions.sql_text import as_rule_pattern
-from stallwatch.models.classifier import train_classifier, with_probability
+from stallwatch.models.classifier import Classifier
 from stallwatch.operators.layout import spread
-from stallwatch.operators.ranking import top_n
+from stallwatch.operators.ranking import number_rows
 from stallwatch.operators.rules import RULE_FIELDS, flag_exceptions, suppress_exceptions
 from stallwatch.operators.shred import captured_events
 from stallwatch.plans.rule_upkeep import preview_drafts
@@ -43,9 +43,9 @@ def _with_traits(events: DataFrame) -> DataFrame:
 
 
 def suggest_rules(
-    records: DataFrame, history: DataFrame, rules: DataFrame, n: int = 50, min_timeouts: int = 3, min_days: int = 2
+    records: DataFrame, history: DataFrame, rules: DataFrame, min_timeouts: int = 3, min_days: int = 2
 ) -> DataFrame:
-    """The ``n`` best candidates for new rules, for a person to review.
+    """All candidates for new rules, best first, for a person to review.
 
     History lacks what the rules hid, so the model learns from the event files which timeouts they hide. It then
     scores the stored timeouts that no rule covers. A candidate is a user, a database and a statement with ``%``
@@ -56,13 +56,13 @@ def suggest_rules(
     traits = list(_traits())
     labelled = _with_traits(flag_exceptions(captured_events(records), rules))
     examples = materialize(labelled.select("record_id", "suppressed", *traits).distinct())
-    model = scratch_folder(records.sparkSession, "noise-model")
-    train_classifier(examples, traits, "suppressed", model)
+    model = Classifier(records.sparkSession, scratch_folder(records.sparkSession, "noise-model"), traits)
+    model.train(examples, "suppressed")
     hidden_share = examples.agg(F.avg(F.col("suppressed").cast("double"))).first()[0] or 0.0
     score = (F.sum("noise") + _PRIOR_TIMEOUTS * hidden_share) / (F.count("*") + _PRIOR_TIMEOUTS)
 
     candidates = (
-        with_probability(_with_traits(suppress_exceptions(spread(history), rules)), model, "noise")
+        model.with_probability(_with_traits(suppress_exceptions(spread(history), rules)), "noise")
         .groupBy(F.col("pattern").alias("sql_text"), trimmed("username"), trimmed("database_name"))
         .agg(
             F.round(score, 6).alias("noise_score"),
@@ -75,7 +75,7 @@ def suggest_rules(
         .where((F.col("timeouts") >= min_timeouts) & (F.col("days") >= min_days) & (F.col("lift") > 1))
         .where(F.regexp_count("sql_text", F.lit(r"[\p{L}\p{N}]")) >= _MIN_PATTERN_LETTERS)
     )
-    best = materialize(top_n(candidates, [], [F.desc("noise_score"), F.desc("timeouts"), "example_id"], n))
+    best = number_rows(candidates, [F.desc("noise_score"), F.desc("timeouts"), "example_id"], "pos")
     previews = preview_drafts(best.withColumnRenamed("pos", "draft_id"), rules, history).select(
         F.col("draft_id").alias("pos"), F.col("new_matches").alias("would_hide"), "servers"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stallwatch import schemas
 from stallwatch.analysis import impact, statements, workload
 from stallwatch.models import forecast, patience, profiles, risk, rule_suggestions
+from stallwatch.models.classifier import Classifier, NotConvergedError
 from stallwatch.plain_sql import plain_sql
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.tables import Table
@@ -77,12 +78,28 @@ def test_risk_ranks_held_out_timeouts_and_scores_unknown_requests(spark, data_di
     assert first[1] == second[1] and 0 < blank[1] < 1
 
 
+def test_a_risk_in_a_later_argument_is_learned_and_relearned_in_the_same_folder(spark, tmp_path):
+    for risky in (0, 1):
+        calls = [(f"exec usp_a @Id={i % 3}, @Region={i % 2}", schemas.TIMEOUT * (i % 2 == risky)) for i in range(400)]
+        feed = [completion(i, at(hours=i), code, sql_text=text) for i, (text, code) in enumerate(calls)]
+        source = write_tables(tmp_path / "in", request_completions=feed)
+        scored = risk.timeout_risk_model(spark, source, f"{tmp_path}/out")
+        assert all(abs(chance - timed_out) < 0.2 for timed_out, chance in values(scored, "timed_out", "risk"))
+
+
+def test_a_fit_that_has_not_settled_fails(spark, tmp_path):
+    examples = spark.range(300).selectExpr("string(id % 7) AS kind", "id % 7 = 0 OR id % 5 = 0 AS failed")
+    with pytest.raises(NotConvergedError):
+        Classifier(spark, str(tmp_path), ["kind"]).train(examples, "failed", max_iterations=1)
+
+
 def test_the_forecast_beats_last_week_without_seeing_the_future(spark, data_dir, tmp_path):
     result = forecast.timeout_volume_forecast(spark, data_dir, str(tmp_path))
     _, _, actual, last_week, predicted = map(np.array, zip(*values(result)))
     ratio = ((predicted - actual) ** 2).sum() / ((last_week - actual) ** 2).sum()
     assert ratio <= 0.8 and predicted.min() >= 0
-    assert Table(spark, str(tmp_path), forecast.ERRORS).read().first().error_ratio == pytest.approx(ratio)
+    errors = Table(spark, f"{tmp_path}/forecast_errors", forecast.ERRORS)
+    assert errors.read().first().error_ratio == pytest.approx(ratio)
     past = Inputs(spark, data_dir).history.where(F.col("event_time").cast("date") < "2024-03-20")
     assert [row[-1] for row in values(forecast.backtest(past, date(2024, 3, 20)))] == pytest.approx(predicted)
 
@@ -99,7 +116,7 @@ def test_profiles_are_tight_and_settled(spark, data_dir, tmp_path):
     assert distances == pytest.approx(to_means[np.arange(len(points)), clusters])
     assert (to_means.argmin(axis=1) == clusters).mean() >= 0.98
     assert (distances**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 5
-    saved = np.array(values(Table(spark, str(tmp_path), profiles.PROFILES).read()))
+    saved = np.array(values(Table(spark, f"{tmp_path}/resource_profiles", profiles.PROFILES).read()))
     assert list(saved[:, 1]) == list(np.bincount(clusters)) and saved[:, 2:] == pytest.approx(means)
 
 
@@ -126,6 +143,17 @@ def test_a_probe_that_is_ignored_elsewhere_is_suggested_and_real_work_is_not(spa
     assert values(suggested, "sql_text", "database_name", "would_hide") == [("exec usp[_]ping @Probe=", "depot", 20)]
 
 
+def test_every_planted_noise_pattern_is_suggested(spark, tmp_path):
+    names = ["usp_ping", "usp_a"] * 20
+    records = [record(i, at(hours=i), name=name, text=f"exec {name}") for i, name in enumerate(names)]
+    stored = {"server_id": 1, "username": "app", "query_type": "rpc"}
+    stored |= {"object_name": "usp_ping", "sql_text": "exec usp_ping"}
+    history = [stored | {"id": i, "event_time": at(hours=i), "database_name": f"db{i % 60}"} for i in range(180)]
+    source = write_tables(tmp_path, trace_events=records, timeout_history=history, exception_rules=[rule("usp_ping")])
+    suggested = rule_suggestions.suggest_exception_rules(spark, source)
+    assert values(suggested, "pos", "would_hide") == [(pos, 3) for pos in range(1, 61)]
+
+
 def test_finishing_shares_see_through_impatient_clients(spark):
     rng = random.Random(4)
     runs = [(rng.uniform(0, 100), rng.choice([15, 30, 120])) for _ in range(6000)]

@@ -156,7 +156,6 @@ def test_named_arguments(spark):
         "select 1": [],
     }
     check(spark, "string", sql_text.named_arguments("x"), cases)
-    check(spark, "string", sql_text.first_argument("x"), dict(zip(cases, ["Id=1", "open='to the end ", None])))
 
 
 def test_table_names(spark):
