@@ -10,8 +10,8 @@ from stallwatch.functions.clock import from_micros
 from stallwatch.functions.events import is_timeout, mostly_waited
 from stallwatch.operators.feed import distinct_requests, with_span
 from stallwatch.operators.graphs import follow_links
-from stallwatch.operators.intervals import count_enclosing, earliest_enclosing
-from stallwatch.operators.joins import lookup
+from stallwatch.operators.intervals import count_enclosing, earliest_enclosing, long_enough
+from stallwatch.operators.joins import lookup, salted_lookup
 from stallwatch.operators.retries import attempts, with_retry
 from stallwatch.schemas import SUCCESS, TIMEOUT
 from stallwatch.scratch import materialize
@@ -32,11 +32,7 @@ def find_blockers(completions: DataFrame) -> DataFrame:
 
     located = requests.dropna(subset=["database_name", "session_id"])
     victims = located.where("waited").drop(*roles)
-    # Most writers are over far sooner than any timeout of their database, and so enclose none.
-    length = F.col("end") - F.col("start")
-    shortest = victims.groupBy(*database).agg(F.min(length).alias("shortest"))
-    writers = lookup(located.where("wrote"), shortest, database).where(length >= F.col("shortest"))
-    writers = materialize(writers.drop("shortest", *roles))
+    writers = materialize(long_enough(located.where("wrote").drop(*roles), victims, database))
 
     # The suspects are all enclosing writers (scope null) less those of the victim's own session.
     scope = F.explode(F.array(F.lit(None), "session_id"))
@@ -96,17 +92,14 @@ def follow_retries(completions: DataFrame) -> DataFrame:
     endings = requests.select("event_id", "end", "result_code").toDF("final_event_id", "final_end", "final_code")
     code = F.col("final_code")
     outcome = F.when(code == SUCCESS, "recovered").when(code == TIMEOUT, "abandoned").otherwise("failed")
-    return (
-        timeouts.join(chains, "event_id", "left")
-        .withColumn("final_event_id", F.coalesce("last", "event_id"))
-        .join(endings, "final_event_id")
-        .select(
-            "event_id",
-            "final_event_id",
-            F.zeroifnull("steps").alias("retries"),
-            (F.col("final_end") - F.col("start")).alias("elapsed"),
-            outcome.alias("outcome"),
-        )
+    followed = timeouts.join(chains, "event_id", "left").withColumn("final_event_id", F.coalesce("last", "event_id"))
+    # All timeouts of a long chain share their last attempt.
+    return salted_lookup(followed, endings, ["final_event_id"], "event_id", "inner").select(
+        "event_id",
+        "final_event_id",
+        F.zeroifnull("steps").alias("retries"),
+        (F.col("final_end") - F.col("start")).alias("elapsed"),
+        outcome.alias("outcome"),
     )
 
 

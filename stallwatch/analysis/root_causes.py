@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.analysis.contention import find_blockers
-from stallwatch.analysis.statements import explode_arguments
+from stallwatch.analysis.statements import first_arguments
 from stallwatch.analysis.storms import DATABASE, STORM_KEYS, STORM_SIZE, in_storms
-from stallwatch.analysis.workload import plan_changes
+from stallwatch.analysis.workload import compare_plans
 from stallwatch.functions.basics import floor_to, trimmed
-from stallwatch.functions.clock import MINUTE, to_micros
-from stallwatch.functions.events import is_timeout
-from stallwatch.operators.feed import distinct_requests
+from stallwatch.functions.clock import MINUTE
+from stallwatch.functions.events import is_timeout, mostly_waited
+from stallwatch.operators.feed import distinct_requests, with_span
+from stallwatch.operators.intervals import earliest_enclosing, long_enough
 from stallwatch.operators.joins import lookup
 from stallwatch.operators.layout import spread
 from stallwatch.operators.ranking import top_n
 from stallwatch.schemas import RPC_EVENT
 from stallwatch.scratch import materialize
+from stallwatch.session import side_by_side
 from stallwatch.sources.inputs import Inputs
 
 # From the most specific explanation to the least, which is also the order on equal evidence.
@@ -45,11 +46,10 @@ def rank_causes(completions: DataFrame, min_size: int = STORM_SIZE) -> DataFrame
     A timeout can have several causes. ``evidence`` names the writer, plan or argument behind most of them.
     ``load_factor`` sets the database's requests per active minute during the storm against its usual ones.
     """
-    timed = completions.dropna(subset="event_time_utc").withColumn("end", to_micros("event_time_utc"))
-    columns = ["server_id", trimmed("database_name"), "end", "result_code", "query_hash", "plan_handle"]
-    requests = materialize(distinct_requests(timed, *columns))
+    requests = materialize(_requests(completions))
     timeouts = materialize(in_storms(requests.where(is_timeout()), min_size=min_size))
-    clues = reduce(DataFrame.union, [_blocked(completions), _replanned(completions, timeouts), _heavy(completions)])
+    finders = (partial(find, requests, timeouts) for find in (_blocked, _replanned, _heavy))
+    clues = reduce(DataFrame.union, side_by_side(completions.sparkSession, *finders))
     explained = materialize(
         timeouts.select("event_id", *STORM_KEYS).join(clues, "event_id", "left").fillna({"cause": "load"})
     )
@@ -66,25 +66,41 @@ def rank_causes(completions: DataFrame, min_size: int = STORM_SIZE) -> DataFrame
     )
 
 
-def _blocked(completions: DataFrame) -> DataFrame:
-    blocked = find_blockers(completions).dropna(subset="suspect_event_id")
-    evidence = F.format_string("request %s with %s writes", "suspect_event_id", "suspect_writes")
+def _requests(completions: DataFrame) -> DataFrame:
+    """The only pass over the feed: each timed request once, with what any cause needs and without its statement."""
+    is_call = (F.col("event_name") == RPC_EVENT) & F.col("object_name").isNotNull()
+    return distinct_requests(
+        with_span(spread(completions.dropna(subset="event_time_utc"))),
+        *("server_id", "session_id", "event_time_utc", "start", "end", "result_code", "writes"),
+        *(trimmed("database_name"), "query_hash", "plan_handle", mostly_waited().alias("waited")),
+        F.when(is_call, F.rtrim("object_name")).alias("object_name"),
+        F.when(is_call, first_arguments("sql_text")).alias("arguments"),
+    )
+
+
+def _blocked(requests: DataFrame, timeouts: DataFrame) -> DataFrame:
+    def spans(rows: DataFrame, *details: str) -> DataFrame:
+        lasting = rows.where(F.col("start") < F.col("end"))
+        return lasting.select("event_id", *DATABASE, "session_id", "start", "end", *details)
+
+    victims = spans(timeouts.where("waited")).dropna()
+    writers = long_enough(spans(requests.where(F.col("writes") > 0), "writes").dropna(), victims, DATABASE)
+    evidence = F.format_string("request %s with %s writes", "earliest.event_id", "earliest.writes")
+    blocked = earliest_enclosing(victims, writers, DATABASE, "session_id")
     return blocked.select("event_id", F.lit("blocking_writer").alias("cause"), evidence.alias("evidence"))
 
 
-def _replanned(completions: DataFrame, timeouts: DataFrame) -> DataFrame:
+def _replanned(requests: DataFrame, timeouts: DataFrame) -> DataFrame:
     plan = ["query_hash", "plan_handle"]
-    regressions = plan_changes(completions).where("regressed").select(*plan, "previous_plan_handle")
+    regressions = compare_plans(requests).where("regressed").select(*plan, "previous_plan_handle")
     evidence = F.format_string("query %s moved from plan %s to %s", "query_hash", "previous_plan_handle", "plan_handle")
     return lookup(timeouts, regressions, plan).select("event_id", F.lit("plan_change"), evidence)
 
 
-def _heavy(completions: DataFrame) -> DataFrame:
-    """Each timed-out call that passed a heavy value, with the heaviest of them."""
+def _heavy(requests: DataFrame, timeouts: DataFrame) -> DataFrame:
+    """Each of the timeouts that passed a heavy value, with the heaviest of them."""
     parameter = ["object_name", "parameter"]
-    calls = completions.where(F.col("event_name") == RPC_EVENT).dropna(subset=["object_name", "sql_text"])
-    calls = spread(calls.select("event_id", "event_name", "result_code", trimmed("object_name"), "sql_text"))
-    arguments = materialize(distinct_requests(explode_arguments(calls), *parameter, "value", "result_code"))
+    arguments = requests.select("object_name", "result_code", F.inline("arguments"))
     called, failed = F.count("*"), F.count_if(is_timeout())
     values = arguments.groupBy(*parameter, "value").agg(called.alias("calls"), failed.alias("failed"))
     totals = arguments.groupBy(*parameter).agg(called.alias("all_calls"), failed.alias("all_failed"))
@@ -94,7 +110,7 @@ def _heavy(completions: DataFrame) -> DataFrame:
     heavy = lookup(recurring, totals, parameter).where(rate >= HEAVY_FACTOR * other_rate)
     evidence = F.format_string("%s with @%s=%s", *parameter, "value").alias("text")
     return (
-        lookup(arguments.where(is_timeout()), heavy, [*parameter, "value"])
+        lookup(timeouts.select("event_id", "object_name", F.inline("arguments")), heavy, [*parameter, "value"])
         .groupBy("event_id")
         .agg(F.lit("heavy_argument"), F.max(F.struct(rate, evidence))["text"])
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import digest, trimmed
+from stallwatch.functions.basics import ColumnOrName, digest, let, trimmed
 from stallwatch.functions.sql_text import fingerprint, named_arguments, table_names
-from stallwatch.operators.layout import spread, with_computed_once
+from stallwatch.operators.joins import probably_in
+from stallwatch.operators.layout import spread
 from stallwatch.operators.ranking import top_n
 from stallwatch.scratch import materialize
 from stallwatch.sources.inputs import Inputs
@@ -32,19 +33,21 @@ def group_by_shape(history: DataFrame) -> DataFrame:
     )
 
 
-def explode_arguments(calls: DataFrame) -> DataFrame:
-    """One row per call and ``parameter`` in its ``sql_text``, with the first ``value`` that the call gives it."""
-    calls = with_computed_once(calls, _arguments=named_arguments("sql_text"))
-    names = F.col("_arguments.parameter")
-    firsts = F.filter("_arguments", lambda argument, index: F.array_position(names, argument["parameter"]) == index + 1)
-    return calls.select("*", F.inline(firsts)).drop("_arguments")
+def first_arguments(sql_text: ColumnOrName) -> Column:
+    """Each ``parameter`` of a call with the first ``value`` that the call gives it."""
+
+    def firsts(given: Column) -> Column:
+        names = given["parameter"]
+        return F.filter(given, lambda argument, index: F.array_position(names, argument["parameter"]) == index + 1)
+
+    return let(named_arguments(sql_text), firsts)
 
 
 def frequent_arguments(history: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most frequent values of each procedure's parameters, with their share of the parameter's rows."""
     calls = history.where(F.col("query_type") == "rpc").select(trimmed("object_name"), "sql_text").dropna()
     parameter = ["object_name", "parameter"]
-    arguments = explode_arguments(spread(calls))
+    arguments = spread(calls).select("object_name", F.inline(first_arguments("sql_text")))
     values = materialize(arguments.groupBy(*parameter, "value").agg(F.count("*").alias("timeouts")))
     totals = values.groupBy(*parameter).agg(F.sum("timeouts").alias("total"))
     return (
@@ -92,15 +95,16 @@ def heavy_statements(history: DataFrame, share: Fraction = Fraction(2, 1000)) ->
 def sample_examples(history: DataFrame, size: int = 3, min_population: int = 10, seed: int = 42) -> DataFrame:
     """A uniform sample of whole statements for each name with at least ``min_population`` of them.
 
-    Rows are drawn by a seeded hash of their id, so the sample does not depend on the input's order or layout.
+    Rows are drawn by a seeded hash of their id, so the sample does not depend on the input's order or layout. Only ids
+    are ranked, and the texts of the chosen ones are fetched afterwards.
     """
     rows = history.select(trimmed("object_name"), "id", "server_id", "sql_text").dropna()
-    recurring = rows.groupBy("object_name").agg(F.count("*").alias("population"))
-    return (
-        top_n(rows, ["object_name"], [F.xxhash64(F.lit(seed), "id"), "id"], size, "sample_no")
-        .join(recurring.where(F.col("population") >= min_population), "object_name")
-        .select("object_name", "sample_no", "population", "id", "server_id", "sql_text")
-    )
+    ids = materialize(rows.select("object_name", "id"))
+    recurring = ids.groupBy("object_name").agg(F.count("*").alias("population"))
+    drawn = top_n(ids, ["object_name"], [F.xxhash64(F.lit(seed), "id"), "id"], size, "sample_no")
+    chosen = materialize(drawn.join(recurring.where(F.col("population") >= min_population), "object_name"))
+    texts = probably_in(rows.drop("object_name"), "id", chosen.select("id"))
+    return chosen.join(texts, "id").select("object_name", "sample_no", "population", "id", "server_id", "sql_text")
 
 
 def statement_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,13 @@ def timeout_rates(completions: DataFrame) -> DataFrame:
 def plan_changes(completions: DataFrame) -> DataFrame:
     """Each plan of a query beside the plan first seen before it, and whether the timeout rate ``regressed``."""
     known = completions.where(F.col("query_hash") != 0).dropna(subset=["event_time_utc", "plan_handle"])
+    return compare_plans(distinct_requests(known, "query_hash", "plan_handle", "event_time_utc", "result_code"))
+
+
+def compare_plans(requests: DataFrame) -> DataFrame:
+    """:func:`plan_changes` for timed requests that are each listed once."""
     plans = (
-        distinct_requests(known, "query_hash", "plan_handle", "event_time_utc", "result_code")
+        requests.where((F.col("query_hash") != 0) & F.col("plan_handle").isNotNull())
         .groupBy("query_hash", "plan_handle")
         .agg(
             F.min("event_time_utc").alias("first_seen_utc"),
@@ -67,11 +72,11 @@ def plan_changes(completions: DataFrame) -> DataFrame:
     order = ["first_seen_utc", "plan_handle"]
     changes = running(plans, ["query_hash"], order, previous=max_before(F.struct(*order, "requests", "timeouts")))
     previous = F.col("previous")
-    timeouts, requests = F.col("timeouts").cast("decimal(19,0)"), F.col("requests").cast("decimal(19,0)")
+    timeouts, runs = F.col("timeouts").cast("decimal(19,0)"), F.col("requests").cast("decimal(19,0)")
     regressed = (
-        (F.least(requests, previous["requests"]) >= MIN_PLAN_REQUESTS)
+        (F.least(runs, previous["requests"]) >= MIN_PLAN_REQUESTS)
         & (timeouts >= MIN_PLAN_TIMEOUTS)
-        & (timeouts * previous["requests"] >= requests * (REGRESSION_FACTOR * previous["timeouts"]))
+        & (timeouts * previous["requests"] >= runs * (REGRESSION_FACTOR * previous["timeouts"]))
     )
     return changes.where(previous.isNotNull()).select(
         "query_hash",

@@ -27,6 +27,13 @@ def _latest_end_first() -> list:
     return [-F.col("end"), "is_inner", "event_id"]
 
 
+def long_enough(outer: DataFrame, inner: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The outer intervals that are no shorter than some inner one of their group. Most requests are over far sooner."""
+    length = F.col("end") - F.col("start")
+    shortest = inner.groupBy(*by).agg(F.min(length).alias("shortest"))
+    return lookup(outer, shortest, by).where(length >= F.col("shortest")).drop("shortest")
+
+
 def count_enclosing(inner: DataFrame, outer: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(by, event_id, enclosing)``: how many outer intervals of its group enclose an inner one, if any do.
 

@@ -36,6 +36,13 @@ def test_each_planted_cause_leads_its_storm(spark):
     ]
 
 
+def test_the_load_factor_sets_a_storms_minutes_against_all_active_ones(spark):
+    storm = [completion(step, at(hours=9, seconds=step)) for step in range(8)]
+    quiet = [completion(10 + hour, at(hours=hour), schemas.SUCCESS) for hour in range(4)]
+    causes = rank_causes(frame(spark, schemas.COMPLETIONS, storm + quiet))
+    assert values(causes, "cause", "share", "load_factor") == [("load", 1, pytest.approx(8 / (12 / 5)))]
+
+
 def test_pairs_are_exact_when_crowded_slots_are_held_back_and_tiled(spark):
     rng = random.Random(8)
     names = [f"n{number:02d}" for number in range(40)]
