@@ -28,6 +28,7 @@ TOP_LAYOUT = (
     ("timeout_count", "Errors count", "right"),
 )
 TIMELINE_HEADINGS = ("Hour", *(f"Pos {rank}" for rank in range(1, TOP_SIZE + 1)))
+SERVER_HEADINGS = ("Server", "Timeouts", "Notification level")
 
 # The fixed wording of a message, which readers and their mail filters rely on.
 TOP_CAPTION = f"TOP {TOP_SIZE} TIMEOUTS. DATE FROM %s TO %s"
@@ -35,6 +36,8 @@ TIMELINE_CAPTION = "24H TIMELINE TIMEOUTS"
 TOTAL_LINE = "All the timeouts collected: %s"
 THRESHOLD_LINE = "Timeout notification level: %s"
 SUBJECT = "[%s] TIMEOUTS. REPORT OF %s"
+DIGEST_TITLE = "TIMEOUTS. DIGEST OF %s"
+SERVERS_CAPTION = "ALERTING SERVERS"
 MISSING_LABEL = "n/a"
 NAME_WIDTH = 255
 
@@ -106,23 +109,32 @@ def timeline_table() -> Column:
     return _table(F.lit(TIMELINE_CAPTION), TIMELINE_HEADINGS, F.transform(hours, row))
 
 
+def _document(title: Column, *sections: Column) -> Column:
+    head = [F.lit('<meta charset="utf-8"/>'), element("title", escape(title)), element("style", F.lit(_STYLE))]
+    return F.concat(F.lit("<!DOCTYPE html>"), element("html", element("head", *head), element("body", *sections)))
+
+
 def compose_message(alerts: DataFrame, *sections: Column, subject: str = SUBJECT) -> DataFrame:
     """Add the outbox columns: an HTML ``body`` of the ``sections``, the total and the threshold.
 
     ``alerts`` needs ``server_name``, ``run_at``, ``mail_profile``, ``total`` and ``threshold``.
     """
     title = F.format_string(subject, "server_name", format_time("run_at", date_only=True))
-    head = [F.lit('<meta charset="utf-8"/>'), element("title", escape(title)), element("style", F.lit(_STYLE))]
     lines = [F.format_string(TOTAL_LINE, "total"), F.format_string(THRESHOLD_LINE, "threshold")]
-    body = element("body", *sections, *(element("p", line) for line in lines))
-    return alerts.withColumns(
-        {
-            "profile": F.col("mail_profile"),
-            "subject": title,
-            "body": F.concat(F.lit("<!DOCTYPE html>"), element("html", element("head", *head), body)),
-            "body_format": F.lit("HTML"),
-        }
-    )
+    body = _document(title, *sections, *(element("p", line) for line in lines))
+    columns = {"profile": F.col("mail_profile"), "subject": title, "body": body, "body_format": F.lit("HTML")}
+    return alerts.withColumns(columns)
+
+
+def digest_body() -> Column:
+    """An HTML document of a joint ``top`` table, followed by the server, total and threshold of each of ``alerts``."""
+
+    def row(alert: Column) -> Column:
+        numbers = (element("td", alert[name].cast("string"), align="right") for name in ("total", "threshold"))
+        return element("tr", element("td", escape(alert["server_name"]), align="left"), *numbers)
+
+    servers = _table(F.lit(SERVERS_CAPTION), SERVER_HEADINGS, F.transform("alerts", row))
+    return _document(F.format_string(DIGEST_TITLE, format_time("window_end", date_only=True)), top_table(), servers)
 
 
 def report_messages(reports: DataFrame) -> DataFrame:

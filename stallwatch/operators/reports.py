@@ -132,6 +132,12 @@ def assemble_reports(tallies: DataFrame, by: Sequence[str] = (), parts: Sequence
     return stack(*pieces).groupBy(*by).agg(*gathered)
 
 
+def leading_group() -> dict[str, Column]:
+    """``top_object`` and ``top_count``: the name and count in the first row of a report's ``top``, or nulls."""
+    leader = F.get("top", 0)
+    return {"top_object": leader["object_name"], "top_count": leader["timeout_count"]}
+
+
 def top_rows(reports: DataFrame) -> DataFrame:
     """Unfold each report's ``top`` into up to ten rows with the ``TOP_COLUMNS``."""
     return reports.select("*", F.inline("top")).drop("top", "timeline")

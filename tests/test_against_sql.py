@@ -16,6 +16,7 @@ PARTLY_STATED = {
     "ingest_incremental": ("appended_events", "id"),
     "ingest_stream": ("streamed_events", "id"),
     "alert_outbox": ("alert_envelopes", "body"),
+    "recipient_digests": ("digest_envelopes", "body"),
 }
 STATED = sorted(QUERIES.keys() & statement_names() | PARTLY_STATED.keys())
 

@@ -1,14 +1,22 @@
 """The command line and the documentation of its queries."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from stallwatch.catalog import named_queries
 from stallwatch.cli import build_parser, main
+from stallwatch.plans.ad_hoc import ad_hoc_outbox
 from stallwatch.plans.monitor import Monitor
-from tests.helpers import at, column, record, rule, server, write_tables
+from tests.helpers import at, column, event_xml, record, rule, server, values, write_tables
+
+
+def saved_result(spark, tmp_path, source, query, *options):
+    path = f"{tmp_path}/result-{len(list(tmp_path.iterdir()))}"
+    main([query, source, *options, "--save", path])
+    return spark.read.parquet(path)
 
 
 def test_a_job_takes_its_options_and_keeps_its_tables(spark, tmp_path):
@@ -20,6 +28,47 @@ def test_a_job_takes_its_options_and_keeps_its_tables(spark, tmp_path):
     assert column(Monitor(spark, f"{tmp_path}/out").outbox.read(), "total") == [1]
 
 
+def test_one_installation_loads_a_rule_ingests_under_it_and_reports_what_it_stored(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "in",
+        timeout_history=[{"id": 1, "server_id": 1, "event_time": at(hours=1), "object_name": "usp_old"}],
+        trace_events=[record(1, at(hours=2), name="usp_new"), record(2, at(hours=3), name="usp_noise", text="noise")],
+        rule_drafts=[rule("noise") | {"draft_id": 1}],
+        report_requests=[{"request_id": 1, "server_id": 1, "called_at": at(hours=9)}],
+    )
+    run = partial(saved_result, spark, tmp_path, source)
+    installation = f"{tmp_path}/out"
+    for job in ("load_exception_rules", "ingest_incremental"):
+        run(job, "--output-dir", installation)
+    assert column(run("report_only", "--output-dir", installation), "object_name") == ["usp_new", "usp_old"]
+    assert column(run("top_timeouts", "--installation", installation), "object_name") == ["usp_new", "usp_old"]
+    assert column(run("top_timeouts"), "object_name") == ["usp_old"]
+
+
+def test_reports_take_a_window_or_a_range_of_periods(spark, tmp_path):
+    history = [{"id": i, "server_id": 1 + i % 2, "event_time": at(hours=i), "object_name": "usp_a"} for i in range(40)]
+    source = write_tables(tmp_path / "in", timeout_history=history, monitored_servers=[server(threshold=99)])
+    run, installation = partial(saved_result, spark, tmp_path, source), f"{tmp_path}/out"
+    window = ["--server", "1", "--start", "2024-04-01T02:00", "--end", "2024-04-01T08:00", "--output-dir", installation]
+    assert values(run("window_report", *window), "server_id", "total", "should_alert") == [(1, 3, False)]
+    for _ in range(2):
+        run("window_report", *window, "--threshold", "2", "--recipients", "me@example.org")
+    assert values(ad_hoc_outbox(spark, installation).read(), "recipients", "threshold") == [("me@example.org", 2)]
+    periods = ["--first-period", "2024-04-01T16:00", "--last-period", "2024-04-02T06:00"]
+    archived = run("scheduled_report_backfill", *periods).where("server_id = 1")
+    assert values(archived, "period_end", "timeout_count") == [(at(hours=16), 5), (at(hours=30), 7)]
+
+
+def test_the_main_job_takes_an_event_folder_and_alert_settings(spark, tmp_path):
+    (tmp_path / "export" / "server_id=4").mkdir(parents=True)
+    (tmp_path / "export" / "server_id=4" / "timeouts_queries_0").write_text(event_xml(at(hours=1)))
+    options = ["--output-dir", f"{tmp_path}/out", "--event-folder", f"{tmp_path}/export", "--file-format", "lines"]
+    options += ["--recipients", "me@example.org", "--mail-profile", "night", "--threshold", "-1"]
+    main(["ingest_and_report", write_tables(tmp_path / "in"), *options])
+    outbox = Monitor(spark, f"{tmp_path}/out").outbox.read()
+    assert values(outbox, "server_id", "recipients", "profile", "threshold") == [(4, "me@example.org", "night", -1)]
+
+
 def test_a_result_is_shown_by_default(spark, data_dir, capsys):
     main(["top_timeouts", data_dir])
     assert "timeout_count" in capsys.readouterr().out

@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stallwatch.analysis import root_causes
 from stallwatch.operators.joins import lookup
-from stallwatch.plans import overview, requested, rule_upkeep, scheduled, traces
+from stallwatch.plans import digests, ingest, overview, requested, rule_upkeep, scheduled, traces
 from stallwatch.sources.inputs import Inputs
 from tests.helpers import physical_plan
 
@@ -17,6 +20,12 @@ def operators(df):
     return Counter(re.findall(r"^\(\d+\) (\w+)", physical_plan(df), re.MULTILINE))
 
 
+def with_written_frames(job):
+    """The result of a job, and every DataFrame that it wrote."""
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        return job(), [call.args[0]._df for call in write.call_args_list]
+
+
 def test_the_fleet_report_shuffles_once_and_reads_no_statements(spark, data_dir):
     report = overview.top_timeouts(spark, data_dir)
     assert (operators(report)["Exchange"], operators(report)["TakeOrderedAndProject"]) == (1, 1)
@@ -32,6 +41,26 @@ def test_scheduled_messages_read_no_statements_and_cut_to_ten_before_the_shuffle
     assert plan.count("row_number(), 10, Partial") == 2
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (scheduled.scheduled_report_backfill, "timeout_history"),
+        (scheduled.alert_outbox, "timeout_history"),
+        (digests.recipient_digests, "timeout_history"),
+        (root_causes.storm_root_causes, "request_completions"),
+    ],
+)
+def test_a_job_scans_its_large_table_once(spark, awkward_dir, query, table):
+    result, written = with_written_frames(lambda: query(spark, awkward_dir))
+    assert sum(physical_plan(df).count(f"{table}.parquet") for df in (*written, result)) == 1
+
+
+def test_an_ingest_writes_new_statements_twice_and_sorts_nothing(spark, awkward_dir):
+    _, written = with_written_frames(lambda: ingest.ingest_incremental(spark, awkward_dir))
+    _, *of_new_rows = [physical_plan(df) for df in written if "sql_text" in df.columns]
+    assert len(of_new_rows) == 2 and not any("rangepartitioning" in plan for plan in of_new_rows)
+
+
 def test_requested_windows_bound_the_scan_of_history(spark, data_dir):
     plan = physical_plan(requested.hourly_timeline(spark, data_dir))
     assert plan.count("timeout_history.parquet") == 1
