@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import divide
+from stallwatch.functions.basics import divide, exact_product
 from stallwatch.functions.clock import DAY, instant, to_micros
 from stallwatch.functions.schedule import WORKDAYS, Schedule
 from stallwatch.operators.feed import first_deliveries
+from stallwatch.operators.joins import stack
+from stallwatch.operators.layout import small_frame
 from stallwatch.operators.marks import FIRST_MARK
 from stallwatch.operators.rules import flag_exceptions
 from stallwatch.operators.runs import RUN_KEYS, with_outcome, with_run
 from stallwatch.operators.shred import captured_events, in_capture_file
+from stallwatch.operators.tallies import PERIOD_KEYS, assign_report_period
 from stallwatch.scratch import materialize
 from stallwatch.sources.inputs import Inputs
 
@@ -73,6 +78,57 @@ def measure_backlog(
     )
 
 
+def find_silences(
+    history: DataFrame, servers: DataFrame, min_expected: int = 10, schedule: Schedule = WORKDAYS
+) -> DataFrame:
+    """Runs of periods without a server's timeouts in which ``min_expected`` or more were to be expected.
+
+    Only periods in which some server has timeouts count. A server is expected to keep the share of the fleet's timeouts
+    that it had from its first period to its last. A silence has ``resumed`` or is ``ongoing``, and a listed server
+    without any timeout was ``never`` heard. Windows see one row per period, so the calendar bounds them.
+    """
+    counts = materialize(assign_report_period(history, schedule).groupBy(*PERIOD_KEYS).count())
+    calendar = sorted(counts.groupBy("period").agg(F.sum("count")).collect())
+    periods, fleet_so_far = [period for period, _ in calendar], list(accumulate((n for _, n in calendar), initial=0))
+
+    def at(values: list[int], place: Column) -> Column:
+        return F.get(F.from_json(F.lit(str(values)), "array<bigint>"), place)
+
+    places = small_frame(history.sparkSession, "place int, period bigint", enumerate(periods))
+    server, place, end = Window.partitionBy("server_id"), F.col("place"), F.col("end")
+    heard = counts.join(places, "period").select(
+        "server_id",
+        (place + 1).alias("start"),
+        F.lead(place, 1, len(periods)).over(server.orderBy(place)).alias("end"),
+        F.sum("count").over(server).alias("own"),
+        (at(fleet_so_far, F.max(place).over(server) + 1) - at(fleet_so_far, F.min(place).over(server))).alias("fleet"),
+    )
+    missed = exact_product("own", at(fleet_so_far, end) - at(fleet_so_far, F.col("start")))
+    silences = heard.where(missed >= min_expected * F.col("fleet")).withColumns(
+        {
+            "expected": missed.cast("double") / F.col("fleet"),
+            "status": F.when(end == len(periods), "ongoing").otherwise("resumed"),
+        }
+    )
+    unheard = servers.select("server_id").join(counts, "server_id", "left_anti")
+    unheard = unheard.withColumns({"start": F.lit(0), "end": F.lit(len(periods)), "status": F.lit("never")})
+    spans = stack(silences, unheard).where(F.col("start") < end)
+    return spans.select(
+        "server_id",
+        schedule.end(at(periods, F.col("start"))).alias("first_period_end"),
+        schedule.end(at(periods, end - 1)).alias("last_period_end"),
+        (end - F.col("start")).cast("bigint").alias("periods"),
+        "expected",
+        "status",
+    )
+
+
+def silent_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servers whose history falls silent when timeouts were to be expected, as it does when a capture dies."""
+    inputs = Inputs(spark, data_dir)
+    return find_silences(inputs.history, inputs.servers)
+
+
 def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each server's timeouts wait for their scheduled report, and how many never get one."""
     inputs = Inputs(spark, data_dir)
