@@ -67,9 +67,12 @@ class Passages:
         self.lengths = np.diff(self._offsets)
         strides = np.where(self.lengths > 0, np.maximum(-(-self.lengths // STRIDE), 2), 0)
         first_strides = np.cumsum(strides) - strides
-        self._strides = np.zeros((strides.sum(), STRIDE), dtype)
+        self._strides = np.zeros((strides.sum(), STRIDE), np.int32)
         places = np.repeat(STRIDE * first_strides - self._offsets[:-1], self.lengths) + np.arange(len(self._words))
         self._strides.reshape(-1)[places] = self._words
+        # A term counts once in a stride, so that a run of one word does not drown out the rest of its passage.
+        self._strides.sort(axis=1)
+        self._strides[:, 1:] *= self._strides[:, 1:] != self._strides[:, :-1]
         counts = np.maximum(strides - 1, 0)
         self.owners, self.starts = np.repeat(np.arange(len(counts)), counts), STRIDE * ranks_within(counts)
         self._fronts = first_strides[self.owners] + self.starts // STRIDE
@@ -80,7 +83,7 @@ class Passages:
 
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse count matrix as ``(passage, term, count)``, padding included."""
-        both = np.concatenate([self._strides[self._fronts], self._strides[self._fronts + 1]], axis=1, dtype=np.int32)
+        both = np.concatenate([self._strides[self._fronts], self._strides[self._fronts + 1]], axis=1)
         terms = np.sort(both, axis=1).ravel()
         changes = np.ones(len(terms) + 1, bool)
         np.not_equal(terms[1:], terms[:-1], out=changes[1:-1])
@@ -114,8 +117,14 @@ class LatentSpace:
 
     @property
     def term_vectors(self) -> np.ndarray:
-        """Where one occurrence of each term moves a passage."""
-        return self.idf[:, None] * self.axes
+        """Where one occurrence of each term moves a passage.
+
+        The strongest axes stand for a language or for boilerplate, and would make any two passages look alike. Axes
+        stronger than the median one are therefore scaled down to it.
+        """
+        typical = np.median(self.singular_values[self.singular_values >= 1e-3 * self.singular_values[0]])
+        damping = (typical + 1e-9) / (np.maximum(self.singular_values, typical) + 1e-9)
+        return self.idf[:, None] * self.axes * damping.astype(np.float32)
 
 
 def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabulary, rank: int) -> LatentSpace:

@@ -47,7 +47,7 @@ def test_the_randomised_svd_finds_the_topics_that_a_dense_one_finds(spark):
     encoded = vocabulary.encode(pa.array(texts))
     terms = [np.frombuffer(text.as_py(), vocabulary.dtype) for text in encoded]
     windows = [text[start : start + 32] for text in terms for start in range(0, max(len(text) - 16, 1), 16)]
-    counts = np.array([np.bincount(window, minlength=vocabulary.size)[-32:] for window in windows])
+    counts = np.array([np.bincount([*{*w[:16]}, *{*w[16:]}], minlength=vocabulary.size)[-32:] for w in windows])
     idf = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)) + 1
     _, singular_values, axes = np.linalg.svd(counts * idf / np.linalg.norm(counts * idf, axis=1)[:, None], False)
 
