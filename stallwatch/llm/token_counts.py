@@ -10,15 +10,16 @@ text may need other tokens, and even more of them.
 from __future__ import annotations
 
 import json
+import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 from operator import sub
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -26,26 +27,28 @@ from tokenizers.pre_tokenizers import ByteLevel
 from stallwatch.functions.basics import ColumnOrName
 from stallwatch.llm.frames import broadcast_model, text_or_empty, with_fields
 
-# How byte-level tokenizers cut a text into pieces. No token spans two pieces.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# How byte-level tokenizers cut a text into pieces, given the letters, numbers and white space. No token spans two.
+_PIECE = r" ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-_SPACE_RUN = regex.compile(r"\s\s+")
+_BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
 # Vocabulary files write these bytes as themselves, and the others as the code points from 256 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_MEMO_ENTRIES = 400_000
+# How many pieces, and how many of the larger partial results, a worker remembers: about 200 MB in all.
+_PIECES_KEPT, _PARTS_KEPT = 1_000_000, 200_000
+_SHARED_BYTES = 7
 _NO_TOKEN = -1
 
 
 class _Memo(dict):
     """Results of a function by argument. It starts afresh when full, and long texts fill it sooner."""
 
-    def __init__(self, compute: Callable) -> None:
-        self.compute, self.load = compute, 0
+    def __init__(self, compute: Callable, capacity: int = _PARTS_KEPT) -> None:
+        self.compute, self.capacity, self.load = compute, capacity, 0
 
     def __missing__(self, key: Hashable) -> object:
-        if self.load > _MEMO_ENTRIES:
+        if self.load > self.capacity:
             self.clear()
             self.load = 0
         self.load += 1 + len(key) // 32
@@ -53,13 +56,19 @@ class _Memo(dict):
         return value
 
 
-def _unknown_letters() -> frozenset[str]:
-    """Letters and digits so new to Unicode that the tokenizer library takes them for symbols, which join a ``!``."""
-    splitter, unknown = ByteLevel(add_prefix_space=False), set()
-    for start in range(0, 0x40000, 0x1000):
-        probe = "!".join(["", *regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(start, start + 0x1000))))])
-        unknown.update(*(probe[first:last] for _, (first, last) in splitter.pre_tokenize_str(probe) if last > first + 1))
-    return frozenset(unknown - {"!"})
+def _alike(character: str) -> str:
+    """An ASCII letter, digit, symbol or tab that splits like the character, by the tokenizer library's own Unicode."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return next((other for other in "x1!" if len(split(other + character)) == 1), "\t")
+
+
+def _character_classes() -> dict[str, str]:
+    """The letters ``L``, numbers ``N`` and white space ``S`` among the 16-bit code points, for regular expressions."""
+    ranges = defaultdict(str)
+    for alike, run in groupby(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]), _alike):
+        members = list(run)
+        ranges[alike] += f"{members[0]}-{members[-1]}"
+    return {"L": ranges["x"], "N": ranges["1"], "S": ranges["\t"]}
 
 
 class PrefixCounter:
@@ -75,9 +84,10 @@ class PrefixCounter:
         beginnings = {spelling[:end]: _NO_TOKEN for spelling in tokens for end in range(1, len(spelling))}
         self._beginnings = beginnings | tokens
         longest_first = sorted(special_tokens, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._unknown = _unknown_letters()
-        self._fits = self._steps = None
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        classes = _character_classes()
+        self._piece, self._space_run = re.compile(_PIECE.format(**classes)), re.compile("[{S}][{S}]+".format(**classes))
+        self._alike = self._fits = self._openings = self._steps = None
 
     @classmethod
     def from_file(cls, path: str) -> PrefixCounter:
@@ -97,7 +107,8 @@ class PrefixCounter:
     def counts(self, text: str) -> np.ndarray:
         """The number of tokens in ``text[:n]``, encoded by itself, for every ``n`` from 0 to the text's length."""
         if self._steps is None:
-            self._fits, self._steps = _Memo(self._stay_apart), _Memo(self._piece_steps)
+            self._alike, self._fits, self._openings = map(_Memo, (_alike, self._stay_apart, self._solve))
+            self._steps = _Memo(self._piece_steps, _PIECES_KEPT)
         counts, start = np.zeros(len(text) + 1, np.int32), 0
         for special in self._special.finditer(text):
             last_piece = self._fill(counts[start : special.start() + 1], text[start : special.start()])
@@ -116,15 +127,15 @@ class PrefixCounter:
         steps = np.frombuffer(b"".join(map(self._steps.__getitem__, pieces)), np.int16)
         counts[1:] = counts[0] + np.cumsum(steps, dtype=np.int32)
         # A run of white space gives up its last character to what follows, but is one piece where a prefix ends.
-        for run in _SPACE_RUN.finditer(text):
+        for run in self._space_run.finditer(text):
             counts[run.end()] = counts[run.start()] + self._total(run[0])
         return pieces[-1] if pieces else ""
 
     def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or self._unknown.isdisjoint(text):
-            return _PIECE.findall(text)
-        as_symbols = "".join("!" if character in self._unknown else character for character in text)
-        return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(as_symbols)]
+        if text.isascii() or not _BEYOND_16_BITS.search(text):
+            return self._piece.findall(text)
+        narrowed = _BEYOND_16_BITS.sub(lambda character: self._alike[character[0]], text)
+        return [text[piece.start() : piece.end()] for piece in self._piece.finditer(narrowed)]
 
     def _total(self, text: str) -> int:
         return sum(sum(array("h", self._steps[piece])) for piece in self._pieces(text))
@@ -132,19 +143,23 @@ class PrefixCounter:
     def _piece_steps(self, piece: str) -> bytes:
         """By how much each character of a piece changes the count, as 16-bit integers."""
         data = piece.encode()
-        counts = self._byte_counts(data)
+        counts = self._solve(data)[0]
         if len(data) > len(piece):
             counts = [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
         elif piece in _LONG_CONTRACTIONS:
             # Without its last letter, this is an apostrophe and a letter: two pieces of one byte.
-            counts[2] = 2
+            counts = 0, 1, 2, counts[3]
         return array("h", map(sub, counts[1:], counts)).tobytes()
 
-    def _byte_counts(self, data: bytes) -> list[int]:
-        """The token count of each prefix of one piece. No token can start before ``reach`` any more."""
+    def _solve(self, data: bytes) -> tuple[tuple[int, ...], tuple[int, ...], int]:
+        """The token count and the last token of each prefix of one piece, and where the next token can start at most.
+
+        Pieces that begin alike share the work for their first bytes.
+        """
         token_of, fits = self._beginnings.get, self._fits
-        counts, last, reach = [0], [_NO_TOKEN], 0
-        for end in range(1, len(data) + 1):
+        counts, last, reach = self._openings[data[: min(len(data) - 1, _SHARED_BYTES)]] if data else ([0], [_NO_TOKEN], 0)
+        counts, last = list(counts), list(last)
+        for end in range(len(counts), len(data) + 1):
             while (token := token_of(data[reach:end])) is None:
                 reach += 1
             start = reach
@@ -153,7 +168,7 @@ class PrefixCounter:
                 token = token_of(data[start:end], _NO_TOKEN)
             last.append(token)
             counts.append(counts[start] + 1)
-        return counts
+        return tuple(counts), tuple(last), reach
 
     def _stay_apart(self, pair: tuple[int, int], limit: float = float("inf")) -> bool:
         """Whether no merge older than ``limit`` crosses the seam of two tokens. Undoes their merges, newest first."""
