@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, let
-from stallwatch.llm.frames import WHITE_SPACE, free_name, identity, salted_lookup, text_or_empty
+from stallwatch.llm.frames import WHITE_SPACE, free_name, identity, shuffle_partitions, text_or_empty, unit_draw
 from stallwatch.operators.layout import small_frame, spread
 from stallwatch.operators.running import running, sum_before
 from stallwatch.scratch import materialize
@@ -22,6 +22,9 @@ from stallwatch.scratch import materialize
 # Adds a ``schedule`` to a table that has one row per ``source``.
 Curriculum = Callable[[DataFrame], DataFrame]
 
+# Several ranges of a source for each task even out their random sizes.
+_RANGES_PER_TASK = 4
+
 
 def _checked(schedule: Sequence[float]) -> list[float]:
     if not schedule or not all(0 <= weight < float("inf") for weight in schedule):
@@ -91,12 +94,17 @@ class Mix:
         sized = spread(docs.select(id_col, text_col, source_col))
         sized = sized.select(self._key.alias("key"), word_count(text_col).alias("size")).select("key.*", "size")
         units = sized.groupBy("row", "origin", "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-        order = [F.xxhash64("row", F.lit(seed)), "row"]
-        queued = materialize(running(units, ["origin"], order, before=sum_before("words")))
+        # Each source's shuffled order is cut into ranges, which are summed up and then walked in parallel.
+        draw = unit_draw("row", F.lit(seed))
+        units = materialize(units.withColumn("range", F.floor(draw * _RANGES_PER_TASK * shuffle_partitions(docs))))
+        ranges = units.groupBy("origin", "range").agg(F.sum("words").alias("words"))
+        ranges = ranges.select("origin", "range", _words_before(["origin"], ["range"]).alias("earlier"))
 
-        sources = queued.groupBy("origin").agg(F.sum("words").alias("source_size"))
+        sources = units.groupBy("origin").agg(F.sum("words").alias("source_size"))
         sources = _with_targets(curriculum(sources.withColumn("source", F.col("origin.source"))), budget, max_epochs)
-        self._plan = salted_lookup(queued, sources, ["origin"], "row").withColumn("positions", _positions(max_epochs))
+        queued = units.join(ranges.join(sources, "origin"), ["origin", "range"])
+        queued = queued.withColumn("before", F.col("earlier") + _words_before(["origin", "range"], [draw, "row"]))
+        self._plan = queued.withColumn("positions", _positions(max_epochs))
 
     def plan(self) -> DataFrame:
         """For every row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
@@ -125,6 +133,11 @@ class Mix:
         return ordered.withColumns({position_col: F.col(position)} if position_col else {}).drop(key, position)
 
 
+def _words_before(by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    preceding = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("words").over(preceding))
+
+
 def _with_targets(sources: DataFrame, budget: int | None, max_epochs: int) -> DataFrame:
     """Add each source's ``demand``, the area under its schedule up to each moment, and its ``target``.
 
