@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.operators.joins import salted_lookup
+from stallwatch.operators.running import slice_rows
 from stallwatch.scratch import materialize, materialize_counting
 
 
@@ -25,7 +27,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     arrived = moving.limit(0)
     while remaining:
         ahead = moving.unionByName(arrived).toDF("last", "further", "more_steps", "ends")
-        moved = moving.join(ahead, "last", "left").select(
+        moved = _attach(moving, remaining, ahead, "node").select(
             "node",
             F.coalesce("further", "last").alias("last"),
             (F.col("steps") + F.zeroifnull("more_steps")).alias("steps"),
@@ -67,13 +69,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
         roots = materialize(follow_links(hooks).select("node", F.col("last").alias("next")))
         merges.append(roots)
-        for end in ("a", "b"):
-            rooted = edges.join(roots.toDF(end, "root"), end, "left")
-            edges = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges, remaining = materialize_counting(_descending(edges))
+        for end, other_end in ("ab", "ba"):
+            edges = _attach(edges, remaining, roots.toDF(end, f"root_{end}"), other_end)
+        contracted = edges.withColumns({end: F.coalesce(f"root_{end}", end) for end in "ab"})
+        edges, remaining = materialize_counting(_descending(contracted))
     return follow_links(reduce(DataFrame.unionByName, merges)).select("node", F.col("last").alias("component"))
 
 
+def _attach(rows: DataFrame, count: int, nodes: DataFrame, spread_by: str) -> DataFrame:
+    """Left-join ``nodes`` by their first column. One hub may be in most rows, so more than a task's share is salted."""
+    key = nodes.columns[:1]
+    return salted_lookup(rows, nodes, key, spread_by) if count > slice_rows(rows) else rows.join(nodes, key, "left")
+
+
 def _descending(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater end ``a`` to its smaller end ``b``, without loops."""
     proper = edges.where(F.col("a") != F.col("b"))

@@ -71,8 +71,9 @@ def ingest(
     judged = judge(with_mark(decode_capture(records), marks), rules, is_after_mark(), case_sensitive)
     staged, broken = materialize_counting(judged, F.col("reason").isNotNull())
     if broken:
-        quarantine.add(staged)
-    appended = store.append_new(staged, servers)
+        quarantine.admit(staged)
+    setting_aside = [lambda: quarantine.add(staged)] if broken else []
+    appended, *_ = side_by_side(spark, lambda: store.append_new(staged, servers), *setting_aside)
     events.mark_consumed()
     return Ingested(appended, staged.dropna(subset="outcome").select("server_id", "outcome", "matched_rule"))
 

@@ -5,6 +5,8 @@ Nothing here lives on an executor's own disk, so a job carries on when executors
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,13 +25,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    """The session's checkpoint folder. Only a local session falls back to a temporary one, kept until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise ValueError(f"Set {SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stallwatch-"))
+        temporary = tempfile.mkdtemp(prefix="stallwatch-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -21,18 +21,20 @@ class Quarantine:
         self._table = Table(spark, path, SCHEMA)
         self._strict = strict
 
+    def admit(self, decoded: DataFrame) -> None:
+        """Fail, before anything is written, if the quarantine is strict and a decoded record has a ``reason``."""
+        record = self._strict and decoded.dropna(subset="reason").select("record_id", "file_name", "reason").first()
+        if record:
+            raise BrokenRecordError(f"Record {record.record_id} of {record.file_name} is broken: {record.reason}")
+
     def add(self, decoded: DataFrame, batch: int | None = None) -> None:
         """Set aside the decoded records that have a ``reason``, unless an earlier run has done so.
 
         A row is one delivery, or as many as its ``copies``. A stream, which sees no record twice, gives the number of
         its ``batch``; that batch is then added once, and the quarantine is not read.
         """
-        broken = decoded.where(F.col("reason").isNotNull())
-        if self._strict:
-            record = broken.select("record_id", "file_name", "reason").first()
-            if record:
-                raise BrokenRecordError(f"Record {record.record_id} of {record.file_name} is broken: {record.reason}")
-            return
+        self.admit(decoded)
+        broken = decoded.dropna(subset="reason")
         copies = F.sum("copies") if "copies" in decoded.columns else F.count("*")
         deliveries = broken.groupBy("record_id", "server_id", "file_name", "reason", "event_data")
         records = deliveries.agg(copies.alias("copies"))
