@@ -54,7 +54,8 @@ class Vocabulary:
             shared = (hashes >> np.uint64(64 - _SHARED_BITS)).view(np.int64) + 1
             terms = np.where(listed < 0, shared, listed + _FIRST_LISTED).astype(self.dtype)
             offsets = (words.offsets * terms.itemsize).astype(np.int32)
-            encoded.append(pa.Array.from_buffers(pa.binary(), last - first, [None, *map(pa.py_buffer, (offsets, terms))]))
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(terms)]
+            encoded.append(pa.Array.from_buffers(pa.binary(), last - first, buffers))
         return pa.concat_arrays(encoded)
 
 
@@ -109,22 +110,17 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The IDF of each term, and the leading singular values and right singular vectors of the TF-IDF matrix."""
+    """The IDF of each term, and the leading singular values and right singular vectors of the TF-IDF matrix.
+
+    ``term_vectors`` says where one occurrence of each term moves a passage. The directions in which the corpus is
+    strongest stand for a language or for boilerplate, and would make any two passages look alike. Those stronger than
+    the median one are therefore scaled down to it.
+    """
 
     idf: np.ndarray
     singular_values: np.ndarray
     axes: np.ndarray
-
-    @property
-    def term_vectors(self) -> np.ndarray:
-        """Where one occurrence of each term moves a passage.
-
-        The strongest axes stand for a language or for boilerplate, and would make any two passages look alike. Axes
-        stronger than the median one are therefore scaled down to it.
-        """
-        typical = np.median(self.singular_values[self.singular_values >= 1e-3 * self.singular_values[0]])
-        damping = (typical + 1e-9) / (np.maximum(self.singular_values, typical) + 1e-9)
-        return self.idf[:, None] * self.axes * damping.astype(np.float32)
+    term_vectors: np.ndarray
 
 
 def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabulary, rank: int) -> LatentSpace:
@@ -140,11 +136,11 @@ def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabular
         total[1:] += np.bincount(passages.entries()[1], minlength=size)[1:]
         total[0] += len(passages.owners)
 
-    def stacked(add: Callable[[np.ndarray, Passages], None], shape: tuple, dtype: type, weight: float) -> np.ndarray:
-        add(own := np.zeros(shape, dtype), anchors)
-        return _summed(corpus, vocabulary.dtype, add, shape, dtype) + weight * own.astype(np.float64)
+    def sums(add: Callable[[np.ndarray, Passages], None], shape: tuple, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        add(of_anchors := np.zeros(shape, dtype), anchors)
+        return _summed(corpus, vocabulary.dtype, add, shape, dtype), of_anchors
 
-    frequencies = stacked(add_frequencies, (size,), np.float64, 1.0)
+    frequencies = sum(sums(add_frequencies, (size,), np.float64))
     idf = (np.log((frequencies[0] + 1) / (frequencies + 1)) + 1).astype(np.float32)
     idf[0] = 0
     balance = max(frequencies[0] / max(len(anchors.owners), 1) - 1, 1.0)
@@ -157,7 +153,8 @@ def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabular
         weights *= np.where(signs, scales, -scales).take(rows)
         np.add.at(total.reshape(-1), (columns * size).take(rows) + terms, weights)
 
-    span = np.linalg.qr(stacked(add_sketch, (width, size), np.float32, np.sqrt(balance)).T).Q.astype(np.float32)
+    sketch, anchor_sketch = sums(add_sketch, (width, size), np.float32)
+    span = np.linalg.qr((sketch + np.sqrt(balance) * anchor_sketch).T).Q.astype(np.float32)
     span_vectors = np.ascontiguousarray(idf[:, None] * span)
 
     def add_gram(total: np.ndarray, passages: Passages) -> None:
@@ -165,9 +162,18 @@ def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabular
         projected *= passages.tf_idf(idf)[3][:, None]
         total += projected.T @ projected
 
-    squares, rotation = np.linalg.eigh(stacked(add_gram, (width, width), np.float64, balance))
-    leading = np.argsort(-squares)[:rank]
-    return LatentSpace(idf, np.sqrt(squares[leading].clip(0)), span @ rotation[:, leading].astype(np.float32))
+    gram, anchor_gram = sums(add_gram, (width, width), np.float64)
+    squares, rotation = np.linalg.eigh(gram + balance * anchor_gram)
+    squares, rotation = squares[::-1][:rank], rotation[:, ::-1][:, :rank]
+    term_vectors = span_vectors @ (rotation @ _damping(rotation.T @ gram @ rotation)).astype(np.float32)
+    return LatentSpace(idf, np.sqrt(squares.clip(0)), span @ rotation.astype(np.float32), term_vectors)
+
+
+def _damping(gram: np.ndarray) -> np.ndarray:
+    """The map that scales strong directions down to the median one, but not below the mass of one passage."""
+    strengths, directions = np.linalg.eigh(gram)
+    typical = max(np.median(strengths), 1.0)
+    return directions * np.sqrt(typical / strengths.clip(typical))
 
 
 def _summed(
@@ -191,7 +197,8 @@ def _summed(
     schema = "piece bigint, values binary"
     sums = corpus.select("terms").mapInArrow(task_sums, schema)
     sums = sums.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_GROUP))
-    sums = sums.groupBy("piece", "tasks").applyInArrow(piece_sum, schema).groupBy("piece").applyInArrow(piece_sum, schema)
+    for group in (["piece", "tasks"], ["piece"]):
+        sums = sums.groupBy(group).applyInArrow(piece_sum, schema)
     total = np.zeros(shape)
     pieces = np.array_split(total.reshape(-1), _PIECES)
     for piece, values in sums.collect():
