@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column
-from stallwatch.llm.frames import free_name, shuffle_partitions, unit_draw
+from stallwatch.llm.frames import unit_draw
+from stallwatch.operators.layout import free_name, shuffle_partitions
 
-# The most slices that all shards together are numbered in. It bounds the broadcast of their offsets.
-_MAX_SLICES = 2**18
+# Several slices of a shard for each task even out their random sizes.
+_SLICES_PER_TASK = 4
 
 
 class Shard(NamedTuple):
@@ -70,31 +71,43 @@ def shard_of(key: ColumnOrName, topology: Sequence[Shard]) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, topology: Sequence[Shard], key_col: str | None = None, id_col: str = "doc_id"
+    docs: DataFrame,
+    topology: Sequence[Shard],
+    key_col: str | None = None,
+    keep_order: bool = False,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row, in place of any columns of those names.
 
     The key, by default the id, and the topology alone decide the shard. Slots number a shard's rows from 0 without
-    gaps, in the order of their ids' hashes, which also shuffles them for training. Ranges of that order are numbered
-    in parallel, so a shard or a key of any size is spread over tasks.
+    gaps, in the order of their ids' hashes, which shuffles them for training. With ``keep_order``, rows that are read
+    straight from files stay in the order of those files instead. Slices of either order are numbered in parallel, so a
+    shard or a key of any size is spread over tasks.
 
-    Null keys share a shard. Rows with equal or null ids get neighbouring slots in no set order. Texts play no part, and
-    no rows give no rows.
+    Null keys share a shard. Rows with equal or null ids each get a slot of their own. Texts play no part, and no rows
+    give no rows.
     """
-    shard, draw, piece, offset = (free_name(docs, name) for name in ("_shard", "_draw", "_slice", "_offset"))
-    slices = max(1, min(4 * shuffle_partitions(docs), _MAX_SLICES // max(len(topology), 1)))
-    placed = docs.withColumns({shard: shard_of(key_col or id_col, topology), draw: unit_draw(id_col)})
-    placed = placed.withColumn(piece, F.floor(F.col(draw) * slices))
+    shard, order, piece, offset = (free_name(docs, name) for name in ("_shard", "_order", "_slice", "_offset"))
+    placed = docs.withColumn(shard, shard_of(key_col or id_col, topology))
+    if keep_order:
+        file = F.input_file_name()
+        split = F.struct(F.length(file).alias("digits"), file.alias("file"), F.input_file_block_start().alias("start"))
+        placed = placed.withColumns({piece: split, order: F.monotonically_increasing_id()})
+    else:
+        slices = _SLICES_PER_TASK * shuffle_partitions(docs)
+        placed = placed.withColumns({piece: F.floor(unit_draw(id_col) * slices), order: unit_draw(id_col)})
 
     sizes = placed.groupBy(shard, piece).count()
     earlier = Window.partitionBy(shard).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(shard, piece, F.zeroifnull(F.sum("count").over(earlier)).alias(offset))
 
-    place = F.row_number().over(Window.partitionBy(shard, piece).orderBy(draw, id_col))
-    numbered = placed.join(F.broadcast(offsets), [shard, piece], "left")
-    return numbered.withColumns({"shard": F.col(shard), "slot": F.col(offset) + place - 1}).drop(shard, draw, piece, offset)
+    # The window and the join share one shuffle of the rows.
+    numbered = placed.withColumn(order, F.row_number().over(Window.partitionBy(shard, piece).orderBy(order, id_col)))
+    numbered = numbered.join(offsets, [shard, piece], "left")
+    numbered = numbered.withColumns({"shard": F.col(shard), "slot": F.col(offset) + F.col(order) - 1})
+    return numbered.drop(shard, order, piece, offset)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder: one ``shard=<number>`` each, in files of slot ranges."""
+    """Write the result of :func:`assign_shards` to a new folder of ``shard=<number>`` folders, sorted by slot."""
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own working columns and results.
 CLASHING = (
     "row key count label order pos size words digest position origin form value _key _salt _record _digest _spans "
-    "_word _bits _position _shard _draw _slice _offset _blocks _group"
+    "_word _bits _position _shard _order _slice _offset _blocks _group"
 ).split()
 
 # Syllables of invented languages. The two of each family share most of theirs.

@@ -27,9 +27,11 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    topology = [Shard(4, "north", "a", 1), Shard(9, "north", "a", 3), Shard(2, "north", "b", 0.5), Shard(7, "south", "a", 5.5)]
+    topology = [Shard(4, "north", "a", 1), Shard(9, "north", "a", 3), Shard(2, "north", "b", 0.5)]
+    topology += [Shard(7, "south", "a", 5.5)]
     counts = spark.range(KEYS).groupBy(shard_of("id", [*topology, Shard(0, "west", "a", 0)]).alias("shard")).count()
-    assert dict(values(counts)) == pytest.approx({shard.number: shard.weight * KEYS / 10 for shard in topology}, rel=0.06)
+    expected = {shard.number: shard.weight * KEYS / 10 for shard in topology}
+    assert dict(values(counts)) == pytest.approx(expected, rel=0.06)
 
 
 def test_a_new_region_takes_its_share_and_nothing_else_moves(spark):
@@ -50,7 +52,8 @@ def test_a_heavier_shard_draws_rows_only_toward_its_own_subtrees(spark):
 def test_odd_rows_and_a_key_that_keeps_rows_together(spark):
     ids = [None, None, 1, 1, *range(2, 58)]
     texts, sources = [None, "", "x" * 500_000] + ["text"] * 57, ["hot", "hot", None] * 20
-    placed = assign_shards(with_clashing_columns(documents(spark, texts, doc_id=ids, source=sources), "slot"), even_topology(8), "source")
+    docs = with_clashing_columns(documents(spark, texts, doc_id=ids, source=sources), "slot")
+    placed = assign_shards(docs, even_topology(8), key_col="source")
     assert_no_python(placed)
     rows = placed.collect()
     assert_columns_untouched(rows)
@@ -71,6 +74,19 @@ def test_slots_do_not_depend_on_the_number_of_tasks_and_are_written_in_order(spa
     assert sum(map(len, slots)) == 300 and all(taken == list(range(len(taken))) for taken in slots)
 
 
+def test_slots_can_keep_the_order_of_many_split_files(spark, configure, tmp_path):
+    ordered = spark.range(6_000, numPartitions=5).selectExpr("id AS step", "id % 700 AS doc_id")
+    ordered.write.option("parquet.block.size", 2_000).parquet(f"{tmp_path}/ordered")
+    configure({"spark.sql.files.maxPartitionBytes": 4_000, "spark.sql.files.openCostInBytes": 0})
+    placed = assign_shards(spark.read.parquet(f"{tmp_path}/ordered"), even_topology(4), keep_order=True)
+    assert_no_python(placed)
+    taken = Counter()
+    for _, shard, slot in values(placed, "step", "shard", "slot"):
+        assert slot == taken[shard]
+        taken[shard] += 1
+    assert taken.total() == 6_000
+
+
 @pytest.mark.parametrize("topology", [[], [Shard(0, "r", "a", -1)], [Shard(0, "r", "a"), Shard(0, "r", "b")]])
 def test_an_impossible_topology_is_refused(topology):
     with pytest.raises(ValueError):
