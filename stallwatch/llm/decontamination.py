@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import divide
-from stallwatch.llm.frames import broadcast_model, free_name, identity, text_or_empty
+from stallwatch.llm.frames import broadcast_model, identity, text_or_empty
 from stallwatch.llm.latent_space import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Vocabulary, fit_latent_space
 from stallwatch.llm.words import chunk_bounds
-from stallwatch.operators.layout import spread
+from stallwatch.operators.layout import free_name
 from stallwatch.operators.running import running, sum_before
 from stallwatch.scratch import materialize
 
@@ -45,9 +45,9 @@ _FINDING = pa.struct(
 class Criteria:
     """What counts as a leak.
 
-    Passages with a cosine of ``min_cosine`` in a space of ``rank`` dimensions are candidates. The item is then a ``copy``
-    if ``copy_share`` of its words occur in order, a ``paraphrase`` if ``paraphrase_share`` do and its answer is there,
-    and an ``excerpt`` if ``excerpt_share`` of that one passage do.
+    Passages with a cosine of ``min_cosine`` in a space of ``rank`` dimensions are candidates. The item is then a
+    ``copy`` if ``copy_share`` of its words occur in order, a ``paraphrase`` if ``paraphrase_share`` do and its answer
+    is there, and an ``excerpt`` if ``excerpt_share`` of that one passage do.
     """
 
     rank: int = 128
@@ -109,7 +109,8 @@ class _Searcher:
             closeness = (directions[start : start + step] @ self._probes).ravel()
             hits = np.flatnonzero(closeness >= 1)
             passages, probes = np.divmod(hits, count)
-            yield from zip((start + passages).tolist(), probes.tolist(), (closeness[hits] * self._floors[probes]).tolist())
+            cosines = closeness[hits] * self._floors[probes]
+            yield from zip((start + passages).tolist(), probes.tolist(), cosines.tolist())
 
     def _verdict(self, item: int, item_start: int, doc: np.ndarray, doc_start: int) -> tuple[float, str, bool] | None:
         """Check a candidate against the stretch of the document where the whole item would lie."""
@@ -141,8 +142,8 @@ class Leaks:
 
     ``benchmark`` has ``item_id`` and ``text``, and an answer in ``answer_col`` if that is given. Words are compared
     without case and punctuation, in whole texts of any length. The benchmark is searched in blocks of about
-    ``block_bytes``, which bounds what is collected and broadcast; each further block repeats the passes over the corpus.
-    No document text is shuffled.
+    ``block_bytes``, which bounds what is collected and broadcast; each further block repeats the passes over the
+    corpus. The search shuffles no text.
 
     Null and empty texts, of documents or items, match nothing. Ids may be null. Repeated documents get equal answers,
     and repeated items count once per ``item_id``. With an empty benchmark, every document is clean.
@@ -161,7 +162,7 @@ class Leaks:
         if criteria.rank < 1 or criteria.min_cosine <= 0:
             raise ValueError("The rank and the least cosine must be positive.")
         self._docs, self._key = docs, identity(id_col, text_col)
-        texts = spread(docs.select(id_col, text_col)).select(self._key.alias("row"), text_or_empty(text_col).alias("text"))
+        texts = docs.select(self._key.alias("row"), text_or_empty(text_col).alias("text"))
 
         answer = text_or_empty(F.col(answer_col).cast("string")) if answer_col else F.lit("")
         items = benchmark.select("item_id", text_or_empty("text").alias("text"), answer.alias("answer")).distinct()
@@ -222,7 +223,8 @@ def _search(texts: DataFrame, block: DataFrame, criteria: Criteria) -> tuple[Dat
             for first, last in chunk_bounds(batch["terms"]):
                 if found := searcher.value.findings(Passages(batch["terms"][first:last], term_type)):
                     docs, leaked = np.array(list(found)).T
-                    columns = [batch["row"].take(first + docs), item_ids.take(leaked), pa.array(found.values(), _FINDING)]
+                    findings = pa.array(found.values(), _FINDING)
+                    columns = [batch["row"].take(first + docs), item_ids.take(leaked), findings]
                     yield pa.record_batch(columns, ["row", "item_id", "finding"])
 
     finding = "struct<lcs_share:double,cosine:double,kind:string,has_answer:boolean>"

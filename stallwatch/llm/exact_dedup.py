@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName
-from stallwatch.llm.frames import WHITE_SPACE, identity, keep_once, probably_in, salted_lookup, text_or_empty
-from stallwatch.operators.layout import spread
+from stallwatch.llm.frames import WHITE_SPACE, identity, keep_once, text_or_empty
+from stallwatch.operators.joins import probably_in, salted_lookup
 from stallwatch.scratch import materialize
 
 # Any run of white space other than a single space, which needs no rewriting.
@@ -62,7 +62,7 @@ def _groups(docs: DataFrame, prefix_chars: int, id_col: str, text_col: str) -> D
         F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"),
     ]
 
-    survivors, alone = materialize(spread(docs).select(*outline)), []
+    survivors, alone = materialize(docs.select(*outline)), []
     for keys in (["length"], ["length", "prefix"]):
         shared = survivors.groupBy(*keys).count().where(F.col("count") > 1)
         marked = materialize(salted_lookup(survivors, shared, keys, "row"))

@@ -1,16 +1,15 @@
-"""DataFrame steps that the corpus operators share: naming rows, joining on hot keys and drawing training samples."""
+"""DataFrame steps that the corpus operators share: naming rows, sending models and drawing training samples."""
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column
-from stallwatch.operators.layout import small_frame
+from stallwatch.operators.layout import free_name, small_frame
 from stallwatch.operators.ranking import top_n
 
 # The characters that separate words, as the inside of a regular expression's character class.
@@ -19,9 +18,6 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # The most classes that a classifier may have.
 MAX_LABELS = 1_000
 
-# The number of 64-bit words in the bitmap of ``probably_in``, which bounds its broadcast.
-_BITMAP_WORDS = 2**19
-
 
 def text_or_empty(text: ColumnOrName) -> Column:
     """The text, with null read as the empty string."""
@@ -33,11 +29,6 @@ def unit_draw(*values: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(2**52)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def broadcast_model(rows: DataFrame, model: object) -> Broadcast:
     """Send a model of bounded size to the workers of ``rows`` once, together with the code of its class."""
 
@@ -48,14 +39,6 @@ def broadcast_model(rows: DataFrame, model: object) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Parcel())
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of the same name."""
     name = free_name(rows, "_record")
@@ -75,39 +58,6 @@ def keep_once(docs: DataFrame, key: Column, keepers: DataFrame) -> DataFrame:
     return docs.withColumn(name, key).join(keepers.toDF(name), name, "left_semi").dropDuplicates([name]).drop(name)
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "left"
-) -> DataFrame:
-    """Join a ``table`` with one row per key onto ``rows``, however many of them share a key.
-
-    Each key's rows are dealt over the tasks by ``spread_by``, and its table row is copied only to the tasks that
-    need it. ``rows`` is read twice.
-    """
-    salt = free_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    answers = salted.select(*keys, salt).distinct().join(table, list(keys))
-    return salted.join(answers, [*keys, salt], how).drop(salt)
-
-
-def probably_in(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFrame:
-    """Every row whose ``key`` is in the single column of ``wanted``, and a few others, without shuffling ``rows``.
-
-    The keys are hashed into a bitmap of fixed size. Very many keys fill it, which only lets more rows through.
-    """
-
-    def place(value: ColumnOrName) -> tuple[Column, Column]:
-        code = F.xxhash64(value)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-        return F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS)), bit
-
-    word_name, bits_name = free_name(rows, "_word"), free_name(rows, "_bits")
-    word, bit = place(F.col(wanted.columns[0]).cast(rows.select(key).schema[0].dataType))
-    bitmap = wanted.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
-    word, bit = place(key)
-    is_set = (word == F.col(word_name)) & (bit.bitwiseAND(F.col(bits_name)) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def sample_per_label(rows: DataFrame, drawn_by: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` different rows for each ``label``, chosen by the hash of column ``drawn_by``.
 

@@ -212,8 +212,8 @@ class _Flattener(HTMLParser):
 def text_blocks(html: ColumnOrName) -> Column:
     """The visible text of a page as an array of blocks, with character references decoded and white space tidied.
 
-    Block-level tags and line breaks end a block. Besides ``text``, ``words`` and ``link_density``, a block tells whether
-    it is a ``heading``, is ``running_text`` (a paragraph or list item, not bare text in a container), and lies
+    Block-level tags and line breaks end a block. Besides ``text``, ``words`` and ``link_density``, a block tells
+    whether it is a ``heading``, is ``running_text`` (a paragraph or list item, not bare text in a container), and lies
     ``in_furniture`` or ``in_article``. If some container has more text than the body has around it, a block is also
     ``in_fullest`` or ``beside_fullest``.
     """

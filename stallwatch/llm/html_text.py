@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import free_name
 from stallwatch.llm.html_blocks import text_blocks
+from stallwatch.operators.layout import free_name
 
 _MARKS = ("heading", "running_text", "in_furniture", "in_article", "in_fullest", "beside_fullest")
 

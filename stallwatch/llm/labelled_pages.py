@@ -108,5 +108,5 @@ class _Page:
 
 def labelled_pages(spark: SparkSession, numbers: range = range(240)) -> DataFrame:
     """Pages as ``html``, each with its ``main_text``, one block to a line. A page's number decides all about it."""
-    pages = map(_Page, numbers)
-    return small_frame(spark, "html string, main_text string", [(page.html, "\n".join(page.main_text)) for page in pages])
+    rows = [(page.html, "\n".join(page.main_text)) for page in map(_Page, numbers)]
+    return small_frame(spark, "html string, main_text string", rows)

@@ -46,6 +46,7 @@ _FEATURES = 2**_FEATURE_BITS
 # Masks that cut n-grams of 1 to 4 bytes from a window, and an odd multiplier that hashes each size.
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_HASHES = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
+_WINDOWS_AT_ONCE = 2**18
 
 # Turns a margin into a confidence: 0.5 on the boundary and 0.98 at the margin that training aims for.
 _SHARPNESS = 4.0
@@ -61,13 +62,21 @@ def has_letter(text: ColumnOrName) -> Column:
     return text_or_empty(text).rlike(r"\p{L}")
 
 
+def _gram_counts(windows: np.ndarray) -> np.ndarray:
+    """How often each feature occurs in one text. A long text is counted in halves, which bounds the working arrays."""
+    if len(windows) > _WINDOWS_AT_ONCE:
+        return sum(map(_gram_counts, np.array_split(windows, 2)))
+    grams = (windows.copy() & _GRAM_MASKS) * _GRAM_HASHES >> np.uint32(32 - _FEATURE_BITS)
+    return np.bincount(grams.ravel(), minlength=_FEATURES)
+
+
 def _features(texts: pa.Array) -> Iterator[Features]:
     """Each whole text as a sparse unit vector: the n-grams that occur, and the square roots of their shares."""
     for first, last in chunk_bounds(texts):
         folded = FoldedTexts(texts[first:last])
-        grams = (folded.windows("<u4").copy() & _GRAM_MASKS) * _GRAM_HASHES >> np.uint32(32 - _FEATURE_BITS)
+        windows = folded.windows("<u4")
         for start, end in pairwise(folded.offsets.tolist()):
-            counts = np.bincount(grams[:, start : end - 3].ravel())
+            counts = _gram_counts(windows[start : end - 3])
             # Feature 0 would count punctuation and spacing. Held constant, it serves as the intercept.
             counts[0] = 1
             present = np.flatnonzero(counts > 0)
@@ -172,15 +181,19 @@ def _fit_duels(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]],
     """One column of weights for each duel of two sets of languages, positive toward the first."""
     if len(duels) > _MAX_MACHINES:
         raise ValueError(f"These languages need {len(duels)} machines; group them into families of more even size.")
-    roles = [(duel, label, sign) for duel, sides in enumerate(duels) for side, sign in zip(sides, (1, -1)) for label in side]
+    roles = [
+        (duel, label, sign) for duel, sides in enumerate(duels) for side, sign in zip(sides, (1, -1)) for label in side
+    ]
+    roles = small_frame(sample.sparkSession, "duel int, label string, sign int", roles)
 
     def fit(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("text", "ascending"), ("sign", "ascending")])
-        features = [(present.astype(np.uint16), values) for present, values in _features(examples["text"].combine_chunks())]
+        texts = examples["text"].combine_chunks()
+        features = [(present.astype(np.uint16), values) for present, values in _features(texts)]
         weights = _fit_svm(features, examples["sign"].to_pylist(), cost, epochs)
         return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
-    cast = sample.join(F.broadcast(small_frame(sample.sparkSession, "duel int, label string, sign int", roles)), "label")
+    cast = sample.join(F.broadcast(roles), "label")
     columns = np.zeros((_FEATURES, len(duels)), np.float32)
     for duel, weights in cast.groupBy("duel").applyInArrow(fit, "duel int, weights binary").collect():
         columns[:, duel] = np.frombuffer(weights, np.float32)

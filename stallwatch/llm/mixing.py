@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, let
-from stallwatch.llm.frames import WHITE_SPACE, free_name, identity, shuffle_partitions, text_or_empty, unit_draw
-from stallwatch.operators.layout import small_frame, spread
+from stallwatch.llm.frames import WHITE_SPACE, identity, text_or_empty, unit_draw
+from stallwatch.operators.layout import free_name, shuffle_partitions, small_frame
 from stallwatch.operators.running import running, sum_before
 from stallwatch.scratch import materialize
 
@@ -91,8 +91,7 @@ class Mix:
         origin = F.struct(F.col(source_col).cast("string").alias("source"))
         self._key = F.struct(identity(id_col, text_col).alias("row"), origin.alias("origin"))
 
-        sized = spread(docs.select(id_col, text_col, source_col))
-        sized = sized.select(self._key.alias("key"), word_count(text_col).alias("size")).select("key.*", "size")
+        sized = docs.select(self._key.alias("key"), word_count(text_col).alias("size")).select("key.*", "size")
         units = sized.groupBy("row", "origin", "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
         # Each source's shuffled order is cut into ranges, which are summed up and then walked in parallel.
         draw = unit_draw("row", F.lit(seed))
@@ -147,7 +146,8 @@ def _with_targets(sources: DataFrame, budget: int | None, max_epochs: int) -> Da
     schedule, steps = F.col("schedule"), F.size("schedule") - 1
 
     def extended(areas: Column, step: Column) -> Column:
-        return F.array_append(areas, F.get(areas, step) + (F.get(schedule, step) + F.get(schedule, step + 1)) / (2 * steps))
+        trapezoid = (F.get(schedule, step) + F.get(schedule, step + 1)) / (2 * steps)
+        return F.array_append(areas, F.get(areas, step) + trapezoid)
 
     sources = sources.withColumn("demand", F.aggregate(F.sequence(F.lit(0), steps - 1), F.lit([0.0]), extended))
     weight, cap = F.get("demand", steps), max_epochs * F.col("source_size")
@@ -167,7 +167,7 @@ def _with_targets(sources: DataFrame, budget: int | None, max_epochs: int) -> Da
 def _positions(max_epochs: int) -> Column:
     """The moments at which a source's demand reaches the middle of a document, in each epoch that gets that far."""
     middle = F.col("before") + F.col("words") / 2
-    supplied = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: epoch * F.col("source_size") + middle)
+    supplied = F.transform(F.lit(list(range(max_epochs))), lambda epoch: epoch * F.col("source_size") + middle)
     needed = F.filter(supplied, lambda words: (F.col("size") > 0) & (words < F.col("target")))
     return F.transform(needed, lambda words: let(words / F.col("target") * F.array_max("demand"), _moment_of))
 

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import divide, let
-from stallwatch.llm.frames import free_name, probably_in, salted_lookup, text_or_empty
-from stallwatch.operators.layout import spread
+from stallwatch.llm.frames import text_or_empty
+from stallwatch.operators.joins import probably_in, salted_lookup
+from stallwatch.operators.layout import free_name
 from stallwatch.scratch import materialize
 
 TERM = "term"
@@ -65,7 +66,8 @@ def _is_card(match: Column) -> Column:
         value = (F.ascii(character) - ord("0")) * (place % 2 + 1)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    checksum = F.aggregate(F.transform(F.split(F.reverse(_digits(match)), ""), luhn_value), F.lit(0), lambda a, b: a + b)
+    values = F.transform(F.split(F.reverse(_digits(match)), ""), luhn_value)
+    checksum = F.aggregate(values, F.lit(0), lambda total, value: total + value)
     return F.length(_digits(match)).between(14, 19) & (checksum % 10 == 0)
 
 
@@ -106,7 +108,7 @@ def sanitize(
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
     suspect = reduce(operator.or_, (F.col("text").rlike(k.hint) & F.col("text").rlike(k.pattern) for k in kinds))
-    contexts = _contexts(texts if everywhere else spread(texts).where(suspect), kinds)
+    contexts = _contexts(texts if everywhere else texts.where(suspect), kinds)
     contexts = materialize(contexts if everywhere else contexts.where(F.size("mentions") > 0))
     disclosing = materialize(_disclosing_forms(contexts, texts, max_disclosure, min_texts))
 
@@ -180,7 +182,8 @@ def _contexts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 def _disclosing_forms(contexts: DataFrame, texts: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
     """Every term or generalisation, as ``form``, that discloses some entity. The counts cover all documents."""
     entities = F.array_distinct(F.transform("mentions", lambda mention: F.xxhash64(mention.kind, mention.value)))
-    compact = contexts.select("digest", "copies", entities.alias("entities"), _forms(F.col("terms.value")).alias("forms"))
+    forms = _forms(F.col("terms.value"))
+    compact = contexts.select("digest", "copies", entities.alias("entities"), forms.alias("forms"))
     mentioned = compact.repartition("digest").withColumn("entity", F.explode("entities"))
     entity_counts = mentioned.select("digest", "copies", "entity").distinct().groupBy("entity")
     entity_counts = entity_counts.agg(F.sum("copies").alias("with_entity"))
@@ -189,7 +192,7 @@ def _disclosing_forms(contexts: DataFrame, texts: DataFrame, max_disclosure: flo
     pairs = materialize(pairs.where(F.col("texts") >= min_texts))
 
     terms = F.transform(F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0), lambda term: F.lower(term))
-    forms = probably_in(spread(texts).select(F.explode(_forms(terms)).alias("form")), "form", pairs.select("form"))
+    forms = probably_in(texts.select(F.explode(_forms(terms)).alias("form")), "form", pairs.select("form"))
     form_counts = forms.groupBy("form").agg(F.count("*").alias("with_form"))
 
     counted = salted_lookup(pairs, entity_counts, ["entity"], "form", "inner")

@@ -68,7 +68,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
-    groups = find_near_copies(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = find_near_copies(spread(read_table(spark, data_dir, "documents")), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -131,4 +131,5 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item that it matches best."""
-    return Leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).report()
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return Leaks(docs, read_table(spark, data_dir, "benchmark")).report()

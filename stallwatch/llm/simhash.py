@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName
-from stallwatch.llm.frames import identity, keep_once, salted_lookup, text_or_empty
+from stallwatch.llm.frames import identity, keep_once, text_or_empty
 from stallwatch.llm.gray_index import spanning_links
 from stallwatch.operators.graphs import connected_components
-from stallwatch.operators.layout import spread
+from stallwatch.operators.joins import salted_lookup
 from stallwatch.scratch import materialize
 
 _SEED = 42
@@ -75,7 +75,7 @@ def drop_near_copies(
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
     """Each ``row`` with its fingerprint and the ``keeper`` of its component. Equal fingerprints are indexed once."""
     described = [identity(id_col, text_col).alias("row"), simhash(text_col, shingle_words).alias("fingerprint")]
-    rows = materialize(spread(docs.select(id_col, text_col)).select(*described))
+    rows = materialize(docs.select(*described))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))
 
     components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))

@@ -133,7 +133,7 @@ class TextCNN:
         filters = np.einsum("bf,bftd->ftd", blame, windows) * self._taps
         return [embeddings, filters, blame.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
 
-    def _fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, design: Design, random: np.random.Generator) -> None:
+    def _fit(self, texts: list[np.ndarray], labels: np.ndarray, design: Design, random: np.random.Generator) -> None:
         """Adam with one step size per layer, so that a word seen in few texts moves little and is not memorised."""
         layers = [self.embeddings, self.filters, self.biases, self.output, self.offset]
         momenta, scales = [np.zeros_like(layer) for layer in layers], np.zeros(len(layers))
@@ -148,7 +148,7 @@ class TextCNN:
 
 
 def _markers(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth an embedding, likely markers first and then common ones, and the chance that each is a marker."""
+    """The buckets worth an embedding, likely markers before common ones, and the chance that each is a marker."""
     counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
     for text, label in zip(texts, labels):
         # An indexed ``+=`` raises a repeated bucket only once, so these are counts of texts.
@@ -156,7 +156,8 @@ def _markers(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarra
     odds = (counts[1].sum() + 1) / (counts[0].sum() + 1)
     buckets = np.flatnonzero(counts[0] + counts[1] > 1)
     without, with_label = counts[:, buckets]
-    evidence = with_label * np.log(_MARKER_ODDS) - (without + with_label) * np.log((1 + _MARKER_ODDS * odds) / (1 + odds))
+    seen = without + with_label
+    evidence = with_label * np.log(_MARKER_ODDS) - seen * np.log((1 + _MARKER_ODDS * odds) / (1 + odds))
     chances = sigmoid(np.log(_MARKER_SHARE) + evidence)
-    chosen = np.lexsort([-(without + with_label), -chances.round(1)])[:_MAX_EMBEDDINGS]
+    chosen = np.lexsort([-seen, -chances.round(1)])[:_MAX_EMBEDDINGS]
     return buckets[chosen], chances[chosen]

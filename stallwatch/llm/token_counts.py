@@ -152,12 +152,14 @@ class PrefixCounter:
         return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _solve(self, data: bytes) -> tuple[tuple[int, ...], tuple[int, ...], int]:
-        """The token count and the last token of each prefix of one piece, and where the next token can start at most.
+        """The token count and the last token of each prefix of one piece, and the earliest start of a next token.
 
         Pieces that begin alike share the work for their first bytes.
         """
+        if not data:
+            return (0,), (_NO_TOKEN,), 0
         token_of, fits = self._beginnings.get, self._fits
-        counts, last, reach = self._openings[data[: min(len(data) - 1, _SHARED_BYTES)]] if data else ([0], [_NO_TOKEN], 0)
+        counts, last, reach = self._openings[data[: min(len(data) - 1, _SHARED_BYTES)]]
         counts, last = list(counts), list(last)
         for end in range(len(counts), len(data) + 1):
             while (token := token_of(data[reach:end])) is None:

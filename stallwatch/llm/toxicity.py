@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import broadcast_model, probably_in, sample_per_label, text_or_empty, with_fields, within_bytes
+from stallwatch.llm.frames import broadcast_model, sample_per_label, text_or_empty, with_fields, within_bytes
 from stallwatch.llm.language import LanguageModel
 from stallwatch.llm.text_cnn import Design, TextCNN, sigmoid, word_buckets
-from stallwatch.operators.layout import spread
+from stallwatch.operators.joins import probably_in
 from stallwatch.scratch import materialize
 
 # Thresholds are chosen among the log-odds from -12 to 12, in tenths.
@@ -66,7 +66,7 @@ def train_toxicity_model(
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
     model = ToxicityModel(_fit_network(within_bytes(sample, bytes_per_label).toArrow(), design), languages)
 
-    scored = score_toxicity(probably_in(spread(texts), "doc_id", marks.select("doc_id")), model).drop("text")
+    scored = score_toxicity(probably_in(texts, "doc_id", marks.select("doc_id")), model).drop("text")
     bins = F.greatest(F.lit(-_BINS_EACH_SIDE), F.least(F.lit(_BINS_EACH_SIDE), F.floor(F.col("log_odds") / _BIN_WIDTH)))
     counts = scored.join(marks, "doc_id").groupBy("language", "label", bins.alias("bin")).count()
     histogram = counts.toArrow().to_pandas()
@@ -81,7 +81,7 @@ def _fit_network(sample: pa.Table, design: Design) -> TextCNN:
     examples = {}
     for text, label in zip(word_buckets(sample["text"].combine_chunks()), sample["label"].to_pylist()):
         words = text[:, 0].astype(np.uint32)
-        triples = (words[:-2] * np.uint32(0x9E3779B1) ^ words[1:-1]) * np.uint32(0x85EBCA77) ^ words[2:] << np.uint32(10)
+        triples = (words[:-2] * 0x9E3779B1 ^ words[1:-1]) * 0x85EBCA77 ^ words[2:] << 10
         # Near copies nearly always share their least word triple. Short texts share it by chance, and all stay.
         examples.setdefault((label, int(triples.min()) if len(triples) > 32 else words.tobytes()), text)
     return TextCNN(list(examples.values()), np.array([label for label, _ in examples], np.int64), design)
@@ -101,8 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add ``score``, ``predicted``, ``language`` and the network's ``log_odds``, in place of columns of those names.
 
     The score runs from 0 to 1 and is 0.5 at the threshold of the text's ``language``; from there up, ``predicted`` is
-    1. Only the text is read, all of it. Null and empty texts are scored as texts without words. Rows are independent, so
-    repeated rows get equal answers and no rows give no rows. The model's size is fixed, and nothing is shuffled.
+    1. Only the text is read, all of it. Null and empty texts are scored as texts without words. Rows are independent,
+    so repeated rows get equal answers and no rows give no rows. The model's size is fixed, and nothing is shuffled.
     """
     shared = broadcast_model(docs, model)
 

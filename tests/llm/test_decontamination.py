@@ -63,7 +63,8 @@ def test_copies_paraphrases_and_excerpts_are_told_from_lookalikes(spark):
     scrambled = " ".join(random.Random(3).sample(question.split(), 40))
     halved = " ".join(question.split()[:20])
     leaks = [question.upper().replace(" ", ",\n"), reworded(question, 5), f"{halved} so it is Blue Whale", halved]
-    leaks += [" ".join(essay.split()[200:260]), scrambled, "blue whale", "just four rare words", "just four of the rare words"]
+    leaks += [" ".join(essay.split()[200:260]), scrambled, "blue whale"]
+    leaks += ["just four rare words", "just four of the rare words"]
     docs = documents(spark, [inside(seed, leak) for seed, leak in enumerate(leaks + [""] * 100)])
     items = benchmark(spark, (1, question, "blue whale"), (2, essay), (3, "Just four rare words."))
     assert values(Leaks(docs, items, answer_col="answer").matches(), "doc_id", "item_id", "kind") == [

@@ -9,7 +9,8 @@ from tests.llm.corpus import assert_columns_untouched, documents, prose, with_cl
 
 def test_each_row_is_settled_as_early_as_possible(spark):
     long = prose(1, 50_000)
-    texts = ["unique length", "abc", "xyz", long + "1", long + "2", "a \t\nb c", "a b\rc", " a b c", "A b c", "a\xa0b c"]
+    texts = ["unique length", "abc", "xyz", long + "1", long + "2"]
+    texts += ["a \t\nb c", "a b\rc", " a b c", "A b c", "a\xa0b c"]
     assert values(find_exact_copies(documents(spark, texts))) == [
         (0, 0, 1, True, "length"),
         (1, 1, 1, True, "prefix"),

@@ -1,4 +1,4 @@
-"""The shared helpers: joins on hot keys, the bitmap filter, samples and word hashing."""
+"""The shared helpers: training samples and word hashing."""
 
 import re
 from collections import Counter
@@ -7,28 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import MAX_LABELS, probably_in, salted_lookup, sample_per_label, within_bytes
+from stallwatch.llm.frames import MAX_LABELS, sample_per_label, within_bytes
 from stallwatch.llm.words import Words, chunk_bounds
 from tests.helpers import column, values
 
 
-def test_a_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
-    configure({"spark.sql.shuffle.partitions": 32})
-    rows = spark.range(9_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], "id")
-    found = values(joined, "id", "count", F.spark_partition_id())
-    assert [row[:2] for row in found] == [(number, 1 if number % 3 else 3_000) for number in range(9_000)]
-    assert max(Counter(row[2] for row in found).values()) < 900
-
-
-def test_the_bitmap_filter_loses_no_wanted_row_and_passes_few_others(spark):
-    passed = set(column(probably_in(spark.range(50_000), "id", spark.range(0, 50_000, 10)), "id"))
-    assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5_050
-
-
 def test_a_sample_is_bounded_for_each_label_and_independent_of_layout(spark):
-    rows = spark.range(3_000).select(F.expr("if(id < 7, 'rare', 'common') AS label"), F.lpad("id", 4, "0").alias("text"))
+    rows = spark.range(3_000).selectExpr("if(id < 7, 'rare', 'common') AS label", "lpad(id, 4, '0') AS text")
     sample = sample_per_label(rows, "text", 50)
     assert Counter(column(sample, "label")) == {"rare": 7, "common": 50}
     assert values(sample_per_label(rows.repartition(5), "text", 50)) == values(sample)

@@ -70,7 +70,8 @@ def test_a_tree_learns_from_a_blocks_neighbours(spark):
 
 
 def test_odd_rows(spark, tree):
-    markups = [None, "", f"<nav>{LINKS}</nav>", STORY, STORY, "<div>" * 20_000 + STORY, f"<p>{FIRST}" * 4_000, "<a <" * 9_000]
+    markups = [None, "", f"<nav>{LINKS}</nav>", STORY, STORY]
+    markups += ["<div>" * 20_000 + STORY, f"<p>{FIRST}" * 4_000, "<a <" * 9_000]
     result = extract_main_text(with_clashing_columns(pages(spark, markups), "text"), tree)
     assert physical_plan(result).count(") ArrowEvalPython") == 1 and "Exchange" not in physical_plan(result)
     rows = result.collect()

@@ -16,7 +16,8 @@ def labelled(spark, seeds, words):
 @pytest.fixture(scope="module")
 def model(spark):
     useless = documents(spark, [None, "", "123", "unlabelled"], lang=["en", "xx", "xx", None])
-    return train_language_model(with_clashing_columns(labelled(spark, range(40), 30).union(useless)), rows_per_language=30)
+    examples = with_clashing_columns(labelled(spark, range(40), 30).union(useless))
+    return train_language_model(examples, rows_per_language=30)
 
 
 def test_close_languages_are_told_apart_within_their_families(spark, model):
@@ -52,7 +53,8 @@ def test_without_examples_no_language_is_known(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
-    rows = document_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id", "full").collect()
+    docs = read_table(spark, data_dir, "documents")
+    rows = document_languages(spark, data_dir).join(docs, "doc_id", "full").collect()
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert 0.15 < len(right) / len(rows) < 0.25 and sum(right) >= 0.98 * len(right)
     assert all(0 <= row.score <= 1 for row in rows)

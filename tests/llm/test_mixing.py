@@ -27,7 +27,8 @@ def test_the_training_order_follows_the_integral_of_each_schedule(spark):
         so_far = Counter(row.source for row in order if row.due <= moment)
         demand = {name: np.trapezoid(curve[clock <= moment], clock[clock <= moment]) for name, curve in weights.items()}
         assert so_far.keys() <= demand.keys()
-        assert [so_far[name] for name in demand] == pytest.approx([2_400 * area / everything for area in demand.values()], abs=1)
+        expected = [2_400 * area / everything for area in demand.values()]
+        assert [so_far[name] for name in demand] == pytest.approx(expected, abs=1)
     # A source repeats no document before it has supplied them all.
     assert len({row.doc_id for row in [row for row in order if row.source == "fading"][:600]}) == 600
     assert Mix(docs.repartition(5), by_name(schedules)).training_order("due").collect() == order

@@ -67,7 +67,8 @@ def test_the_index_connects_what_all_pairs_would(spark, max_distance, page_size)
     codes = sorted({*codes, *(flipped(codes[5], rng.randint(1, 7), range(24)) for _ in range(600))})
     signed = frame(spark, "code bigint", [{"code": code - (code >> 63 << 64)} for code in codes])
     places = {code: place for place, code in enumerate(codes)}
-    links = [(places[a % 2**64], places[b % 2**64]) for a, b in spanning_links(signed, max_distance, page_size).collect()]
+    edges = spanning_links(signed, max_distance, page_size).collect()
+    links = [(places[a % 2**64], places[b % 2**64]) for a, b in edges]
     assert least_reachable(len(codes), links) == least_reachable(len(codes), close_pairs(codes, max_distance))
 
 

@@ -1,5 +1,6 @@
 """The network, its thresholds and their accuracy on held-out texts. The insults are made up for the tests."""
 
+import os
 import random
 
 import numpy as np
@@ -61,7 +62,8 @@ def test_the_gradients_are_those_of_the_loss():
 
 def test_wider_filters_learn_a_phrase_of_harmless_words():
     labels = np.arange(900) % 2
-    texts = buckets([planted(prose(seed, 12), ("lost get", "get lost")[label], seed) for seed, label in enumerate(labels)])
+    phrases = ("lost get", "get lost")
+    texts = buckets([planted(prose(seed, 12), phrases[label], seed) for seed, label in enumerate(labels)])
 
     def accuracy(widths):
         network = TextCNN(texts[:700], labels[:700], Design(widths=widths, steps=600, learning_rate=0.03))
@@ -104,9 +106,11 @@ def test_without_labels_nothing_is_toxic(spark, model):
     assert column(score_toxicity(documents(spark, ["nitwit", None]), blank), "predicted") == [0, 0]
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
+def test_the_query_is_accurate_on_held_out_documents(spark):
+    # The smaller samples hold out too few toxic documents to measure anything.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id", "left").collect()
     assert len(scored) == read_table(spark, data_dir, "documents").count()
     rows = [row for row in scored if row.held_out and row.toxic is not None]
     found = sum(row.predicted and row.toxic for row in rows)
-    assert 2 * found / sum(row.predicted + row.toxic for row in rows) >= 0.75
+    assert 2 * found / sum(row.predicted + row.toxic for row in rows) >= 0.9
