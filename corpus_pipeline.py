@@ -29,12 +29,12 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows: the one with the smallest id."""
-    return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return drop_near_copies(spread(docs), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop every row that holds an item of the folder's benchmark anywhere in its text. Null and empty texts stay."""
-    return Leaks(docs, queries.read_table(spark, data_dir, "benchmark")).clean_documents()
+    return Leaks(spread(docs), queries.read_table(spark, data_dir, "benchmark")).clean_documents()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``. The repeats of a document share its shard, and each gets a slot."""
-    return assign_shards(docs, even_topology(queries.SHARDS))
+    """Add or replace ``shard`` and ``slot``. Slots keep the training order, and each repeat of a document has one."""
+    return assign_shards(docs, even_topology(queries.SHARDS), keep_order=True)
 
 
 STAGES = [
