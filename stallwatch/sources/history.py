@@ -60,21 +60,21 @@ class HistoryStore:
         """The number and the rows of each append after the one numbered ``after``, oldest first."""
         return ((number, self._events.read_load(number)) for number in range(after + 1, self.last_append() + 1))
 
-    def append(self, rows: DataFrame, name: str | int | None = None) -> DataFrame:
-        """Store rows that have their ids already, and return them as stored.
+    def append(self, rows: DataFrame, name: str | int | None = None) -> int:
+        """Store rows that have their ids already, and return the number of that append.
 
         Nothing is deduplicated, but a second append under the same ``name`` is skipped.
         """
         dated = rows.withColumn("event_date", F.col("event_time").cast("date"))
-        return self._events.read_load(self._events.write(dated, name))
+        return self._events.write(dated, name)
 
     def append_new(self, placed: DataFrame, servers: DataFrame, name: str | int | None = None) -> DataFrame:
-        """Like :meth:`append`, giving materialized events their local time and ids that continue from the stored ones.
+        """Store materialized events with their local time and ids that continue from the stored ones; return them.
 
         Only the events that ``place_rows`` gave a place are stored. If there are none, no append is made.
         """
         numbered, count = number_placed(placed, "id", self.last_id() + 1)
-        return self.append(with_local_time(numbered, servers), name) if count else self._events.read_load(0)
+        return self._events.read_load(self.append(with_local_time(numbered, servers), name) if count else 0)
 
     def marks(self, through: int | None = None) -> DataFrame:
         """Each server's ``mark``, ``last_id`` and ``stored_rows``, now or as they were ``through`` an earlier append.
@@ -94,7 +94,7 @@ class HistoryStore:
 
     def last_id(self) -> int:
         """The greatest id ever stored, or 0."""
-        return self.marks().agg(F.max("last_id")).first()[0] or 0 if self.last_append() else 0
+        return self.marks().agg(F.zeroifnull(F.max("last_id"))).first()[0] if self.last_append() else 0
 
     def archive(self, cutoff: datetime) -> None:
         """Archive the live rows whose local time is before ``cutoff``, and merge the others into a few files per date.
