@@ -70,7 +70,7 @@ _BLOCK = pa.struct(
 
 @dataclass(eq=False)
 class _Element:
-    """An element's own marks. ``block`` and ``part`` are the nearest block and container, itself included."""
+    """An element's own marks. ``block``, ``part`` and ``article`` are the nearest of their kind, itself included."""
 
     tag: str
     parent: _Element | None = None
@@ -78,7 +78,7 @@ class _Element:
     part: _Element | None = None
     silent: bool = False
     linked: bool = False
-    in_article: bool = False
+    article: _Element | None = None
     furniture: frozenset = frozenset()
     words: int = 0
     blocks: int = 0
@@ -115,12 +115,14 @@ class _Flattener(HTMLParser):
             parent,
             silent=parent.silent or hidden or tag in _SILENT_TAGS,
             linked=parent.linked or tag == "a" and "href" in values,
-            in_article=parent.in_article or not _ARTICLE.isdisjoint(names),
             furniture=_FURNITURE & names,
             holds_title=tag == "h1",
             holds_main="main" in (tag, values.get("role")),
         )
         element.block = element if tag in _BLOCK_TAGS else parent.block
+        # Inside an ``article`` element, names such as ``entry-content`` mark only parts of it.
+        opens_article = not _ARTICLE.isdisjoint(names) and not (parent.article and parent.article.tag == "article")
+        element.article = element if opens_article else parent.article
         self._elements.append(element)
         self._current = element
         self._open[tag] += 1
@@ -168,9 +170,9 @@ class _Flattener(HTMLParser):
         for text, words, link_density, owner in self._blocks:
             heading = owner.block.tag in _HEADINGS
             # An article's own header holds its headline.
-            furniture = owner.furniture - {"header"} if heading and owner.in_article else owner.furniture
+            furniture = owner.furniture - {"header"} if heading and owner.article else owner.furniture
             running_text = owner.block.tag not in _CONTAINERS
-            marks = heading, running_text, bool(furniture), owner.in_article, owner.in_fullest
+            marks = heading, running_text, bool(furniture), bool(owner.article), owner.in_fullest
             described.append((text, words, link_density, *marks, has_fullest and not owner.in_fullest))
         return described
 
@@ -188,11 +190,14 @@ class _Flattener(HTMLParser):
             element.furniture = own | element.parent.furniture
 
     def _mark_fullest(self) -> bool:
-        """Mark the container with the most unlinked words of its own, unless that is the page itself."""
+        """Mark the container with the most unlinked words of its own, or the article that it is a section of.
+
+        Returns whether there is one other than the page itself.
+        """
         own_words, titled = Counter(), set()
         for element in self._elements[1:]:
             # A container of a single block is only a paragraph of the container around it.
-            is_part = element.tag in _CONTAINERS and element.blocks > 1
+            is_part = element.tag in _CONTAINERS and (element.blocks > 1 or element.article is element)
             element.part = element if is_part else element.parent.part
         for _, words, link_density, owner in self._blocks:
             if not owner.furniture and link_density < 0.5:
@@ -200,9 +205,13 @@ class _Flattener(HTMLParser):
                 titled.update([owner.part] if owner.block.tag == "h1" else [])
 
         def weight(part: _Element) -> tuple[bool, int]:
-            return part.in_article, own_words[part] * (_TITLE_BONUS if part in titled else 1)
+            return bool(part.article), own_words[part] * (_TITLE_BONUS if part in titled else 1)
 
         fullest = max(own_words, key=weight, default=self._elements[0])
+        if fullest.article and (fullest.article.tag == "article" or fullest not in titled):
+            fullest = fullest.article
+        elif fullest.tag == "section" and fullest.parent.part in titled:
+            fullest = fullest.parent.part
         fullest.in_fullest = fullest.tag not in ("", "body")
         for element in self._elements[1:]:
             element.in_fullest |= element.parent.in_fullest

@@ -36,6 +36,7 @@ def _features(blocks: Column, index: Column) -> dict[str, Column]:
     for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
         for name in ("words", "link_density"):
             features[prefix + name] = F.zeroifnull(F.get(blocks, index + step)[name])
+    features["next_in_fullest"] = F.zeroifnull(F.get(blocks, index + 1)["in_fullest"].cast("int"))
     return features | {name: F.get(blocks, index)[name].cast("int") for name in _MARKS}
 
 

@@ -24,10 +24,12 @@ class _Page:
 
     def __init__(self, number: int) -> None:
         self._random, self._style, self._serial = Random(number), _STYLES[number % len(_STYLES)], count()
-        self.main_text = []
+        self._marked, self.main_text = self._style in ("semantic", "named"), []
         above = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar)
-        article = self._part("article", self._story())
-        middle = article + self._some(self._advert, self._comments, self._sidebar, self._newsletter)
+        headline = self._main("h1", 1, 12) if self._random.random() < 0.85 else ""
+        outside, inside = (headline, "") if self._random.random() < 0.25 else ("", headline)
+        article = outside + self._part("article", inside + self._story())
+        middle = article + self._some(self._teasers, self._advert, self._comments, self._sidebar, self._newsletter)
         if self._random.random() < 0.4:
             middle = self._part("main", middle)
         self.html = f"<html><body>{above}{middle}{self._some(self._footer)}</body></html>"
@@ -35,6 +37,10 @@ class _Page:
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{next(self._serial)}" for _ in range(self._random.randint(fewest, most)))
 
+    def _chatter(self, fewest: int, most: int) -> str:
+        """Text beside the story. Where markup sets it apart, it is sometimes as long as any paragraph."""
+        return self._words(fewest, 250 if self._marked and self._random.random() < 0.3 else most)
+
     def _link(self, fewest: int, most: int) -> str:
         return f'<a href="/">{self._words(fewest, most)}</a>'
 
@@ -58,7 +64,6 @@ class _Page:
         return f'<{tag}>{plain} <a href="/">{link}</a></{tag}>'
 
     def _story(self) -> str:
-        marked = self._style in ("semantic", "named")
         passages = [
             lambda: self._main("p", 15, 110),
             lambda: self._main("p", 30, 160),
@@ -68,16 +73,15 @@ class _Page:
             lambda: self._main("h2", 1, 8) + self._main("p", 10, 80),
             lambda: f"<ul>{''.join(self._main('li', 1, 15) for _ in range(3))}</ul>",
             lambda: self._main("blockquote", 4, 40),
-            lambda: self._main("div", 1 if marked else 12, 70),
+            lambda: self._main("div", 1 if self._marked else 12, 70),
             lambda: f"<table><tr>{self._main('td', 1, 4)}{self._main('td', 1, 4)}</tr></table>",
-            lambda: f"<section>{self._main('h2', 1, 8)}{self._main('p', 1, 200 if marked else 30)}</section>",
+            lambda: f"<section>{self._main('h2', 1, 8)}{self._main('p', 1, 200)}</section>",
             lambda: self._part("related", self._links(8)),
             lambda: f"<p>{self._words(0, 1)} {self._link(4, 10)}</p>",
-            lambda: self._advert() if marked else "",
+            lambda: self._advert() if self._marked else "",
         ]
-        headline = self._main("h1", 1, 12) if self._random.random() < 0.85 else ""
-        lead = self._main("p", 1 if marked else 40, 90)
-        return headline + lead + "".join(self._random.choice(passages)() for _ in range(self._random.randint(0, 9)))
+        lead = self._main("p", 1 if self._marked else 40, 90)
+        return lead + "".join(self._random.choice(passages)() for _ in range(self._random.randint(0, 9)))
 
     def _header(self) -> str:
         return self._part("header", f"<div>{self._link(1, 3)}</div><p>{self._words(2, 9)}</p>")
@@ -87,23 +91,27 @@ class _Page:
         return self._part("menu", self._random.choice([self._links(2), in_a_row]))
 
     def _notice(self) -> str:
-        return self._part("notice", f"<p>{self._words(8, 40)} {self._link(0, 3)}</p>")
+        return self._part("notice", f"<p>{self._chatter(8, 40)} {self._link(0, 3)}</p>")
+
+    def _teasers(self) -> str:
+        teasers = f"<h3>{self._words(1, 3)}</h3>{self._links(9)}<p>{self._chatter(0, 20)}</p>"
+        return teasers if self._style == "flat" else f"<div>{teasers}</div>"
 
     def _advert(self) -> str:
-        return self._part("advert", f"{self._words(1, 25)} {self._link(0, 4)}")
+        return self._part("advert", f"{self._chatter(1, 25)} {self._link(0, 4)}")
 
     def _sidebar(self) -> str:
-        return self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(9)}<p>{self._words(0, 35)}</p>")
+        return self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(9)}<p>{self._chatter(0, 35)}</p>")
 
     def _comments(self) -> str:
-        posts = (f"<p>{self._link(1, 2)} {self._words(1, 4)}</p><p>{self._words(2, 60)}</p>" for _ in range(3))
+        posts = (f"<p>{self._link(1, 2)} {self._words(1, 4)}</p><p>{self._chatter(2, 90)}</p>" for _ in range(3))
         return self._part("comments", f"<h3>{self._words(1, 2)}</h3>{''.join(self._part('comment', p) for p in posts)}")
 
     def _newsletter(self) -> str:
         return f"<form><p>{self._words(4, 20)}</p><label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._part("footer", f"{self._words(3, 25)} {self._link(0, 4)}<p>{self._words(0, 20)}</p>")
+        return self._part("footer", f"{self._chatter(3, 25)} {self._link(0, 4)}<p>{self._words(0, 20)}</p>")
 
 
 def labelled_pages(spark: SparkSession, numbers: range = range(240)) -> DataFrame:

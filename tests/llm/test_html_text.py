@@ -27,6 +27,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved.</table>",
     "page-wide form": f'<form id="page"><div class="menu">{LINKS}</div><div class="content">{STORY}</div></form>',
     "headed article": f"<article><header>{STORY.replace('</h1>', '</h1><p>5 min read</p></header>')}</article>",
+    "unmarked neighbours": f"<main><article>{STORY}</article><div><h3>Views</h3><p>{ASIDE}</p>{LINKS}</div></main>",
+    "headline apart": f"<div>{LINKS}</div><div>{STORY.replace('</h1>', '</h1></div><div>')}</div>",
     "fragment": STORY,
 }
 
@@ -78,6 +80,7 @@ def test_odd_rows(spark, tree):
     assert_columns_untouched(rows)
     assert [row.text for row in rows[:7]] == ["", "", "", *[STORY_TEXT] * 3, "\n".join([FIRST] * 4_000)]
     assert extracted(spark, tree, []) == []
+    assert extracted(spark, tree, [f"{LINKS}<article>Closed today.</article>{LINKS}"]) == ["Closed today."]
 
 
 def test_the_query_returns_the_article_of_every_page(spark, data_dir):

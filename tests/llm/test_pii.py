@@ -81,13 +81,13 @@ def test_copies_of_one_text_are_no_evidence(spark):
 def test_odd_rows(spark):
     directory = " ".join(f"n{number}@mail.example w{number}" for number in range(5_000))
     endless = "7" * 200_000 + " " + "a" * 200_000 + "@ x@" + "y." * 50_000 + "z"
-    texts = [None, "", "﻿😀 +41111111111114 ok", "a 1.2.3.4", "a 1.2.3.4", directory, endless]
+    texts = [None, "", "\ufeff😀 +41111111111114 ok", "a 1.2.3.4", "a 1.2.3.4", directory, endless]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[0, 1, None, 3, 3, 5, 6]), "spans", "sanitized")
     result = sanitize(docs)
     assert_no_python(result)
     rows = result.collect()
     assert_columns_untouched(rows)
-    expected = ["", "", "﻿😀 [PHONE] ok", "a [IP]", "a [IP]", re.sub(r"n\d+@\S+", "[EMAIL]", directory)]
+    expected = ["", "", "\ufeff😀 [PHONE] ok", "a [IP]", "a [IP]", re.sub(r"n\d+@\S+", "[EMAIL]", directory)]
     assert sorted(row.sanitized for row in rows) == sorted([*expected, endless[:400_003] + "[EMAIL]"])
     assert [row.spans for row in rows if not row.text] == [[], []]
 

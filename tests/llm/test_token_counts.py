@@ -34,7 +34,7 @@ def prefixes(text):
 
 def test_every_prefix_of_random_text_has_its_exact_count(counter, lengths):
     rng = random.Random(1)
-    pieces = [*"    \n\n\t\r\xa0 \x1c\x85''!<|>.-=0179aelrsvé東😀́\x00", "'re", "'ll", "'ve", "<|endoftext|>"]
+    pieces = [*"    \n\n\t\r\xa0\u2003\x1c\x85''!<|>.-=0179aelrsvé東😀\u0301\x00", "'re", "'ll", "'ve", "<|endoftext|>"]
     pieces += ["information", " unbeliev", "ably", "--------", "aaaaaaa", "\U0001e6c0"]
     for _ in range(1_500):
         text = "".join(rng.choices(pieces, k=rng.randrange(14)))
