@@ -30,7 +30,7 @@ _SHARED_BITS = 12
 _FIRST_LISTED = 2**_SHARED_BITS + 1
 
 _OVERSAMPLING = 16
-_STRIDES_AT_ONCE = 256
+_STRIDES_AT_ONCE = 32
 
 # Partial sums are shuffled in this many pieces, and first added up in groups of this many tasks.
 _PIECES, _TASKS_PER_GROUP = 64, 256
@@ -82,30 +82,29 @@ class Passages:
         """The terms of one whole text."""
         return self._words[self._offsets[owner] : self._offsets[owner + 1]]
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse count matrix as ``(passage, term, count)``, padding included."""
-        both = np.concatenate([self._strides[self._fronts], self._strides[self._fronts + 1]], axis=1)
-        terms = np.sort(both, axis=1).ravel()
-        changes = np.ones(len(terms) + 1, bool)
-        np.not_equal(terms[1:], terms[:-1], out=changes[1:-1])
-        changes[::PASSAGE_WORDS] = True
-        edges = np.flatnonzero(changes)
-        return edges[:-1] // PASSAGE_WORDS, terms.take(edges[:-1]), np.diff(edges).astype(np.float32)
-
-    def tf_idf(self, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The TF-IDF matrix as ``(passage, term, weight)``, and the factor that gives each passage unit length."""
-        passages, terms, counts = self.entries()
-        weights = counts * idf.take(terms)
-        return passages, terms, weights, (np.bincount(passages, np.square(weights)) ** -0.5).astype(np.float32)
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """A row of sorted terms for each passage, padding included, and which of them repeat the one before."""
+        terms = np.concatenate([self._strides[:-1], self._strides[1:]], axis=1).take(self._fronts, axis=0)
+        terms.sort(axis=1)
+        repeats = np.zeros(terms.shape, bool)
+        np.equal(terms[:, 1:], terms[:, :-1], out=repeats[:, 1:])
+        return terms, repeats
 
     def project(self, term_vectors: np.ndarray) -> np.ndarray:
-        """The sum of its words' vectors for each passage. Neighbouring passages share the work for their stride."""
-        sums = np.zeros((len(self._strides), term_vectors.shape[1]), np.float32)
+        """The sum of its terms' vectors for each passage. Neighbouring passages share the work for their stride."""
+        sums, ones = np.empty((len(self._strides), term_vectors.shape[1]), np.float32), np.ones(STRIDE, np.float32)
         for start in range(0, len(sums), _STRIDES_AT_ONCE):
-            part = sums[start : start + _STRIDES_AT_ONCE]
-            for terms in self._strides[start : start + _STRIDES_AT_ONCE].T:
-                part += term_vectors.take(terms, axis=0)
-        return (sums[:-1] + sums[1:]).take(self._fronts, axis=0)
+            part = slice(start, start + _STRIDES_AT_ONCE)
+            np.matmul(ones, term_vectors.take(self._strides[part], axis=0), out=sums[part])
+        passages = sums.take(self._fronts, axis=0)
+        passages += sums.take(self._fronts + 1, axis=0)
+        return passages
+
+
+def _unit_scales(idf: np.ndarray, terms: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """The factor that gives each passage's TF-IDF vector length 1. A repeat raises its term's square fourfold."""
+    squares = np.square(idf).take(terms)
+    return np.einsum("pw,pw->p", squares, repeats * np.float32(2) + 1) ** -0.5
 
 
 @dataclass(frozen=True)
@@ -133,7 +132,8 @@ def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabular
     size, width = vocabulary.size, min(rank + _OVERSAMPLING, vocabulary.size)
 
     def add_frequencies(total: np.ndarray, passages: Passages) -> None:
-        total[1:] += np.bincount(passages.entries()[1], minlength=size)[1:]
+        terms, repeats = passages.terms()
+        total[1:] += np.bincount((terms * ~repeats).ravel(), minlength=size)[1:]
         total[0] += len(passages.owners)
 
     def sums(add: Callable[[np.ndarray, Passages], None], shape: tuple, dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -144,22 +144,23 @@ def fit_latent_space(corpus: DataFrame, anchors: Passages, vocabulary: Vocabular
     idf = (np.log((frequencies[0] + 1) / (frequencies + 1)) + 1).astype(np.float32)
     idf[0] = 0
     balance = max(frequencies[0] / max(len(anchors.owners), 1) - 1, 1.0)
-    noise = np.random.default_rng(0).integers(2**40, size=size).astype(np.float64)
+    noise = np.random.default_rng(0).integers(2**25, size=size, dtype=np.int32)
 
     def add_sketch(total: np.ndarray, passages: Passages) -> None:
         # A passage's column and sign come from its terms, so the sketch does not depend on how rows are partitioned.
-        rows, terms, weights, scales = passages.tf_idf(idf)
-        columns, signs = np.divmod(np.bincount(rows, noise.take(terms)).astype(np.int64) % (2 * width), 2)
-        weights *= np.where(signs, scales, -scales).take(rows)
-        np.add.at(total.reshape(-1), (columns * size).take(rows) + terms, weights)
+        terms, repeats = passages.terms()
+        columns, signs = np.divmod(np.einsum("pw->p", noise.take(terms)) % (2 * width), 2)
+        scales = _unit_scales(idf, terms, repeats)
+        cells = terms + size * columns[:, None]
+        np.add.at(total.reshape(-1), cells.ravel(), np.where(signs, scales, -scales).repeat(PASSAGE_WORDS))
 
     sketch, anchor_sketch = sums(add_sketch, (width, size), np.float32)
-    span = np.linalg.qr((sketch + np.sqrt(balance) * anchor_sketch).T).Q.astype(np.float32)
+    span = np.linalg.qr((idf * (sketch + np.sqrt(balance) * anchor_sketch)).T).Q.astype(np.float32)
     span_vectors = np.ascontiguousarray(idf[:, None] * span)
 
     def add_gram(total: np.ndarray, passages: Passages) -> None:
         projected = passages.project(span_vectors)
-        projected *= passages.tf_idf(idf)[3][:, None]
+        projected *= _unit_scales(idf, *passages.terms())[:, None]
         total += projected.T @ projected
 
     gram, anchor_gram = sums(add_gram, (width, width), np.float64)
