@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,7 @@ def top_caption() -> Column:
     return F.format_string(TOP_CAPTION, format_time("window_start"), format_time("window_end"))
 
 
+@cache
 def top_table() -> Column:
     """A report's ``top`` as an HTML table."""
 
@@ -94,6 +96,7 @@ def top_table() -> Column:
     return _table(top_caption(), [heading for _, heading, _ in TOP_LAYOUT], F.transform("top", row))
 
 
+@cache
 def timeline_table() -> Column:
     """A report's ``timeline`` as an HTML table of 24 hours by ten positions."""
 

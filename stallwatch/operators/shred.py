@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def _with_fields(records: DataFrame, texts: Column) -> DataFrame:
     rows = with_computed_once(records, _texts=texts)
     if "event_name" not in records.columns:
         rows = rows.withColumn("event_name", _text("name"))
+    return rows.withColumns(_fields()).drop("_texts")
+
+
+@cache
+def _fields() -> dict[str, Column]:
+    """Built once, as building them takes about as long as decoding a small batch."""
     time = F.regexp_extract(_text("timestamp"), _TIMESTAMP, 1).try_cast("timestamp_ntz")
     digits = [_text(node) for node, _ in _NUMBERS.values()]
     numbers = {column: _text(node).try_cast(data_type) for column, (node, data_type) in _NUMBERS.items()}
@@ -41,7 +49,7 @@ def _with_fields(records: DataFrame, texts: Column) -> DataFrame:
         .when(_text("timestamp").isNotNull() & time.isNull(), "bad_timestamp")
         .when(F.array_contains(uncast, True) | F.concat_ws("", *digits).rlike(_NOT_IN_INTEGERS), "bad_number")
     )
-    fields = {
+    return {
         "event_time_utc": time,
         **numbers,
         "result": _text("result_label"),
@@ -51,7 +59,11 @@ def _with_fields(records: DataFrame, texts: Column) -> DataFrame:
         "object_name": derive_object_name(_text("object_name"), _text("batch_text")),
         "reason": reason,
     }
-    return rows.withColumns(fields).drop("_texts")
+
+
+@cache
+def _record_texts() -> Column:
+    return node_texts("event_data")
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -61,7 +73,7 @@ def decode(records: DataFrame) -> DataFrame:
     ``bad_number``: text that is present but not of its type. Without an ``event_name`` column, the document's
     own name is taken.
     """
-    return _with_fields(spread(records), node_texts("event_data"))
+    return _with_fields(spread(records), _record_texts())
 
 
 def extract_fields(parsed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ class Outbox:
 
     def unqueued(self, reports: DataFrame) -> DataFrame:
         """The reports that have no message yet."""
-        return reports.join(self.read().select(*self._key), self._key, "left_anti")
+        return reports.join(self.read().select(*self._key), self._key, "left_anti") if self.deliveries() else reports
 
     def queue(self, messages: DataFrame, batch: int | None = None) -> None:
         """Append, all or nothing, the messages whose reports have none yet.
