@@ -46,7 +46,15 @@ def probably_in(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFr
 
     The keys are hashed into a bitmap of fixed size. Very many keys fill it, which only lets more rows through.
     """
+    return _join_bitmap(rows, key, wanted, "left_semi")
 
+
+def surely_not_in(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that :func:`probably_in` leaves out, also without a shuffle."""
+    return _join_bitmap(rows, key, wanted, "left_anti")
+
+
+def _join_bitmap(rows: DataFrame, key: ColumnOrName, wanted: DataFrame, how: str) -> DataFrame:
     def place(value: ColumnOrName) -> tuple[Column, Column]:
         code = F.xxhash64(value)
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
@@ -57,7 +65,7 @@ def probably_in(rows: DataFrame, key: ColumnOrName, wanted: DataFrame) -> DataFr
     bitmap = wanted.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
     word, bit = place(key)
     is_set = (word == F.col(word_name)) & (bit.bitwiseAND(F.col(bits_name)) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

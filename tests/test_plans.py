@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stallwatch.analysis import root_causes
-from stallwatch.operators.joins import lookup, probably_in, salted_lookup
+from stallwatch.operators.joins import lookup, probably_in, salted_lookup, surely_not_in
 from stallwatch.plans import digests, ingest, overview, requested, rule_upkeep, scheduled, traces
 from stallwatch.sources.inputs import Inputs
 from tests.helpers import column, physical_plan, values
@@ -111,3 +111,10 @@ def test_a_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark, configure
 def test_the_bitmap_filter_loses_no_wanted_row_and_passes_few_others(spark):
     passed = set(column(probably_in(spark.range(50_000), "id", spark.range(0, 50_000, 10)), "id"))
     assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5_050
+
+
+def test_the_two_bitmap_filters_share_out_all_rows_even_with_null_keys(spark):
+    rows = spark.range(50_000).withColumn("key", F.expr("nullif(id, 7)"))
+    wanted = rows.where("id % 10 = 7").select("key")
+    passed, others = (column(sift(rows, "key", wanted), "id") for sift in (probably_in, surely_not_in))
+    assert sorted(passed + others) == list(range(50_000)) and not any(number % 10 == 7 for number in others)
