@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import divide
-from stallwatch.llm.frames import broadcast_model, identity, text_or_empty
+from stallwatch.llm.frames import broadcast_model, identity, text_or_empty, without_rows
 from stallwatch.llm.latent_space import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Vocabulary, fit_latent_space
 from stallwatch.llm.words import chunk_bounds
-from stallwatch.operators.layout import free_name
 from stallwatch.operators.running import running, sum_before
 from stallwatch.scratch import materialize
 
@@ -196,9 +195,7 @@ class Leaks:
 
     def clean_documents(self) -> DataFrame:
         """The rows without a leak, with all their columns unchanged."""
-        name = free_name(self._docs, "_key")
-        leaky = self._findings.select(F.col("row").alias(name))
-        return self._docs.join(leaky, self._key == F.col(name), "left_anti")
+        return without_rows(self._docs, self._key, self._findings)
 
 
 def _search(texts: DataFrame, block: DataFrame, criteria: Criteria) -> tuple[DataFrame, DataFrame]:

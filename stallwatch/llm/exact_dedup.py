@@ -48,8 +48,7 @@ def drop_exact_copies(
     docs: DataFrame, prefix_chars: int = 256, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The row that stays of each group of :func:`find_exact_copies`, unchanged and once, even if it was repeated."""
-    keepers = _groups(docs, prefix_chars, id_col, text_col).where(F.col("row") == F.col("keeper")).select("row")
-    return keep_once(docs, identity(id_col, text_col), keepers)
+    return keep_once(docs, identity(id_col, text_col), _groups(docs, prefix_chars, id_col, text_col))
 
 
 def _groups(docs: DataFrame, prefix_chars: int, id_col: str, text_col: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: naming rows, sending models and drawing training samples."""
+"""DataFrame steps that the corpus operators share: naming and dropping rows, sending models and drawing samples."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column
+from stallwatch.operators.joins import probably_in, surely_not_in
 from stallwatch.operators.layout import free_name, small_frame
 from stallwatch.operators.ranking import top_n
+from stallwatch.scratch import materialize
 
 # The characters that separate words, as the inside of a regular expression's character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -52,10 +54,34 @@ def identity(id_col: str, *content: ColumnOrName) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(*content).alias("content"))
 
 
-def keep_once(docs: DataFrame, key: Column, keepers: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` that the single column of ``keepers`` lists."""
-    name = free_name(docs, "_key")
-    return docs.withColumn(name, key).join(keepers.toDF(name), name, "left_semi").dropDuplicates([name]).drop(name)
+def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key``, an :func:`identity`, is not a ``row`` of ``unwanted``.
+
+    Only rows that a bitmap of the unwanted ids cannot clear are joined, so the others are never shuffled.
+    """
+    name, ids = free_name(docs, "_key"), unwanted.select("row.doc_id")
+    suspects = probably_in(docs, key.doc_id, ids)
+    cleared = suspects.join(unwanted.select(F.col("row").alias(name)), key == F.col(name), "left_anti")
+    return surely_not_in(docs, key.doc_id, ids).union(cleared)
+
+
+def keep_once(docs: DataFrame, key: Column, groups: DataFrame) -> DataFrame:
+    """The keeper of each group, once. ``groups`` has a ``row`` and its ``keeper`` for every row of ``docs``.
+
+    ``key`` gives the :func:`identity` under which a copy is listed. A bitmap of the ids that lose a row lets all others
+    pass, and a second one finds the few keepers among the rest. Only those are shuffled. Tens of millions of copies
+    fill the bitmaps, and even then no row is shuffled twice.
+    """
+    verdicts = groups.groupBy("row").agg(F.bool_or(F.col("row") == F.col("keeper")).alias("kept"), F.count("*"))
+    verdicts = materialize(verdicts.toDF("row", "kept", "times"))
+    losing = verdicts.where(~F.col("kept") | (F.col("times") > 1)).select("row.doc_id")
+    held_back = probably_in(verdicts.where("kept").select("row.doc_id"), "doc_id", losing)
+
+    # A key that differs from the stored one only in nullability would be cast by the join, and so shuffled again.
+    name, stored_key = free_name(docs, "_key"), key.cast(verdicts.schema["row"].dataType)
+    suspects = probably_in(docs, key.doc_id, held_back).withColumn(name, stored_key).dropDuplicates([name])
+    cleared = suspects.join(verdicts.where(~F.col("kept")).select(F.col("row").alias(name)), name, "left_anti")
+    return surely_not_in(docs, key.doc_id, losing).union(cleared.drop(name))
 
 
 def sample_per_label(rows: DataFrame, drawn_by: str, max_rows: int) -> DataFrame:

@@ -68,8 +68,7 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The row with the smallest id of each component, unchanged and once, even if it was repeated."""
-    grouped = _groups(docs, shingle_words, max_distance, id_col, text_col)
-    return keep_once(docs, identity(id_col, text_col), grouped.where(F.col("row") == F.col("keeper")).select("row"))
+    return keep_once(docs, identity(id_col, text_col), _groups(docs, shingle_words, max_distance, id_col, text_col))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:

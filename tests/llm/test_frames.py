@@ -1,4 +1,4 @@
-"""The shared helpers: training samples and word hashing."""
+"""The shared helpers: dropping rows, training samples and word hashing."""
 
 import re
 from collections import Counter
@@ -7,9 +7,36 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.llm.frames import MAX_LABELS, sample_per_label, within_bytes
+from stallwatch.llm.frames import MAX_LABELS, identity, keep_once, sample_per_label, within_bytes, without_rows
 from stallwatch.llm.words import Words, chunk_bounds
-from tests.helpers import column, values
+from stallwatch.operators import joins
+from tests.helpers import column, physical_plan, values
+
+
+def numbered_texts(spark):
+    """Ids from 0 to 299 and null, the first ten twice, and the groups in which each seventh is a copy of the next."""
+    docs = spark.range(311).selectExpr("nullif(id % 301, 300) AS doc_id", "string(id % 301) AS text")
+    next_id = F.when(F.col("doc_id") % 7 == 0, F.col("doc_id") + 1).otherwise(F.col("doc_id"))
+    groups = docs.select(identity("doc_id", "text").alias("row"), next_id.alias("doc_id"), "text")
+    return docs, groups.select("row", identity("doc_id", "text").alias("keeper"))
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 4, 2**19])
+def test_rows_are_dropped_exactly_however_full_the_bitmap_is(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
+    (docs, groups), key = numbered_texts(spark), identity("doc_id", "text")
+    keepers = [number for number in range(300) if number % 7]
+    assert column(keep_once(docs, key, groups), "doc_id") == [None, *keepers]
+    rest = without_rows(docs, key, groups.where("row != keeper"))
+    assert column(rest, "doc_id") == [None, *sorted(keepers + keepers[:8])]
+
+
+def test_keeping_rows_shuffles_them_once_at_most(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs, groups = numbered_texts(spark)
+    plan = physical_plan(keep_once(docs, identity("doc_id", "text"), groups))
+    # One shuffle of the suspect rows, and one of the keys that they meet.
+    assert re.findall(r"hashpartitioning\((\S*_key)#", plan) == ["_key", "_key"]
 
 
 def test_a_sample_is_bounded_for_each_label_and_independent_of_layout(spark):
