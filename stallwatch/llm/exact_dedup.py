@@ -55,11 +55,8 @@ def _groups(docs: DataFrame, prefix_chars: int, id_col: str, text_col: str) -> D
     """Each ``row`` with the ``keeper`` and size of its group."""
     docs = docs.select(id_col, text_col)
     text = normalized(text_col)
-    outline = [
-        identity(id_col, text_col).alias("row"),
-        F.octet_length(text).alias("length"),
-        F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"),
-    ]
+    prefix = F.xxhash64(F.substring(text, 1, prefix_chars))
+    outline = [identity(id_col, prefix).alias("row"), F.octet_length(text).alias("length"), prefix.alias("prefix")]
 
     survivors, alone = materialize(docs.select(*outline)), []
     for keys in (["length"], ["length", "prefix"]):
@@ -69,8 +66,10 @@ def _groups(docs: DataFrame, prefix_chars: int, id_col: str, text_col: str) -> D
         survivors = marked.where(F.col("count").isNotNull()).drop("count")
 
     reread = probably_in(docs, id_col, survivors.select("row.doc_id"))
-    hashed = reread.select(*outline, F.unhex(F.sha2(text, 256)).alias("content"))
-    hashed = materialize(hashed.join(survivors, ["row", "length", "prefix"], "left_semi").select("row", "content"))
+    in_full = identity(id_col, text_col).alias("whole_row"), F.unhex(F.sha2(text, 256)).alias("content")
+    # The optimizer would move a semi join below the hashing, and so shuffle the texts instead of their hashes.
+    hashed = reread.select(*outline, *in_full).join(survivors.distinct(), ["row", "length", "prefix"])
+    hashed = materialize(hashed.select(F.col("whole_row").alias("row"), "content"))
     groups = hashed.groupBy("content").agg(F.min("row").alias("keeper"), F.count("*").alias("group_size"))
     compared = salted_lookup(hashed, groups, ["content"], "row").drop("content")
 

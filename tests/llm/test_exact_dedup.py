@@ -1,9 +1,13 @@
 """Exact deduplication, and the step at which each row is settled."""
 
+import re
+from unittest import mock
+
+from stallwatch.llm import exact_dedup
 from stallwatch.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from stallwatch.llm.plain_sql import EXACT_DUPLICATE_GROUPS_SQL
-from stallwatch.llm.queries import exact_duplicate_groups
-from tests.helpers import assert_matches_sql, values
+from stallwatch.llm.queries import exact_duplicate_groups, read_table
+from tests.helpers import assert_matches_sql, physical_plan, values
 from tests.llm.corpus import assert_columns_untouched, documents, prose, with_clashing_columns
 
 
@@ -42,6 +46,22 @@ def test_odd_rows(spark):
     assert sorted(row.text for row in kept) == ["", "nameless", "reused id", "same"]
 
 
+def test_texts_that_share_id_length_and_prefix_are_told_apart(spark):
+    docs = documents(spark, ["start a", "start b", "start b", "start c", "start c"], doc_id=[1, 1, 1, 1, 0])
+    kept = drop_exact_copies(docs, prefix_chars=5)
+    assert values(kept, "doc_id", "text") == [(0, "start c"), (1, "start a"), (1, "start b")]
+
+
+def test_the_first_pass_hashes_no_whole_text_and_no_pass_shuffles_one(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with mock.patch.object(exact_dedup, "materialize", wraps=exact_dedup.materialize) as written:
+        find_exact_copies(read_table(spark, data_dir, "documents"))
+    plans = [physical_plan(call.args[0]) for call in written.call_args_list]
+    assert "xxhash64(text#" not in plans[0] and "sha2" not in plans[0]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_copies(documents(spark)).collect() == []
 
