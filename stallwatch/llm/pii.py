@@ -89,7 +89,7 @@ def sanitize(
     kinds: Sequence[Kind] = PERSONAL_DATA,
     max_disclosure: float = 0.9,
     min_texts: int = 3,
-    everywhere: bool = False,
+    everywhere: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -100,17 +100,19 @@ def sanitize(
     the first one's replacement stands for them in the text.
 
     A term discloses an entity if it carries ``max_disclosure`` or more of its information and the two meet in at least
-    ``min_texts`` different texts. Such terms are masked in every text that mentions an entity, or with
-    ``everywhere`` in all texts.
+    ``min_texts`` different texts. Such terms are masked in all texts, or without ``everywhere`` only in those that
+    mention an entity.
 
     A null text is empty, and has no spans. Repeated rows each count as a document and get the same result. Ids only
     spread copies of a text over tasks, and may be null. Work is linear in the length of a text.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
     suspect = reduce(operator.or_, (F.col("text").rlike(k.hint) & F.col("text").rlike(k.pattern) for k in kinds))
-    contexts = _contexts(texts if everywhere else texts.where(suspect), kinds)
-    contexts = materialize(contexts if everywhere else contexts.where(F.size("mentions") > 0))
+    contexts = materialize(_contexts(texts.where(suspect), kinds).where(F.size("mentions") > 0))
     disclosing = materialize(_disclosing_forms(contexts, texts, max_disclosure, min_texts))
+    if everywhere:
+        others = _contexts(_texts_holding(texts, disclosing), kinds).where(F.size("mentions") == 0)
+        contexts = contexts.unionByName(materialize(others))
 
     key, found = free_name(docs, "_digest"), free_name(docs, "_spans")
     spans = _spans(contexts, disclosing).toDF(key, found)
@@ -202,6 +204,14 @@ def _disclosing_forms(contexts: DataFrame, texts: DataFrame, max_disclosure: flo
     return counted.where((information > 0) & (told >= max_disclosure * information)).select("form").distinct()
 
 
+def _texts_holding(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Every text with a term among ``forms``, and a few others. No text is shuffled to find them."""
+    named = texts.withColumn("digest", _digest(F.col("text")))
+    terms = named.select("digest", F.explode(F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0)).alias("term"))
+    holders = probably_in(terms, F.lower("term"), forms).select("digest")
+    return probably_in(texts, _digest(F.col("text")), holders)
+
+
 def _spans(contexts: DataFrame, disclosing: DataFrame) -> DataFrame:
     """The sorted spans of each text that has any. ``covered`` is how far the spans before one reach."""
     risky = disclosing.select(F.col("form").alias("value"), _generalised(F.col("form")).alias("form"))

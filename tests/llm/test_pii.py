@@ -64,11 +64,20 @@ def letters():
 def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark, letters):
     texts = sanitized(documents(spark, letters))
     assert texts[0] == "note one from [REMOVED] in 941* to [EMAIL]"
-    assert texts[5:] == letters[5:]
+    assert texts[5:] == ["[REMOVED] called", *letters[6:]]
+
+
+def test_the_query_masks_a_disclosing_term_where_no_entity_is_mentioned(spark, letters, tmp_path):
+    texts = [*letters, "😀 QUENBY at 999.1.1.1", *["filler"] * 200]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = dict(values(personal_data_spans(spark, str(tmp_path)), "doc_id", "spans"))
+    assert spans[0] == "term:14:20,term:24:29,email:33:47"
+    assert {key: listed for key, listed in spans.items() if key >= 5 and listed} == {5: "term:0:6", 66: "term:2:8"}
 
 
 def test_the_threshold_and_the_reach_are_the_callers(spark, letters):
     assert sanitized(documents(spark, letters), max_disclosure=1.0)[0] == "note one from Quenby in 941* to [EMAIL]"
+    assert sanitized(documents(spark, letters), everywhere=False)[5:] == letters[5:]
     names = [Kind("person", "(?i)quenby")]
     texts = sanitized(documents(spark, [*letters, "just 94107"]), kinds=names, everywhere=True)
     assert (texts[5], texts[-1]) == ("[PERSON] called", "just 941*")
