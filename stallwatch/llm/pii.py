@@ -21,10 +21,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.basics import divide, let
+from stallwatch.functions.basics import let
 from stallwatch.llm.frames import text_or_empty
 from stallwatch.operators.joins import probably_in, salted_lookup
-from stallwatch.operators.layout import free_name
+from stallwatch.operators.layout import free_name, repeat_rows
 from stallwatch.scratch import materialize
 
 TERM = "term"
@@ -33,9 +33,12 @@ REMOVED = "[REMOVED]"
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 _GENERAL_CHARS = 3
 
-# A text with more mentions is cut into stretches of this many, so that a directory does not pair each of its
-# entities with each of its terms. Any other text is one context.
-_MENTIONS_PER_CONTEXT = 16
+# A text with more entities, such as a directory, is dealt over the tasks in blocks of this many. Each block meets all
+# of the text's terms.
+_ENTITIES_PER_BLOCK = 64
+
+# An upper bound rules a pair out only if it misses the threshold by more than rounding can explain.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,9 @@ def sanitize(
     mention an entity.
 
     A null text is empty, and has no spans. Repeated rows each count as a document and get the same result. Ids only
-    spread copies of a text over tasks, and may be null. Work is linear in the length of a text.
+    spread copies of a text over tasks, and may be null. An entity and a term meet if they are anywhere in one text.
+    Work is linear in the length of a text, except for pairing its recurring entities with the terms that may yet
+    disclose them.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
     suspect = reduce(operator.or_, (F.col("text").rlike(k.hint) & F.col("text").rlike(k.pattern) for k in kinds))
@@ -151,7 +156,7 @@ def _matches(order: int, kind: Kind) -> Column:
 
 
 def _contexts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """The ``mentions`` of entities and the ``terms`` outside them, for each context of each different text.
+    """The ``mentions`` of entities and the ``terms`` outside them, for each different text.
 
     Copies collapse before the only shuffle. Every later step stays in the task that holds the text.
     """
@@ -168,40 +173,69 @@ def _contexts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
     is_mention = F.col("order") < len(kinds)
     so_far = Window.partitionBy("digest").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumns(
-        {
-            "context": divide(F.count_if(is_mention).over(so_far) - 1, _MENTIONS_PER_CONTEXT),
-            "outside": F.col("start") >= F.zeroifnull(F.max(F.when(is_mention, F.col("end"))).over(so_far)),
-        }
-    )
+    covered = F.zeroifnull(F.max(F.when(is_mention, F.col("end"))).over(so_far))
+    placed = placed.withColumn("outside", F.col("start") >= covered)
     kind = F.get(F.lit([kind.name for kind in kinds]), "order").alias("kind")
-    return placed.groupBy("digest", "copies", "context").agg(
+    return placed.groupBy("digest", "copies").agg(
         F.collect_list(F.when(is_mention, F.struct("start", "end", "order", kind, "value"))).alias("mentions"),
         F.collect_list(F.when(F.col("outside"), F.struct("start", "length", "value"))).alias("terms"),
     )
 
 
-def _disclosing_forms(contexts: DataFrame, texts: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
-    """Every term or generalisation, as ``form``, that discloses some entity. The counts cover all documents."""
+def _recurring_entities(contexts: DataFrame, documents: int, min_texts: int) -> DataFrame:
+    """Each text's ``entities`` that can be disclosed: those in ``min_texts`` texts or more, but not in all documents.
+
+    Entities that occur in exactly the same texts are disclosed by the same terms, so one stands for them all.
+    """
     entities = F.array_distinct(F.transform("mentions", lambda mention: F.xxhash64(mention.kind, mention.value)))
-    forms = _forms(F.col("terms.value"))
-    compact = contexts.select("digest", "copies", entities.alias("entities"), forms.alias("forms"))
-    mentioned = compact.repartition("digest").withColumn("entity", F.explode("entities"))
-    entity_counts = mentioned.select("digest", "copies", "entity").distinct().groupBy("entity")
-    entity_counts = entity_counts.agg(F.sum("copies").alias("with_entity"))
-    meetings = mentioned.select("digest", "copies", "entity", F.explode("forms").alias("form")).distinct()
-    pairs = meetings.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    pairs = materialize(pairs.where(F.col("texts") >= min_texts))
+    mentioned = contexts.select("digest", "copies", F.explode(entities).alias("entity"))
+    counts = mentioned.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor(F.xxhash64("digest")).alias("seen")
+    )
+    counts = counts.where((F.col("texts") >= min_texts) & (F.col("with_entity") < documents))
+    counts = counts.groupBy("seen", "with_entity").agg(F.min("entity").alias("entity")).drop("seen")
+    recurring = salted_lookup(mentioned, counts, ["entity"], "digest", "inner")
+    return recurring.groupBy("digest").agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+
+
+def _disclosing_forms(contexts: DataFrame, texts: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+    """Every term or generalisation, as ``form``, that discloses some entity. The counts cover all whole documents.
+
+    A form is paired with entities only if it would reach the threshold at best: if all of the documents in which it
+    stands ``beside`` any entity held the ``rarest`` of them.
+    """
+    documents = texts.count()
+
+    def margin(with_both: Column, with_entity: Column) -> Column:
+        information = F.log(float(documents) / with_entity)
+        return information + F.log(with_both / F.col("with_form")) - max_disclosure * information
+
+    compact = contexts.select("digest", "copies", F.col("terms.value").alias("forms"))
+    compact = compact.join(_recurring_entities(contexts, documents, min_texts), "digest")
+    compact = materialize(compact.withColumn("forms", _forms(F.col("forms"))))
+    held = compact.withColumn("rarest", F.array_min("entities.with_entity"))
+    held = held.select("digest", "copies", "rarest", F.explode("forms").alias("form"))
+    recurring = held.groupBy("form").agg(
+        F.sum("copies").alias("beside"), F.min("rarest").alias("rarest"), F.count("*").alias("texts")
+    )
+    recurring = materialize(recurring.where(F.col("texts") >= min_texts))
 
     terms = F.transform(F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0), lambda term: F.lower(term))
-    forms = probably_in(texts.select(F.explode(_forms(terms)).alias("form")), "form", pairs.select("form"))
-    form_counts = forms.groupBy("form").agg(F.count("*").alias("with_form"))
-
-    counted = salted_lookup(pairs, entity_counts, ["entity"], "form", "inner")
-    counted = salted_lookup(counted, form_counts, ["form"], "entity", "inner")
-    information = F.log(float(texts.count()) / F.col("with_entity"))
-    told = information + F.log(F.col("with_both") / F.col("with_form"))
-    return counted.where((information > 0) & (told >= max_disclosure * information)).select("form").distinct()
+    forms = probably_in(texts.select(F.explode(_forms(terms)).alias("form")), "form", recurring.select("form"))
+    viable = recurring.join(forms.groupBy("form").agg(F.count("*").alias("with_form")), "form")
+    viable = materialize(viable.where(margin(F.col("beside"), F.col("rarest")) >= -_ROUNDING).drop("rarest", "texts"))
+
+    listed = salted_lookup(probably_in(held, "form", viable.select("form")), viable, ["form"], "digest", "inner")
+    listed = listed.groupBy("digest").agg(F.collect_list(F.struct("form", "beside", "with_form")).alias("forms"))
+    listed = materialize(compact.drop("forms").join(listed, "digest").withColumn("times", F.size("entities")))
+    meetings = repeat_rows(listed, "times", "place", _ENTITIES_PER_BLOCK).withColumn("met", F.get("entities", "place"))
+    meetings = meetings.select("copies", "met.*", F.inline("forms"))
+    meetings = meetings.where(margin(F.least("beside", "with_entity"), F.col("with_entity")) >= -_ROUNDING)
+    pairs = meetings.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+    )
+    discloses = (F.col("texts") >= min_texts) & (margin(F.col("with_both"), F.col("with_entity")) >= 0)
+    return pairs.where(discloses).select("form").distinct()
 
 
 def _texts_holding(texts: DataFrame, forms: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sanitising personal data. All names, addresses and numbers are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -83,6 +84,35 @@ def test_the_threshold_and_the_reach_are_the_callers(spark, letters):
     assert (texts[5], texts[-1]) == ("[PERSON] called", "just 941*")
 
 
+def test_a_term_meets_an_entity_however_many_mentions_come_first(spark):
+    thread = "a@mail.example " * 16 + "Quenby q@mail.example"
+    texts = [thread, "Quenby q@mail.example one", "Quenby q@mail.example two", *["other"] * 50]
+    expected = ["[EMAIL] " * 16 + "[REMOVED] [EMAIL]", "[REMOVED] [EMAIL] one", "[REMOVED] [EMAIL] two"]
+    assert sanitized(documents(spark, texts))[:3] == expected
+
+
+def test_the_masked_terms_are_those_that_counting_every_pair_gives(spark):
+    rng = random.Random(2)
+    entities, terms = [f"n{number}@mail.example" for number in range(200)], [f"w{number}" for number in range(300)]
+    rows = [rng.sample(entities, size) + rng.sample(terms, 20) for size in [0, 0, 0, 1, 3, 20] * 15 + [150] * 4]
+    texts = [" ".join(rng.sample(row, len(row))) for row in rows]
+    texts += texts[::7]
+    holders = {word: {key for key, text in enumerate(texts) if word in text.split()} for word in entities + terms}
+
+    def discloses(term, entity):
+        both = holders[term] & holders[entity]
+        if len({texts[key] for key in both}) < 3:
+            return False
+        information = math.log(len(texts) / len(holders[entity]))
+        return information + math.log(len(both) / len(holders[term])) >= 0.9 * information
+
+    disclosing = [term for term in terms if any(discloses(term, entity) for entity in entities)]
+    found = values(sanitize(documents(spark, texts)), "doc_id", "spans")
+    masked = [(texts[key][s.start : s.end], key) for key, spans in found for s in spans if s.kind == "term"]
+    assert 0 < len(disclosing) < len(terms)
+    assert sorted(masked) == sorted((term, key) for term in disclosing for key in holders[term])
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     assert sanitized(documents(spark, ["Quenby q@mail.example"] * 9 + ["other"] * 90))[0] == "Quenby [EMAIL]"
 
