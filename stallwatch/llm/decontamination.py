@@ -3,6 +3,9 @@
 Documents and items are cut into overlapping passages and placed in one latent semantic space. Every passage of every
 document is compared by cosine with every passage of the benchmark. Where two are close, the item is aligned with the
 words around that spot by their longest common subsequence, and its answer is looked for there.
+
+A space of fixed rank blurs a large benchmark, and a reworded item need not come close in it. So the same checks are
+also made wherever enough of an item's words lie together. What is found thus depends on neither rank nor least cosine.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.basics import divide
 from stallwatch.llm.frames import broadcast_model, identity, text_or_empty, without_rows
 from stallwatch.llm.latent_space import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Vocabulary, fit_latent_space
+from stallwatch.llm.word_index import Concordance, Openings, RareWords
 from stallwatch.llm.words import chunk_bounds
 from stallwatch.operators.running import running, sum_before
 from stallwatch.scratch import materialize
@@ -44,9 +48,10 @@ _FINDING = pa.struct(
 class Criteria:
     """What counts as a leak.
 
-    Passages with a cosine of ``min_cosine`` in a space of ``rank`` dimensions are candidates. The item is then a
-    ``copy`` if ``copy_share`` of its words occur in order, a ``paraphrase`` if ``paraphrase_share`` do and its answer
-    is there, and an ``excerpt`` if ``excerpt_share`` of that one passage do.
+    Passages with a cosine of ``min_cosine`` in a space of ``rank`` dimensions are candidates, and so are all others
+    near which enough of the item's words lie. The item is then a ``copy`` if ``copy_share`` of its words occur in
+    order, a ``paraphrase`` if ``paraphrase_share`` do and its answer is there, and an ``excerpt`` if ``excerpt_share``
+    of that one passage do.
     """
 
     rank: int = 128
@@ -72,16 +77,37 @@ def _occurs(phrase: list[int], words: list[int]) -> bool:
     return any(words[place : place + len(phrase)] == phrase for place, word in enumerate(words) if word == phrase[0])
 
 
+def _at_least(words: np.ndarray) -> np.ndarray:
+    """Fractional numbers of words rounded up, but not for a rounding error."""
+    return np.ceil(words - 1e-6).astype(np.int64).clip(1)
+
+
 class _Searcher:
     """One block of the benchmark, ready to be looked for in the passages of documents."""
 
     def __init__(self, items: Passages, answers: Passages, space: LatentSpace, criteria: Criteria) -> None:
-        self._items, self._answers, self._criteria = items, answers, criteria
+        self._items, self._criteria = items, criteria
         self._idf, self._term_vectors = space.idf.tolist(), space.term_vectors
         # An item shorter than a stride fills less of a passage, and cannot come as close to it.
         self._floors = criteria.min_cosine * np.sqrt(np.minimum(items.lengths[items.owners] / STRIDE, 1))
         self._probes = np.ascontiguousarray((self._directions(items) / self._floors[:, None]).T, np.float32)
 
+        texts = [items.text(item) for item in range(len(items.lengths))]
+        self._answers = [
+            answers.text(item) if answers.lengths[item] else text[-_CLOSING_WORDS:] for item, text in enumerate(texts)
+        ]
+        self._openings = Openings(self._answers, len(space.idf))
+        self._slacks = np.maximum(PASSAGE_WORDS, items.lengths // 2)
+        reaches = items.lengths + 2 * self._slacks + np.fromiter(map(len, self._answers), np.int64)
+        fewest = items.lengths.clip(1, _MIN_COMMON_WORDS)
+        self._copies, self._paraphrases = (
+            RareWords(texts, np.maximum(_at_least(share * items.lengths), fewest), reaches, space.idf)
+            for share in (criteria.copy_share, criteria.paraphrase_share)
+        )
+        passages = [texts[item][start : start + PASSAGE_WORDS] for item, start in zip(items.owners, items.starts)]
+        full = np.full(len(passages), PASSAGE_WORDS)
+        self._excerpts = RareWords(passages, _at_least(criteria.excerpt_share * full), 3 * full, space.idf)
+
     def _directions(self, passages: Passages) -> np.ndarray:
         vectors = passages.project(self._term_vectors)
         vectors /= np.sqrt(np.einsum("pd,pd->p", vectors, vectors)).clip(1e-20)[:, None]
@@ -89,20 +115,58 @@ class _Searcher:
 
     def findings(self, docs: Passages) -> dict[tuple[int, int], tuple]:
         """The best finding for each document and item that leaked into it."""
-        best = {}
-        for passage, probe, cosine in self._candidates(docs):
+        best, directions = {}, self._directions(docs)
+
+        def check(passage: int, probe: int, cosine: float) -> None:
             pair = doc, item = int(docs.owners[passage]), int(self._items.owners[probe])
             if best.get(pair, ()) >= (1, cosine):
-                continue
+                return
             verdict = self._verdict(item, int(self._items.starts[probe]), docs.text(doc), int(docs.starts[passage]))
             if verdict:
                 share, kind, has_answer = verdict
                 best[pair] = max(best.get(pair, ()), (share, round(cosine, 3), kind, has_answer))
+
+        for candidate in self._candidates(directions):
+            check(*candidate)
+        for doc, start, end, probes, ceiling in self._shared_stretches(docs):
+            passages = range(*np.searchsorted(docs.owners, [doc, doc + 1]))[start // STRIDE : end // STRIDE + 1]
+            for probe in probes:
+                if best.get((doc, int(self._items.owners[probe])), ()) >= (ceiling,):
+                    break
+                cosines = directions[passages] @ self._probes[:, probe] * self._floors[probe]
+                for passage, cosine in zip(passages, cosines.tolist()):
+                    check(passage, probe, cosine)
         return best
 
-    def _candidates(self, docs: Passages) -> Iterator[tuple[int, int, float]]:
+    def _shared_stretches(self, docs: Passages) -> Iterator[tuple[int, int, int, Sequence[int], float]]:
+        """Every stretch with enough of an item's words in order for some kind of leak.
+
+        Each is a document, a start, an end, the item's passages to check there, and the most that they can score.
+        """
+
+        def aligned(index: RareWords, rows: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+            for phrase, doc, start, end in rows.tolist():
+                words = index.phrases[phrase].tolist()
+                common = lcs_length(words, docs.text(doc)[start:end].tolist())
+                if common >= index.needed[phrase]:
+                    yield phrase, doc, start, end, common / len(words)
+
+        def of_items(index: RareWords, rows: np.ndarray) -> Iterator[tuple]:
+            for item, *stretch, share in aligned(index, rows):
+                yield *stretch, range(*np.searchsorted(self._items.owners, [item, item + 1])), share
+
+        concordance, answers = Concordance(docs, len(self._idf)), self._openings.sightings(docs)
+        for rows in self._copies.stretches(concordance):
+            yield from of_items(self._copies, rows)
+        for rows in self._paraphrases.stretches(concordance, self._openings.seen(answers)):
+            yield from of_items(self._paraphrases, rows[self._openings.seen_in(answers, rows[:, 0], rows[:, 1])])
+        for rows in self._excerpts.stretches(concordance):
+            for probe, *stretch, _ in aligned(self._excerpts, rows):
+                yield *stretch, [probe], 1.0
+
+    def _candidates(self, directions: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every document passage and item passage that are close enough, with their cosine."""
-        directions, count = self._directions(docs), len(self._floors)
+        count = len(self._floors)
         step = max(_COSINES_AT_ONCE // max(count, 1), 32)
         for start in range(0, len(directions), step):
             closeness = (directions[start : start + step] @ self._probes).ravel()
@@ -120,8 +184,8 @@ class _Searcher:
         if sum(map(weight, terms.intersection(nearby))) < _MIN_WEIGHT_SHARE * sum(map(weight, terms)):
             return None
 
-        answer = self._answers.text(item).tolist() or words[-_CLOSING_WORDS:]
-        begin, slack = doc_start - item_start, max(PASSAGE_WORDS, len(words) // 2)
+        answer = self._answers[item].tolist()
+        begin, slack = doc_start - item_start, int(self._slacks[item])
         region = doc[max(begin - slack, 0) : begin + len(words) + slack + len(answer)].tolist()
         common, has_answer = lcs_length(words, region), _occurs(answer, region)
         share = common / len(words)

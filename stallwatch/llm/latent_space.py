@@ -64,13 +64,13 @@ class Passages:
 
     def __init__(self, encoded: pa.Array, dtype: np.dtype) -> None:
         data, offsets = flat_bytes(encoded)
-        self._words, self._offsets = data.view(dtype), offsets // dtype.itemsize
-        self.lengths = np.diff(self._offsets)
+        self.words, self.offsets = data.view(dtype), offsets // dtype.itemsize
+        self.lengths = np.diff(self.offsets)
         strides = np.where(self.lengths > 0, np.maximum(-(-self.lengths // STRIDE), 2), 0)
         first_strides = np.cumsum(strides) - strides
         self._strides = np.zeros((strides.sum(), STRIDE), np.int32)
-        places = np.repeat(STRIDE * first_strides - self._offsets[:-1], self.lengths) + np.arange(len(self._words))
-        self._strides.reshape(-1)[places] = self._words
+        places = np.repeat(STRIDE * first_strides - self.offsets[:-1], self.lengths) + np.arange(len(self.words))
+        self._strides.reshape(-1)[places] = self.words
         # A term counts once in a stride, so that a run of one word does not drown out the rest of its passage.
         self._strides.sort(axis=1)
         self._strides[:, 1:] *= self._strides[:, 1:] != self._strides[:, :-1]
@@ -80,7 +80,7 @@ class Passages:
 
     def text(self, owner: int) -> np.ndarray:
         """The terms of one whole text."""
-        return self._words[self._offsets[owner] : self._offsets[owner + 1]]
+        return self.words[self.offsets[owner] : self.offsets[owner + 1]]
 
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
         """A row of sorted terms for each passage, padding included, and which of them repeat the one before."""

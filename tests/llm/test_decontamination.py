@@ -1,5 +1,6 @@
 """The latent space against a dense SVD, and the search against planted leaks and brute force."""
 
+import math
 import random
 import re
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stallwatch.llm.decontamination import Leaks, lcs_length
+from stallwatch.llm.decontamination import Criteria, Leaks, lcs_length
 from stallwatch.llm.latent_space import Passages, Vocabulary, fit_latent_space
 from stallwatch.llm.queries import benchmark_leaks, read_table
 from tests.helpers import column, frame, values
@@ -28,6 +29,14 @@ def reworded(text, every):
     return " ".join(f"other{place}" if place % every == 1 else word for place, word in enumerate(text.split()))
 
 
+def thinned(seed, text, share, closing):
+    """The text with all but ``share`` of its words replaced. Its last three stay if ``closing``, and go otherwise."""
+    words = text.split()
+    kept = set(range(len(words) - 3, len(words)) if closing else ())
+    kept |= set(random.Random(seed).sample(range(len(words) - 3), math.ceil(share * len(words)) - len(kept)))
+    return " ".join(word if place in kept else f"other{place}" for place, word in enumerate(words))
+
+
 def test_the_bit_parallel_subsequence_equals_the_table():
     rng = random.Random(1)
     for _ in range(200):
@@ -86,6 +95,24 @@ def test_a_benchmark_in_several_blocks_loses_few_reworded_items_and_no_verbatim_
     assert len(found & changed) >= 0.95 * len(changed)
 
 
+def test_a_large_benchmark_loses_no_leak_that_barely_meets_the_criteria(spark):
+    items = [(key, prose(f"item {key}", 20 + key % 45)) for key in range(3_000)]
+    texts = [inside(key, thinned(key, text, 0.4, closing=True)) for key, text in items[:200]]
+    texts += [inside(key, thinned(key, text, 0.7, closing=False)) for key, text in items[200:400]]
+    found = values(Leaks(documents(spark, texts), benchmark(spark, *items)).matches(), "doc_id", "item_id")
+    assert found == [(key, key) for key in range(400)]
+
+
+def test_every_kind_of_leak_is_found_when_no_passages_are_close(spark):
+    question, essay = prose("question", 40), prose("essay", 400)
+    halved = " ".join(question.split()[:20])
+    leaks = [reworded(question, 5), f"{halved} so it is B", halved, " ".join(essay.split()[192:216]), "two words"]
+    docs = documents(spark, [inside(seed, leak) for seed, leak in enumerate(leaks)])
+    items = benchmark(spark, (1, question, "b"), (2, essay), (3, "Two words."))
+    found = values(Leaks(docs, items, Criteria(min_cosine=9), "answer").matches(), "doc_id", "item_id", "kind")
+    assert found == [(0, 1, "copy"), (1, 1, "paraphrase"), (3, 2, "excerpt"), (4, 3, "copy")]
+
+
 def test_odd_rows(spark):
     item = prose("item", 30)
     texts, ids = [None, "", f"{prose(1, 80_000)} {item}", item, item, "clean"], [0, 1, None, 3, 3, 3]
