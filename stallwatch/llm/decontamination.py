@@ -10,7 +10,7 @@ also made wherever enough of an item's words lie together. What is found thus de
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,6 +30,9 @@ from stallwatch.scratch import materialize
 # The most cosines that a task holds at once.
 _COSINES_AT_ONCE = 2**19
 
+# The most candidates whose words are compared at once.
+_CANDIDATES_AT_ONCE = 2**8
+
 # An item without a stated answer is taken as a text to complete, and this many closing words as its answer.
 _CLOSING_WORDS = 3
 
@@ -73,6 +76,11 @@ def lcs_length(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def _present(first: Sequence[int], second: Iterable[int]) -> int:
+    """How many elements of ``first`` occur in ``second``: a cheap upper bound of :func:`lcs_length`."""
+    return sum(map(set(first).intersection(second).__contains__, first))
+
+
 def _occurs(phrase: list[int], words: list[int]) -> bool:
     return any(words[place : place + len(phrase)] == phrase for place, word in enumerate(words) if word == phrase[0])
 
@@ -91,6 +99,9 @@ class _Searcher:
         # An item shorter than a stride fills less of a passage, and cannot come as close to it.
         self._floors = criteria.min_cosine * np.sqrt(np.minimum(items.lengths[items.owners] / STRIDE, 1))
         self._probes = np.ascontiguousarray((self._directions(items) / self._floors[:, None]).T, np.float32)
+        terms, repeats = items.terms()
+        weights = space.idf[terms] * ~repeats
+        self._terms, self._shares = terms.astype(items.words.dtype), weights / weights.sum(axis=1, keepdims=True)
 
         texts = [items.text(item) for item in range(len(items.lengths))]
         self._answers = [
@@ -126,8 +137,10 @@ class _Searcher:
                 share, kind, has_answer = verdict
                 best[pair] = max(best.get(pair, ()), (share, round(cosine, 3), kind, has_answer))
 
-        for candidate in self._candidates(directions):
-            check(*candidate)
+        for close in self._candidates(directions):
+            promising = self._may_weigh_enough(docs, *close[:2])
+            for candidate in zip(*(values[promising].tolist() for values in close)):
+                check(*candidate)
         for doc, start, end, probes, ceiling in self._shared_stretches(docs):
             passages = range(*np.searchsorted(docs.owners, [doc, doc + 1]))[start // STRIDE : end // STRIDE + 1]
             for probe in probes:
@@ -146,9 +159,9 @@ class _Searcher:
 
         def aligned(index: RareWords, rows: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
             for phrase, doc, start, end in rows.tolist():
-                words = index.phrases[phrase].tolist()
-                common = lcs_length(words, docs.text(doc)[start:end].tolist())
-                if common >= index.needed[phrase]:
+                words, stretch = index.phrases[phrase].tolist(), docs.text(doc)[start:end].tolist()
+                needed = index.needed[phrase]
+                if _present(words, stretch) >= needed and (common := lcs_length(words, stretch)) >= needed:
                     yield phrase, doc, start, end, common / len(words)
 
         def of_items(index: RareWords, rows: np.ndarray) -> Iterator[tuple]:
@@ -164,16 +177,25 @@ class _Searcher:
             for probe, *stretch, _ in aligned(self._excerpts, rows):
                 yield *stretch, [probe], 1.0
 
-    def _candidates(self, directions: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Every document passage and item passage that are close enough, with their cosine."""
+    def _candidates(self, directions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of every document passage and item passage that are close enough, with their cosine."""
         count = len(self._floors)
         step = max(_COSINES_AT_ONCE // max(count, 1), 32)
         for start in range(0, len(directions), step):
             closeness = (directions[start : start + step] @ self._probes).ravel()
-            hits = np.flatnonzero(closeness >= 1)
-            passages, probes = np.divmod(hits, count)
-            cosines = closeness[hits] * self._floors[probes]
-            yield from zip((start + passages).tolist(), probes.tolist(), cosines.tolist())
+            found = np.flatnonzero(closeness >= 1)
+            for first in range(0, len(found), _CANDIDATES_AT_ONCE):
+                hits = found[first : first + _CANDIDATES_AT_ONCE]
+                passages, probes = np.divmod(hits, count)
+                yield start + passages, probes, closeness[hits] * self._floors[probes]
+
+    def _may_weigh_enough(self, docs: Passages, passages: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The first test of :meth:`_verdict`, which most candidates fail, for many at once. Doubtful ones pass."""
+        owners = docs.owners[passages]
+        places = docs.offsets[owners] + docs.starts[passages] + np.arange(-PASSAGE_WORDS, 2 * PASSAGE_WORDS)[:, None]
+        nearby = docs.words.take(places.clip(docs.offsets[owners], docs.offsets[owners + 1] - 1))
+        held = (nearby.repeat(PASSAGE_WORDS, axis=1) == self._terms[probes].ravel()).any(axis=0)
+        return (self._shares[probes] * held.reshape(-1, PASSAGE_WORDS)).sum(axis=1) > _MIN_WEIGHT_SHARE - 1e-4
 
     def _verdict(self, item: int, item_start: int, doc: np.ndarray, doc_start: int) -> tuple[float, str, bool] | None:
         """Check a candidate against the stretch of the document where the whole item would lie."""
@@ -181,13 +203,18 @@ class _Searcher:
         passage = words[item_start : item_start + PASSAGE_WORDS]
         nearby = doc[max(doc_start - PASSAGE_WORDS, 0) : doc_start + 2 * PASSAGE_WORDS].tolist()
         terms, weight = set(passage), self._idf.__getitem__
-        if sum(map(weight, terms.intersection(nearby))) < _MIN_WEIGHT_SHARE * sum(map(weight, terms)):
+        shared = terms.intersection(nearby)
+        if sum(map(weight, shared)) < _MIN_WEIGHT_SHARE * sum(map(weight, terms)):
             return None
 
         answer = self._answers[item].tolist()
         begin, slack = doc_start - item_start, int(self._slacks[item])
         region = doc[max(begin - slack, 0) : begin + len(words) + slack + len(answer)].tolist()
-        common, has_answer = lcs_length(words, region), _occurs(answer, region)
+        has_answer = _occurs(answer, region)
+        may_be_excerpt = _present(passage, shared) >= criteria.excerpt_share * PASSAGE_WORDS
+        if not (has_answer or may_be_excerpt or _present(words, region) / len(words) >= criteria.copy_share):
+            return None
+        common = lcs_length(words, region)
         share = common / len(words)
         if common < _MIN_COMMON_WORDS and not _occurs(words, region):
             return None
@@ -195,7 +222,7 @@ class _Searcher:
             return share, "copy", has_answer
         if share >= criteria.paraphrase_share and has_answer:
             return share, "paraphrase", has_answer
-        if lcs_length(passage, nearby) >= criteria.excerpt_share * PASSAGE_WORDS:
+        if may_be_excerpt and lcs_length(passage, nearby) >= criteria.excerpt_share * PASSAGE_WORDS:
             return share, "excerpt", has_answer
         return None
 

@@ -48,6 +48,9 @@ _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_HASHES = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
 _WINDOWS_AT_ONCE = 2**18
 
+# Up to this many windows, sorting a text's n-grams is cheaper than going through a table of all features.
+_WINDOWS_TO_SORT = 2**13
+
 # Turns a margin into a confidence: 0.5 on the boundary and 0.98 at the margin that training aims for.
 _SHARPNESS = 4.0
 
@@ -62,12 +65,32 @@ def has_letter(text: ColumnOrName) -> Column:
     return text_or_empty(text).rlike(r"\p{L}")
 
 
+def _grams(windows: np.ndarray) -> np.ndarray:
+    grams = windows.copy() & _GRAM_MASKS
+    grams *= _GRAM_HASHES
+    grams >>= np.uint32(32 - _FEATURE_BITS)
+    return grams.ravel()
+
+
 def _gram_counts(windows: np.ndarray) -> np.ndarray:
     """How often each feature occurs in one text. A long text is counted in halves, which bounds the working arrays."""
     if len(windows) > _WINDOWS_AT_ONCE:
         return sum(map(_gram_counts, np.array_split(windows, 2)))
-    grams = (windows.copy() & _GRAM_MASKS) * _GRAM_HASHES >> np.uint32(32 - _FEATURE_BITS)
-    return np.bincount(grams.ravel(), minlength=_FEATURES)
+    return np.bincount(_grams(windows), minlength=_FEATURES)
+
+
+def _occurring(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur in one text, in ascending order, and how often each does."""
+    if len(windows) > _WINDOWS_TO_SORT:
+        counts = _gram_counts(windows)
+        present = np.flatnonzero(counts > 0)
+        return present, counts[present]
+    grams = _grams(windows)
+    grams.sort()
+    changes = np.ones(len(grams) + 1, bool)
+    np.not_equal(grams[1:], grams[:-1], out=changes[1:-1])
+    (bounds,) = changes.nonzero()
+    return grams.take(bounds[:-1]).astype(np.intp), bounds[1:] - bounds[:-1]
 
 
 def _features(texts: pa.Array) -> Iterator[Features]:
@@ -76,11 +99,10 @@ def _features(texts: pa.Array) -> Iterator[Features]:
         folded = FoldedTexts(texts[first:last])
         windows = folded.windows("<u4")
         for start, end in pairwise(folded.offsets.tolist()):
-            counts = _gram_counts(windows[start : end - 3])
-            # Feature 0 would count punctuation and spacing. Held constant, it serves as the intercept.
+            present, counts = _occurring(windows[start : end - 3])
+            # Every text opens with feature 0, which would count punctuation and spacing. At 1, it is the intercept.
             counts[0] = 1
-            present = np.flatnonzero(counts > 0)
-            found = counts[present].astype(np.float32)
+            found = counts.astype(np.float32)
             yield present, np.sqrt(found / found.sum())
 
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, let
-from stallwatch.llm.frames import WHITE_SPACE, identity, text_or_empty, unit_draw
+from stallwatch.llm.frames import identity, text_or_empty, unit_draw
+from stallwatch.llm.shingles import SpacedWords
+from stallwatch.llm.words import chunk_bounds
 from stallwatch.operators.layout import free_name, shuffle_partitions, small_frame
 from stallwatch.operators.running import running, sum_before
 from stallwatch.scratch import materialize
@@ -57,7 +60,13 @@ def in_rotation(schedules: Sequence[Sequence[float]]) -> Curriculum:
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(text), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
+
+    @F.arrow_udf("bigint")
+    def counts(texts: pa.Array) -> pa.Array:
+        found = [SpacedWords(texts[first:last]).counts for first, last in chunk_bounds(texts)]
+        return pa.chunked_array(found, pa.int64()).combine_chunks()
+
+    return counts(text_or_empty(text).cast("binary"))
 
 
 class Mix:

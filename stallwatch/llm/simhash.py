@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from itertools import islice, repeat
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName
 from stallwatch.llm.frames import identity, keep_once, text_or_empty
 from stallwatch.llm.gray_index import spanning_links
+from stallwatch.llm.shingles import SpacedWords
+from stallwatch.llm.words import chunk_bounds, ranks_within
 from stallwatch.operators.graphs import connected_components
 from stallwatch.operators.joins import salted_lookup
 from stallwatch.scratch import materialize
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+
+# Eight bits are counted at once, each in one byte of a sum, and a byte can count this many hashes.
+_LOWEST_BITS, _RUN = np.uint64(0x0101010101010101), 255
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    digests = map(xxhash.xxh64_digest, shingles, repeat(_SEED))
-    ones, count = np.zeros(64, np.int64), 0
-    while packed := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, 64)
-        ones += bits.sum(axis=0, dtype=np.uint16)
-        count += len(bits)
-    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), signed=True)
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits that are set in over half of each text's hashes. Text ``i`` has the next ``counts[i]`` of them."""
+    runs = -(-counts // _RUN)
+    starts = np.repeat(np.cumsum(counts) - counts, runs) + _RUN * ranks_within(runs)
+    ones = np.zeros((len(starts) + 1, 64), np.int64)
+    for bit in range(8):
+        ones[1:, bit::8] = np.add.reduceat(hashes >> bit & _LOWEST_BITS, starts).view(np.uint8).reshape(-1, 8)
+    ones = np.diff(ones.cumsum(axis=0)[np.append(0, np.cumsum(runs))], axis=0)
+    return np.packbits(2 * ones > counts[:, None], bitorder="little").view(np.int64)
 
 
 def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
@@ -44,7 +44,9 @@ def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+        chunks = (SpacedWords(texts[first:last]) for first, last in chunk_bounds(texts))
+        found = [_majority_bits(*words.shingle_hashes(shingle_words, _SEED)) for words in chunks]
+        return pa.chunked_array(found, pa.int64()).combine_chunks()
 
     return fingerprints(text_or_empty(text).cast("binary"))
 

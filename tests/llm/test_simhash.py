@@ -2,13 +2,16 @@
 
 import random
 import re
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from stallwatch.llm.gray_index import gray_rank, spanning_links
 from stallwatch.llm.queries import near_duplicate_groups, read_table
+from stallwatch.llm.shingles import SpacedWords
 from stallwatch.llm.simhash import drop_near_copies, find_near_copies, simhash
 from tests.helpers import frame, values
 from tests.llm.corpus import assert_columns_untouched, documents, prose, with_clashing_columns
@@ -40,6 +43,22 @@ def least_reachable(count, edges):
     return [root(node) for node in range(count)]
 
 
+def test_shingles_of_every_length_get_their_xxh64_and_only_long_ones_take_a_call_each():
+    rng, letters = random.Random(4), [*range(9), *range(97, 256)]
+    words = [bytes(rng.choices(letters, k=length)) for length in range(1, 300) for _ in range(3)]
+    with mock.patch.object(xxhash, "xxh64_intdigest", wraps=xxhash.xxh64_intdigest) as one_by_one:
+        hashes, counts = SpacedWords(pa.array([b" \n", b"\t ".join(words), b""])).shingle_hashes(1, 42)
+    assert hashes.tolist() == [xxhash.xxh64_intdigest(word, 42) for word in words]
+    assert counts.tolist() == [0, len(words), 0]
+    assert one_by_one.call_count == sum(len(word) >= 32 for word in words)
+
+
+@pytest.mark.parametrize("texts", [[None, "", " "], ["go " * words for words in (256, 257, 258, 259, 512, 513)]])
+def test_bits_are_counted_without_any_words_and_beyond_a_byte(spark, texts):
+    found = values(documents(spark, texts), "doc_id", simhash("text"))
+    assert [code % 2**64 for _, code in found] == list(map(plain_fingerprint, texts))
+
+
 def test_fingerprints_follow_their_definition(spark):
     texts = [None, "", " \t", "One", "a  B", "a b\x0bc", "a b c d", "Ä ä\xa0x y\x1cz w", "go " * 9, prose(1, 70_000)]
     found = values(documents(spark, texts), "doc_id", simhash("text"))
