@@ -37,6 +37,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, first
     return number_placed(materialize(place_rows(in_order)), name, first)[0]
 
 
+def place_in_partition() -> Column:
+    """Each row's place in its partition, from 0. It counts only the rows for which it is evaluated."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
 def place_rows(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Give each row, or each ``wanted`` one, its place among those of its partition."""
     place = F.monotonically_increasing_id()

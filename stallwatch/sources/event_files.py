@@ -7,20 +7,28 @@
 ``xml``
     Many documents, each on any number of lines, with or without an element around them all. A task reads such a file
     in one piece, which suits files that roll over at some tens of megabytes.
+
+A file tells whose documents it holds by its subfolder, such as ``server_id=7``. An ``xml`` file may instead consist of
+*sections*, so that a large fleet needs no small file for every server. A section starts with a line such as
+``<?server BOUNDARY 7?>`` and is read like a file of its own. The boundary is the same throughout a file: 32 hexadecimal
+digits that occur in none of its documents.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
 from stallwatch.functions.basics import let
 from stallwatch.functions.clock import from_micros
 from stallwatch.operators.documents import parse_document, quotes_a_document, render_document, split_documents
+from stallwatch.operators.joins import stack
 from stallwatch.operators.layout import small_frame
+from stallwatch.operators.ranking import place_in_partition
 from stallwatch.operators.shred import decode
 from stallwatch.sources.files import GLOB_CHARACTER, is_file
 from stallwatch.sources.tables import Table
@@ -33,13 +41,41 @@ ROLLOVER_DOCUMENTS = 15_000
 
 _LISTING = "path string, bytes bigint, modified timestamp"
 
+_SECTION_OPENING = "<?server {} "
+_BOUNDARY_DIGITS = 32
+
 
 def _check(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown event file format {file_format!r}; expected one of {', '.join(FORMATS)}.")
 
 
-def _scan(reader: DataFrameReader, paths: Sequence[str], file_format: str) -> DataFrame:
+def _join_sections(records: DataFrame) -> DataFrame:
+    """The ``event_data`` in sections, each with its opening line. A new one also starts wherever a file rolls over.
+
+    A section holds a server's records from one partition, so a busy server is spread over many tasks.
+    """
+    xml, section = F.col("event_data"), Window.partitionBy("server_id", "_partition").orderBy("server_id")
+    numbered = records.withColumn("_partition", F.spark_partition_id()).withColumn("_nth", F.row_number().over(section))
+    numbered = numbered.withColumn("_place", place_in_partition())
+    opens = (F.col("_nth") == 1) | (F.col("_place") % ROLLOVER_DOCUMENTS == 0)
+    line = F.lit(_SECTION_OPENING.format(uuid.uuid4().hex)), F.col("server_id").cast("string"), F.lit("?>\n")
+    return numbered.select(F.when(opens, F.concat_ws("", *line, xml)).otherwise(xml).alias("event_data"))
+
+
+def _split_sections(files: DataFrame) -> DataFrame:
+    """One row per section of each whole file, with its ``server_id``. A file that names no server fails the job."""
+    text, section = F.col("event_data"), F.col("_section")
+    opening = F.substring(text, 1, len(_SECTION_OPENING.format("")) + _BOUNDARY_DIGITS)
+    is_sectioned = opening.rlike(_SECTION_OPENING.replace("?", r"\?").format(f"[0-9a-fA-F]{{{_BOUNDARY_DIGITS}}}"))
+    complaint = F.format_string("Expected %s in sections or in a subfolder named server_id=<number>.", "file_name")
+    sections = F.when(is_sectioned, F.split(text, F.concat(F.lit(r"\Q"), opening))).otherwise(F.raise_error(complaint))
+    rows = files.where(text != "").withColumn("_section", F.explode(sections)).where(section != "")
+    server_id = F.nullif(F.substring_index(section, "?>", 1), F.lit("")).cast("bigint")
+    return rows.withColumns({"server_id": server_id, "event_data": F.substr(section, F.instr(section, "?>") + 2)})
+
+
+def _scan(reader: DataFrameReader, paths: Sequence[str], file_format: str, in_sections: bool = False) -> DataFrame:
     """One row per document, with its ``event_data`` and the name and time of its file."""
     _check(file_format)
     if file_format == "parquet":
@@ -49,6 +85,7 @@ def _scan(reader: DataFrameReader, paths: Sequence[str], file_format: str) -> Da
     written_at = from_micros(F.unix_micros("_metadata.file_modification_time"))
     files = files.withColumns({"file_name": F.col("_metadata.file_name"), "written_at": written_at})
     if file_format == "xml":
+        files = _split_sections(files) if in_sections else files
         return files.withColumn("event_data", F.explode(split_documents("event_data")))
     return files.where(F.col("event_data") != "") if file_format == "lines" else files
 
@@ -68,8 +105,8 @@ def read_event_files(
 class EventFolder:
     """The input of a batch ingest as it stands now, set against the files that the last finished run consumed.
 
-    The folder is a table of trace records or, with a ``file_format``, the capture's exported files in one subfolder per
-    server, such as ``server_id=7``. An exported record's id is a hash of its server, file and text, and it counts as
+    The folder is a table of trace records or, with a ``file_format``, the capture's exported files, in sections or in
+    one subfolder per server. An exported record's id is a hash of its server, file and text, and it counts as
     written when its file last changed. Files are told apart by path, size and time of change, which are kept in a
     table at ``ledger``.
     """
@@ -77,8 +114,10 @@ class EventFolder:
     def __init__(self, spark: SparkSession, folder: str, ledger: str, file_format: str | None = None) -> None:
         self._spark, self._folder, self._format = spark, folder, file_format
         self._ledger = Table(spark, ledger, _LISTING)
+        # Spark would otherwise pass over the files that lie beside the servers' subfolders.
+        reader = spark.read.option("recursiveFileLookup", file_format == "xml")
         # Without its content column, this source opens no file.
-        listed = spark.read.load(folder, "binaryFile", pathGlobFilter=CAPTURE_FILES if file_format else "*")
+        listed = reader.load(folder, "binaryFile", pathGlobFilter=CAPTURE_FILES if file_format else "*")
         self._listing = listed.select("path", "_metadata.file_size", "_metadata.file_modification_time")
         self._listing = self._listing.toDF(*self._ledger.schema.names)
         self._consumed = self._ledger.read_load(self._ledger.last())
@@ -113,17 +152,22 @@ class EventFolder:
         reader = self._spark.read.options(**{} if is_file(self._spark, self._folder) else {"basePath": self._folder})
         if self._format is None:
             return reader.schema(schemas.TRACE_RECORDS).parquet(*paths)
-        files = _scan(reader, paths, self._format)
-        if "server_id" not in files.columns:
+        layouts = {}
+        for path in paths:
+            layouts.setdefault(self._format == "xml" and "/server_id=" not in path, []).append(path)
+        scans = [_scan(reader, alike, self._format, in_sections) for in_sections, alike in sorted(layouts.items())]
+        if any("server_id" not in scan.columns for scan in scans):
             raise ValueError(f"Expected the event files of {self._folder} in subfolders named server_id=<number>.")
-        files = files.withColumn("server_id", F.col("server_id").cast("bigint"))
+        files = stack(*(scan.withColumn("server_id", F.col("server_id").cast("bigint")) for scan in scans))
         return files.withColumn("record_id", F.xxhash64("server_id", "file_name", "event_data"))
 
 
 def write_event_files(
     records: DataFrame, folder: str, name_prefix: str, file_format: str = "parquet", by_server: bool = False
 ) -> None:
-    """Export records as new files whose names start with ``name_prefix``, optionally in one subfolder per server.
+    """Export records as new files whose names start with ``name_prefix``.
+
+    With ``by_server``, the files tell each record's server: ``xml`` files by sections, the others by subfolders.
 
     In the text formats, a well-formed document whose line breaks would mislead the reader is written on one line, with
     all its values preserved. Any other text is written as it is, and a record without text is left out.
@@ -136,6 +180,9 @@ def write_event_files(
         misleading = xml.contains("\n") | xml.contains("\r") if file_format == "lines" else quotes_a_document(xml)
         on_one_line = let(parse_document(xml), lambda document: F.when(document.isNotNull(), render_document(document)))
         text = F.coalesce(F.when(misleading, on_one_line), xml).alias("event_data")
-        writer = records.where(xml.isNotNull()).select(*folders, text).write.format("text")
+        texts = records.where(xml.isNotNull()).select(*folders, text)
+        if by_server and file_format == "xml":
+            texts, folders = _join_sections(texts), []
+        writer = texts.write.format("text")
         writer = writer.option("maxRecordsPerFile", ROLLOVER_DOCUMENTS if file_format == "xml" else 0)
     writer.option("mapreduce.output.basename", name_prefix).partitionBy(folders).mode("append").save(folder)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
@@ -18,6 +19,8 @@ from stallwatch.plans.monitor import Monitor, ingest_and_report
 from stallwatch.plans.rule_upkeep import load_exception_rules
 from stallwatch.plans.summary import DailySummary, daily_summary_upsert, summarize
 from stallwatch.plans.traces import quarantine_broken_events
+from stallwatch.sources import event_files
+from stallwatch.sources.event_files import EventFolder, write_event_files
 from stallwatch.sources.history import HistoryStore
 from stallwatch.sources.inputs import Inputs
 from stallwatch.sources.outbox import Outbox
@@ -28,6 +31,7 @@ from tests.helpers import (
     at,
     column,
     event_xml,
+    frame,
     record,
     rule,
     server,
@@ -152,6 +156,30 @@ def test_exported_files_are_ingested_for_the_server_of_their_folder(spark, sourc
     assert column(monitor.quarantine.read(), "server_id") == [1, 2]
 
 
+def test_many_servers_share_an_exported_file_and_each_keeps_its_own_documents(spark, tmp_path, monkeypatch):
+    # Made up for the test: a statement that imitates the opening of a section, and a document cut off inside CDATA.
+    imitation = event_xml(MARK).replace("exec usp_a", f"<![CDATA[\n<?server {'0' * 32} 99?>\n]]>")
+    cut = imitation[: imitation.index("]]>")].strip()
+    servers = [None, *range(-1, 59)]
+    texts = [(key, text) for key in servers for text in (event_xml(MARK, name=f"é{key}"), imitation, cut)]
+    records = frame(spark, "server_id bigint, event_data string", [{"server_id": k, "event_data": t} for k, t in texts])
+    monkeypatch.setattr(event_files, "ROLLOVER_DOCUMENTS", 50)
+    write_event_files(records, f"{tmp_path}/export", "timeouts_queries", "xml", by_server=True)
+    assert 4 <= len(list(tmp_path.rglob("timeouts_queries*"))) <= 6
+
+    (tmp_path / "export" / "server_id=70").mkdir()
+    (tmp_path / "export" / "server_id=70" / "timeouts_queries_0.xml").write_text(event_xml(MARK))
+    read = EventFolder(spark, f"{tmp_path}/export", f"{tmp_path}/ledger", "xml").new_records()
+    found = Counter((key, text.strip()) for key, text in values(read, "server_id", "event_data"))
+    assert found == Counter([*texts, (70, event_xml(MARK))])
+
+
+def test_an_exported_file_that_names_no_server_is_refused(spark, tmp_path):
+    (tmp_path / "timeouts_queries_0.xml").write_text(event_xml(MARK))
+    with pytest.raises(PySparkException, match="timeouts_queries_0.xml in sections or in a subfolder"):
+        EventFolder(spark, str(tmp_path), f"{tmp_path}/ledger", "xml").new_records().collect()
+
+
 def test_catching_up_in_stages_with_a_stop_equals_doing_it_at_once(spark, awkward_dir, target):
     inputs, job = Inputs(spark, awkward_dir), CatchUp(spark, target)
     arguments = inputs.records, inputs.rules, inputs.servers
