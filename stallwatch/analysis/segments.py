risky_segments: sum only frequent segments, in tasks of bounded size

Symptom: Tasks of risky_segments held hundreds of MB for a few MB of input, so larger feeds spill to disk.
Evidence: On 1.0 million requests the cube stage held and shuffled 9.9 million partial sums (366 MB, up to 273 MB in a task) for 80,926 segments that had enough timeouts.
Fix: Replace the cube by two passes over ranges of about 50,000 cells: the first finds the segments with enough timeouts, the second sums only those, exactly. The number of tasks follows the number of cells.
Effect: at 1 GB of input CPU 1104 -> 566 s, shuffle 4.28 -> 1.46 GB, spill 1.96 -> 0.00 GB, read 0.14 -> 0.44 GB, longest task 52 -> 7 s, peak JVM execution memory of a task 847 -> 1023 MB; at 6 GB of input CPU 4924 -> 2409 s, shuffle 29.27 -> 12.36 GB, spill 15.24 -> 0.00 GB, read 0.83 -> 3.19 GB, longest task 93 -> 10 s, peak JVM execution memory of a task 2718 -> 545 MB; with hot keys, at 1 GB of input CPU 1029 -> 633 s, shuffle 4.06 -> 1.48 GB, spill 2.06 -> 0.00 GB, read 0.13 -> 0.46 GB, longest task 52 -> 7 s, peak JVM execution memory of a task 919 -> 919 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,43 @@ from pyspark.sql import functions as F
 from stallwatch.functions.basics import exact_product, trimmed
 from stallwatch.functions.events import is_timeout
 from stallwatch.operators.feed import distinct_requests
-from stallwatch.operators.joins import salted_lookup
-from stallwatch.scratch import materialize
+from stallwatch.operators.joins import probably_in, salted_lookup
+from stallwatch.operators.layout import shuffle_partitions
+from stallwatch.scratch import materialize, materialize_counting
 from stallwatch.sources.inputs import Inputs
 
 DIMENSIONS = ("server_id", "database_name", "username", "client_hostname", "query_hash")
 
+# A cell, the requests that agree in all dimensions, lies in up to 32 segments. Spark sizes tasks by the bytes that they
+# read and does not foresee this, so cells are dealt out by their number.
+_CELLS_PER_TASK = 50_000
+
+
+def _in_each_segment(cells: DataFrame) -> DataFrame:
+    """Each cell once for every segment that it lies in, with null in the dimensions that the segment leaves free."""
+    free = F.lit(None)
+    for name in DIMENSIONS:
+        choices = F.when(F.col(name).isNull(), F.array(free)).otherwise(F.array(name, free))
+        cells = cells.withColumn(name, F.explode(choices))
+    return cells
+
+
+def _frequent_segments(cells: DataFrame, min_timeouts: int) -> DataFrame:
+    """The ``requests`` and ``timeouts`` of every segment with ``min_timeouts``, without holding the many rare ones.
+
+    A first pass sums only timeouts, by a hash of the segment. Equal hashes can only raise a sum, so it misses nothing.
+    The second pass sums the segments that remain by their values, so its counts have no error.
+    """
+    cells, cell_count = materialize_counting(cells)
+    tasks = max(shuffle_partitions(cells), math.ceil(cell_count / _CELLS_PER_TASK))
+    # Neighbouring cells share many segments, so a range of them leaves a task fewer sums to hold and to shuffle.
+    members = _in_each_segment(cells.repartitionByRange(tasks, *DIMENSIONS))
+    requests, timeouts = F.sum("requests").alias("requests"), F.sum("timeouts").alias("timeouts")
+    code, is_frequent = F.xxhash64(*DIMENSIONS), F.col("timeouts") >= min_timeouts
+    deciding = members.where(F.col("timeouts") > 0) if min_timeouts > 0 else members
+    candidates = deciding.groupBy(code.alias("code")).agg(timeouts).where(is_frequent).select("code")
+    return probably_in(members, code, candidates).groupBy(*DIMENSIONS).agg(requests, timeouts).where(is_frequent)
+
 
 def find_risky_segments(completions: DataFrame, min_timeouts: int = 10, lift: Fraction = Fraction(3, 2)) -> DataFrame:
     """Every segment with ``min_timeouts`` whose timeout rate is at least ``lift`` times that of each of its parents.
@@ -27,10 +59,7 @@ def find_risky_segments(completions: DataFrame, min_timeouts: int = 10, lift: Fr
     requests = distinct_requests(completions, "server_id", *texts, query, "result_code")
     counts = F.count("*").alias("requests"), F.count_if(is_timeout()).alias("timeouts")
     cells = requests.groupBy(*DIMENSIONS).agg(*counts)
-    sums = F.sum("requests").alias("requests"), F.sum("timeouts").alias("timeouts")
-    cube = cells.cube(*DIMENSIONS).agg(*sums, F.bit_count(F.grouping_id()).alias("free"))
-    nulls = sum(F.col(name).isNull().cast("int") for name in DIMENSIONS)
-    segments = materialize(cube.where((F.col("timeouts") >= min_timeouts) & (nulls == F.col("free"))).drop("free"))
+    segments = materialize(_frequent_segments(cells, min_timeouts))
 
     parents = []
     for freed in DIMENSIONS:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, count
 
 import pytest
@@ -10,6 +11,8 @@ from stallwatch import schemas
 from stallwatch.analysis import statements
 from stallwatch.analysis.co_occurrence import frequent_pairs
 from stallwatch.analysis.root_causes import rank_causes
+from stallwatch.analysis.segments import find_risky_segments, risky_segments
+from stallwatch.operators import joins
 from stallwatch.plain_sql import plain_sql
 from tests.helpers import assert_matches_sql, at, completion, frame, values, write_tables
 
@@ -73,3 +76,33 @@ def test_statements_of_random_tokens_are_read_as_by_a_scanner(spark, tmp_path, n
     ]
     folder = write_tables(tmp_path, timeout_history=history)
     assert assert_matches_sql(getattr(statements, name)(spark, folder), folder, plain_sql(name)) > 100
+
+
+@pytest.mark.parametrize("bitmap_is_full", [False, True])
+def test_segments_with_unknown_values_copies_and_one_name_in_several_dimensions(
+    spark, tmp_path, monkeypatch, bitmap_is_full
+):
+    if bitmap_is_full:
+        monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    rng, names = random.Random(5), [None, "", "a", "a ", "A", "b"]
+
+    def request(number):
+        fields = {name: rng.choice(names) for name in ("database_name", "username", "client_hostname")}
+        fields |= {"server_id": rng.choice([None, 1, 2]), "query_hash": rng.choice([None, 0, 1, 2])}
+        times_out = rng.random() < (0.8 if fields["username"] == fields["client_hostname"] else 0.05)
+        return completion(number, at(), schemas.TIMEOUT if times_out else rng.choice([None, schemas.SUCCESS]), **fields)
+
+    feed = [request(number) for number in range(3000)]
+    folder = write_tables(tmp_path, request_completions=feed + feed[:500])
+    assert assert_matches_sql(risky_segments(spark, folder), folder, plain_sql("risky_segments")) > 0
+
+
+@pytest.mark.parametrize(("min_timeouts", "expected"), [(0, [("a", 3, 2), ("b", 3, 0)]), (2, [("a", 3, 2)]), (3, [])])
+def test_a_segment_needs_no_more_than_the_least_number_of_timeouts(spark, min_timeouts, expected):
+    unknown = dict.fromkeys(("server_id", "database_name", "client_hostname"))
+    feed = [
+        completion(number, at(), schemas.TIMEOUT * (number < 2), username=user, **unknown)
+        for number, user in enumerate("aaabbb")
+    ]
+    found = find_risky_segments(frame(spark, schemas.COMPLETIONS, feed), min_timeouts, lift=Fraction(0))
+    assert values(found, "username", "requests", "timeouts") == expected

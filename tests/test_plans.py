@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from stallwatch.analysis import root_causes
+from stallwatch import schemas
+from stallwatch.analysis import root_causes, segments
 from stallwatch.operators.joins import lookup, probably_in, salted_lookup, surely_not_in
 from stallwatch.plans import digests, ingest, overview, requested, rule_upkeep, scheduled, traces
 from stallwatch.sources.inputs import Inputs
-from tests.helpers import column, physical_plan, values
+from tests.helpers import at, column, completion, frame, physical_plan, values
 
 
 def operators(df):
@@ -48,6 +49,7 @@ def test_scheduled_messages_read_no_statements_and_cut_to_ten_before_the_shuffle
         (scheduled.alert_outbox, "timeout_history"),
         (digests.recipient_digests, "timeout_history"),
         (root_causes.storm_root_causes, "request_completions"),
+        (segments.risky_segments, "request_completions"),
     ],
 )
 def test_a_job_scans_its_large_table_once(spark, awkward_dir, query, table):
@@ -74,6 +76,16 @@ def test_records_are_filtered_by_file_and_then_decoded_once(spark, data_dir):
     assert plan.count("regexp_replace(event_data") == 1
 
 
+@pytest.mark.parametrize("cells", [50, 200])
+def test_segments_are_sifted_before_they_are_summed_in_tasks_of_bounded_size(spark, cells):
+    feed = frame(spark, schemas.COMPLETIONS, [completion(number, at(), server_id=number) for number in range(cells)])
+    with mock.patch.object(segments, "_CELLS_PER_TASK", 10):
+        _, written = with_written_frames(lambda: segments.find_risky_segments(feed))
+    plan = physical_plan(written[-1])
+    assert "LeftSemi" in plan and "Expand" not in plan
+    assert set(re.findall(r"rangepartitioning\(.*, (\d+)\)", plan)) == {str(cells // 10)}
+
+
 def test_suppression_does_not_shuffle_the_events(spark, data_dir):
     found = operators(rule_upkeep.suppress_exceptions_ignore_case(spark, data_dir))
     assert (found["BroadcastHashJoin"], found["Exchange"]) == (1, 0)
