trace_field_profile: read plainly laid out documents without the parser

Symptom: trace_field_profile took 2317 CPU seconds per GB only to count the nodes of trace documents.
Evidence: The stage that parses took 64 of 69 CPU seconds. A profile put most of it in two steps that every document went through: the rewrite of look-alike names, and from_xml.
Fix: parse_event_xml builds the same whole document from one pass of the export-layout patterns that the ingest already uses, now shared in plain_layout. Any other text still goes to the parser.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 535 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 310 -> 210 MB; at 6 GB of input CPU 4385 -> 2103 s, shuffle 2.74 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.93 GB, longest task 151 -> 73 s, peak JVM execution memory of a task 721 -> 537 MB; with hot keys, at 1 GB of input CPU 906 -> 503 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 310 -> 210 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.basics import ColumnOrName, as_column, let
 from stallwatch.functions.markup import element, escape_xml, has_non_characters
 from stallwatch.operators.layout import spread, with_computed_once
+from stallwatch.operators.plain_layout import plain_document
 from stallwatch.schemas import EVENT_DOCUMENT
 
 # Statement texts keep their outer white space, which Spark would trim by default.
@@ -77,8 +78,9 @@ def parse_document(xml: ColumnOrName) -> Column:
 
 
 def parse_event_xml(records: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed ``event_data`` with all its nodes."""
-    return with_computed_once(spread(records), document=parse_document("event_data"))
+    """Add ``document``, the parsed ``event_data`` with all its nodes. The plain layout is read without the parser."""
+    document = F.coalesce(plain_document("event_data"), parse_document("event_data"))
+    return with_computed_once(spread(records), document=document)
 
 
 def _attribute(name: str, value: Column) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.basics import ColumnOrName, as_column, let
 from stallwatch.functions.markup import has_non_characters
-from stallwatch.functions.regex import CONTROLS, listed
 from stallwatch.operators.documents import parse_document
+from stallwatch.operators.plain_layout import ROOT_CLOSING, SEPARATOR, decoded, node_after_name, root_opening
 from stallwatch.schemas import METRICS
 
 # The nodes that are read, by tag. Any other node is ignored, whatever it holds.
@@ -26,79 +26,34 @@ NODES = {
 # Two attributes of the root, the label of the result, and the value of each node.
 TEXTS = ("name", "timestamp", "result_label", *NODES["data"], *NODES["action"])
 
-# The entities that exports use. The ampersand comes last, so that nothing is decoded twice.
-_ENTITIES = {
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#9;": "\t",
-    "&#10;": "\n",
-    "&#13;": "\r",
-    "&#x0D;": "\r",
-    "&amp;": "&",
-}
-
-# Characters that a parser rejects or rewrites.
-_CONTROLS = listed(CONTROLS - {"\t", "\n"})
-
-_CDATA_START, _CDATA_END = "<![CDATA[", "]]>"
-_CDATA = rf"<!\[CDATA\[(?:[^\]{_CONTROLS}]+|\](?!\]>))*+\]\]>"
-_ESCAPED = rf"(?:[^<&\]{_CONTROLS}]+|{'|'.join(_ENTITIES)}|\](?!\]>))*+"
-_SPACE = r"[ \t\r\n]*"
-_PACKAGE = r'(?: package="\w*")?'
-
-# No well-formed document holds this character, so it can separate the texts.
-_SEPARATOR = "\x01"
 
-
-def _capture(text: str | None, pattern: str) -> str:
-    """A captured text includes the delimiter before it, which tells an empty text from a missing one."""
-    return f"(?<text{TEXTS.index(text)}>{pattern})" if text else pattern
+def _group(text: str | None) -> str | None:
+    return f"text{TEXTS.index(text)}" if text else None
 
 
 def _plain_node(tag: str, name: str | None = None) -> str:
-    """A node from its name on: perhaps a type, then a value, then perhaps a label. Without ``name``, any node."""
-    value = _capture(name, f">(?:{_CDATA}|{_ESCAPED})")
-    label = _capture("result_label" if name == "result" else None, r">\w*")
+    """A node from its name on. Without ``name``, any node."""
     # An empty group that refuses itself can match only once, so the first node of a name wins.
     opening = rf'{name}"(?<seen{TEXTS.index(name)}>(?!\k<seen{TEXTS.index(name)}>))' if name else r'\w*"'
-    return (
-        rf'{opening}{_PACKAGE}>{_SPACE}(?:<type name="\w*"{_PACKAGE} ?/>{_SPACE})?'
-        rf"<value{value}</value>{_SPACE}(?:<text{label}</text>{_SPACE})?</{tag}>{_SPACE}"
-    )
+    return opening + node_after_name(tag, _group(name), _group("result_label" if name == "result" else None))
 
 
 def _plain_document() -> str:
-    name, timestamp = _capture("name", r'"\w*'), _capture("timestamp", r'"[\w:.-]*')
     nodes = (
         f'<{tag} name="(?:' + "|".join(_plain_node(tag, name) for name in (*names, None)) + ")"
         for tag, names in NODES.items()
     )
-    root = f'<event name={name}"{_PACKAGE}(?: timestamp={timestamp}")?>'
-    return rf"\A{root}{_SPACE}(?:{'|'.join(nodes)})*+</event>{_SPACE}\z"
-
-
-def _decoded(captured: Column) -> Column:
-    text = unescaped = F.substr(captured, F.lit(2))
-    for entity, character in _ENTITIES.items():
-        unescaped = F.replace(unescaped, F.lit(entity), F.lit(character))
-    in_cdata = F.substring(text, len(_CDATA_START) + 1, F.length(text) - len(_CDATA_START + _CDATA_END))
-    return (
-        F.when(captured.startswith(f">{_CDATA_START}"), in_cdata)
-        .when(captured.contains("&"), unescaped)
-        .when(captured != "", text)
-    )
+    return f"{root_opening(_group('name'), _group('timestamp'))}(?:{'|'.join(nodes)})*+{ROOT_CLOSING}"
 
 
 def plain_texts(xml: ColumnOrName) -> Column:
     """The texts of a document in the plain layout, and null for any other input."""
     xml = as_column(xml)
-    template = _SEPARATOR.join(f"${{text{index}}}" for index in range(len(TEXTS)))
+    template = SEPARATOR.join(f"${{text{index}}}" for index in range(len(TEXTS)))
     # The second alternative swallows any other input, which leaves even the root's name empty.
-    captures = F.split(F.regexp_replace(xml, rf"{_plain_document()}|\A(?s:.*+)", template), _SEPARATOR)
+    captures = F.split(F.regexp_replace(xml, rf"{_plain_document()}|\A(?s:.*+)", template), SEPARATOR)
     allowed = ~has_non_characters(xml)
-    return let(captures, lambda found: F.when((found[0] != "") & allowed, F.transform(found, _decoded)))
+    return let(captures, lambda found: F.when((found[0] != "") & allowed, F.transform(found, decoded)))
 
 
 def document_texts(document: ColumnOrName) -> Column:

@@ -2,11 +2,14 @@
 
 import random
 from datetime import datetime
+from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallwatch import schemas
+from stallwatch.operators.documents import parse_document, parse_event_xml
 from stallwatch.operators.node_texts import NODES, node_texts, plain_texts
 from stallwatch.operators.shred import decode, filter_timeouts, shred
 from stallwatch.sources.inputs import Inputs
@@ -57,6 +60,8 @@ def parser_texts(xml):
 def assert_read_like_the_parser(rows):
     read = rows.select("event_data", node_texts("event_data")).collect()
     assert [(xml, texts) for xml, texts in read if texts != parser_texts(xml)] == []
+    whole = parse_event_xml(rows).select("event_data", "document", parse_document("event_data")).collect()
+    assert [(xml, found) for xml, found, parsed in whole if found != parsed] == []
 
 
 def test_sample_records_are_read_like_the_parser_and_nearly_all_without_it(spark, data_dir):
@@ -65,6 +70,27 @@ def test_sample_records_are_read_like_the_parser_and_nearly_all_without_it(spark
     assert rows.where(plain_texts("event_data").isNull()).count() < 0.03 * rows.count()
 
 
+def test_whole_documents_in_the_plain_layout_need_no_parser(spark):
+    labelled = '<{0} name="result" package="p">\r\n <type name="n"/> <value>2</value> <text>{1}</text> </{0}>\n'
+    documents = [
+        event_xml(MONDAY, text="a < b"),
+        '<event name="" package="" timestamp=""> </event>\n',
+        document(node("", ""), node("", " "), node("data", "<![CDATA[ ]]>")),
+        document(node("sql_text", f"<![CDATA[{document(node('duration', 1))}]]>", "action")),
+        document(labelled.format("action", "OK"), labelled.format("data", ""), labelled.format("data", "action")),
+    ]
+    assert_read_like_the_parser(records(spark, documents))
+    with mock.patch("stallwatch.operators.documents.parse_document", return_value=F.lit(None)):
+        assert parse_event_xml(records(spark, documents)).where(F.col("document").isNull()).isEmpty()
+
+
+def test_plain_nodes_outside_a_single_event(spark):
+    duration, opening = node("duration", 1), '<event name="x">'
+    documents = [duration, duration + "</event>", "</event>", opening, opening + duration, opening + document(duration)]
+    documents += [duration + document(), document() + duration + "</event>", document(duration) * 2, "", None]
+    assert_read_like_the_parser(records(spark, documents))
+
+
 def test_unusual_values(spark):
     texts = [
         "",

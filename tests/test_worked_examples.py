@@ -115,6 +115,23 @@ def test_trace_field_profile(result):
     assert (profile["note"], profile["username"]) == ((1, 1, 1, 1, 3), (2, 0, 0, 0, 3))
 
 
+def test_trace_field_profile_of_odd_records(result):
+    def odd(record_id, nodes, event_name="x"):
+        xml = None if nodes is None else f'<event name="x">{nodes}</event>'
+        return {"record_id": record_id, "event_name": event_name, "event_data": xml}
+
+    note = '<action name="note"><value>{}</value></action>'.format
+    records = [odd(1, note("ab")), odd(1, note("cd")), odd(1, note("")), odd(None, note("😀&amp; ")), odd(2, "")]
+    records += [odd(3, '<data name=""><value>1</value></data>', None), odd(4, "<data/><data/>", None)]
+    # These records are damaged on purpose, made up for the test.
+    records += [odd(5, None), odd(6, note("a & b")), odd(7, '<data name="writes"><value>n/a</value></data>')]
+    assert result("trace_field_profile", trace_events=records * 2) == [
+        (None, "data", None, 1, 1, 1, 2, 0),
+        (None, "data", "", 1, 1, 0, 0, 1),
+        ("x", "action", "note", 3, 1, 0, 1, 3),
+    ]
+
+
 def test_offender_pareto(result):
     history = timeouts("a", duration=30) + timeouts(["b", "b ", None], duration=5) + timeouts("b")
     assert result("offender_pareto", history=history) == [("a", 1, 30, 1, 2, 0.75), ("b", 3, 10, 2, 1, 1)]
