trace_field_profile: keep a flat list of nodes for each tag

Symptom: trace_field_profile shuffled 42 MB for 30 MB of input only to count each record once.
Evidence: Every node carried its tag and its name in a nested struct through the sort and the deduplication, whose two stages held up to 51 and 69 MB in a task.
Fix: Keep one sorted list of names and lengths for each tag, and add the tag only when the nodes are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 535 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 310 -> 210 MB; at 6 GB of input CPU 4385 -> 2103 s, shuffle 2.74 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.93 GB, longest task 151 -> 73 s, peak JVM execution memory of a task 721 -> 537 MB; with hot keys, at 1 GB of input CPU 906 -> 503 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 310 -> 210 MB.

@@ -88,7 +88,7 @@ def _node_sizes(tag: str) -> Column:
     return F.transform(
         F.coalesce(F.col("document")[tag], F.array()),
         lambda node: F.struct(
-            F.struct(F.lit(tag).alias("tag"), node["_name"].alias("node_name")).alias("kind"),
+            node["_name"].alias("node_name"),
             F.zeroifnull(F.length(F.get(node["value"], 0))).cast("bigint").alias("chars"),
         ),
     )
@@ -96,18 +96,21 @@ def _node_sizes(tag: str) -> Column:
 
 def profile_nodes(records: DataFrame) -> DataFrame:
     """Per event kind, tag and node name: how many distinct sound records have, lack or repeat the node."""
-    node_list = F.sort_array(F.concat(_node_sizes("data"), _node_sizes("action")))
+    tags = ["data", "action"]
+    node_lists = (F.sort_array(_node_sizes(tag)).alias(tag) for tag in tags)
     sound = extract_fields(parse_event_xml(records)).where(F.col("reason").isNull())
-    documents = materialize(sound.select("record_id", "event_name", node_list.alias("nodes")).distinct())
+    documents = materialize(sound.select("record_id", "event_name", *node_lists).distinct())
 
     def same_kind(offset: int) -> Column:
-        return F.get("nodes", F.col("index") + offset)["kind"].eqNullSafe(F.col("node.kind"))
+        neighbour = F.get("nodes", F.col("index") + offset)
+        return neighbour.isNotNull() & neighbour["node_name"].eqNullSafe(F.col("node.node_name"))
 
-    # The list is sorted, so a record is counted at the first of its nodes of a kind.
+    # The lists are sorted, so a record is counted at the first of its nodes of a kind.
     is_first = ~same_kind(-1)
     profile = (
-        documents.select("event_name", "nodes", F.posexplode("nodes").alias("index", "node"))
-        .groupBy("event_name", "node.kind.tag", "node.kind.node_name")
+        documents.unpivot("event_name", tags, "tag", "nodes")
+        .select("event_name", "tag", "nodes", F.posexplode("nodes").alias("index", "node"))
+        .groupBy("event_name", "tag", "node.node_name")
         .agg(
             F.count_if(is_first).alias("records_with"),
             F.count_if(is_first & same_kind(1)).alias("records_repeating"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stallwatch import schemas
-from stallwatch.analysis import root_causes, segments
+from stallwatch.analysis import audits, root_causes, segments
 from stallwatch.operators.joins import lookup, probably_in, salted_lookup, surely_not_in
 from stallwatch.plans import digests, ingest, overview, requested, rule_upkeep, scheduled, traces
 from stallwatch.sources.inputs import Inputs
@@ -76,6 +76,12 @@ def test_records_are_filtered_by_file_and_then_decoded_once(spark, data_dir):
     assert plan.count("regexp_replace(event_data") == 1
 
 
+def test_the_field_profile_carries_only_a_name_and_a_length_for_each_node(spark, awkward_dir):
+    _, (documents,) = with_written_frames(lambda: audits.trace_field_profile(spark, awkward_dir))
+    carried = {kind for _, kind in documents.drop("record_id", "event_name").dtypes}
+    assert carried == {"array<struct<node_name:string,chars:bigint>>"}
+
+
 @pytest.mark.parametrize("cells", [50, 200])
 def test_segments_are_sifted_before_they_are_summed_in_tasks_of_bounded_size(spark, cells):
     feed = frame(spark, schemas.COMPLETIONS, [completion(number, at(), server_id=number) for number in range(cells)])
